@@ -1,0 +1,19 @@
+"""Messages of the posting feed as ledger rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendcurve.operators.cleaning import drop_copies, parse_ledger
+from lendcurve.policy import DEFAULT_POLICY, Policy
+from lendcurve.schema import LEDGER_FIELDS
+
+
+def distinct_messages(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A batch's distinct parsed rows, each with its lowest ``feed_seq`` as ``row_seq``.
+
+    When a message was posted is no part of what it says.
+    """
+    rows = messages.select(F.col("feed_seq").alias("row_seq"), *LEDGER_FIELDS)
+    return drop_copies(parse_ledger(rows, policy)).drop("copies")

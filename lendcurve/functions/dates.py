@@ -74,6 +74,11 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def seconds_between(earlier: str, later: str) -> Column:
+    """Clock seconds from one zoneless time to another; ``timestampdiff`` would apply the zone."""
+    return (F.col(later) - F.col(earlier)).cast("bigint")
+
+
 def week_start(column: str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day_of(column), F.weekday(day_of(column)))

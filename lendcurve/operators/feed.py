@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.operators.cleaning import drop_copies, parse_ledger
+from lendcurve.operators.frames import cached
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
 
 
-def distinct_messages(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """A batch's distinct parsed rows, each with its lowest ``feed_seq`` as ``row_seq``.
+class Batch(NamedTuple):
+    """The `distinct_messages` of one batch, cheap to read again, and a bound on their number."""
+
+    rows: DataFrame
+    size: int
+
 
-    When a message was posted is no part of what it says.
+def distinct_messages(
+    messages: DataFrame, policy: Policy = DEFAULT_POLICY, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct parsed rows, each with its lowest ``feed_seq`` as ``row_seq``.
+
+    When a message was posted is no part of what it says. Rows that differ in the ``apart_by``
+    columns stay apart.
     """
-    rows = messages.select(F.col("feed_seq").alias("row_seq"), *LEDGER_FIELDS)
+    rows = messages.select(F.col("feed_seq").alias("row_seq"), *LEDGER_FIELDS, *apart_by)
     return drop_copies(parse_ledger(rows, policy)).drop("copies")
+
+
+@contextmanager
+def as_batch(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> Iterator[Batch]:
+    """Raw messages as a batch that is cached for the length of a block."""
+    with cached(distinct_messages(messages, policy)) as rows:
+        yield Batch(rows, rows.count())

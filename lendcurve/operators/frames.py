@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from lendcurve.session import unless_set
+
 
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a one-row generator that filters are not pushed through.
@@ -35,7 +37,10 @@ def amounts_as_double(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # Without this, a small batch keeps, and is written as, one part per shuffle partition.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with unless_set(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

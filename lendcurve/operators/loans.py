@@ -7,6 +7,8 @@ of payments weighs no more than its number of months or days.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ from lendcurve.policy import DEFAULT_POLICY, Policy
 _TERMS = ("origination_date", "total_advance")
 
 
-def _terms_and_cash() -> list[Column]:
+@cache
+def _terms_and_cash() -> tuple[Column, ...]:
     paid = F.col("payment_amount") > 0
-    return [
+    return (
         F.min("row_seq").alias("first_row_seq"),
         *(F.min_by(term, "row_seq").alias(term) for term in _TERMS),
         F.count_if(paid).alias("payment_count"),
         total_or_zero(F.when(paid, F.col("payment_amount"))).alias("collected"),
         F.max(F.when(paid, F.col("payment_date"))).alias("last_payment_date"),
-    ]
+    )
 
 
 def loan_totals(cleaned: DataFrame, *measures: Column) -> DataFrame:

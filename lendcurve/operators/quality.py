@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import month_label, parse_date
+from lendcurve.functions.dates import month_label, parse_date, seconds_between
 from lendcurve.functions.money import (
     AMOUNT,
     TOTAL,
@@ -243,12 +243,11 @@ def suspected_double_postings(cleaned: DataFrame, within_seconds: int = 86_400)
     keys, order = ["asset_id", "payment_amount"], ["payment_date", "row_seq"]
     payments = loan_rows(positive_payments(cleaned)).select(*keys, *order)
     pairs = OrderedGroups(payments, keys, order).previous("earlier", *order).rows
-    gap = F.timestamp_diff("SECOND", "earlier.payment_date", "payment_date")
     return pairs.select(
         "row_seq",
         F.col("earlier.row_seq").alias("earlier_row_seq"),
         "asset_id",
         "payment_date",
         "payment_amount",
-        gap.alias("gap_seconds"),
+        seconds_between("earlier.payment_date", "payment_date").alias("gap_seconds"),
     ).where(F.col("gap_seconds") <= within_seconds)

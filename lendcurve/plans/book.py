@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from lendcurve.operators import cleaning, curves, loans, reports
+from lendcurve.operators.frames import union_all
 from lendcurve.policy import DEFAULT_POLICY, Policy
+from lendcurve.sources.scratch import checkpointed
 
 
 class LoanBook:
@@ -26,6 +29,19 @@ class LoanBook:
         self.raw = cleaning.require_ledger_columns(cleaning.normalize_headers(ledger))
         self.policy = policy
 
+    def compute_curves(self) -> Self:
+        """Compute and store the cohort totals and the curves now.
+
+        Cohort-level attributes that are first read afterwards no longer touch the ledger, which
+        pays as soon as more than one of them is needed.
+        """
+        # As one table, both sets of totals come from a single pass over the ledger.
+        totals = checkpointed(union_all([self.cohorts, self.collections]))
+        self.cohorts = totals.select(self.cohorts.columns).dropna()
+        self.collections = totals.select(self.collections.columns).dropna()
+        self.curves = checkpointed(curves.vintage_curves(self.collections, self.cohorts))
+        return self
+
     @cached_property
     def typed(self) -> DataFrame:
         """Every row, with amounts and dates parsed."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.operators.feed import distinct_messages
-from lendcurve.operators.frames import cached, union_all
+from lendcurve.operators.feed import Batch
+from lendcurve.operators.frames import union_all
 from lendcurve.operators.joins import join_on_equal, narrow_to
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
@@ -40,25 +40,24 @@ class MergedLedger:
 
     def merge(self, feed: DataFrame) -> MergedLedger:
         """Merge the feed month by month, going on from where an earlier run stopped."""
-        apply_by_month(self.store, feed, self.merge_batch)
+        apply_by_month(self.store, feed, self.merge_batch, self.policy)
         return self
 
-    def merge_batch(self, step: Step, messages: DataFrame) -> None:
+    def merge_batch(self, step: Step, batch: Batch) -> None:
         """Append the rows of one batch that are new, or earlier than their stored entry."""
-        with cached(distinct_messages(messages, self.policy)) as batch:
-            stored = narrow_to(self.rows(), batch, LEDGER_FIELDS, batch.count())
-            is_earlier = (F.col("origin") == "feed") & (F.col("row_seq") < F.col("first_seq"))
-            entries = (
-                join_on_equal(batch, stored, LEDGER_FIELDS, "left")
-                .where(F.col("origin").isNull() | is_earlier)
-                .select(
-                    F.lit("feed").alias("origin"),
-                    F.col("row_seq").alias("first_seq"),
-                    *LEDGER_FIELDS,
-                    F.col("first_seq").alias("replaces"),
-                )
+        stored = narrow_to(self.rows(), batch.rows, LEDGER_FIELDS, batch.size)
+        is_earlier = (F.col("origin") == "feed") & (F.col("row_seq") < F.col("first_seq"))
+        entries = (
+            join_on_equal(batch.rows, stored, LEDGER_FIELDS, "left")
+            .where(F.col("origin").isNull() | is_earlier)
+            .select(
+                F.lit("feed").alias("origin"),
+                F.col("row_seq").alias("first_seq"),
+                *LEDGER_FIELDS,
+                F.col("first_seq").alias("replaces"),
             )
-            step.append("posted_rows", entries)
+        )
+        step.append("posted_rows", entries)
 
     def rows(self) -> DataFrame:
         """Every distinct row with its ``origin`` and its lowest position there, ``first_seq``."""

@@ -7,26 +7,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import day_of
+from lendcurve.functions.dates import month_label
+from lendcurve.operators.feed import Batch, distinct_messages
+from lendcurve.policy import Policy
+from lendcurve.sources.scratch import staged
 from lendcurve.sources.store import Step, TableStore
 
 
 def apply_by_month(
-    store: TableStore, feed: DataFrame, apply_batch: Callable[[Step, DataFrame], None]
+    store: TableStore, feed: DataFrame, apply_batch: Callable[[Step, Batch], None], policy: Policy
 ) -> None:
     """Apply each month of ``posted_at`` as one step, skipping months that are already in.
 
-    A month is noted together with a checksum of its messages, so it is applied again if it has
-    grown since. ``apply_batch`` must therefore ignore messages that it has seen.
+    A month is noted with a checksum of its messages, and is applied again if it has grown since.
+    ``apply_batch`` must therefore ignore rows that it has seen. The feed is in no useful order, so
+    it is parsed and divided by month in one pass instead of being scanned for each.
     """
-    posted_at = F.col("posted_at")
-    checksum = F.concat_ws("/", F.count("*"), F.sum(F.xxhash64("feed_seq").cast("decimal(20,0)")))
-    months = feed.groupBy(F.trunc(day_of("posted_at"), "month")).agg(checksum).collect()
-    for first_day, contents in sorted(months):
-        note = f"posted in {first_day:%Y-%m}"
-        if store.note(note) == contents:
-            continue
-        start, end = (F.add_months(F.lit(first_day), n).cast("timestamp_ntz") for n in (0, 1))
-        with store.step() as step:
-            apply_batch(step, feed.where((posted_at >= start) & (posted_at < end)))
-            step.notes[note] = contents
+    month = F.col("posted_month")
+    dated = feed.withColumn("posted_month", month_label("posted_at"))
+    checksum = F.sum(F.xxhash64("feed_seq").cast("decimal(20,0)")).cast("string")
+    summary = dated.groupBy(month).agg(F.count("*"), checksum)
+    contents = {name: described for name, *described in summary.collect()}
+    pending = sorted(name for name in contents if store.note(f"posted in {name}") != contents[name])
+    if not pending:
+        return
+
+    rows = distinct_messages(dated.where(month.isin(pending)), policy, apart_by=["posted_month"])
+    with staged(rows, divided_by="posted_month") as by_month:
+        for name in pending:
+            message_count, _ = contents[name]
+            with store.step() as step:
+                apply_batch(step, Batch(by_month.where(month == name).drop(month), message_count))
+                step.notes[f"posted in {name}"] = contents[name]

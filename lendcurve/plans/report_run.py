@@ -6,7 +6,6 @@ started again. The ledger is parsed and deduplicated once for all eight.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -80,10 +79,14 @@ def publish_report(
         ]
         return dict(zip(tables, side_by_side(ledger.sparkSession, *writes)))
 
-    with ExitStack() as caches:
-        for shared in (book.validated, book.cohorts, book.curves):
-            caches.enter_context(cached(shared))
-        return Report(write({**_row_tables(book, file_format == "csv"), **_cohort_tables(book)}))
+    with cached(book.validated):
+        book.validated.count()
+        row_tables, cohort_tables = side_by_side(
+            ledger.sparkSession,
+            lambda: write(_row_tables(book, in_order=file_format == "csv")),
+            lambda: write(_cohort_tables(book.compute_curves())),
+        )
+    return Report(row_tables | cohort_tables)
 
 
 def _row_tables(book: LoanBook, in_order: bool) -> dict[str, DataFrame]:
@@ -98,7 +101,7 @@ def _cohort_tables(book: LoanBook) -> dict[str, DataFrame]:
     """The tables whose size is bounded by the calendar, each as one sorted file."""
 
     def one_file(rows: DataFrame, *order: str) -> DataFrame:
-        return amounts_as_double(rows).repartition(1).sortWithinPartitions(*order)
+        return amounts_as_double(rows).coalesce(1).sortWithinPartitions(*order)
 
     return {
         "moic_table": one_file(book.curves, *CURVE_KEY),
@@ -111,8 +114,13 @@ def _cohort_tables(book: LoanBook) -> dict[str, DataFrame]:
 
 
 def load_csv_ledger(spark: SparkSession, source: str, set_aside_folder: str) -> DataFrame:
-    """Read a CSV file or folder as one raw ledger, recording what could not be loaded and why."""
+    """Read a CSV file or folder as one raw ledger, recording what could not be loaded and why.
+
+    Raises:
+        LedgerSchemaError: If there are files with a header, and all of them are refused.
+    """
     records = csv_records.read_records(spark, source)
+    csv_ledger.require_a_ledger_file(records)
     write_table(csv_ledger.set_aside(records).hint("rebalance"), set_aside_folder, "csv")
     rows = csv_ledger.ledger_rows(records)
     return csv_ledger.as_one_ledger(rows, csv_records.list_files(spark, source))

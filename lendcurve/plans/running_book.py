@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.money import total
 from lendcurve.operators import cleaning, curves
-from lendcurve.operators.feed import distinct_messages
+from lendcurve.operators.feed import Batch
 from lendcurve.operators.frames import cached, union_all
 from lendcurve.operators.joins import narrow_to, unseen_rows
 from lendcurve.operators.loans import loan_terms
@@ -26,6 +26,9 @@ from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
 from lendcurve.sources.store import Step, TableStore
 
+# A loan's terms, led by the two columns that order its rows: ledger before feed, then position.
+_TERMS = ("from_feed", "first_row_seq", "cohort", "total_advance")
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -62,76 +65,60 @@ class RunningBook(ABC):
         """Store the opening ledger and its results, unless an earlier run has."""
         if not self.store.has("loans"):
             book = LoanBook(ledger.select("row_seq", *LEDGER_FIELDS), self.policy)
-            with cached(book.validated) as rows, self.store.step() as step:
-                rows.count()
-                loans = _loan_entries(rows, from_feed=False)
-                loans = loans.withColumn("replaced", F.when(F.lit(False), _terms()))
-                self._record(step, _payments(rows), loans, _invalid(rows, from_feed=False))
+            with cached(book.validated) as validated, self.store.step() as step:
+                validated.count()
+                payments, loans, invalid = _entries(validated, from_feed=False)
+                nothing = F.when(F.lit(False), F.struct(*_TERMS))
+                self._record(step, payments, loans.withColumn("replaced", nothing), invalid)
         return self
 
     def apply(self, feed: DataFrame) -> Self:
         """Apply the feed month by month, going on from where an earlier run stopped."""
-        apply_by_month(self.store, feed, self.apply_batch)
+        apply_by_month(self.store, feed, self.apply_batch, self.policy)
         return self
 
-    def apply_batch(self, step: Step, messages: DataFrame) -> None:
-        """Take in one batch of feed messages."""
-        validated = cleaning.validate(distinct_messages(messages, self.policy), self.policy)
-        with cached(validated) as rows:
-            size = rows.count()
-
-            def unseen(table: str, candidates: DataFrame) -> DataFrame:
-                return unseen_rows(candidates, self.store.read(table), LEDGER_FIELDS, size)
+    def apply_batch(self, step: Step, batch: Batch) -> None:
+        """Take in one batch of the feed."""
+        payments, loans, invalid = _entries(cleaning.validate(batch.rows, self.policy), True)
 
-            # Even a row seen before can become a loan's first, if it now has a lower feed_seq.
-            known = self.loan_terms(rows, size).select("asset_id", _terms().alias("replaced"))
-            precedes = F.col("replaced.from_feed") & (
-                F.col("first_row_seq") < F.col("replaced.first_row_seq")
-            )
-            loans = (
-                _loan_entries(rows, from_feed=True)
-                .join(known, "asset_id", "left")
-                .where(F.col("replaced").isNull() | precedes)
-            )
-            invalid = unseen("quarantine", _invalid(rows, from_feed=True))
-            self._record(step, unseen("payments", _payments(rows)), loans, invalid)
+        def unseen(table: str, rows: DataFrame) -> DataFrame:
+            return unseen_rows(rows, self.store.read(table), LEDGER_FIELDS, batch.size)
 
-    def loan_terms(self, mentions: DataFrame, size: int) -> DataFrame:
-        """The terms, before the current step, of at least the loans that ``size`` rows mention."""
-        entries = narrow_to(self.store.read("loans"), mentions, ["asset_id"], size)
-        return current_terms(entries)
+        # Even a row seen before can become a loan's first, if it now has a lower feed_seq.
+        mentioned = narrow_to(self.store.read("loans"), batch.rows, ["asset_id"], batch.size)
+        known = _first_terms(mentioned, "replaced")
+        is_earlier = F.struct(*_TERMS) < F.col("replaced")
+        loans = loans.join(known, "asset_id", "left").where(F.col("replaced").isNull() | is_earlier)
+        self._record(step, unseen("payments", payments), loans, unseen("quarantine", invalid))
 
-    def _record(self, step: Step, payments: DataFrame, loans: DataFrame, invalid: DataFrame) -> None:
-        payments, loans, _ = side_by_side(
+    def _record(self, step: Step, paid: DataFrame, loans: DataFrame, invalid: DataFrame) -> None:
+        new_payments, new_loans, _ = side_by_side(
             self.store.spark,
-            lambda: step.append("payments", payments),
+            lambda: step.append("payments", paid),
             lambda: step.append("loans", loans),
             lambda: step.append("quarantine", invalid),
         )
-        payments = cleaning.with_cohort(cleaning.with_months_on_book(payments))
-        self.update_results(step, Changes(payments, loans, is_opening=not self.store.has("loans")))
-
-
-def _terms():
-    return F.struct("from_feed", "first_row_seq", "cohort", "total_advance")
-
-
-def current_terms(entries: DataFrame) -> DataFrame:
-    """Of each loan's entries in the ``loans`` table, the one that stems from its first row."""
-    return entries.groupBy("asset_id").agg(F.min(_terms()).alias("first")).select("asset_id", "first.*")
+        self.update_results(step, Changes(new_payments, new_loans, not self.store.has("loans")))
 
 
-def _payments(validated: DataFrame) -> DataFrame:
-    return cleaning.positive_payments(cleaning.accepted_rows(validated)).select(*LEDGER_FIELDS)
+def _entries(validated: DataFrame, from_feed: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What distinct validated rows offer to the payments, loans and quarantine tables."""
+    accepted = cleaning.accepted_rows(validated)
+    origin = {"from_feed": F.lit(from_feed)}
+    return (
+        cleaning.positive_payments(accepted).drop("row_seq"),
+        loan_terms(accepted).withColumns(origin),
+        cleaning.rejected_rows(validated).withColumns(origin),
+    )
 
 
-def _loan_entries(validated: DataFrame, from_feed: bool) -> DataFrame:
-    terms = loan_terms(cleaning.cleaned_rows(validated)).drop("origination_date")
-    return terms.withColumn("from_feed", F.lit(from_feed))
+def _first_terms(entries: DataFrame, name: str) -> DataFrame:
+    return entries.groupBy("asset_id").agg(F.min(F.struct(*_TERMS)).alias(name))
 
 
-def _invalid(validated: DataFrame, from_feed: bool) -> DataFrame:
-    return cleaning.rejected_rows(validated).withColumn("from_feed", F.lit(from_feed))
+def current_terms(entries: DataFrame) -> DataFrame:
+    """Of each loan's entries in the ``loans`` table, the one that stems from its first row."""
+    return _first_terms(entries, "first").select("asset_id", "first.*")
 
 
 class RunningCurves(RunningBook):
@@ -141,33 +128,35 @@ class RunningCurves(RunningBook):
         """Add the new cash to the stored curves and move advances between cohorts."""
         self.write_curves(step, changes)
 
-    def write_curves(self, step: Step, changes: Changes) -> tuple[DataFrame, DataFrame]:
+    def write_curves(self, step: Step, changes: Changes) -> list[DataFrame]:
         """Write and return the updated ``cohorts`` and ``curves`` tables."""
-        withdrawn = curves.cohort_advances(changes.loans.select("replaced.*").dropna()).withColumns(
-            {name: -F.col(name) for name in ("asset_count", "cohort_total_advance")}
-        )
-        advances = [curves.cohort_advances(changes.loans), withdrawn]
-        cash = [curves.period_collections(changes.payments)]
+
+        def counted(loans: DataFrame, sign: int) -> DataFrame:
+            advance = (F.col("total_advance") * sign).alias("cohort_total_advance")
+            return loans.select("cohort", F.lit(sign).alias("asset_count"), advance)
+
+        withdrawn = changes.loans.select("replaced.*").dropna()
+        advances = [counted(changes.loans, 1), counted(withdrawn, -1)]
+        cash = [cleaning.with_cohort(cleaning.with_months_on_book(changes.payments))]
         if not changes.is_opening:
             advances.append(self.store.read("cohorts"))
-            cash.append(self.curves().where(F.col("period_collections") > 0))
+            cash.append(self.curves().withColumnRenamed("period_collections", "payment_amount"))
 
-        cohorts = step.replace(
-            "cohorts",
+        cohorts = (
             union_all(advances)
             .groupBy("cohort")
             .agg(
                 F.sum("asset_count").alias("asset_count"),
                 total("cohort_total_advance").alias("cohort_total_advance"),
             )
-            .where(F.col("asset_count") > 0),
+            .where(F.col("asset_count") > 0)
         )
-        collections = (
-            union_all(cash)
-            .groupBy(*curves.CURVE_KEY)
-            .agg(total("period_collections").alias("period_collections"))
+        points = curves.vintage_curves(curves.period_collections(union_all(cash)), cohorts)
+        return side_by_side(
+            self.store.spark,
+            lambda: step.replace("cohorts", cohorts),
+            lambda: step.replace("curves", points),
         )
-        return cohorts, step.replace("curves", curves.vintage_curves(collections, cohorts))
 
     def curves(self) -> DataFrame:
         """The stored curves."""

@@ -16,7 +16,7 @@ from lendcurve.sources.uploads import export_id_of
 
 
 def _archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = spread_over_cores(read_table(spark, data_dir, "ledger_exports"))
+    archive = spread_over_cores(read_table(spark, data_dir, "ledger_exports"), "export_id")
     texts = archive.select(F.struct("export_id", "file_name"), "csv_text").toDF("source", "text")
     return csv_records.records_of_texts(texts)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.csv_text import field_value, split_fields, unquote
 from lendcurve.functions.text import strip
+from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.frames import computed_once
 from lendcurve.operators.joins import salted_lookup
 from lendcurve.operators.ordering import OrderedGroups
@@ -76,6 +77,12 @@ def set_aside(records: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def require_a_ledger_file(records: DataFrame) -> None:
+    """Fail if every file is refused, rather than let a report of nothing replace a good one."""
+    if records.where(_has_all_columns()).isEmpty() and (refusal := set_aside(records).first()):
+        raise LedgerSchemaError(f"no file is a ledger. {refusal.source}: {refusal.reason}")
+
+
 @cache
 def _ledger_fields() -> tuple[Column, ...]:
     places = F.col("layout.places")

@@ -85,7 +85,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     starts = checkpointed(_block_starts(scanned))
 
     def records(block_facts: DataFrame, wanted: Column, *carried: str) -> DataFrame:
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+        in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+        text = F.array_join(in_order["line"], "\n")
         return (
             scanned.join(block_facts, _BLOCK)
             .withColumn("record_no", F.col("records_before") + _number_in_block() - 1)
@@ -106,7 +107,8 @@ def _with_combined_effect(steps: DataFrame, span: WindowSpec) -> DataFrame:
     A line or block either ``forces`` the state to 1 (inside quotes) or 0, or, where that is null,
     passes on the state that it was entered with, inverted if ``flips`` is 1.
     """
-    flipped = steps.withColumn("flips", or_zero(F.sum("flips").over(span)) % 2)
+    inverts = F.col("forces").isNull() & (F.col("flips") == 1)
+    flipped = steps.withColumn("flips", F.count_if(inverts).over(span) % 2)
     last_forced = F.last(F.col("forces") + F.col("flips"), ignorenulls=True).over(span)
     return flipped.withColumn("forces", (last_forced + F.col("flips")) % 2)
 

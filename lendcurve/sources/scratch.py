@@ -6,10 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendcurve.sources.files import child
+from lendcurve.sources.files import Files, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,3 +44,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame, divided_by: str) -> Iterator[DataFrame]:
+    """Hold rows as a partitioned table in the shared folder for the length of a block."""
+    spark = rows.sparkSession
+    folder = Files(spark).new_folder(shared_folder(spark))
+    try:
+        rows.write.partitionBy(divided_by).parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

@@ -58,6 +58,10 @@ class TableStore:
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
         return self.spark.read.schema(schema).parquet(*(folders[part] for part in chosen))
 
+    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
+        """The rows of a table, or none if no step has written it yet."""
+        return self.read(table) if self.has(table) else self.spark.read.schema(schema).parquet()
+
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Collect writes and publish them together if the block ends without an error."""

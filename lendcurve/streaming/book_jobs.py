@@ -13,6 +13,7 @@ from lendcurve.functions.money import total, total_or_zero
 from lendcurve.functions.recovery import reaches, recovery_status
 from lendcurve.operators import reports
 from lendcurve.operators.cleaning import loan_rows
+from lendcurve.operators.feed import as_batch
 from lendcurve.operators.frames import amounts_as_double, cached, union_all
 from lendcurve.operators.joins import broadcast_keys
 from lendcurve.operators.series import running_total
@@ -27,7 +28,12 @@ class StreamingBook(RunningBook):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the store's checkpoint. See `runner.start` for ``every``."""
-        return runner.start(feed, self.store, self.apply_batch, every)
+
+        def apply_messages(step: Step, messages: DataFrame) -> None:
+            with as_batch(messages, self.policy) as batch:
+                self.apply_batch(step, batch)
+
+        return runner.start(feed, self.store, apply_messages, every)
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendcurve.functions.money import total
+from lendcurve.functions.money import TOTAL, total
 from lendcurve.operators import cleaning
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import cached, union_all
@@ -21,6 +21,10 @@ from lendcurve.sources.store import Step, TableStore
 from lendcurve.streaming import runner
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TOTALS_SCHEMA = (
+    "cohort string, months_on_book int, installment_rows bigint, paid_rows bigint, "
+    f"period_collections {TOTAL}"
+)
 
 
 @dataclass
@@ -38,7 +42,8 @@ class ExportIntake:
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the store's checkpoint. See `runner.start` for ``every``."""
         files = (
-            self.store.spark.readStream.format("binaryFile")
+            _session_for_many_files(self.store.spark)
+            .readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .options(maxFilesPerTrigger=self.files_per_batch, **runner.NO_FILE_EXPIRY)
             .load(str(folder))
@@ -51,7 +56,14 @@ class ExportIntake:
 
     def apply_batch(self, step: Step, arrivals: DataFrame) -> None:
         """Take in the files of one micro-batch."""
-        records = self._records(arrivals)
+        with cached(arrivals):
+            self._take_in(step, self._records(arrivals))
+
+    def result(self) -> DataFrame:
+        """The totals as of the last finished batch."""
+        return self.store.read_or_empty("totals", _TOTALS_SCHEMA)
+
+    def _take_in(self, step: Step, records: DataFrame) -> None:
         raw = csv_ledger.ledger_rows(records).select(*LEDGER_FIELDS)
         with cached(cleaning.parse_ledger(raw, self.policy).distinct()) as rows:
             if self.store.has("seen"):
@@ -59,22 +71,19 @@ class ExportIntake:
             validated = cleaning.validate(step.append("seen", rows), self.policy)
         side_by_side(
             self.store.spark,
-            lambda: step.append("set_aside", csv_ledger.set_aside(records).hint("rebalance")),
+            lambda: step.append("set_aside", csv_ledger.set_aside(records).distinct()),
             lambda: step.append("quarantine", cleaning.rejected_rows(validated)),
             lambda: step.replace("totals", self._totals(cleaning.cleaned_rows(validated))),
         )
 
-    def result(self) -> DataFrame:
-        """The totals as of the last finished batch."""
-        return self.store.read("totals")
-
     def _records(self, arrivals: DataFrame) -> DataFrame:
         has_text = F.col("text").isNotNull()
         texts = arrivals.where(has_text).withColumnRenamed("path", "source")
         records = csv_records.records_of_texts(texts)
         literal_path = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
-        if large := [path for (path,) in arrivals.where(~has_text).select(literal_path).collect()]:
-            return records.unionByName(csv_records.read_records(self.store.spark, large))
+        # A batch can list a file twice: Spark does so when another's name looks like a pattern.
+        if large := {path for (path,) in arrivals.where(~has_text).select(literal_path).collect()}:
+            return records.unionByName(csv_records.read_records(self.store.spark, sorted(large)))
         return records
 
     def _totals(self, cleaned: DataFrame) -> DataFrame:
@@ -83,8 +92,6 @@ class ExportIntake:
             F.count_if(F.col("payment_amount") > 0).alias("paid_rows"),
             total("payment_amount").alias("period_collections"),
         )
-        if not self.store.has("totals"):
-            return totals
         return (
             union_all([totals, self.result()])
             .groupBy(*CURVE_KEY)
@@ -94,3 +101,15 @@ class ExportIntake:
                 total("period_collections").alias("period_collections"),
             )
         )
+
+
+def _session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that lists a batch's files in a task per core, not a task per file."""
+    copy = spark.newSession()
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    inherited = copy.conf.getAll
+    for key, value in (settings | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy

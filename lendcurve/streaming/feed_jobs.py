@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendcurve.functions.dates import day_of
-from lendcurve.functions.money import or_zero, total
+from lendcurve.functions.money import AMOUNT, TOTAL, or_zero, total
 from lendcurve.operators import cleaning
-from lendcurve.operators.frames import union_all
-from lendcurve.operators.joins import narrow_to
+from lendcurve.operators.frames import cached, union_all
+from lendcurve.operators.joins import broadcast_keys
 from lendcurve.operators.rules import rule_number
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
@@ -54,11 +54,17 @@ class CleanFeed(FeedJob):
     """Appends valid rows to ``cleaned`` and invalid ones, with their reason, to ``quarantine``."""
 
     def apply_batch(self, step: Step, validated: DataFrame) -> None:
-        step.append("cleaned", cleaning.cleaned_rows(validated))
-        step.append("quarantine", cleaning.rejected_rows(validated))
+        with cached(validated):
+            step.append("cleaned", cleaning.cleaned_rows(validated))
+            step.append("quarantine", cleaning.rejected_rows(validated).hint("rebalance"))
 
     def result(self) -> DataFrame:
-        return self.store.read("cleaned")
+        return self.store.read_or_empty(
+            "cleaned",
+            f"asset_id bigint, origination_date timestamp_ntz, total_advance {AMOUNT}, "
+            f"total_emi {AMOUNT}, payment_date timestamp_ntz, payment_amount {AMOUNT}, "
+            "remark string, months_on_book int, cohort string",
+        )
 
 
 @dataclass
@@ -90,7 +96,11 @@ class TrailingCollections(FeedJob):
         step.replace("windows", windows)
 
     def result(self) -> DataFrame:
-        return self.store.read("windows")
+        return self.store.read_or_empty(
+            "windows",
+            f"cohort string, last_day date, payment_count bigint, collected {TOTAL}, "
+            f"largest_payment {AMOUNT}",
+        )
 
 
 @dataclass
@@ -139,7 +149,11 @@ class QualityMonitor(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        return self.store.read("days")
+        return self.store.read_or_empty(
+            "days",
+            "posted_day date, message_count bigint, invalid_count bigint, top_reason string, "
+            "late_count bigint, alert boolean",
+        )
 
 
 @dataclass
@@ -154,17 +168,18 @@ class PaymentSpells(FeedJob):
 
     def apply_batch(self, step: Step, validated: DataFrame) -> None:
         payments = cleaning.loan_rows(cleaning.positive_payments(cleaning.accepted_rows(validated)))
-        pieces = (
+        days = (
             payments.groupBy("asset_id", day_of("payment_date").alias("first_day"))
             .agg(F.count("*").alias("payment_count"), total("payment_amount").alias("collected"))
             .withColumn("last_day", F.col("first_day"))
         )
-        if self.store.has("spells"):
-            payers = payments.select("asset_id").distinct()
-            stored = narrow_to(self.store.read("spells"), payers, ["asset_id"], validated.count())
-            current = latest_revisions(stored).join(payers, "asset_id", "left_semi")
-            pieces = union_all([pieces, current])
-        revise_loans(step, "spells", self._merged(pieces))
+        if not self.store.has("spells"):
+            revise_loans(step, "spells", self._merged(days))
+            return
+        with cached(days):
+            payers = broadcast_keys(days.select("asset_id").distinct(), days.count())
+            stored = self.store.read("spells").join(payers, "asset_id", "left_semi")
+            revise_loans(step, "spells", self._merged(union_all([days, latest_revisions(stored)])))
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("asset_id").orderBy("first_day")
@@ -183,4 +198,9 @@ class PaymentSpells(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        return latest_revisions(self.store.read("spells")).drop("revision")
+        stored = self.store.read_or_empty(
+            "spells",
+            "asset_id bigint, first_day date, last_day date, payment_count bigint, "
+            f"collected {TOTAL}, revision bigint",
+        )
+        return latest_revisions(stored).drop("revision")

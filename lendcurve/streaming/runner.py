@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendcurve.operators.frames import cached, computed_once
+from lendcurve.operators.frames import computed_once
 from lendcurve.schema import FEED_SCHEMA
+from lendcurve.session import unless_set
 from lendcurve.sources.files import child
 from lendcurve.sources.store import Step, TableStore
 
@@ -67,7 +67,7 @@ def start(
     Args:
         stream: The rows to apply.
         store: Holds the results and, under ``progress``, the stream's checkpoint.
-        apply_batch: Writes one batch, which it may read more than once.
+        apply_batch: Writes one batch.
         every: An interval such as ``"1 minute"`` at which to go on looking for input. Without it
             the query ends when the input that is there now has been processed.
     """
@@ -77,25 +77,12 @@ def start(
             # Stateful operators still have to run, to save their own state for this batch.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch), store.step() as step:
-            batch.count()
+        with store.step() as step:
             apply_batch(step, batch)
             step.notes[_LAST_BATCH] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    # The query keeps the settings that it was started with.
+    with unless_set(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", child(store.root, "progress")).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for the length of a block. A query keeps those that it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

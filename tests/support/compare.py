@@ -5,32 +5,33 @@ from __future__ import annotations
 import math
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from lendcurve.queries.portable_sql import portable_sql
-
-TABLES = (
-    "installments",
-    "ledger_exports",
-    "installment_feed",
-    "ledger_corrections",
-    "loan_contracts",
-    "dealers",
-)
+from tests.support.books import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Collected(NamedTuple):
+    """A result that has already been computed."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
@@ -65,9 +66,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | Collected, name: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL statement of that name gives."""
     expected = sql_result(name, data_dir)
     types = [_SPARK_TYPE_NAMES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
     assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {types}"
-    assert_same_rows(actual, expected.fetchall())
+    assert_same_rows(actual.rows if isinstance(actual, Collected) else actual, expected.fetchall())

@@ -33,6 +33,7 @@ def moic_intervals(
             total("collected").alias("cash"),
             total("total_advance").alias("advance"),
         )
+        .repartition(loans.sparkSession.sparkContext.defaultParallelism, "cohort")
         .withColumn("moic", ratio(F.sum("cash").over(cohort), F.sum("advance").over(cohort)))
         .withColumns({name: F.col(name).cast("double") for name in ("cash", "advance")})
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lendcurve.operators import cleaning, curves
 from lendcurve.operators.frames import computed_once, union_all
 from lendcurve.operators.joins import broadcast_keys
-from lendcurve.operators.loans import loan_terms
 from lendcurve.operators.ordering import OrderedGroups
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
@@ -90,8 +89,7 @@ def restated_points(both: DataFrame) -> DataFrame:
 
     def points(side: str) -> DataFrame:
         cleaned = cleaning.cleaned_rows(_side(both, f"{side}_seq"))
-        cohorts = curves.cohort_advances(loan_terms(cleaned))
-        curve = curves.vintage_curves(curves.period_collections(cleaned), cohorts)
+        curve = curves.vintage_curves(*curves.split_totals(curves.cohort_totals(cleaned)))
         amounts = F.struct("period_collections", "cumulative_collections", "cohort_total_advance")
         multiple = F.col("cumulative_moic").alias(f"{side}_cumulative_moic")
         return curve.select(*curves.CURVE_KEY, amounts.alias(side), multiple)

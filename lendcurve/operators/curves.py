@@ -9,16 +9,28 @@ That bound is why cohort-level tables are broadcast throughout the library.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcurve.functions.dates import month_label
 from lendcurve.functions.money import ratio, total
 from lendcurve.operators.cleaning import positive_payments
+from lendcurve.operators.frames import computed_once
+from lendcurve.operators.loans import first_terms
 from lendcurve.operators.series import fill_gaps, running_total
 
 CURVE_KEY = ("cohort", "months_on_book")
 
 
+class CurveInputs(NamedTuple):
+    """The numerator and the denominator of the vintage curves."""
+
+    collections: DataFrame
+    cohorts: DataFrame
+
+
 def cohort_advances(loans: DataFrame) -> DataFrame:
     """Each cohort's number of loans and total advance, loans that never paid included."""
     return loans.groupBy("cohort").agg(
@@ -32,6 +44,33 @@ def period_collections(cleaned: DataFrame) -> DataFrame:
     return by_month.agg(total("payment_amount").alias("period_collections"))
 
 
+def cohort_totals(cleaned: DataFrame) -> DataFrame:
+    """`cohort_advances` and `period_collections` as one small table, from one pass over the rows.
+
+    Rows are grouped by loan and by curve point at once, so the ledger's shuffle is read only once.
+    `split_totals` takes the result apart.
+    """
+    amount, is_loan = F.col("payment_amount"), F.col("asset_id").isNotNull()
+    groups = cleaned.groupingSets([["asset_id"], CURVE_KEY], "asset_id", *CURVE_KEY).agg(
+        *first_terms(), total(F.when(amount > 0, amount)).alias("cash")
+    )
+    cohort = F.coalesce("cohort", month_label("origination_date"))
+    totals = groups.groupBy(cohort.alias("cohort"), "months_on_book").agg(
+        F.count_if(is_loan).alias("asset_count"),
+        total(F.when(is_loan, F.col("total_advance"))).alias("cohort_total_advance"),
+        total("cash").alias("period_collections"),
+    )
+    return computed_once(totals)
+
+
+def split_totals(totals: DataFrame) -> CurveInputs:
+    """The period collections and the cohort advances that `cohort_totals` holds."""
+    return CurveInputs(
+        totals.select(*CURVE_KEY, "period_collections").dropna(),
+        totals.select("cohort", "asset_count", "cohort_total_advance").dropna(),
+    )
+
+
 def paying_range(collections: DataFrame) -> DataFrame:
     """Each cohort's first and last month on book with cash."""
     return collections.groupBy("cohort").agg(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -28,6 +28,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def gathered_by(rows: DataFrame, value: Column) -> DataFrame:
+    """Bring rows with the same value together for writing. Spark splits values with many rows."""
+    return rows.withColumn("_value", value).hint("rebalance", "_value").drop("_value")
+
+
 def amounts_as_double(rows: DataFrame) -> DataFrame:
     """Turn exact amounts into the floating-point numbers that published reports hold."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

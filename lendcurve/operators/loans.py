@@ -21,12 +21,17 @@ from lendcurve.policy import DEFAULT_POLICY, Policy
 _TERMS = ("origination_date", "total_advance")
 
 
+def first_terms() -> list[Column]:
+    """Aggregates over a loan's rows: the origination date and advance on the first of them."""
+    return [F.min_by(term, "row_seq").alias(term) for term in _TERMS]
+
+
 @cache
 def _terms_and_cash() -> tuple[Column, ...]:
     paid = F.col("payment_amount") > 0
     return (
         F.min("row_seq").alias("first_row_seq"),
-        *(F.min_by(term, "row_seq").alias(term) for term in _TERMS),
+        *first_terms(),
         F.count_if(paid).alias("payment_count"),
         total_or_zero(F.when(paid, F.col("payment_amount"))).alias("collected"),
         F.max(F.when(paid, F.col("payment_date"))).alias("last_payment_date"),

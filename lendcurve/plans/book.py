@@ -35,11 +35,8 @@ class LoanBook:
         Cohort-level attributes that are first read afterwards no longer touch the ledger, which
         pays as soon as more than one of them is needed.
         """
-        # As one table, both sets of totals come from a single pass over the ledger.
-        totals = checkpointed(union_all([self.cohorts, self.collections]))
-        self.cohorts = totals.select(self.cohorts.columns).dropna()
-        self.collections = totals.select(self.collections.columns).dropna()
-        self.curves = checkpointed(curves.vintage_curves(self.collections, self.cohorts))
+        self._totals = checkpointed(self._totals)
+        self.curves = checkpointed(curves.vintage_curves(*curves.split_totals(self._totals)))
         return self
 
     @cached_property
@@ -72,15 +69,19 @@ class LoanBook:
         """One row per loan: terms, cohort, cash and multiple."""
         return loans.loan_totals(self.cleaned)
 
+    @cached_property
+    def _totals(self) -> DataFrame:
+        return curves.cohort_totals(self.cleaned)
+
     @cached_property
     def cohorts(self) -> DataFrame:
         """Each cohort's number of loans and total advance."""
-        return curves.cohort_advances(self.loans)
+        return curves.split_totals(self._totals).cohorts
 
     @cached_property
     def collections(self) -> DataFrame:
         """Cash by cohort and month on book."""
-        return curves.period_collections(self.cleaned)
+        return curves.split_totals(self._totals).collections
 
     @cached_property
     def curves(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.money import total
 from lendcurve.operators import cleaning, corrections
-from lendcurve.operators.frames import cached, computed_once, union_all
+from lendcurve.operators.frames import cached, computed_once, gathered_by, union_all
 from lendcurve.operators.joins import broadcast_keys, rows_with_key
 from lendcurve.plans.book import LoanBook
 from lendcurve.policy import DEFAULT_POLICY, Policy
@@ -31,8 +31,9 @@ class CohortLedger:
     def open(self, ledger: DataFrame) -> CohortLedger:
         """Clean and store the uncorrected ledger, unless an earlier run has."""
         if not self.store.has(_TABLE):
+            cleaned = gathered_by(LoanBook(ledger, self.policy).cleaned, F.col("cohort"))
             with self.store.step() as step:
-                step.replace_parts(_TABLE, LoanBook(ledger, self.policy).cleaned, F.col("cohort"))
+                step.replace_parts(_TABLE, cleaned, F.col("cohort"))
         return self
 
     def rows(self) -> DataFrame:
@@ -58,7 +59,8 @@ class CohortLedger:
                 broadcast_keys(removed, sum(removals.values())), "row_seq", "left_anti"
             )
             added = differences.where(F.col("change") > 0).drop("change")
-            step.replace_parts(_TABLE, union_all([kept, added]), F.col("cohort"), removals)
+            rows = union_all([kept, gathered_by(added, F.col("cohort"))])
+            step.replace_parts(_TABLE, rows, F.col("cohort"), removals)
         return report
 
     def _touched_slots(self, log: DataFrame) -> DataFrame:

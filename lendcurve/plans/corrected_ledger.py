@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.operators import corrections
-from lendcurve.operators.frames import cached, union_all
+from lendcurve.operators.frames import cached, gathered_by, union_all
 from lendcurve.operators.joins import broadcast_keys
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.schema import LEDGER_FIELDS
@@ -14,6 +14,8 @@ from lendcurve.sources.store import Step, TableStore
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
+# A ledger whose tasks each span more ranges than this is shuffled before it is written.
+MAX_RANGES_PER_TASK = 16
 
 
 class CorrectedLedger:
@@ -30,16 +32,15 @@ class CorrectedLedger:
         """Store the uncorrected ledger, unless an earlier run has."""
         if self.store.has("ledger"):
             return self
-        count, low, high = ledger.agg(F.count("*"), F.min("row_seq"), F.max("row_seq")).first()
-        cores = self.store.spark.sparkContext.defaultParallelism
-        ranges = ranges or min(max(count // ROWS_PER_RANGE, cores), MAX_RANGES)
-        layout = {"low": low or 0, "width": (high - low + 1 if count else 1) / ranges, "count": ranges}
-        rows = ledger.select(
-            "row_seq", *LEDGER_FIELDS, F.lit(None).cast("bigint").alias("correction_id")
-        )
+        layout, is_scattered = _plan_ranges(ledger, ranges)
+        range_no = _range_no(**layout)
+        untouched = F.lit(None).cast("bigint").alias("correction_id")
+        rows = ledger.select("row_seq", *LEDGER_FIELDS, untouched)
+        if is_scattered:
+            rows = gathered_by(rows, range_no)
         with self.store.step() as step:
             step.notes["ranges"] = layout
-            step.replace_parts("ledger", rows, _range_no(**layout))
+            step.replace_parts("ledger", rows, range_no)
         return self
 
     def merge(self, log: DataFrame) -> CorrectedLedger:
@@ -74,8 +75,9 @@ class CorrectedLedger:
     def _rewrite(self, step: Step, entries: DataFrame, entries_by_range: dict[str, int]) -> None:
         changed = broadcast_keys(entries.select("row_seq"), sum(entries_by_range.values()))
         kept = self.store.read("ledger", entries_by_range).join(changed, "row_seq", "left_anti")
-        rows = union_all([kept, corrections.new_versions(entries)])
-        step.replace_parts("ledger", rows, _range_no(**step.notes["ranges"]), entries_by_range)
+        range_no = _range_no(**step.notes["ranges"])
+        written = gathered_by(corrections.new_versions(entries), range_no)
+        step.replace_parts("ledger", union_all([kept, written]), range_no, entries_by_range)
 
     def _newly_ignored(self, log: DataFrame) -> DataFrame:
         ignored = corrections.ignored_entries(log)
@@ -84,7 +86,21 @@ class CorrectedLedger:
         return ignored.join(self.store.read("set_aside"), "correction_id", "left_anti")
 
 
-def _range_no(low: int, width: float, count: int) -> Column:
+def _plan_ranges(ledger: DataFrame, ranges: int | None) -> tuple[dict, bool]:
+    """The arguments of `_range_no`, and whether the rows are stored far from ``row_seq`` order."""
+    position = F.col("row_seq").cast("double")
+    tasks = ledger.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.min(position).alias("low"), F.max(position).alias("high")
+    )
+    extent = tasks.agg(F.sum("rows"), F.min("low"), F.max("high"), F.avg(tasks.high - tasks.low))
+    row_count, low, high, task_span = (value or 0 for value in extent.first())
+    cores = ledger.sparkSession.sparkContext.defaultParallelism
+    count = ranges or min(max(row_count // ROWS_PER_RANGE, cores), MAX_RANGES)
+    width = (high - low + 1) / count
+    return {"low": low, "width": width, "count": count}, task_span > MAX_RANGES_PER_TASK * width
+
+
+def _range_no(low: float, width: float, count: int) -> Column:
     """A row's range. Rows inserted beyond the opening positions join the first or the last."""
-    position = (F.col("row_seq").cast("double") - float(low)) / width
+    position = (F.col("row_seq").cast("double") - low) / width
     return F.least(F.greatest(position, F.lit(0)), F.lit(count - 1)).cast("int")

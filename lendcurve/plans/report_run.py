@@ -24,6 +24,7 @@ from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources import csv_ledger, csv_records
 from lendcurve.sources.files import child
 from lendcurve.sources.report_files import write_table
+from lendcurve.sources.scratch import checkpointed
 
 # The column that each table's control total sums. The matrices sum all their month columns.
 CONTROL_COLUMNS = {
@@ -120,10 +121,10 @@ def load_csv_ledger(spark: SparkSession, source: str, set_aside_folder: str) ->
         LedgerSchemaError: If there are files with a header, and all of them are refused.
     """
     records = csv_records.read_records(spark, source)
-    csv_ledger.require_a_ledger_file(records)
-    write_table(csv_ledger.set_aside(records).hint("rebalance"), set_aside_folder, "csv")
-    rows = csv_ledger.ledger_rows(records)
-    return csv_ledger.as_one_ledger(rows, csv_records.list_files(spark, source))
+    reviewed = checkpointed(csv_ledger.review(records))
+    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records), reviewed)
+    write_table(csv_ledger.set_aside(reviewed), set_aside_folder, "csv")
+    return ledger
 
 
 def publish_csv_report(

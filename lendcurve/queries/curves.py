@@ -24,22 +24,22 @@ def asset_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's number of loans and total advance."""
-    return load_book(spark, data_dir).cohorts
+    return curves.cohort_advances(asset_meta(spark, data_dir))
 
 
 def period_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash by cohort and month on book, for the months that had any."""
-    return load_book(spark, data_dir).collections
+    return curves.period_collections(load_book(spark, data_dir).cleaned)
 
 
 def cohort_mob_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's first and last paying month on book."""
-    return curves.paying_range(load_book(spark, data_dir).collections)
+    return curves.paying_range(period_collections(spark, data_dir))
 
 
 def gap_filled_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash by cohort and month on book, with 0 for the months between paying ones."""
-    return curves.fill_collection_gaps(load_book(spark, data_dir).collections)
+    return curves.fill_collection_gaps(period_collections(spark, data_dir))
 
 
 def mob_grid(spark: SparkSession, data_dir: str) -> DataFrame:

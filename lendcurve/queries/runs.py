@@ -41,7 +41,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads' records, read from a folder. What cannot be loaded is written with a reason."""
     records = csv_records.read_records(spark, upload_folder(spark, data_dir))
-    write_side_output(csv_ledger.set_aside(records).hint("rebalance"), "set_aside")
+    write_side_output(csv_ledger.set_aside(csv_ledger.review(records)), "set_aside")
     export_id = export_id_of(F.col("source")).alias("export_id")
     return csv_ledger.ledger_rows(records).select(export_id, "record_no", *LEDGER_FIELDS)
 

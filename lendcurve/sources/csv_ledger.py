@@ -13,7 +13,7 @@ from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.frames import computed_once
 from lendcurve.operators.joins import salted_lookup
 from lendcurve.operators.ordering import OrderedGroups
-from lendcurve.schema import REQUIRED_HEADERS
+from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
 from lendcurve.sources.csv_records import header_name
 from lendcurve.sources.uploads import export_id_of
 
@@ -66,21 +66,29 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def set_aside(records: DataFrame) -> DataFrame:
-    """What is not loaded, and why: the header of each refused file, and each overlong record."""
+def review(records: DataFrame) -> DataFrame:
+    """A short account of what can be loaded: ``source``, ``record_no``, ``reason`` and ``record``.
+
+    The header of each refused file and each overlong record has a row with its reason. Each
+    accepted file has one row without a reason, with the number of its last loadable record.
+    """
     refusal = F.concat(F.lit("Missing columns: "), _missing_columns())
-    reason = F.when(~_has_all_columns(), F.when(F.col("record_no") == 0, refusal)).when(
+    reason = F.when(~_has_all_columns(), refusal).when(
         _is_overlong(split_fields(F.col("record"))), "More fields than the header"
     )
-    return records.select(
-        "source", F.col("record_no").cast("bigint"), reason.alias("reason"), "record"
-    ).where(F.col("reason").isNotNull())
+    culprit = F.when(F.col("reason").isNotNull(), F.struct("record_no", "record"))
+    return (
+        records.where(_has_all_columns() | (F.col("record_no") == 0))
+        .withColumn("reason", reason)
+        .groupBy("source", "reason", culprit.alias("culprit"))
+        .agg(F.max("record_no").cast("bigint").alias("record_no"))
+        .select("source", "record_no", "reason", "culprit.record")
+    )
 
 
-def require_a_ledger_file(records: DataFrame) -> None:
-    """Fail if every file is refused, rather than let a report of nothing replace a good one."""
-    if records.where(_has_all_columns()).isEmpty() and (refusal := set_aside(records).first()):
-        raise LedgerSchemaError(f"no file is a ledger. {refusal.source}: {refusal.reason}")
+def set_aside(reviewed: DataFrame) -> DataFrame:
+    """The part of a `review` that is not loaded."""
+    return reviewed.where(F.col("reason").isNotNull())
 
 
 @cache
@@ -112,18 +120,25 @@ def ledger_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def as_one_ledger(rows: DataFrame, files: DataFrame) -> DataFrame:
+def as_one_ledger(rows: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Turn ``source`` and ``record_no`` into a ``row_seq`` that runs through all files.
 
-    Uploads follow their export id and other files their path. A file's numbers start at the total
-    size of the files before it, which leaves room for their records without counting them.
+    Uploads follow their export id and other files their path. ``reviewed`` should be stored.
+
+    Raises:
+        LedgerSchemaError: If all files that have a header are refused. A report of nothing would
+            otherwise replace a good one.
     """
+    files = reviewed.where(F.col("reason").isNull()).select("source", "record_no")
+    file_count = files.count()
+    if not file_count and (refusal := reviewed.first()):
+        raise LedgerSchemaError(f"no file is a ledger. {refusal.source}: {refusal.reason}")
+
     order = [export_id_of(F.col("source")).asc_nulls_last(), "source"]
-    ordered = OrderedGroups(files, [], order).sum_so_far("end", F.col("size"))
-    starts = ordered.rows.select("source", (F.col("end") - F.col("size")).alias("start"))
-    if ordered.source.count() <= MAX_BROADCAST_FILES:
+    ends = OrderedGroups(files, [], order).sum_so_far("end", F.col("record_no")).rows
+    starts = ends.select("source", (F.col("end") - F.col("record_no")).alias("start"))
+    if file_count <= MAX_BROADCAST_FILES:
         placed = rows.join(F.broadcast(starts), "source")
     else:
         placed = salted_lookup(rows, starts, "source", spread_by="record_no")
-    row_seq = (F.col("start") + F.col("record_no")).alias("row_seq")
-    return placed.select(row_seq, *rows.drop("source", "record_no").columns)
+    return placed.select((F.col("start") + F.col("record_no")).alias("row_seq"), *LEDGER_FIELDS)

@@ -21,6 +21,7 @@ from lendcurve.sources.scratch import checkpointed
 # Files up to this size are read in one piece; larger ones are split over many tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _BLOCK = ["source", "block"]
 
 
@@ -37,24 +38,30 @@ def _layout(header: str) -> Column:
     return F.struct(F.array_size(names).alias("width"), F.array(*places).alias("places"))
 
 
-def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``source`` and ``size`` of the non-empty files at the given paths."""
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(F.col("_metadata.file_path").alias("source"), F.col("length").alias("size"))
+def is_read_whole() -> Column:
+    """Whether a file is small and plain. Filters on this skip files without opening them."""
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    return (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
+
+
+def whole_texts(files: DataFrame) -> DataFrame:
+    """The ``source`` and ``text`` of those files of a ``binaryFile`` scan that are read whole."""
+    text = F.col("content").cast("string").alias("text")
+    return files.where(is_read_whole()).select(_source(), text)
+
+
+def _source() -> Column:
+    return F.col("_metadata.file_path").alias("source")
 
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The records of a file, of a folder of files, or of a list of either."""
-    source = F.col("_metadata.file_path").alias("source")
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    texts = spark.read.text(paths, wholetext=True).where(~is_large)
-    records = records_of_texts(texts.select(source, F.col("value").alias("text")))
-
-    lines = spark.read.text(paths, lineSep="\n").where(is_large)
+    records = records_of_texts(whole_texts(spark.read.format("binaryFile").load(paths)))
+    lines = spark.read.text(paths, lineSep="\n").where(~is_read_whole())
     if lines.isEmpty():
         return records
     numbered = lines.select(
-        source,
+        _source(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),

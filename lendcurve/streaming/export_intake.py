@@ -49,9 +49,8 @@ class ExportIntake:
             .load(str(folder))
         )
         # Large files travel by name only, and the batch reads each of them in many splits.
-        is_large = F.col("length") > csv_records.WHOLE_FILE_BYTES
-        small = files.where(~is_large).select("path", F.col("content").cast("string").alias("text"))
-        arrivals = union_all([small, files.where(is_large).select("path")])
+        large = files.where(~csv_records.is_read_whole()).select("path")
+        arrivals = union_all([csv_records.whole_texts(files), large])
         return runner.start(arrivals, self.store, self.apply_batch, every)
 
     def apply_batch(self, step: Step, arrivals: DataFrame) -> None:
@@ -71,15 +70,14 @@ class ExportIntake:
             validated = cleaning.validate(step.append("seen", rows), self.policy)
         side_by_side(
             self.store.spark,
-            lambda: step.append("set_aside", csv_ledger.set_aside(records).distinct()),
+            lambda: step.append("set_aside", csv_ledger.set_aside(csv_ledger.review(records))),
             lambda: step.append("quarantine", cleaning.rejected_rows(validated)),
             lambda: step.replace("totals", self._totals(cleaning.cleaned_rows(validated))),
         )
 
     def _records(self, arrivals: DataFrame) -> DataFrame:
         has_text = F.col("text").isNotNull()
-        texts = arrivals.where(has_text).withColumnRenamed("path", "source")
-        records = csv_records.records_of_texts(texts)
+        records = csv_records.records_of_texts(arrivals.where(has_text))
         literal_path = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
         # A batch can list a file twice: Spark does so when another's name looks like a pattern.
         if large := {path for (path,) in arrivals.where(~has_text).select(literal_path).collect()}:
@@ -104,10 +102,13 @@ class ExportIntake:
 
 
 def _session_for_many_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that lists a batch's files in a task per core, not a task per file."""
+    """A copy of the session that lists and reads many small files per task."""
     copy = spark.newSession()
-    tasks = spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
     inherited = copy.conf.getAll
     for key, value in (settings | spark.conf.getAll).items():
         if inherited.get(key) != value:

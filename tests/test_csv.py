@@ -99,7 +99,7 @@ def test_refused_files_and_overlong_records_are_set_aside(spark, tmp_path):
     texts = {"a.csv": f"{HEADER}\n{RECORD}\n{RECORD},\n", "b.csv": f"{short_header}\n{RECORD}"}
     records = csv_records.read_records(spark, write_files(tmp_path, texts))
     assert_same_rows(
-        by_file_name(csv_ledger.set_aside(records)),
+        by_file_name(csv_ledger.set_aside(csv_ledger.review(records))),
         [
             ("a.csv", 2, "More fields than the header", f"{RECORD},"),
             ("b.csv", 0, "Missing columns: Origination Date,Total EMI", short_header),
@@ -117,11 +117,10 @@ def test_ledger_order_is_by_export_id_then_path(spark, tmp_path, monkeypatch, br
     monkeypatch.setattr(csv_ledger, "MAX_BROADCAST_FILES", broadcast_limit)
     names = ["export_-1.csv", "export_9.csv", "export_10.csv", "a b.csv", "z.csv"]
     texts = {name: f"{HEADER}\n{n}1\n{n}2" for n, name in enumerate(names)}
-    folder = write_files(tmp_path, texts)
-    rows = csv_ledger.ledger_rows(csv_records.read_records(spark, folder))
-    ledger = csv_ledger.as_one_ledger(rows, csv_records.list_files(spark, folder))
-    loans = [fields.asset_id for fields in ledger.orderBy("row_seq").collect()]
-    assert loans == [1, 2, 11, 12, 21, 22, 31, 32, 41, 42]
+    records = csv_records.read_records(spark, write_files(tmp_path, texts))
+    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records), csv_ledger.review(records))
+    loans = [1, 2, 11, 12, 21, 22, 31, 32, 41, 42]
+    assert_same_rows(ledger.select("row_seq", "asset_id"), enumerate(loans, start=1))
 
 
 def test_unpacked_uploads_hold_exactly_the_archived_text(spark, messy_dir, tmp_path):

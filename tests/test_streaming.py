@@ -120,7 +120,7 @@ def test_intake_of_small_and_large_files_survives_stops(
     assert_matches_sql(ExportIntake(open_store()).result(), "stream_export_intake", messy_dir)
     assert_quarantine(open_store(), "excluded_rows_of_csv_scan", messy_dir)
     checks = sql_result("export_header_check", messy_dir)
-    (not_loaded,) = checks.aggregate("count(missing_columns) + sum(overlong_count)").fetchone()
+    [(not_loaded,)] = checks.aggregate("count(missing_columns) + sum(overlong_count)").fetchall()
     assert open_store().read("set_aside").count() == not_loaded
 
 

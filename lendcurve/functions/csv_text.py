@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendcurve.functions.text import strip
+from lendcurve.schema import REQUIRED_HEADERS
+
 # Texts that spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
     "",
@@ -43,20 +46,33 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_OPEN_QUOTE = rf'\A(?:{_QUOTED_PART}[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some editors put in front."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def split_records(text: Column) -> Column:
-    """A file's records, without a leading byte order mark and without empty lines."""
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
+    """The records in a text, without their line ends and without empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether a record breaks off in a quoted field."""
+    return record.rlike(_ENDS_IN_OPEN_QUOTE)
 
 
 def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED_PART}[^,]*+)"), 1)
+    field = F.lit(f",({_QUOTED_PART}[^,]*+)")
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
     """A field's text."""
-    content = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    content = F.when(field.endswith('"'), F.substring(field, 2, F.length(field) - 2)).otherwise(
+        F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    )
     unescaped = F.replace(content, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
@@ -67,7 +83,23 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(spellings), unquote(field))
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a line leaves a quoted field open, so that its record goes on in the next line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_OPEN_QUOTE)).otherwise(starts_inside)
+def header_name(field: Column) -> Column:
+    """A header field as it is compared with the required names: trimmed, words apart by spaces."""
+    return F.replace(strip(unquote(field)), F.lit("_"), F.lit(" "))
+
+
+def header_layout(header: str) -> Column:
+    """A header's ``width``, the ``places`` of the required names, and the ``further`` places.
+
+    Places count from 1. A name that is lacking has 0, and of a repeated name the first counts.
+    """
+    names = F.transform(split_fields(F.col(header)), header_name)
+
+    def layout(found: Column) -> Column:
+        required = (F.array_position(found, name) for name in REQUIRED_HEADERS.values())
+        width, places = F.array_size(found), F.array(*required).cast("array<int>")
+        further = F.array_except(F.sequence(F.lit(1), width), places)
+        return F.struct(width.alias("width"), places.alias("places"), further.alias("further"))
+
+    # Binding the names to a lambda's argument has them computed once instead of seven times.
+    return F.transform(F.array(names), layout)[0].alias("layout")

@@ -103,6 +103,7 @@ def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
 
     day_before = F.lag("day").over(Window.partitionBy("asset_id").orderBy("day"))
     balance = F.col("debt") - running_total("cash", ["asset_id"], "day")
+    schedules = contracts.select("asset_id", "installment_amount", "interval_days")
     interval = F.when(F.col("interval_days") > 0, F.col("interval_days"))
     return (
         days.withColumn("gap_days", F.datediff("day", F.coalesce(day_before, "lent_on")))
@@ -115,6 +116,6 @@ def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
             F.sqrt(or_zero(median("variance")) + _AMOUNT_SPREAD**2).alias("amount_spread"),
             F.coalesce(F.abs(balance) * 100 <= F.col("debt"), F.lit(False)).alias("clears_debt"),
         )
-        .join(contracts.select("asset_id", "installment_amount", "interval_days"), "asset_id", "left")
+        .join(schedules, "asset_id", "left")
         .withColumn("usual_gap_days", F.greatest("median_gap", interval))
     )

@@ -47,16 +47,15 @@ def forecast_moic(
     """
     known = signing_features(contracts, dealers)
     numbers = [name for name, kind in known.dtypes if kind == "double"]
-    loans = checkpointed(
-        _early_behaviour(cleaned, as_of).join(known.select("asset_id", *numbers), "asset_id", "left")
-    )
-    inputs = ["moic_1", "moic_2", "moic_3", "last_month_moic", "unpaid_share", *numbers]
-    inputs.append("moic_still_owed")
-    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(
-        loans.withColumn("moic_still_owed", F.col("contract_multiple") - F.col("moic_3")).fillna(
-            _MISSING, inputs
-        )
+    inputs = ["moic_1", "moic_2", "moic_3", "last_month_moic", "unpaid_share", "owed", *numbers]
+    loans = (
+        _early_behaviour(cleaned, as_of)
+        .join(known.select("asset_id", *numbers), "asset_id", "left")
+        .withColumn("owed", F.col("contract_multiple") - F.col("moic_3"))
+        .fillna(_MISSING, inputs)
     )
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    examples = assembler.transform(checkpointed(loans))
 
     training = examples.where(F.col("split_name") == TRAIN)
     (train_mean,) = training.agg(F.avg("moic_12")).first()

@@ -57,6 +57,7 @@ def peer_benchmark(grid: DataFrame, peer_months: int = 6, lag_below: float = 0.9
     month = F.col("months_on_book")
     paying_month = F.when(F.col("period_collections") > 0, month)
     own = whole_series(["cohort"], "months_on_book")
+    on_curve = month.between(F.min(paying_month).over(own), F.max(paying_month).over(own))
     peers = Window.partitionBy(month).orderBy("cohort_no").rangeBetween(-peer_months, -1)
     compared = grid.withColumn("cohort_no", cohort_index()).select(
         *CURVE_KEY,
@@ -65,7 +66,7 @@ def peer_benchmark(grid: DataFrame, peer_months: int = 6, lag_below: float = 0.9
         ratio(
             F.sum("cumulative_collections").over(peers), F.sum("cohort_total_advance").over(peers)
         ).alias("benchmark_moic"),
-        month.between(F.min(paying_month).over(own), F.max(paying_month).over(own)).alias("on_curve"),
+        on_curve.alias("on_curve"),
     )
     return (
         compared.where("on_curve")

@@ -44,7 +44,8 @@ def _look_twice_as_far(paths: DataFrame) -> DataFrame:
     onward = paths.select(
         F.col("asset_id").alias("ancestor"), F.struct("ancestor", "depth", "finished").alias("next")
     )
-    extended = salted_lookup(paths.where(~F.col("finished")), onward, "ancestor", "asset_id").select(
+    unfinished = paths.where(~F.col("finished"))
+    extended = salted_lookup(unfinished, onward, "ancestor", "asset_id").select(
         "asset_id",
         F.coalesce("next.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),

@@ -11,6 +11,8 @@ from lendcurve.functions.text import quoted
 
 # Four million 64-bit keys make a broadcast table of roughly 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
+# So do this many rows that hold a file path.
+MAX_BROADCAST_PATHS = 500_000
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 # Beyond the hottest thousand, a key holds under a thousandth of the rows and joins unsalted.
@@ -25,6 +27,11 @@ def broadcast_keys(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys
 
 
+def broadcast_paths(files: DataFrame, row_count: int) -> DataFrame:
+    """Like `broadcast_keys`, for a table with a file path and a few numbers per row."""
+    return F.broadcast(files) if row_count <= MAX_BROADCAST_PATHS else files
+
+
 def narrow_to(
     stored: DataFrame, batch: DataFrame, columns: Sequence[str], batch_size: int
 ) -> DataFrame:

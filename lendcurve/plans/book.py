@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from lendcurve.operators import cleaning, curves, loans, reports
-from lendcurve.operators.frames import union_all
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources.scratch import checkpointed
 

@@ -40,7 +40,8 @@ def portable_sql(name: str) -> str:
             ledger = include(other_ledger, _LEDGER)
         step = base if ledger == _LEDGER else f"{base}_of_{ledger}"
         if step not in steps:
-            steps[step] = _TABLE_NAME.sub(lambda read: include(read[0], ledger), _statements()[base])
+            text = _statements()[base]
+            steps[step] = _TABLE_NAME.sub(lambda read: include(read[0], ledger), text)
         return step
 
     result = include(name, _LEDGER)

@@ -1,5 +1,6 @@
 WITH signs AS (
-    SELECT row_seq, if(regexp_matches(COLUMNS('^total_|_amount$'), '^[\t-\r\x{85}\pZ]*[-–—−]'), -1, 1)
+    SELECT row_seq,
+           if(regexp_matches(COLUMNS('^total_|_amount$'), '^[\t-\r\x{85}\pZ]*[-–—−]'), -1, 1)
     FROM installments
 ), signed AS (
     SELECT min(row_seq) AS position, asset_id, origination_date, payment_date, remark,

@@ -7,19 +7,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.csv_text import field_value, split_fields, unquote
+from lendcurve.functions.csv_text import field_value, header_name, split_fields, unquote
 from lendcurve.functions.text import strip
 from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.frames import computed_once
-from lendcurve.operators.joins import salted_lookup
+from lendcurve.operators.joins import MAX_BROADCAST_PATHS, salted_lookup
 from lendcurve.operators.ordering import OrderedGroups
 from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
-from lendcurve.sources.csv_records import header_name
 from lendcurve.sources.uploads import export_id_of
 
-# Up to this many files, a table of their paths (some tens of megabytes) is broadcast.
-MAX_BROADCAST_FILES = 200_000
-
 
 def _has_all_columns() -> Column:
     return ~F.array_contains("layout.places", 0)
@@ -91,28 +87,35 @@ def set_aside(reviewed: DataFrame) -> DataFrame:
     return reviewed.where(F.col("reason").isNotNull())
 
 
+def _value_at(place: Column) -> Column:
+    return field_value(F.get("fields", place - 1))
+
+
 @cache
 def _ledger_fields() -> tuple[Column, ...]:
     places = F.col("layout.places")
-    values = {
-        name: field_value(F.get("fields", places[i] - 1)) for i, name in enumerate(REQUIRED_HEADERS)
-    }
+    values = {name: _value_at(places[index]) for index, name in enumerate(REQUIRED_HEADERS)}
     asset_id = values["asset_id"]
     values["asset_id"] = F.when(asset_id.rlike(r"\A *+\d{1,18} *+\z"), asset_id.cast("bigint"))
 
-    further = F.filter("fields", lambda _, place: ~F.array_contains(places, place + 1))
-    remark = F.nullif(F.array_join(F.transform(further, field_value), "|"), F.lit(""))
-    values["remark"] = F.when(F.col("layout.width") > len(REQUIRED_HEADERS), remark)
+    values["remark"] = _further_fields_joined()
     return tuple(value.alias(name) for name, value in values.items())
 
 
+def _further_fields_joined() -> Column:
+    further = F.col("layout.further")
+    several = F.nullif(F.array_join(F.transform(further, _value_at), "|"), F.lit(""))
+    # Lambdas are interpreted, so the usual single further column is read without one.
+    return F.when(F.array_size(further) > 1, several).otherwise(_value_at(F.get(further, 0)))
+
+
 def ledger_rows(records: DataFrame) -> DataFrame:
     """The loadable records as ``source``, ``record_no`` and the seven raw ledger fields.
 
     A short record has nulls for what it lacks. All further columns are joined into ``remark``.
     """
     data = records.where((F.col("record_no") > 0) & _has_all_columns())
-    cut = data.select("source", "layout", "record_no", split_fields(F.col("record")).alias("fields"))
+    cut = data.withColumn("fields", split_fields(F.col("record"))).drop("record")
     return (
         computed_once(cut)
         .where(~_is_overlong(F.col("fields")))
@@ -137,7 +140,7 @@ def as_one_ledger(rows: DataFrame, reviewed: DataFrame) -> DataFrame:
     order = [export_id_of(F.col("source")).asc_nulls_last(), "source"]
     ends = OrderedGroups(files, [], order).sum_so_far("end", F.col("record_no")).rows
     starts = ends.select("source", (F.col("end") - F.col("record_no")).alias("start"))
-    if file_count <= MAX_BROADCAST_FILES:
+    if file_count <= MAX_BROADCAST_PATHS:
         placed = rows.join(F.broadcast(starts), "source")
     else:
         placed = salted_lookup(rows, starts, "source", spread_by="record_no")

@@ -1,41 +1,34 @@
 """CSV files as numbered records, each with the layout that its own file's header gives it.
 
-Every function returns the columns ``source`` (the file), ``layout``, ``record_no`` (0 for the
-header) and ``record`` (the text).
+Records have the columns ``source`` (the file), ``layout``, ``record_no`` (0 for the header) and
+``record`` (the text).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcurve.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
-from lendcurve.functions.money import or_zero
-from lendcurve.functions.text import strip
-from lendcurve.schema import REQUIRED_HEADERS
-from lendcurve.sources.scratch import checkpointed
+from lendcurve.functions.csv_text import header_layout, split_records, without_byte_order_mark
+from lendcurve.sources.csv_chunks import records_of_lines
 
 # Files up to this size are read in one piece; larger ones are split over many tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_BLOCK = ["source", "block"]
 
 
-def header_name(field: Column) -> Column:
-    """A header field as it is compared with the required names: trimmed, words apart by spaces."""
-    return F.replace(strip(unquote(field)), F.lit("_"), F.lit(" "))
-
-
-@cache
-def _layout(header: str) -> Column:
-    """A header's ``width`` and the ``places``, from 1, of the required names; 0 if lacking."""
-    names = F.transform(split_fields(F.expr(header)), header_name)
-    places = [F.array_position(names, name).cast("int") for name in REQUIRED_HEADERS.values()]
-    return F.struct(F.array_size(names).alias("width"), F.array(*places).alias("places"))
+def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The records of a file, of a folder of files, or of a list of either."""
+    records = records_of_texts(whole_texts(spark.read.format("binaryFile").load(paths)))
+    lines = spark.read.text(paths, lineSep="\n").where(~is_read_whole())
+    if lines.isEmpty():
+        return records
+    block = F.col("_metadata.file_block_start").alias("block")
+    located = lines.select(_source(), block, F.col("value").alias("line"))
+    return records.unionByName(records_of_lines(located))
 
 
 def is_read_whole() -> Column:
@@ -50,114 +43,19 @@ def whole_texts(files: DataFrame) -> DataFrame:
     return files.where(is_read_whole()).select(_source(), text)
 
 
-def _source() -> Column:
-    return F.col("_metadata.file_path").alias("source")
-
-
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of a file, of a folder of files, or of a list of either."""
-    records = records_of_texts(whole_texts(spark.read.format("binaryFile").load(paths)))
-    lines = spark.read.text(paths, lineSep="\n").where(~is_read_whole())
-    if lines.isEmpty():
-        return records
-    numbered = lines.select(
-        _source(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(records_of_lines(numbered))
-
-
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Cut whole files, given as ``source`` and ``text``, without a shuffle.
 
     A file without records gives one row whose ``record_no`` is null.
     """
-    cut = files.select("source", split_records(F.col("text")).alias("records"))
-    with_layout = cut.withColumn("layout", _layout("get(records, 0)"))
-    return with_layout.select(
-        "source", "layout", F.posexplode_outer("records").alias("record_no", "record")
+    records = split_records(without_byte_order_mark(F.col("text")))
+    return (
+        files.select("source", records.alias("records"))
+        .withColumn("header", F.get("records", 0))
+        .select("source", header_layout("header"), "records")
+        .select("source", "layout", F.posexplode_outer("records").alias("record_no", "record"))
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of large files into records, working on all blocks of a file at once.
-
-    ``lines`` has ``source``, ``block``, ``line_no`` (rising within a block) and ``line``. A block
-    does not know whether it begins inside a quoted field, so its records are numbered for both
-    cases. One summary row per block then settles which case holds and how many records precede it.
-    """
-    scanned = checkpointed(_scan_blocks(lines))
-    starts = checkpointed(_block_starts(scanned))
-
-    def records(block_facts: DataFrame, wanted: Column, *carried: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-        text = F.array_join(in_order["line"], "\n")
-        return (
-            scanned.join(block_facts, _BLOCK)
-            .withColumn("record_no", F.col("records_before") + _number_in_block() - 1)
-            .where(wanted)
-            .groupBy("source", *carried, "record_no")
-            .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        )
-
-    # The layout is handed out block by block, so that one huge file is not one join key.
-    headers = records(starts.where(F.col("records_before") <= 1), F.col("record_no") == 0)
-    layouts = starts.join(headers.select("source", _layout("record").alias("layout")), "source")
-    return records(layouts, F.col("record_no").isNotNull(), "layout")
-
-
-def _with_combined_effect(steps: DataFrame, span: WindowSpec) -> DataFrame:
-    """Replace each step's effect on the quoting state by that of all steps in ``span``.
-
-    A line or block either ``forces`` the state to 1 (inside quotes) or 0, or, where that is null,
-    passes on the state that it was entered with, inverted if ``flips`` is 1.
-    """
-    inverts = F.col("forces").isNull() & (F.col("flips") == 1)
-    flipped = steps.withColumn("flips", F.count_if(inverts).over(span) % 2)
-    last_forced = F.last(F.col("forces") + F.col("flips"), ignorenulls=True).over(span)
-    return flipped.withColumn("forces", (last_forced + F.col("flips")) % 2)
-
-
-def _leaves_open(entered_open: bool) -> Column:
-    return F.coalesce("forces", (F.col("flips") + int(entered_open)) % 2) == 1
-
-
-def _number_in_block() -> Column:
-    return F.when(F.col("enters_open"), F.col("no_if_open")).otherwise(F.col("no_if_closed"))
-
-
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Number each line's record within its block for both cases; null for an empty line."""
-    in_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_closed, from_open = (ends_inside_quotes(F.col("line"), case) for case in (False, True))
-    effects = {
-        "forces": F.when(from_closed == from_open, from_closed.cast("int")),
-        "flips": (from_closed & ~from_open).cast("int"),
-    }
-    scanned = _with_combined_effect(lines.withColumns(effects), so_far)
-    for name, entered_open in (("no_if_closed", False), ("no_if_open", True)):
-        continues, blank = F.col("continues"), F.col("line").isin("", "\r")
-        begun = F.count_if(~continues & ~blank).over(so_far)
-        scanned = scanned.withColumn(
-            "continues", F.lag(_leaves_open(entered_open), 1, entered_open).over(in_order)
-        ).withColumn(name, F.when(continues | ~blank, begun))
-    return scanned.drop("continues")
-
-
-def _block_starts(scanned: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and how many records began before it."""
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        *(F.max_by(effect, "line_no").alias(effect) for effect in ("forces", "flips")),
-        *(F.max(count).alias(count) for count in ("no_if_closed", "no_if_open")),
-    )
-    earlier = Window.partitionBy("source").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    records_before = or_zero(F.sum(_number_in_block()).over(earlier))
-    return (
-        _with_combined_effect(blocks, earlier)
-        .withColumn("enters_open", _leaves_open(entered_open=False))
-        .select(*_BLOCK, "enters_open", records_before.alias("records_before"))
-    )
+def _source() -> Column:
+    return F.col("_metadata.file_path").alias("source")

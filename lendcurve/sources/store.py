@@ -127,7 +127,7 @@ class Step:
         """Divide ``rows`` into parts that take the place of those of the same names.
 
         Parts named in ``replaced`` that get no rows leave the table. All others keep their files.
-        Each task writes a file for every part that it holds rows of, so gather scattered rows first.
+        A task writes a file for every part that it has rows of, so gather scattered rows first.
         """
         folder = self.store.new_folder(table)
         path = child(self.store.root, folder)

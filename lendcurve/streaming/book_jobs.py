@@ -84,7 +84,8 @@ class LoanMilestones(StreamingBook):
             touched = broadcast_keys(ids, ids.count())
 
             def with_history(table: str, new: DataFrame) -> DataFrame:
-                return union_all([new, self.store.read(table).join(touched, "asset_id", "left_semi")])
+                stored = self.store.read(table).join(touched, "asset_id", "left_semi")
+                return union_all([new, stored])
 
             terms = current_terms(with_history("loans", changes.loans))
             days = with_history("loan_days", new_days)
@@ -93,15 +94,14 @@ class LoanMilestones(StreamingBook):
     def _milestones(self, days: DataFrame, terms: DataFrame) -> DataFrame:
         """Both milestones of each loan; ``reached_on`` is null unless the feed got it there."""
         levels = {"breakeven": self.policy.breakeven, "target": self.policy.target}
+        flows = ("cash", "opening_cash")
         progress = (
             days.groupBy("asset_id", "day")
             .agg(
                 total("cash").alias("cash"),
                 total_or_zero(F.when(F.col("is_opening"), F.col("cash"))).alias("opening_cash"),
             )
-            .withColumns(
-                {name: running_total(name, ["asset_id"], "day") for name in ("cash", "opening_cash")}
-            )
+            .withColumns({name: running_total(name, ["asset_id"], "day") for name in flows})
             .join(terms, "asset_id")
         )
         milestones = []

@@ -30,6 +30,7 @@ _LENDING_DAYS = [
 ]
 _BAD_DATES = [None, "", " ", "2/30/2024", "4/18/24", "1970-01-01", "1/1/1970 0:01", "9/9/2029"]
 _ODD_AMOUNTS = [None, "", " - ", "0", ".", "N/A", "$5", "-100", " −250.00\t", "1E+2", "0.00005"]
+_REMARKS = ["", "é", "e\u0301", 'a "b",\nc', "x\r\n\r\ny", " \\"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -103,7 +104,7 @@ def _ledger_row(chance: Random, asset_id: int, lent_on: date) -> dict:
         "total_emi": _mostly(chance, "1400" if asset_id % 7 else None, _ODD_AMOUNTS),
         "payment_date": _spelled(chance, lent_on + timedelta(days_later)),
         "payment_amount": _mostly(chance, amount, _ODD_AMOUNTS, 0.1),
-        "remark": _mostly(chance, None, ["", "é", "e\u0301", 'a "b",\nc', "x\r\n\r\ny", " \\"], 0.2),
+        "remark": _mostly(chance, None, _REMARKS, 0.2),
     }
 
 
@@ -129,8 +130,9 @@ def _exports(chance: Random, rows: list[dict]) -> list[dict]:
     texts = [messy_csv(chance, rows[start : start + 25]) for start in range(0, len(rows), 25)]
     header = ",".join(REQUIRED_HEADERS.values())
     texts += [None, "", "\ufeff\r\n\n", header, header.lower(), header.replace(",", ";"), texts[0]]
+    upload = {"file_name": "ledger.csv", "uploaded_at": datetime(2025, 7, 1)}
     return [
-        {"export_id": number, "file_name": "a.csv", "uploaded_at": _moment(chance), "csv_text": text}
+        {"export_id": number, "csv_text": text, **upload}
         for number, text in zip(chance.sample(range(-5, 200), len(texts)), texts)
     ]
 

@@ -35,7 +35,8 @@ def write_files(folder, texts: dict[str, str]) -> str:
 
 
 def slow_rows(name: str, text: str):
-    header, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+    file = io.StringIO(text.removeprefix("\ufeff"), newline="")
+    header, *records = filter(None, csv.reader(file))
     names = [field.strip().replace("_", " ") for field in header]
     places = [names.index(required) for required in REQUIRED_HEADERS.values()]
     for number, fields in enumerate(records, start=1):
@@ -54,6 +55,7 @@ def in_splits(spark, monkeypatch):
     session.conf.set("spark.sql.files.maxPartitionBytes", "97")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.files.maxPartitionNum", "7")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     return session
 
 
@@ -66,7 +68,8 @@ def test_rows_equal_those_of_a_plain_csv_reader(request, tmp_path, session):
         f"{size}.csv": messy_csv(chance, [row(remark=chance.choice(remarks)) for _ in range(size)])
         for size in range(1, 40, 2)
     }
-    records = csv_records.read_records(request.getfixturevalue(session), write_files(tmp_path, texts))
+    folder = write_files(tmp_path, texts)
+    records = csv_records.read_records(request.getfixturevalue(session), folder)
     expected = [fields for name, text in texts.items() for fields in slow_rows(name, text)]
     assert_same_rows(by_file_name(csv_ledger.ledger_rows(records)), expected)
 
@@ -114,7 +117,7 @@ def test_compressed_files_are_read(spark, tmp_path):
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
 def test_ledger_order_is_by_export_id_then_path(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(csv_ledger, "MAX_BROADCAST_FILES", broadcast_limit)
+    monkeypatch.setattr(csv_ledger, "MAX_BROADCAST_PATHS", broadcast_limit)
     names = ["export_-1.csv", "export_9.csv", "export_10.csv", "a b.csv", "z.csv"]
     texts = {name: f"{HEADER}\n{n}1\n{n}2" for n, name in enumerate(names)}
     records = csv_records.read_records(spark, write_files(tmp_path, texts))

@@ -115,7 +115,8 @@ def test_active_loans_in_sliding_windows(spark, data_dir):
 
 
 def assert_quantiles_are_close(estimated, amounts: pd.Series) -> None:
-    assert (estimated.payment_count, float(estimated.largest_payment)) == (len(amounts), max(amounts))
+    assert estimated.payment_count == len(amounts)
+    assert float(estimated.largest_payment) == max(amounts)
     for name, share in sketches.PAYMENT_QUANTILES.items():
         value = float(estimated[name])
         assert (amounts == value).any()
@@ -159,7 +160,7 @@ def test_sample_takes_a_tenth_of_each_cohort_with_all_rows(spark, data_dir):
 
 
 def test_sample_is_even_over_ids_and_changes_with_the_seed(spark):
-    population = spark.range(20_000).select(F.col("id").alias("asset_id"), F.lit("a").alias("cohort"))
+    population = spark.range(20_000).selectExpr("id AS asset_id", "'2024-01' AS cohort")
     first, second = (sampling.draw_loans(population, seed=seed).toPandas() for seed in (0, 1))
     assert np.bincount(first.asset_id // 2000) == pytest.approx([200] * 10, abs=55)
     assert first.asset_id.isin(second.asset_id).mean() == pytest.approx(0.1, abs=0.03)

@@ -52,7 +52,8 @@ def tasks_holding_the_hot_key(rows) -> int:
 
 
 def test_ordered_groups_spread_a_hot_group(facts):
-    assert tasks_holding_the_hot_key(OrderedGroups(facts, ["key"], ["row_seq"]).number("n").rows) > 1
+    numbered = OrderedGroups(facts, ["key"], ["row_seq"]).number("place").rows
+    assert tasks_holding_the_hot_key(numbered) > 1
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

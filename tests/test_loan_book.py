@@ -77,7 +77,8 @@ def test_portfolio_summary(book):
 
 def test_policy_changes_limits_thresholds_and_labels(spark):
     policy = Policy(max_mob=25, breakeven=0.75, target=1.05, seasoned_mob=13, top_k=1)
-    assert [metric[:2] for metric in LoanBook(worked_ledger(spark), policy).portfolio.collect()] == [
+    metrics = LoanBook(worked_ledger(spark), policy).portfolio.collect()
+    assert [metric[:2] for metric in metrics] == [
         ("Portfolio Recovery Rate", 0.8533),
         ("Recovered Cohort Share", 100.0),
         ("Top-1 Cohort Share", 20.31),

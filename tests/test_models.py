@@ -160,7 +160,8 @@ def test_saturating_fit_is_as_good_as_an_exhaustive_search(spark, data_dir):
         fitted = fit.ceiling_moic * (1 - np.exp(-fit.speed * (ages + 0.5)))
         assert fit.rmse == pytest.approx(np.sqrt(((fitted - values) ** 2).mean()))
         assert fit.rmse <= best + 1e-5
-        assert fit.point_count == len(ages) and 0 <= fit.ceiling_moic <= 3 and 0.01 <= fit.speed <= 3
+        assert fit.point_count == len(ages)
+        assert 0 <= fit.ceiling_moic <= 3 and 0.01 <= fit.speed <= 3
 
 
 def test_ending_probabilities_equal_a_long_run_of_the_chain(spark, data_dir):
@@ -193,11 +194,12 @@ def test_effects_tell_a_weak_cohort_from_a_bad_month(spark):
     def month(number: int) -> str:
         return f"{2024 + number // 12}-{number % 12 + 1:02d}"
 
-    def cash(lent: int, paid: int) -> float:
-        return 200 * 0.8 ** (paid - lent) * (0.5 if lent == 4 else 1) * (0.25 if paid == 10 else 1)
+    def cash(lent: int, paid: int) -> str:
+        setback = (0.5 if lent == 4 else 1) * (0.25 if paid == 10 else 1)
+        return f"{200 * 0.8 ** (paid - lent) * setback:.4f}"
 
     rows = [
-        row(lent, f"{month(paid)}-15", f"{cash(lent, paid):.4f}", origination_date=f"{month(lent)}-01")
+        row(lent, f"{month(paid)}-15", cash(lent, paid), origination_date=f"{month(lent)}-01")
         for lent in range(18)
         for paid in range(lent, 18)
     ]
@@ -235,7 +237,11 @@ def test_planted_entry_errors_are_flagged_and_ordinary_payments_are_not(spark):
 
     ordinary = [*weekly(1, [100, 100, 200, 100, 50]), *weekly(2, [100, 100, 100, 1100])]
     errors = {
-        "amount": [row(1, "2024-02-21", "1000"), row(1, "2024-02-28", "10"), row(None, amount="9999")],
+        "amount": [
+            row(1, "2024-02-21", "1000"),
+            row(1, "2024-02-28", "10"),
+            row(None, amount="9999"),
+        ],
         "timing": [row(1, "2025-03-06"), row(3, "2025-07-01")],
     }
     cleaned = LoanBook(ledger(spark, ordinary + errors["amount"] + errors["timing"])).cleaned

@@ -60,7 +60,8 @@ def test_tables_are_in_reading_order(published):
 
 
 def test_nulls_are_empty_fields(published):
-    assert column(published["cohort_summary"], "total_collected") == ["1300.0", "2000.0", "", "3000.0"]
+    collected = column(published["cohort_summary"], "total_collected")
+    assert collected == ["1300.0", "2000.0", "", "3000.0"]
 
 
 def test_paths_come_from_the_environment_and_a_second_run_replaces_the_first(

@@ -28,14 +28,13 @@ from tests.support.books import SCHEMAS, ledger, row
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_result
 from tests.support.stops import stopped_at_step
 
-JOBS = {
+FEED_JOBS = {
     "stream_clean_feed": CleanFeed,
     "stream_trailing_collections": TrailingCollections,
     "stream_quality_monitor": QualityMonitor,
     "stream_payment_spells": PaymentSpells,
-    "stream_cohort_status": CohortStatus,
-    "stream_loan_milestones": LoanMilestones,
 }
+JOBS = {**FEED_JOBS, "stream_cohort_status": CohortStatus, "stream_loan_milestones": LoanMilestones}
 
 
 class Inbox:
@@ -98,7 +97,7 @@ def test_feed_job_survives_stops(spark, open_store, inbox, messy_dir, name):
         assert_quarantine(open_store(), "excluded_rows_of_feed_messages", messy_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not issubclass(JOBS[name], StreamingBook)])
+@pytest.mark.parametrize("name", FEED_JOBS)
 def test_result_is_empty_until_something_arrives(open_store, empty_dir, name):
     assert_matches_sql(JOBS[name](open_store()).result(), name, empty_dir)
 
@@ -148,7 +147,7 @@ def test_milestones_move_earlier_and_are_withdrawn(spark, open_store, inbox):
     job = LoanMilestones(open_store()).open(ledger(spark, [row(1, amount="900")]))
 
     def reached_on() -> dict[int, date]:
-        return {milestone.asset_id: milestone.reached_on for milestone in inbox.drain(job).collect()}
+        return dict(inbox.drain(job).select("asset_id", "reached_on").collect())
 
     inbox.post({5: row(1, "2024-06-01"), 6: row(2, "2024-06-01", "1000")})
     assert reached_on() == {1: date(2024, 6, 1), 2: date(2024, 6, 1)}

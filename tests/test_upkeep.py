@@ -48,7 +48,9 @@ def latest_first_and_twice(feed):
     return late, early, late
 
 
-def test_merge_ignores_order_and_repeats(open_store, ledger, feed, messy_dir, too_large_to_broadcast):
+def test_merge_ignores_order_and_repeats(
+    open_store, ledger, feed, messy_dir, too_large_to_broadcast
+):
     merged = MergedLedger(open_store()).open(ledger)
     for messages in latest_first_and_twice(feed):
         with as_batch(messages) as batch, merged.store.step() as step:
@@ -146,13 +148,14 @@ def test_backfill_keeps_unchanged_cohorts_and_removes_emptied_ones(spark, open_s
     assert untouched == {"2023-12": False, "2024-01": True}
 
 
-def test_release_writes_cleaned_rows_and_the_remaining_quarantine(open_store, ledger, log, messy_dir):
+def test_release_writes_cleaned_rows_and_those_that_stay(open_store, ledger, log, messy_dir):
     outcomes = release_quarantine(open_store(), ledger, log).collect()
     for table, outcome, statement in [
         ("released", "released", "cleaned_installments_of_corrected_ledger"),
         ("quarantine", "still excluded", "excluded_rows_of_corrected_ledger"),
     ]:
         positions = {revisited.row_seq for revisited in outcomes if revisited.outcome == outcome}
-        expected = [now for now in sql_result(statement, messy_dir).fetchall() if now[0] in positions]
+        current = sql_result(statement, messy_dir).fetchall()
+        expected = [fields for fields in current if fields[0] in positions]
         assert expected
         assert_same_rows(open_store().read(table), expected)

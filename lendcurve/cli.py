@@ -17,7 +17,7 @@ from lendcurve.operators.quality import exclusion_breakdown
 from lendcurve.plans.report_run import Report, publish_csv_report, publish_report
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.queries.catalog import all_queries
-from lendcurve.session import get_session
+from lendcurve.session import get_session, size_shuffles
 from lendcurve.sources.files import Files, child
 from lendcurve.sources.report_files import FORMATS, write_table
 from lendcurve.sources.tables import spread_over_cores
@@ -39,9 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lendcurve").setLevel(logging.INFO)
     spark = get_session()
-    if not Files(spark).exists(options.input):
+    input_bytes = Files(spark).size(options.input)
+    if input_bytes is None:
         print(f"error: there is no input at {options.input}", file=sys.stderr)
         return 1
+    size_shuffles(spark, input_bytes)
     try:
         options.run(spark, options)
     except LedgerSchemaError as problem:
@@ -75,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--date-format", action="append", default=[], help="a further Spark datetime pattern to try"
     )
+    report.add_argument("--text-ids", action="store_true", help="loan ids need not be numbers")
     report.add_argument("--quiet", action="store_true", help="print only the row counts")
 
     query = commands.add_parser("query", help="run one ready-made query")
@@ -89,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    policy = Policy(max_mob=options.max_mob, extra_date_formats=tuple(options.date_format))
+    policy = Policy(
+        max_mob=options.max_mob, extra_date_formats=options.date_format, text_ids=options.text_ids
+    )
     if options.format == "csv":
         report = publish_csv_report(spark, options.input, options.output, policy)
     else:
@@ -101,6 +106,7 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _print_readout(report: Report) -> None:
+    print(f"Read {report.raw_rows:,} rows, of which {report.duplicate_rows:,} repeat another")
     _print_table("Exclusions", exclusion_breakdown(report.tables["excluded_rows"]))
     _print_table("Curves", curve_profile(report.tables["moic_table"]))
     for name in ("cohort_summary", "cumulative_moic_matrix", "executive_insights"):

@@ -44,9 +44,8 @@ def score_breakeven_risk(
     """
     split = split_name(as_of)
     missed = F.coalesce(F.col("months_to_breakeven") > HORIZON, F.lit(True))
-    labelled = recovery.select("asset_id", "cohort").withColumns(
-        {"split_name": split, "missed": F.when(split != OPEN, missed)}
-    )
+    label = F.when(split != OPEN, missed).alias("missed")
+    labelled = recovery.select("asset_id", "cohort", split.alias("split_name"), label)
     known = signing_features(contracts, dealers)
     loans = checkpointed(
         with_feature_vector(labelled.join(known, "asset_id", "left"), known.columns[1:])

@@ -12,8 +12,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import cohort_index, day_of, month_index, month_start
-from lendcurve.functions.money import AMOUNT, ratio, total, total_or_zero
+from lendcurve.functions.dates import cohort_index, day_of, month_index, month_label, month_start
+from lendcurve.functions.money import AMOUNT, TOTAL, ratio, total, total_or_zero
 from lendcurve.operators.cleaning import loan_rows
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.loans import loan_periods
@@ -173,6 +173,8 @@ def month_end_arrears(cleaned: DataFrame, contracts: DataFrame, as_of: date) ->
     fallen_due = F.least(F.floor((days_elapsed - 1) / F.col("interval_days")), count)
     overdue = F.greatest(fallen_due - settled, F.lit(0)).cast("int")
     days_past_due = F.when(overdue > 0, F.datediff("month_end", _due_date(settled + 1)))
+    scheduled = F.col("installment_amount") * count
+    paid = F.col("cumulative_collections") - F.when(month < period, F.col("collected")).otherwise(0)
     bucket = F.when(settled == count, SETTLED)
     for name, most_days in RUNNING_BUCKETS.items():
         bucket = bucket.when(F.col("days_past_due") <= most_days, name)
@@ -184,6 +186,7 @@ def month_end_arrears(cleaned: DataFrame, contracts: DataFrame, as_of: date) ->
         "days_past_due",
         bucket.otherwise(DEFAULTED).alias("bucket"),
         "total_advance",
+        F.greatest(scheduled - paid, F.lit(0)).cast(TOTAL).alias("balance"),
         (month == signing_month).alias("is_signing_month"),
     )
 
@@ -212,6 +215,49 @@ def delinquency_curves(arrears: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     ).where(F.col("months_on_book").between(0, policy.max_mob))
 
 
+def portfolio_at_risk(arrears: DataFrame) -> DataFrame:
+    """The unpaid balance at every month end, and its shares on loans over 30 and 90 days behind."""
+    balance = F.col("balance")
+
+    def share_over(days: int) -> Column:
+        at_risk = total_or_zero(F.when(F.col("days_past_due") > days, balance))
+        return ratio(at_risk, total(balance)).alias(f"over_{days}_share")
+
+    return (
+        arrears.where(F.col("bucket") != SETTLED)
+        .groupBy("month_end")
+        .agg(
+            F.count("*").alias("open_loans"),
+            total(balance).alias("outstanding"),
+            share_over(30),
+            share_over(90),
+        )
+    )
+
+
+def first_payment_defaults(
+    settlement: DataFrame, contracts: DataFrame, as_of: date, grace_days: int = 30
+) -> DataFrame:
+    """Per dealer and month of signing, the loans whose first installment outlasted its grace.
+
+    Borrowers who never start paying point to fraud or careless selling, months before a curve
+    shows it. A loan counts once its grace has run out, whether or not it has paid.
+    """
+    judged = settlement.where(
+        (F.col("installment_no") == 1) & (F.date_add("due_date", grace_days) < as_of)
+    )
+    defaults = F.count_if(F.col("days_late") > grace_days)
+    return (
+        judged.join(contracts, "asset_id")
+        .groupBy("dealer_id", month_label("signed_on").alias("signing_month"))
+        .agg(
+            F.count("*").alias("loan_count"),
+            defaults.alias("defaulted_loans"),
+            ratio(defaults, F.count("*")).alias("default_rate"),
+        )
+    )
+
+
 def bucket_moves(arrears: DataFrame, by: str) -> DataFrame:
     """Count moves between buckets on consecutive month ends, staying put included."""
     month_before = F.lag("bucket").over(Window.partitionBy("asset_id").orderBy("month_end"))

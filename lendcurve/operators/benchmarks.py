@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import cohort_age, cohort_index
+from lendcurve.functions.dates import cohort_age, cohort_index, month_label, month_start
 from lendcurve.functions.money import or_zero, ratio, total
 from lendcurve.operators.curves import CURVE_KEY, with_cumulative_collections
 from lendcurve.operators.series import so_far, whole_series
@@ -99,4 +99,18 @@ def projected_curves(grid: DataFrame, as_of: date) -> DataFrame:
         *CURVE_KEY,
         F.coalesce(chained, "cumulative_moic").alias("cumulative_moic"),
         (month > age).alias("projected"),
+        "cohort_total_advance",
+    )
+
+
+def expected_collections(projected: DataFrame) -> DataFrame:
+    """The cash that the projected curves promise in each coming calendar month."""
+    multiple = F.col("cumulative_moic")
+    gain = multiple - F.lag(multiple).over(Window.partitionBy("cohort").orderBy("months_on_book"))
+    month = month_label(month_start(cohort_index() + F.col("months_on_book")))
+    return (
+        projected.withColumn("cash", gain * F.col("cohort_total_advance"))
+        .where("projected")
+        .groupBy(month.alias("calendar_month"))
+        .agg(F.count("*").alias("cohort_count"), F.sum("cash").alias("expected_cash"))
     )

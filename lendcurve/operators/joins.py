@@ -54,14 +54,6 @@ def join_on_equal(left: DataFrame, right: DataFrame, columns: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def unseen_rows(
-    batch: DataFrame, stored: DataFrame, columns: Sequence[str], batch_size: int
-) -> DataFrame:
-    """The rows of a batch that equal no stored row in all of ``columns``."""
-    candidates = narrow_to(stored, batch, columns, batch_size)
-    return join_on_equal(batch, candidates, columns, "left_anti")
-
-
 def salted_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:

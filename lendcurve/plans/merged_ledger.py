@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.operators.feed import Batch
+from lendcurve.operators.batches import Batch, in_lookup_order
 from lendcurve.operators.frames import union_all
-from lendcurve.operators.joins import join_on_equal, narrow_to
+from lendcurve.operators.joins import join_on_equal
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
 from lendcurve.policy import DEFAULT_POLICY, Policy
@@ -35,7 +35,7 @@ class MergedLedger:
                 F.lit("ledger").alias("origin"), F.col("row_seq").alias("first_seq"), *LEDGER_FIELDS
             )
             with self.store.step() as step:
-                step.replace("opening_rows", rows)
+                step.replace("opening_rows", in_lookup_order(rows))
         return self
 
     def merge(self, feed: DataFrame) -> MergedLedger:
@@ -45,7 +45,7 @@ class MergedLedger:
 
     def merge_batch(self, step: Step, batch: Batch) -> None:
         """Append the rows of one batch that are new, or earlier than their stored entry."""
-        stored = narrow_to(self.rows(), batch.rows, LEDGER_FIELDS, batch.size)
+        stored = batch.possible_copies(self.rows())
         is_earlier = (F.col("origin") == "feed") & (F.col("row_seq") < F.col("first_seq"))
         entries = (
             join_on_equal(batch.rows, stored, LEDGER_FIELDS, "left")
@@ -57,7 +57,7 @@ class MergedLedger:
                 F.col("first_seq").alias("replaces"),
             )
         )
-        step.append("posted_rows", entries)
+        step.append("posted_rows", in_lookup_order(entries))
 
     def rows(self) -> DataFrame:
         """Every distinct row with its ``origin`` and its lowest position there, ``first_seq``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.functions.dates import month_label
-from lendcurve.operators.feed import Batch, distinct_messages
+from lendcurve.operators.batches import Batch, distinct_messages
 from lendcurve.policy import Policy
 from lendcurve.sources.scratch import staged
 from lendcurve.sources.store import Step, TableStore
@@ -26,8 +26,7 @@ def apply_by_month(
     month = F.col("posted_month")
     dated = feed.withColumn("posted_month", month_label("posted_at"))
     checksum = F.sum(F.xxhash64("feed_seq").cast("decimal(20,0)")).cast("string")
-    summary = dated.groupBy(month).agg(F.count("*"), checksum)
-    contents = {name: described for name, *described in summary.collect()}
+    contents = dict(dated.groupBy(month).agg(checksum).collect())
     pending = sorted(name for name in contents if store.note(f"posted in {name}") != contents[name])
     if not pending:
         return
@@ -35,7 +34,6 @@ def apply_by_month(
     rows = distinct_messages(dated.where(month.isin(pending)), policy, apart_by=["posted_month"])
     with staged(rows, divided_by="posted_month") as by_month:
         for name in pending:
-            message_count, _ = contents[name]
             with store.step() as step:
-                apply_batch(step, Batch(by_month.where(month == name).drop(month), message_count))
+                apply_batch(step, Batch.of(by_month.where(month == name).drop(month)))
                 step.notes[f"posted in {name}"] = contents[name]

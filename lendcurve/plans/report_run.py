@@ -39,9 +39,11 @@ CONTROL_COLUMNS = {
 
 @dataclass(frozen=True)
 class Report:
-    """The published tables by name, read from their files."""
+    """The published tables by name, read from their files, and how many rows went into them."""
 
     tables: dict[str, DataFrame]
+    raw_rows: int
+    duplicate_rows: int
 
     def manifest(self) -> DataFrame:
         """One row per table with its ``row_count``, ``cohort_count`` and ``control_total``."""
@@ -81,13 +83,13 @@ def publish_report(
         return dict(zip(tables, side_by_side(ledger.sparkSession, *writes)))
 
     with cached(book.validated):
-        book.validated.count()
+        raw, distinct = book.validated.agg(or_zero(F.sum("copies")), F.count("*")).first()
         row_tables, cohort_tables = side_by_side(
             ledger.sparkSession,
             lambda: write(_row_tables(book, in_order=file_format == "csv")),
             lambda: write(_cohort_tables(book.compute_curves())),
         )
-    return Report(row_tables | cohort_tables)
+    return Report(row_tables | cohort_tables, raw_rows=raw, duplicate_rows=raw - distinct)
 
 
 def _row_tables(book: LoanBook, in_order: bool) -> dict[str, DataFrame]:
@@ -114,7 +116,9 @@ def _cohort_tables(book: LoanBook) -> dict[str, DataFrame]:
     }
 
 
-def load_csv_ledger(spark: SparkSession, source: str, set_aside_folder: str) -> DataFrame:
+def load_csv_ledger(
+    spark: SparkSession, source: str, set_aside_folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Read a CSV file or folder as one raw ledger, recording what could not be loaded and why.
 
     Raises:
@@ -122,7 +126,7 @@ def load_csv_ledger(spark: SparkSession, source: str, set_aside_folder: str) ->
     """
     records = csv_records.read_records(spark, source)
     reviewed = checkpointed(csv_ledger.review(records))
-    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records), reviewed)
+    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records, policy), reviewed)
     write_table(csv_ledger.set_aside(reviewed), set_aside_folder, "csv")
     return ledger
 
@@ -131,5 +135,5 @@ def publish_csv_report(
     spark: SparkSession, source: str, output: str, policy: Policy = DEFAULT_POLICY
 ) -> Report:
     """Run the whole job from CSV to CSV. Refused files and records go to ``output/set_aside``."""
-    ledger = load_csv_ledger(spark, source, child(output, "set_aside"))
+    ledger = load_csv_ledger(spark, source, child(output, "set_aside"), policy)
     return publish_report(ledger, output, "csv", policy)

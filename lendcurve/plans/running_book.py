@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.money import total
 from lendcurve.operators import cleaning, curves
-from lendcurve.operators.feed import Batch
+from lendcurve.operators.batches import Batch, in_lookup_order
 from lendcurve.operators.frames import cached, union_all
-from lendcurve.operators.joins import narrow_to, unseen_rows
+from lendcurve.operators.joins import narrow_to
 from lendcurve.operators.loans import loan_terms
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
@@ -79,10 +79,11 @@ class RunningBook(ABC):
 
     def apply_batch(self, step: Step, batch: Batch) -> None:
         """Take in one batch of the feed."""
-        payments, loans, invalid = _entries(cleaning.validate(batch.rows, self.policy), True)
+        validated = cleaning.validate(batch.rows, self.policy)
+        payments, loans, invalid = _entries(validated, from_feed=True)
 
         def unseen(table: str, rows: DataFrame) -> DataFrame:
-            return unseen_rows(rows, self.store.read(table), LEDGER_FIELDS, batch.size)
+            return batch.unseen(rows, self.store.read(table))
 
         # Even a row seen before can become a loan's first, if it now has a lower feed_seq.
         mentioned = narrow_to(self.store.read("loans"), batch.rows, ["asset_id"], batch.size)
@@ -94,7 +95,7 @@ class RunningBook(ABC):
     def _record(self, step: Step, paid: DataFrame, loans: DataFrame, invalid: DataFrame) -> None:
         new_payments, new_loans, _ = side_by_side(
             self.store.spark,
-            lambda: step.append("payments", paid),
+            lambda: step.append("payments", in_lookup_order(paid)),
             lambda: step.append("loans", loans),
             lambda: step.append("quarantine", invalid),
         )

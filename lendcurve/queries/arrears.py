@@ -27,7 +27,7 @@ def installment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's days past due and arrears bucket at each month end."""
-    return _month_ends(spark, data_dir).drop("total_advance", "is_signing_month")
+    return _month_ends(spark, data_dir).drop("total_advance", "balance", "is_signing_month")
 
 
 def delinquency_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,14 @@ def arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrears_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, by cohort, that a loan in each bucket ends in default or in settlement."""
     return ending_probabilities(arrears.bucket_moves(_month_ends(spark, data_dir), by="cohort"))
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance still owed at each month end, and how much of it is on loans in arrears."""
+    return arrears.portfolio_at_risk(_month_ends(spark, data_dir))
+
+
+def first_payment_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dealer's share of loans whose first installment was more than 30 days late."""
+    settlement = installment_settlement(spark, data_dir)
+    return arrears.first_payment_defaults(settlement, load_contracts(spark, data_dir), as_of(spark))

@@ -26,7 +26,14 @@ def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moic_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Young cohorts' curves extended to month 24 by the growth that older ones showed."""
-    return benchmarks.projected_curves(_development_grid(spark, data_dir), as_of(spark))
+    projected = benchmarks.projected_curves(_development_grid(spark, data_dir), as_of(spark))
+    return projected.drop("cohort_total_advance")
+
+
+def expected_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash that the loans made so far should bring in during each coming month."""
+    projected = benchmarks.projected_curves(_development_grid(spark, data_dir), as_of(spark))
+    return benchmarks.expected_collections(projected)
 
 
 def age_vintage_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,15 +21,30 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parsed rows take several times the space of the Parquet that they come from.
+_INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _settings_lock = threading.RLock()
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partition counts are left to spark-submit."""
+    """Start or join a session. Master and memory are left to spark-submit."""
     options = {**_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("lendcurve").config(map=options).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user has chosen one.
+
+    Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", max(wanted, cores))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of a block, those settings that the user has not chosen."""

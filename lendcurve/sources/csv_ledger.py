@@ -13,6 +13,7 @@ from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.frames import computed_once
 from lendcurve.operators.joins import MAX_BROADCAST_PATHS, salted_lookup
 from lendcurve.operators.ordering import OrderedGroups
+from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
 from lendcurve.sources.uploads import export_id_of
 
@@ -92,12 +93,14 @@ def _value_at(place: Column) -> Column:
 
 
 @cache
-def _ledger_fields() -> tuple[Column, ...]:
+def _ledger_fields(text_ids: bool) -> tuple[Column, ...]:
     places = F.col("layout.places")
     values = {name: _value_at(places[index]) for index, name in enumerate(REQUIRED_HEADERS)}
-    asset_id = values["asset_id"]
-    values["asset_id"] = F.when(asset_id.rlike(r"\A *+\d{1,18} *+\z"), asset_id.cast("bigint"))
-
+    asset_id = F.trim(values["asset_id"])
+    if text_ids:
+        values["asset_id"] = F.when(asset_id != "", asset_id)
+    else:
+        values["asset_id"] = F.when(asset_id.rlike(r"\A\d{1,18}\z"), asset_id.cast("bigint"))
     values["remark"] = _further_fields_joined()
     return tuple(value.alias(name) for name, value in values.items())
 
@@ -109,7 +112,7 @@ def _further_fields_joined() -> Column:
     return F.when(F.array_size(further) > 1, several).otherwise(_value_at(F.get(further, 0)))
 
 
-def ledger_rows(records: DataFrame) -> DataFrame:
+def ledger_rows(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The loadable records as ``source``, ``record_no`` and the seven raw ledger fields.
 
     A short record has nulls for what it lacks. All further columns are joined into ``remark``.
@@ -119,7 +122,7 @@ def ledger_rows(records: DataFrame) -> DataFrame:
     return (
         computed_once(cut)
         .where(~_is_overlong(F.col("fields")))
-        .select("source", F.col("record_no").cast("bigint"), *_ledger_fields())
+        .select("source", F.col("record_no").cast("bigint"), *_ledger_fields(policy.text_ids))
     )
 
 

@@ -21,9 +21,10 @@ _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of a file, of a folder of files, or of a list of either."""
-    records = records_of_texts(whole_texts(spark.read.format("binaryFile").load(paths)))
-    lines = spark.read.text(paths, lineSep="\n").where(~is_read_whole())
+    """The records of a file, of all files under a folder, or of a list of either."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    records = records_of_texts(whole_texts(files))
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_read_whole())
     if lines.isEmpty():
         return records
     block = F.col("_metadata.file_block_start").alias("block")

@@ -23,10 +23,12 @@ class Files:
         located = self._hadoop_path(str(path))
         return located.getFileSystem(self._configuration), located
 
-    def exists(self, pattern: str) -> bool:
-        """Whether anything matches a path or glob pattern."""
+    def size(self, pattern: str) -> int | None:
+        """The bytes in all files at or under a path or glob pattern; None if nothing matches."""
         system, located = self._locate(pattern)
-        return bool(system.globStatus(located))
+        if matches := system.globStatus(located):
+            return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+        return None
 
     def make_folder(self, path: str) -> str:
         """Create a folder with its parents, and return its full location with the scheme."""

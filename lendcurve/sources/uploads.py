@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +14,30 @@ from lendcurve.sources.files import Files
 
 
 def export_id_of(path: Column) -> Column:
-    """The export id in the name of an unpacked upload; null for any other file."""
-    return F.regexp_extract(path, r"/export_(-?\d+)\.csv\z", 1).try_cast("bigint")
+    """The export id in the path of an unpacked upload; null for any other file."""
+    return F.regexp_extract(path, r"/export_id=(-?\d+)(\.csv|/[^/]*)\z", 1).try_cast("bigint")
 
 
-def unpack_uploads(archive: DataFrame, folder: str) -> int:
-    """Write each upload's ``csv_text`` to ``export_<export_id>.csv`` and return how many.
+def unpack_uploads(archive: DataFrame, folder: str) -> None:
+    """Write each upload's ``csv_text`` to a file of its own under ``folder``.
 
-    Senders reuse file names, so the export id names the file. Tasks write under a hidden name and
-    then rename: a job watching the folder never sees half a file, and a retried task only puts
-    the same content in place again.
+    Senders reuse file names, so the export id names the file. Spark's writer can only name
+    folders, and makes one per upload. On a mounted file system tasks write the files directly,
+    which is many times faster.
     """
-    location = Files(archive.sparkSession).make_folder(folder)
-    uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+    texts = archive.select("export_id", F.coalesce("csv_text", F.lit("")).alias("csv_text"))
+    scheme, _, path = Files(archive.sparkSession).make_folder(folder).partition(":")
+    if scheme != "file":
+        texts.write.partitionBy("export_id").mode("append").text(folder)
+        return
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(uri)
-        draft = f"{path}/_draft-{uuid.uuid4().hex}"
+        # Renaming a hidden draft means that no reader sees half a file and a task can be retried.
+        draft = Path(path, f"_draft-{uuid.uuid4().hex}")
         for batch in batches:
             for export_id, text in zip(*batch.columns):
-                with system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                system.move(draft, f"{path}/export_{export_id}.csv")
+                draft.write_bytes(text.as_buffer())
+                draft.replace(Path(path, f"export_id={export_id}.csv"))
             yield batch.select([0])
 
-    texts = archive.select("export_id", F.coalesce("csv_text", F.lit("")).alias("csv_text"))
-    return texts.mapInArrow(write_files, "export_id bigint").count()
+    texts.mapInArrow(write_files, "export_id bigint").write.format("noop").mode("append").save()

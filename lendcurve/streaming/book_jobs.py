@@ -12,8 +12,8 @@ from lendcurve.functions.dates import day_of
 from lendcurve.functions.money import total, total_or_zero
 from lendcurve.functions.recovery import reaches, recovery_status
 from lendcurve.operators import reports
+from lendcurve.operators.batches import as_batch
 from lendcurve.operators.cleaning import loan_rows
-from lendcurve.operators.feed import as_batch
 from lendcurve.operators.frames import amounts_as_double, cached, union_all
 from lendcurve.operators.joins import broadcast_keys
 from lendcurve.operators.series import running_total

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendcurve.functions.money import TOTAL, total
 from lendcurve.operators import cleaning
+from lendcurve.operators.batches import Batch, in_lookup_order
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import cached, union_all
-from lendcurve.operators.joins import unseen_rows
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
@@ -46,7 +46,7 @@ class ExportIntake:
             .readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .options(maxFilesPerTrigger=self.files_per_batch, **runner.NO_FILE_EXPIRY)
-            .load(str(folder))
+            .load(str(folder), recursiveFileLookup=True)
         )
         # Large files travel by name only, and the batch reads each of them in many splits.
         large = files.where(~csv_records.is_read_whole()).select("path")
@@ -63,11 +63,11 @@ class ExportIntake:
         return self.store.read_or_empty("totals", _TOTALS_SCHEMA)
 
     def _take_in(self, step: Step, records: DataFrame) -> None:
-        raw = csv_ledger.ledger_rows(records).select(*LEDGER_FIELDS)
+        raw = csv_ledger.ledger_rows(records, self.policy).select(*LEDGER_FIELDS)
         with cached(cleaning.parse_ledger(raw, self.policy).distinct()) as rows:
             if self.store.has("seen"):
-                rows = unseen_rows(rows, self.store.read("seen"), LEDGER_FIELDS, rows.count())
-            validated = cleaning.validate(step.append("seen", rows), self.policy)
+                rows = Batch.of(rows).unseen(rows, self.store.read("seen"))
+            validated = cleaning.validate(step.append("seen", in_lookup_order(rows)), self.policy)
         side_by_side(
             self.store.spark,
             lambda: step.append("set_aside", csv_ledger.set_aside(csv_ledger.review(records))),

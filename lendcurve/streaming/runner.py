@@ -83,6 +83,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    # The query keeps the settings that it was started with.
-    with unless_set(stream.sparkSession, _STATE_SETTINGS):
+    # The query keeps the settings that it was started with. State is never repartitioned.
+    spark = stream.sparkSession
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with unless_set(spark, _STATE_SETTINGS | one_per_core):
         return writer.option("checkpointLocation", child(store.root, "progress")).start()

@@ -11,13 +11,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lendcurve import Policy
 from lendcurve.functions.csv_text import MISSING_TOKENS
-from lendcurve.schema import REQUIRED_HEADERS
+from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
 from lendcurve.sources import csv_ledger, csv_records
 from lendcurve.sources.tables import read_table
-from lendcurve.sources.uploads import unpack_uploads
+from lendcurve.sources.uploads import export_id_of, unpack_uploads
 from tests.support.books import row
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.messy_books import messy_csv
 
 HEADER = ",".join(REQUIRED_HEADERS.values())
@@ -110,6 +111,12 @@ def test_refused_files_and_overlong_records_are_set_aside(spark, tmp_path):
     )
 
 
+def test_loan_ids_are_numbers_unless_the_policy_says_text(spark, tmp_path):
+    records = csv_records.read_records(spark, write_files(tmp_path, {"a": f"{HEADER}\n007\n L-1 "}))
+    for policy, ids in [(Policy(), [7, None]), (Policy(text_ids=True), ["007", "L-1"])]:
+        assert [r.asset_id for r in csv_ledger.ledger_rows(records, policy).collect()] == ids
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{RECORD}\n".encode()))
     assert csv_ledger.ledger_rows(csv_records.read_records(spark, str(tmp_path))).count() == 1
@@ -118,7 +125,7 @@ def test_compressed_files_are_read(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
 def test_ledger_order_is_by_export_id_then_path(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(csv_ledger, "MAX_BROADCAST_PATHS", broadcast_limit)
-    names = ["export_-1.csv", "export_9.csv", "export_10.csv", "a b.csv", "z.csv"]
+    names = ["export_id=-1.csv", "export_id=9.csv", "export_id=10.csv", "a b.csv", "z.csv"]
     texts = {name: f"{HEADER}\n{n}1\n{n}2" for n, name in enumerate(names)}
     records = csv_records.read_records(spark, write_files(tmp_path, texts))
     ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records), csv_ledger.review(records))
@@ -129,7 +136,17 @@ def test_ledger_order_is_by_export_id_then_path(spark, tmp_path, monkeypatch, br
 def test_unpacked_uploads_hold_exactly_the_archived_text(spark, messy_dir, tmp_path):
     archive = read_table(spark, messy_dir, "ledger_exports")
     folder = tmp_path / "in box"
-    assert unpack_uploads(archive, str(folder)) == archive.count()
+    unpack_uploads(archive, str(folder))
     assert {file.name: file.read_bytes().decode() for file in folder.iterdir()} == {
-        f"export_{upload.export_id}.csv": upload.csv_text or "" for upload in archive.collect()
+        f"export_id={upload.export_id}.csv": upload.csv_text or "" for upload in archive.collect()
     }
+
+
+def test_uploads_are_unpacked_on_a_file_system_that_only_spark_knows(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.lender.link./inbox", tmp_path.as_uri())
+    folder = "viewfs://lender/inbox/uploads"
+    unpack_uploads(read_table(session, messy_dir, "ledger_exports"), folder)
+    rows = csv_ledger.ledger_rows(csv_records.read_records(session, folder))
+    loaded = rows.select(export_id_of(rows.source).alias("export_id"), "record_no", *LEDGER_FIELDS)
+    assert_matches_sql(loaded, "export_ingest", messy_dir)

@@ -70,7 +70,8 @@ def test_results_are_the_same_below_and_above_the_broadcast_limit(facts, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     columns = ["key", "value"]
     batch, stored = facts.select(*columns).distinct(), facts.where("row_seq < 100")
-    unseen = joins.unseen_rows(batch, stored, columns, batch.count())
+    candidates = joins.narrow_to(stored, batch, columns, batch.count())
+    unseen = joins.join_on_equal(batch, candidates, columns, "left_anti")
     assert_same_rows(unseen, batch.subtract(stored.select(*columns)))
 
     wanted = joins.rows_with_key(facts, facts.sparkSession.range(40, 60).toDF("key"), 20)

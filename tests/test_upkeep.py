@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lendcurve import LoanBook
 from lendcurve.operators import joins
-from lendcurve.operators.feed import as_batch
+from lendcurve.operators.batches import Batch, as_batch
 from lendcurve.operators.frames import amounts_as_double
 from lendcurve.plans.cohort_ledger import CohortLedger
 from lendcurve.plans.corrected_ledger import CorrectedLedger
@@ -87,6 +88,16 @@ def test_curves_resume_after_a_stop(open_store, ledger, feed, messy_dir):
     assert_matches_sql(amounts_as_double(curves), "incremental_moic_refresh", messy_dir)
 
 
+def test_a_batch_looks_only_at_stored_rows_of_its_own_periods(spark, too_large_to_broadcast):
+    def paid_on(days):
+        return LoanBook(books.ledger(spark, [books.row(paid_on=day) for day in days])).typed
+
+    batch_days = [None, *(f"2024-{month:02d}-15 23:59:59" for month in range(1, 13)), "2026-01-01"]
+    other_days = ["2023-12-31", "2025-06-01", "2026-01-02"]
+    candidates = Batch.of(paid_on(batch_days)).possible_copies(paid_on(batch_days + other_days))
+    assert_same_rows(candidates, paid_on(batch_days))
+
+
 def test_older_corrections_arriving_late_undo_nothing(open_store, ledger, log, messy_dir):
     stored = CorrectedLedger(open_store()).open(ledger)
     is_recent = F.month("corrected_at") > 9

@@ -8,6 +8,7 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from lendcurve.operators.quality import exclusion_breakdown
 from lendcurve.plans.report_run import Report, publish_csv_report, publish_report
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.queries.catalog import all_queries
+from lendcurve.queries.inputs import AS_OF_SETTING
+from lendcurve.queries.outputs import HOME_SETTING
 from lendcurve.session import get_session, size_shuffles
 from lendcurve.sources.files import Files, child
 from lendcurve.sources.report_files import FORMATS, write_table
@@ -29,11 +32,11 @@ _PRINTED_ROWS = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if its input is missing or is not a ledger."""
+    """Run one command. The exit code is 1 if its input or its output folder is unusable."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:<30}{inspect.getdoc(query)}")
+            print(f"{name:<30}{inspect.getdoc(query).splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(message)s")
@@ -46,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     size_shuffles(spark, input_bytes)
     try:
         options.run(spark, options)
-    except LedgerSchemaError as problem:
+    except (LedgerSchemaError, FileExistsError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -85,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("input", help="folder that holds the lender's Parquet tables")
     query.add_argument("--output", help="folder to write the result to, instead of printing it")
+    query.add_argument("--as-of", type=date.fromisoformat, help="day the ledger was closed")
+    query.add_argument("--home", help="folder for stores and side outputs; reruns resume from it")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
 
     commands.add_parser("list", help="name the ready-made queries")
@@ -116,10 +121,13 @@ def _print_readout(report: Report) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    for setting, value in {AS_OF_SETTING: options.as_of, HOME_SETTING: options.home}.items():
+        if value:
+            spark.conf.set(setting, str(value))
     result = all_queries()[options.name](spark, options.input)
     if options.output:
-        written = write_table(result, child(options.output, options.name), options.format)
-        print(f"Wrote {written.count()} rows to {child(options.output, options.name)}")
+        folder = child(options.output, options.name)
+        print(f"Wrote {write_table(result, folder, options.format).count():,} rows to {folder}")
     else:
         _print_table(options.name, result)
 

@@ -1,6 +1,5 @@
 """Ready-made queries over a folder that holds the lender's tables.
 
-Every query is a function of a Spark session and that folder, and returns a DataFrame. Queries
-that keep tables or write side outputs do so in a new folder under ``spark.checkpoint.dir``; use
-the classes in `lendcurve.plans` and `lendcurve.streaming` to keep them in a place of your own.
+Every query is a function of a Spark session and that folder, and returns a DataFrame. `catalog`
+lists them, and `outputs` says where those that write tables put them.
 """

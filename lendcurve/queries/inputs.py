@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lendcurve.plans.book import LoanBook
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources.scratch import work_folder
-from lendcurve.sources.store import TableStore
 from lendcurve.sources.tables import read_table, spread_over_cores
 from lendcurve.sources.uploads import unpack_uploads
 
@@ -48,12 +47,7 @@ def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the archived uploads as CSV files."""
+    """A folder that holds the archived uploads as CSV files."""
     folder = work_folder(spark, "uploads")
     unpack_uploads(read_table(spark, data_dir, "ledger_exports"), folder)
     return folder
-
-
-def new_store(spark: SparkSession, purpose: str) -> TableStore:
-    """An empty store in the shared working folder."""
-    return TableStore(spark, work_folder(spark, purpose))

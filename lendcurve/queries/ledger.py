@@ -87,7 +87,10 @@ def cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analysis-ready rows: parsed, distinct and valid, with cohort and months on book."""
+    """Analysis-ready rows: parsed, distinct and valid, with cohort and months on book.
+
+    The same `LoanBook` gives the rejected rows and their reasons as its ``excluded`` attribute.
+    """
     return load_book(spark, data_dir).cleaned
 
 

@@ -1,20 +1,37 @@
-"""Tables that a query writes besides the one that it returns."""
+"""Where queries keep their stores, and the tables that they write besides their result."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lendcurve.sources.files import child
 from lendcurve.sources.report_files import write_table
 from lendcurve.sources.scratch import work_folder
+from lendcurve.sources.store import TableStore
+
+HOME_SETTING = "spark.lendcurve.home"
 
 logger = logging.getLogger(__name__)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The folder of that name under ``spark.lendcurve.home``, or else a new working folder.
+
+    With a home, a query that keeps a store goes on from its last run instead of starting afresh.
+    """
+    home = spark.conf.get(HOME_SETTING, None)
+    folder = child(home, name) if home else work_folder(spark, name)
+    logger.info("Keeping %s in %s", name, folder)
+    return folder
+
+
+def open_store(spark: SparkSession, name: str) -> TableStore:
+    """The store in the `output_folder` of that name."""
+    return TableStore(spark, output_folder(spark, name))
+
+
 def write_side_output(rows: DataFrame, name: str) -> DataFrame:
-    """Write a Parquet table to the shared working folder, log where, and read it back."""
-    folder = work_folder(rows.sparkSession, name)
-    written = write_table(rows, folder)
-    logger.info("Wrote %s to %s", name, folder)
-    return written
+    """Write a Parquet table to the `output_folder` of that name, and read it back."""
+    return write_table(rows, output_folder(rows.sparkSession, name))

@@ -15,6 +15,7 @@ from lendcurve.operators.reports import (
 from lendcurve.policy import DEFAULT_POLICY
 from lendcurve.queries.inputs import load_book
 
+# A fixed schema for the matrices. Without it `moic_matrix` keeps only the months with a value.
 _ALL_MONTHS = range(DEFAULT_POLICY.max_mob + 1)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from lendcurve.plans.report_run import load_csv_ledger, publish_csv_report, publish_report
 from lendcurve.queries.inputs import load_ledger, upload_folder
-from lendcurve.queries.outputs import write_side_output
+from lendcurve.queries.outputs import output_folder, write_side_output
 from lendcurve.schema import LEDGER_FIELDS
 from lendcurve.sources import csv_ledger, csv_records
-from lendcurve.sources.scratch import work_folder
 from lendcurve.sources.tables import read_table, spread_over_cores
 from lendcurve.sources.uploads import export_id_of
 
@@ -35,7 +34,7 @@ def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads, read from a folder, as a raw ledger whose ``row_seq`` keeps their order."""
-    return load_csv_ledger(spark, upload_folder(spark, data_dir), work_folder(spark, "set_aside"))
+    return load_csv_ledger(spark, upload_folder(spark, data_dir), output_folder(spark, "set_aside"))
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +47,18 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report from the uploaded CSV files to CSV tables, and count what was written."""
-    source, output = upload_folder(spark, data_dir), work_folder(spark, "report")
+    source, output = upload_folder(spark, data_dir), output_folder(spark, "report")
     manifest = publish_csv_report(spark, source, output).manifest()
     return manifest.select("table_name", "row_count", "cohort_count")
 
 
 def ledger_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's eight result tables as Parquet, with a control total for each."""
-    report = publish_report(load_ledger(spark, data_dir), work_folder(spark, "report"))
+    report = publish_report(load_ledger(spark, data_dir), output_folder(spark, "report"))
     return report.manifest().select("table_name", "row_count", "control_total")
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's eight result tables as CSV, and count the records in each."""
-    report = publish_report(load_ledger(spark, data_dir), work_folder(spark, "report"), "csv")
+    report = publish_report(load_ledger(spark, data_dir), output_folder(spark, "report"), "csv")
     return report.manifest().select("table_name", "row_count")

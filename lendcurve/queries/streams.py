@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendcurve.queries.inputs import load_ledger, new_store, upload_folder
-from lendcurve.sources.tables import table_path
+from lendcurve.queries.inputs import load_ledger
+from lendcurve.queries.outputs import open_store, output_folder
+from lendcurve.sources.tables import read_table, table_path
+from lendcurve.sources.uploads import unpack_uploads
 from lendcurve.streaming.book_jobs import CohortStatus, LoanMilestones, StreamingBook
 from lendcurve.streaming.export_intake import ExportIntake
 from lendcurve.streaming.feed_jobs import (
@@ -26,38 +28,40 @@ def _after_whole_feed(job: FeedJob | StreamingBook, data_dir: str) -> DataFrame:
 
 def stream_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections by cohort and month on book from CSV files as they arrive in a folder."""
-    job = ExportIntake(new_store(spark, "export_intake"))
-    job.start(upload_folder(spark, data_dir)).awaitTermination()
+    inbox = output_folder(spark, "inbox")
+    unpack_uploads(read_table(spark, data_dir, "ledger_exports"), inbox)
+    job = ExportIntake(open_store(spark, "export_intake"))
+    job.start(inbox).awaitTermination()
     return job.result()
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted rows, parsed, without copies and validated as they arrive."""
-    return _after_whole_feed(CleanFeed(new_store(spark, "clean_feed")), data_dir)
+    return _after_whole_feed(CleanFeed(open_store(spark, "clean_feed")), data_dir)
 
 
 def stream_trailing_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's posted collections over the seven days up to every day."""
-    return _after_whole_feed(TrailingCollections(new_store(spark, "trailing_cash")), data_dir)
+    return _after_whole_feed(TrailingCollections(open_store(spark, "trailing_cash")), data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's invalid and late messages per day, with an alert on bad days."""
-    return _after_whole_feed(QualityMonitor(new_store(spark, "feed_quality")), data_dir)
+    return _after_whole_feed(QualityMonitor(open_store(spark, "feed_quality")), data_dir)
 
 
 def stream_payment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's spells of steady paying, to see who lapses and who comes back."""
-    return _after_whole_feed(PaymentSpells(new_store(spark, "payment_spells")), data_dir)
+    return _after_whole_feed(PaymentSpells(open_store(spark, "payment_spells")), data_dir)
 
 
 def stream_cohort_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's multiple and status with the posted payments and new loans included."""
-    job = CohortStatus(new_store(spark, "cohort_status")).open(load_ledger(spark, data_dir))
+    job = CohortStatus(open_store(spark, "cohort_status")).open(load_ledger(spark, data_dir))
     return _after_whole_feed(job, data_dir)
 
 
 def stream_loan_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans that posted payments have carried past breakeven or the target."""
-    job = LoanMilestones(new_store(spark, "loan_milestones")).open(load_ledger(spark, data_dir))
+    job = LoanMilestones(open_store(spark, "loan_milestones")).open(load_ledger(spark, data_dir))
     return _after_whole_feed(job, data_dir)

@@ -11,20 +11,20 @@ from lendcurve.plans.corrected_ledger import CorrectedLedger
 from lendcurve.plans.merged_ledger import MergedLedger
 from lendcurve.plans.quarantine import release_quarantine
 from lendcurve.plans.running_book import RunningCurves
-from lendcurve.queries.inputs import load_corrections, load_ledger, new_store
-from lendcurve.queries.outputs import write_side_output
+from lendcurve.queries.inputs import load_corrections, load_ledger
+from lendcurve.queries.outputs import open_store, write_side_output
 from lendcurve.sources.tables import read_table
 
 
 def feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed ledger after the feed has been merged into it month by month."""
-    merged = MergedLedger(new_store(spark, "merged_ledger")).open(load_ledger(spark, data_dir))
+    merged = MergedLedger(open_store(spark, "merged_ledger")).open(load_ledger(spark, data_dir))
     return merged.merge(read_table(spark, data_dir, "installment_feed")).rows()
 
 
 def incremental_moic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vintage curves after the feed has been applied to them month by month."""
-    running = RunningCurves(new_store(spark, "running_curves")).open(load_ledger(spark, data_dir))
+    running = RunningCurves(open_store(spark, "running_curves")).open(load_ledger(spark, data_dir))
     running.apply(read_table(spark, data_dir, "installment_feed"))
     return amounts_as_double(running.curves())
 
@@ -32,14 +32,14 @@ def incremental_moic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw ledger after the back office's updates, inserts and deletes."""
     ledger = read_table(spark, data_dir, "installments")
-    stored = CorrectedLedger(new_store(spark, "corrected_ledger")).open(ledger)
+    stored = CorrectedLedger(open_store(spark, "corrected_ledger")).open(ledger)
     return stored.merge(load_corrections(spark, data_dir)).rows()
 
 
 def cohort_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cohorts of the stored cleaned ledger the corrections replace, and how they change."""
     ledger = load_ledger(spark, data_dir)
-    stored = CohortLedger(new_store(spark, "cohort_ledger")).open(ledger)
+    stored = CohortLedger(open_store(spark, "cohort_ledger")).open(ledger)
     return stored.backfill(ledger, load_corrections(spark, data_dir))
 
 
@@ -52,7 +52,7 @@ def moic_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the corrections make of each quarantined row."""
     ledger, log = load_ledger(spark, data_dir), load_corrections(spark, data_dir)
-    return release_quarantine(new_store(spark, "quarantine_release"), ledger, log)
+    return release_quarantine(open_store(spark, "quarantine_release"), ledger, log)
 
 
 def ledger_row_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ class Files:
         system, located = self._locate(child(folder, pattern))
         return [status.getPath().getName() for status in system.globStatus(located) or ()]
 
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names in a folder match a glob pattern."""
+        system, located = self._locate(child(folder, pattern))
+        return len(system.globStatus(located) or ())
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The highest file name in a folder that matches a glob pattern."""
         system, located = self._locate(child(folder, pattern))

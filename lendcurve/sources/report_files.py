@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lendcurve.sources.files import Files
+
 FORMATS = ("csv", "parquet")
 
+# What Spark leaves in the folder of a finished or a stopped write.
+_TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
 _OPTIONS = {
     "csv": {
         "header": True,
@@ -23,7 +27,13 @@ def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> D
     """Write a table in place of its earlier output, and return it as read back from the files.
 
     CSV files have a header and empty fields for nulls. Row order is kept across the part files.
+
+    Raises:
+        FileExistsError: If the folder holds anything but the files of an earlier table.
     """
+    files = Files(rows.sparkSession)
+    if files.count(folder, "*") > files.count(folder, _TABLE_FILES):
+        raise FileExistsError(f"{folder} holds other files than earlier output, and is left alone")
     options = _OPTIONS[file_format]
     rows.write.format(file_format).options(**options).mode("overwrite").save(folder)
     reader = rows.sparkSession.read.format(file_format).options(**options)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendcurve.operators.frames import computed_once
 from lendcurve.schema import FEED_SCHEMA
 from lendcurve.session import unless_set
-from lendcurve.sources.files import child
+from lendcurve.sources.files import Files, child
 from lendcurve.sources.store import Step, TableStore
 
 # A micro-batch takes about one file split for every core.
@@ -70,7 +70,13 @@ def start(
         apply_batch: Writes one batch.
         every: An interval such as ``"1 minute"`` at which to go on looking for input. Without it
             the query ends when the input that is there now has been processed.
+
+    Raises:
+        FileNotFoundError: If the store has results but has lost the checkpoint that goes with them.
     """
+    checkpoint = child(store.root, "progress")
+    if store.note(_LAST_BATCH) is not None and not Files(store.spark).count(checkpoint, "*"):
+        raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell where it was")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.note(_LAST_BATCH, -1):
@@ -87,4 +93,4 @@ def start(
     spark = stream.sparkSession
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with unless_set(spark, _STATE_SETTINGS | one_per_core):
-        return writer.option("checkpointLocation", child(store.root, "progress")).start()
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -99,6 +99,13 @@ def test_missing_column_is_found_before_anything_is_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        report_run.write_table(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_csv_output_keeps_awkward_text(spark, tmp_path):
     remarks = [" padded ", 'say "no", twice', "two\nlines", "two\r\nlines", "a\rb", "back\\", "ü"]
     raw = ledger(spark, [row(remark=remark) for remark in remarks])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,8 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lendcurve.queries.outputs import HOME_SETTING
+from lendcurve.queries.streams import stream_clean_feed
 from lendcurve.schema import LEDGER_FIELDS
 from lendcurve.sources import csv_records
+from lendcurve.sources.store import TableStore
 from lendcurve.sources.tables import read_table
 from lendcurve.sources.uploads import unpack_uploads
 from lendcurve.streaming.book_jobs import CohortStatus, LoanMilestones, StreamingBook
@@ -135,6 +139,23 @@ def test_a_running_query_takes_up_files_that_arrive_later(open_store, inbox):
         query.stop()
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(open_store, inbox, tmp_path):
+    inbox.post({1: row()})
+    inbox.drain(CleanFeed(open_store()))
+    without_progress = shutil.ignore_patterns("progress")
+    copied = shutil.copytree(open_store().root, tmp_path / "copy", ignore=without_progress)
+    with pytest.raises(FileNotFoundError):
+        inbox.drain(CleanFeed(TableStore(open_store().spark, str(copied))))
+
+
+def test_a_query_with_a_home_goes_on_from_its_last_run(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HOME_SETTING, str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(stream_clean_feed(session, messy_dir), "stream_clean_feed", messy_dir)
+    assert len(list((tmp_path / "clean_feed" / "cleaned").iterdir())) == 1
+
+
 def test_a_late_payment_joins_two_spells(open_store, inbox):
     job = PaymentSpells(open_store())
     inbox.post({1: row(paid_on="2024-02-01"), 2: row(paid_on="2024-04-11")})

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import month_label
+from lendcurve.functions.dates import month_index, month_label
 from lendcurve.functions.money import ratio, total
 from lendcurve.operators.cleaning import positive_payments
 from lendcurve.operators.frames import computed_once
@@ -50,11 +50,19 @@ def cohort_totals(cleaned: DataFrame) -> DataFrame:
     Rows are grouped by loan and by curve point at once, so the ledger's shuffle is read only once.
     `split_totals` takes the result apart.
     """
-    amount, is_loan = F.col("payment_amount"), F.col("asset_id").isNotNull()
-    groups = cleaned.groupingSets([["asset_id"], CURVE_KEY], "asset_id", *CURVE_KEY).agg(
-        *first_terms(), total(F.when(amount > 0, amount)).alias("cash")
+    amount, by_loan = F.col("payment_amount"), F.col("by_loan")
+    # Grouping sets would say the same, but Spark does not share them between the sides of a join.
+    groups = (
+        cleaned.withColumn("by_loan", F.explode(F.lit([True, False])))
+        .where(by_loan | (amount > 0))
+        .groupBy(
+            F.when(by_loan, F.col("asset_id")).alias("asset_id"),
+            F.when(~by_loan, month_index("origination_date")),
+            F.when(~by_loan, F.col("months_on_book")).alias("months_on_book"),
+        )
+        .agg(*first_terms(), total(F.when(~by_loan, amount)).alias("cash"))
     )
-    cohort = F.coalesce("cohort", month_label("origination_date"))
+    cohort, is_loan = month_label("origination_date"), F.col("asset_id").isNotNull()
     totals = groups.groupBy(cohort.alias("cohort"), "months_on_book").agg(
         F.count_if(is_loan).alias("asset_count"),
         total(F.when(is_loan, F.col("total_advance"))).alias("cohort_total_advance"),

@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Uploads are many small files, and ledgers compress so well that a megabyte is real work.
+    "spark.sql.files.openCostInBytes": "1m",
     # Jobs repeat the same stages, which can then share generated code that the JVM has compiled.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

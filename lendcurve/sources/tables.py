@@ -18,12 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(scan: DataFrame, key: str = "row_seq") -> DataFrame:
-    """Redistribute a file scan that has too few splits to keep half of the cores busy.
+    """Redistribute a file scan that has too few splits to keep most cores busy.
 
     Parsing a ledger row costs several times more than shuffling it, so this pays for small or
     unsplittable input. A large table has more splits than cores and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if key not in scan.columns or 2 * scan.rdd.getNumPartitions() >= cores:
+    if key not in scan.columns or scan.rdd.getNumPartitions() > 0.75 * cores:
         return scan
     return scan.repartition(cores, key)

@@ -40,6 +40,11 @@ def test_ledger_is_scanned_once_and_stays_in_the_jvm(capsys, scattered, small_di
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["moic_table", "executive_insights", "calendar_cash_flow"])
+def test_cohort_reports_read_the_shuffled_ledger_once(capsys, scattered, small_dir, name):
+    assert explained(capsys, scattered, name, small_dir).count("functions=[min(row_seq") == 1
+
+
 @pytest.mark.parametrize("name", ["refund_adjusted_moic", "loan_recovery", "month_end_arrears"])
 def test_generated_methods_are_short_enough_to_be_compiled(capsys, spark, small_dir, name):
     code = explained(capsys, spark, name, small_dir, "codegen")

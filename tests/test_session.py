@@ -7,7 +7,7 @@ import pytest
 from lendcurve.session import size_shuffles, unless_set
 
 PARTITIONS = "spark.sql.shuffle.partitions"
-OPEN_COST = "spark.sql.files.openCostInBytes"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -24,6 +24,6 @@ def test_shuffles_grow_with_the_input_unless_chosen(session):
 
 
 def test_filled_in_settings_last_only_for_their_block(session):
-    with unless_set(session, {PARTITIONS: "3", OPEN_COST: "1"}):
-        assert (session.conf.get(PARTITIONS), session.conf.get(OPEN_COST)) == ("8", "1")
-    assert (session.conf.get(PARTITIONS), session.conf.get(OPEN_COST, None)) == ("8", None)
+    with unless_set(session, {PARTITIONS: "3", SPLIT_SIZE: "1"}):
+        assert (session.conf.get(PARTITIONS), session.conf.get(SPLIT_SIZE)) == ("8", "1")
+    assert (session.conf.get(PARTITIONS), session.conf.get(SPLIT_SIZE, None)) == ("8", None)

@@ -32,6 +32,8 @@ def moic_intervals(
             F.count("*").alias("loans"),
             total("collected").alias("cash"),
             total("total_advance").alias("advance"),
+            F.min("moic").alias("lowest"),
+            F.max("moic").alias("highest"),
         )
         .repartition(loans.sparkSession.sparkContext.defaultParallelism, "cohort")
         .withColumn("moic", ratio(F.sum("cash").over(cohort), F.sum("advance").over(cohort)))
@@ -43,7 +45,8 @@ def moic_intervals(
         generator = np.random.default_rng([seed, *key[0].encode()])
         draws = (generator.integers(len(rows), size=len(rows)) for _ in range(resamples))
         multiples = [cash[draw].sum() / advance[draw].sum() for draw in draws]
-        low, high = np.quantile(multiples, [(1 - confidence) / 2, (1 + confidence) / 2])
+        bounds = np.quantile(multiples, [(1 - confidence) / 2, (1 + confidence) / 2])
+        low, high = bounds.clip(rows["lowest"].min(), rows["highest"].max())
         return pd.DataFrame([(*key, rows["loans"].sum(), rows["moic"].iloc[0], low, high)])
 
     return groups.groupBy("cohort").applyInPandas(interval, _COLUMNS)

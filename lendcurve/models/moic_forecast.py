@@ -23,6 +23,7 @@ OBSERVED_MONTHS = 3
 _HIGHEST_LEARNED_GAIN = 3.0
 # Stands for a missing feature. It is below every real value, so a tree can split it off.
 _MISSING = -10.0
+_LOANS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def forecast_moic(
     examples = assembler.transform(checkpointed(loans))
 
     training = examples.where(F.col("split_name") == TRAIN)
-    (train_mean,) = training.agg(F.avg("moic_12")).first()
+    train_count, train_mean = training.agg(F.count("*"), F.avg("moic_12")).first()
     if train_mean is None:
         scored = examples.withColumn("prediction", F.lit(0.0))
     else:
@@ -66,7 +67,10 @@ def forecast_moic(
         forest = RandomForestRegressor(
             numTrees=16, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
         )
-        scored = forest.fit(training.withColumn("label", gain)).transform(examples)
+        # The forest draws its samples by position, so the same loans must lie in the same places.
+        laid_out = training.repartition(train_count // _LOANS_PER_TASK + 1, "asset_id")
+        laid_out = laid_out.sortWithinPartitions("asset_id").withColumn("label", gain)
+        scored = forest.fit(laid_out).transform(examples)
 
     predicted = F.col("moic_3") + F.greatest("prediction", F.lit(0.0))
     forecasts = scored.select(

@@ -224,7 +224,7 @@ def portfolio_at_risk(arrears: DataFrame) -> DataFrame:
         return ratio(at_risk, total(balance)).alias(f"over_{days}_share")
 
     return (
-        arrears.where(F.col("bucket") != SETTLED)
+        arrears.where(balance > 0)
         .groupBy("month_end")
         .agg(
             F.count("*").alias("open_loans"),

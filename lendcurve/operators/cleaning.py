@@ -106,6 +106,11 @@ def rows_failing(typed: DataFrame, rule_name: str, policy: Policy = DEFAULT_POLI
     return typed.where(rules[rule_name].fails)
 
 
+def invalid_rows(typed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows that fail any rule."""
+    return typed.where(exclusion_reason(policy).isNotNull())
+
+
 def rejected_rows(validated: DataFrame) -> DataFrame:
     """The quarantine: invalid rows, unchanged, with their reason."""
     return validated.where(F.col("exclusion_reason").isNotNull()).drop("copies")

@@ -160,7 +160,7 @@ def row_history(ledger: DataFrame, log: DataFrame) -> DataFrame:
         *(F.when(~deleted, F.col(name)).alias(name) for name in LEDGER_FIELDS),
     )
     versions = OrderedGroups(
-        union_all([originals, changes.distinct()]),
+        union_all([originals, changes]).distinct(),
         keys=["row_seq"],
         order=[F.asc_nulls_first("valid_from"), "correction_id"],
     )

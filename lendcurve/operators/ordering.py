@@ -27,7 +27,10 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        """Sort the rows now. ``order`` must leave no ties within a group."""
+        """Sort the rows now. ``order`` must leave no ties within a group.
+
+        Finding the slices reads ``rows`` once more from their last shuffle.
+        """
         self._keys = list(keys)
         positions = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
         # Spark draws new range boundaries whenever a sort runs, so the slices must be stored.

@@ -24,7 +24,7 @@ class Rule(NamedTuple):
 def validation_rules(policy: Policy = DEFAULT_POLICY) -> tuple[Rule, ...]:
     """The rules in order of priority. A rule that lacks a date it needs does not fail."""
     originated, paid = F.col("origination_date"), F.col("payment_date")
-    advance = F.col("total_advance")
+    no_advance = F.coalesce(F.col("total_advance") <= 0, F.lit(True))
     rules = [
         Rule("bad_origination_date", "Unparseable Origination_Date", originated.isNull()),
         Rule("bad_payment_date", "Unparseable Payment_Date", paid.isNull()),
@@ -39,11 +39,7 @@ def validation_rules(policy: Policy = DEFAULT_POLICY) -> tuple[Rule, ...]:
             f"Months on Book > {policy.max_mob} — likely data entry error",
             months_on_book(originated, paid) > policy.max_mob,
         ),
-        Rule(
-            "bad_advance",
-            "Missing or non-positive Total_Advance",
-            advance.isNull() | (advance <= 0),
-        ),
+        Rule("bad_advance", "Missing or non-positive Total_Advance", no_advance),
     ]
     return tuple(rule._replace(fails=F.coalesce(rule.fails, F.lit(False))) for rule in rules)
 

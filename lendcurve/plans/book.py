@@ -55,14 +55,20 @@ class LoanBook:
 
     @cached_property
     def excluded(self) -> DataFrame:
-        """The quarantined rows."""
-        return cleaning.rejected_rows(self.validated)
+        """The quarantined rows. Copies fail alike, so only invalid rows need the shuffle."""
+        distinct = cleaning.drop_copies(cleaning.invalid_rows(self.typed, self.policy))
+        return cleaning.rejected_rows(cleaning.validate(distinct, self.policy))
 
     @cached_property
     def cleaned(self) -> DataFrame:
         """The accepted rows with cohort and months on book."""
         return cleaning.cleaned_rows(self.validated)
 
+    @cached_property
+    def terms(self) -> DataFrame:
+        """Each loan's first valid row. A copy is never the first, so no ledger row is shuffled."""
+        return loans.loan_terms(cleaning.accepted_rows(cleaning.validate(self.typed, self.policy)))
+
     @cached_property
     def loans(self) -> DataFrame:
         """One row per loan: terms, cohort, cash and multiple."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcurve.functions.money import or_zero
+from lendcurve.operators.cleaning import rejected_rows
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import amounts_as_double, cached, union_all
 from lendcurve.operators.reports import moic_matrix
@@ -93,7 +94,7 @@ def publish_report(
 
 
 def _row_tables(book: LoanBook, in_order: bool) -> dict[str, DataFrame]:
-    cleaned, excluded = book.cleaned, book.excluded
+    cleaned, excluded = book.cleaned, rejected_rows(book.validated)
     if in_order:
         cleaned = cleaned.orderBy("row_seq")
         excluded = excluded.orderBy(rule_number(book.policy), "row_seq")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendcurve.operators import curves, loans, vintages
+from lendcurve.operators import curves, vintages
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import amounts_as_double
 from lendcurve.policy import Policy
@@ -19,7 +19,7 @@ def moic_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan with the cohort and advance of its first cleaned row."""
-    return loans.loan_terms(load_book(spark, data_dir).cleaned)
+    return load_book(spark, data_dir).terms
 
 
 def cohort_meta(spark: SparkSession, data_dir: str) -> DataFrame:

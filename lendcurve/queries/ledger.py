@@ -31,34 +31,38 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_book(spark, data_dir).distinct
 
 
+def _distinct_rows_failing(spark: SparkSession, data_dir: str, rule_name: str) -> DataFrame:
+    return cleaning.drop_copies(cleaning.rows_failing(load_book(spark, data_dir).typed, rule_name))
+
+
 def rule_bad_origination_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows whose origination date is missing or unreadable."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "bad_origination_date")
+    return _distinct_rows_failing(spark, data_dir, "bad_origination_date")
 
 
 def rule_bad_payment_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows whose payment date is missing or unreadable."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "bad_payment_date")
+    return _distinct_rows_failing(spark, data_dir, "bad_payment_date")
 
 
 def rule_sentinel_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows whose payment date is the placeholder for none."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "sentinel_date")
+    return _distinct_rows_failing(spark, data_dir, "sentinel_date")
 
 
 def rule_paid_before_origination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows dated before their loan was made."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "paid_before_origination")
+    return _distinct_rows_failing(spark, data_dir, "paid_before_origination")
 
 
 def rule_mob_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows dated implausibly long after their loan was made."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "mob_over_limit")
+    return _distinct_rows_failing(spark, data_dir, "mob_over_limit")
 
 
 def rule_bad_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows without a positive advance."""
-    return cleaning.rows_failing(load_book(spark, data_dir).distinct, "bad_advance")
+    return _distinct_rows_failing(spark, data_dir, "bad_advance")
 
 
 def excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,17 @@ def test_cohort_reports_read_the_shuffled_ledger_once(capsys, scattered, small_d
     assert explained(capsys, scattered, name, small_dir).count("functions=[min(row_seq") == 1
 
 
-@pytest.mark.parametrize("name", ["refund_adjusted_moic", "loan_recovery", "month_end_arrears"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refund_adjusted_moic",
+        "excluded_rows",
+        "asset_meta",
+        "loan_recovery",
+        "month_end_arrears",
+        "portfolio_at_risk",
+    ],
+)
 def test_generated_methods_are_short_enough_to_be_compiled(capsys, spark, small_dir, name):
     code = explained(capsys, spark, name, small_dir, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD

@@ -5,10 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from lendcurve.operators.cleaning import LedgerSchemaError
-from lendcurve.plans.book import LoanBook
+from lendcurve.plans.book import LoanBook, SharedLoanBook
 from lendcurve.policy import Policy
 
-__all__ = ["LedgerSchemaError", "LoanBook", "Policy"]
+__all__ = ["LedgerSchemaError", "LoanBook", "Policy", "SharedLoanBook"]
 
 # The few Python functions that run in tasks travel with them, so executors need not install this.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

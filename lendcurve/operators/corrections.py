@@ -88,8 +88,8 @@ def restated_points(both: DataFrame) -> DataFrame:
     """The curve points that corrections add, remove or change, from `before_and_after`."""
 
     def points(side: str) -> DataFrame:
-        cleaned = cleaning.cleaned_rows(_side(both, f"{side}_seq"))
-        curve = curves.vintage_curves(*curves.split_totals(curves.cohort_totals(cleaned)))
+        entries = curves.curve_entries(_side(both, f"{side}_seq"))
+        curve = curves.vintage_curves(*curves.split_totals(curves.cohort_totals(entries)))
         amounts = F.struct("period_collections", "cumulative_collections", "cohort_total_advance")
         multiple = F.col("cumulative_moic").alias(f"{side}_cumulative_moic")
         return curve.select(*curves.CURVE_KEY, amounts.alias(side), multiple)

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import month_index, month_label
+from lendcurve.functions.dates import month_index, month_label, months_on_book
 from lendcurve.functions.money import ratio, total
+from lendcurve.functions.text import quoted
 from lendcurve.operators.cleaning import positive_payments
 from lendcurve.operators.frames import computed_once
 from lendcurve.operators.loans import first_terms
@@ -23,6 +24,8 @@ from lendcurve.operators.series import fill_gaps, running_total
 
 CURVE_KEY = ("cohort", "months_on_book")
 
+_LOAN_COLUMNS = ("row_seq", "asset_id", "origination_date", "total_advance")
+
 
 class CurveInputs(NamedTuple):
     """The numerator and the denominator of the vintage curves."""
@@ -44,24 +47,35 @@ def period_collections(cleaned: DataFrame) -> DataFrame:
     return by_month.agg(total("payment_amount").alias("period_collections"))
 
 
-def cohort_totals(cleaned: DataFrame) -> DataFrame:
-    """`cohort_advances` and `period_collections` as one small table, from one pass over the rows.
+def curve_entries(validated: DataFrame) -> DataFrame:
+    """Up to two entries per valid row: one of the loan's terms alone, and one of its payment.
 
-    Rows are grouped by loan and by curve point at once, so the ledger's shuffle is read only once.
-    `split_totals` takes the result apart.
+    A loan's entries of terms are nearly all alike. When copies are dropped after this step, they
+    collapse before the shuffle, and of all ledger rows only the payments are moved.
     """
-    amount, by_loan = F.col("payment_amount"), F.col("by_loan")
-    # Grouping sets would say the same, but Spark does not share them between the sides of a join.
-    groups = (
-        cleaned.withColumn("by_loan", F.explode(F.lit([True, False])))
-        .where(by_loan | (amount > 0))
-        .groupBy(
-            F.when(by_loan, F.col("asset_id")).alias("asset_id"),
-            F.when(~by_loan, month_index("origination_date")),
-            F.when(~by_loan, F.col("months_on_book")).alias("months_on_book"),
-        )
-        .agg(*first_terms(), total(F.when(~by_loan, amount)).alias("cash"))
-    )
+    kinds = F.when(F.col("payment_amount") > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    details = {
+        name: F.when(F.col("_is_payment"), F.col(quoted(name)))
+        for name in validated.columns
+        if name not in _LOAN_COLUMNS
+    }
+    is_payment = F.explode(F.when(F.col("exclusion_reason").isNull(), kinds))
+    entries = validated.withColumn("_is_payment", is_payment).withColumns(details)
+    return entries.drop("_is_payment", "exclusion_reason")
+
+
+def cohort_totals(entries: DataFrame) -> DataFrame:
+    """`cohort_advances` and `period_collections` as one small table, from one pass.
+
+    ``entries`` are `curve_entries` in which no payment is repeated. `split_totals` takes the result
+    apart.
+    """
+    is_payment = F.col("payment_date").isNotNull()
+    groups = entries.groupBy(
+        F.when(~is_payment, F.col("asset_id")).alias("asset_id"),
+        F.when(is_payment, month_index("origination_date")),
+        months_on_book("origination_date", "payment_date").alias("months_on_book"),
+    ).agg(*first_terms(), total("payment_amount").alias("cash"))
     cohort, is_loan = month_label("origination_date"), F.col("asset_id").isNotNull()
     totals = groups.groupBy(cohort.alias("cohort"), "months_on_book").agg(
         F.count_if(is_loan).alias("asset_count"),

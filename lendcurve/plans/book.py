@@ -15,6 +15,9 @@ from lendcurve.sources.scratch import checkpointed
 class LoanBook:
     """The analysis of one ledger. Reading an attribute builds a plan and runs nothing.
 
+    Each attribute takes the cheapest way to its own result. To use cleaned rows together with
+    cohort results or the quarantine, take a `SharedLoanBook`.
+
     Args:
         ledger: Raw rows with the six required columns and a unique ``row_seq``. Further columns
             pass through and take part in telling copies apart.
@@ -76,7 +79,8 @@ class LoanBook:
 
     @cached_property
     def _totals(self) -> DataFrame:
-        return curves.cohort_totals(self.cleaned)
+        entries = curves.curve_entries(cleaning.validate(self.typed, self.policy))
+        return curves.cohort_totals(cleaning.drop_copies(entries))
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -127,3 +131,19 @@ class LoanBook:
     def portfolio(self) -> DataFrame:
         """The six headline metrics with labels and units."""
         return reports.portfolio_summary(self.figures, self.policy)
+
+
+class SharedLoanBook(LoanBook):
+    """A book in which all results come from ``validated``, and so share its scan or its cache."""
+
+    @cached_property
+    def excluded(self) -> DataFrame:
+        return cleaning.rejected_rows(self.validated)
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        return loans.loan_terms(self.cleaned)
+
+    @cached_property
+    def _totals(self) -> DataFrame:
+        return curves.cohort_totals(curves.curve_entries(self.validated))

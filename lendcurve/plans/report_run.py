@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcurve.functions.money import or_zero
-from lendcurve.operators.cleaning import rejected_rows
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import amounts_as_double, cached, union_all
 from lendcurve.operators.reports import moic_matrix
 from lendcurve.operators.rules import rule_number
-from lendcurve.plans.book import LoanBook
+from lendcurve.plans.book import SharedLoanBook
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources import csv_ledger, csv_records
@@ -74,7 +73,7 @@ def publish_report(
     Raises:
         LedgerSchemaError: If the ledger lacks a required column. Nothing is written then.
     """
-    book = LoanBook(ledger, policy)
+    book = SharedLoanBook(ledger, policy)
 
     def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         writes = [
@@ -93,15 +92,15 @@ def publish_report(
     return Report(row_tables | cohort_tables, raw_rows=raw, duplicate_rows=raw - distinct)
 
 
-def _row_tables(book: LoanBook, in_order: bool) -> dict[str, DataFrame]:
-    cleaned, excluded = book.cleaned, rejected_rows(book.validated)
+def _row_tables(book: SharedLoanBook, in_order: bool) -> dict[str, DataFrame]:
+    cleaned, excluded = book.cleaned, book.excluded
     if in_order:
         cleaned = cleaned.orderBy("row_seq")
         excluded = excluded.orderBy(rule_number(book.policy), "row_seq")
     return {"cleaned_installments": cleaned, "excluded_rows": excluded}
 
 
-def _cohort_tables(book: LoanBook) -> dict[str, DataFrame]:
+def _cohort_tables(book: SharedLoanBook) -> dict[str, DataFrame]:
     """The tables whose size is bounded by the calendar, each as one sorted file."""
 
     def one_file(rows: DataFrame, *order: str) -> DataFrame:

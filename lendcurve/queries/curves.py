@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lendcurve.operators import curves, vintages
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import amounts_as_double
+from lendcurve.plans.book import SharedLoanBook
 from lendcurve.policy import Policy
-from lendcurve.queries.inputs import load_book, load_contracts
+from lendcurve.queries.inputs import load_book, load_contracts, load_ledger
 
 
 def moic_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def curve_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_adjusted_moic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curves net of refunds, which the standard parsing counts as collections."""
-    book = load_book(spark, data_dir, Policy(keep_sign=True))
+    book = SharedLoanBook(load_ledger(spark, data_dir), Policy(keep_sign=True))
     return vintages.refund_adjusted_curves(book.cleaned, book.cohorts)
 
 

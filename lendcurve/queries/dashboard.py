@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.operators import dashboard
-from lendcurve.queries.inputs import load_book
+from lendcurve.plans.book import SharedLoanBook
+from lendcurve.queries.inputs import load_book, load_ledger
 
 
 def curve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +59,5 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten cleaned rows and the first fifteen curve points."""
-    book = load_book(spark, data_dir)
+    book = SharedLoanBook(load_ledger(spark, data_dir))
     return dashboard.preview(book.cleaned, book.curves)

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.plans.book import LoanBook
-from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources.scratch import work_folder
 from lendcurve.sources.tables import read_table, spread_over_cores
 from lendcurve.sources.uploads import unpack_uploads
@@ -26,9 +25,9 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "installments"))
 
 
-def load_book(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> LoanBook:
+def load_book(spark: SparkSession, data_dir: str) -> LoanBook:
     """The analysis of the ledger."""
-    return LoanBook(load_ledger(spark, data_dir), policy)
+    return LoanBook(load_ledger(spark, data_dir))
 
 
 def load_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

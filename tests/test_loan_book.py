@@ -8,16 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lendcurve import LedgerSchemaError, LoanBook, Policy
+from lendcurve import LedgerSchemaError, LoanBook, Policy, SharedLoanBook
 from lendcurve.operators import dashboard, quality, reports
 from tests.support.books import ledger, row
 from tests.support.compare import assert_same_rows
 from tests.support.worked_example import worked_ledger
 
 
-@pytest.fixture(scope="module")
-def book(spark):
-    return LoanBook(worked_ledger(spark))
+@pytest.fixture(scope="module", params=[LoanBook, SharedLoanBook])
+def book(request, spark):
+    return request.param(worked_ledger(spark))
 
 
 def test_every_raw_row_is_a_copy_excluded_or_cleaned(book):
@@ -130,9 +130,10 @@ def test_missing_and_zero_payments_are_not_copies(spark):
 
 def test_further_columns_pass_through_and_tell_copies_apart(spark):
     raw = ledger(spark, [row()] * 3).withColumn(" till.`no` ", F.col("row_seq") > 1)
-    cleaned = LoanBook(raw).cleaned
-    assert "till.`no`" in cleaned.columns
-    assert_same_rows(cleaned.select("row_seq"), [(1,), (2,)])
+    book = LoanBook(raw)
+    assert "till.`no`" in book.cleaned.columns
+    assert_same_rows(book.cleaned.select("row_seq"), [(1,), (2,)])
+    assert book.collections.first().period_collections == 200
 
 
 def test_spreadsheet_headers_and_typed_columns_are_accepted(spark):

@@ -48,6 +48,7 @@ def test_cohort_reports_read_the_shuffled_ledger_once(capsys, scattered, small_d
 @pytest.mark.parametrize(
     "name",
     [
+        "moic_table",
         "refund_adjusted_moic",
         "excluded_rows",
         "asset_meta",

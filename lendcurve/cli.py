@@ -101,7 +101,9 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
         max_mob=options.max_mob, extra_date_formats=options.date_format, text_ids=options.text_ids
     )
     if options.format == "csv":
-        report = publish_csv_report(spark, options.input, options.output, policy)
+        report = publish_csv_report(
+            spark, options.input, options.output, policy, require_ledger=True
+        )
     else:
         ledger = spread_over_cores(spark.read.parquet(options.input))
         report = publish_report(ledger, options.output, options.format, policy)

@@ -70,6 +70,7 @@ def cohort_totals(entries: DataFrame) -> DataFrame:
     ``entries`` are `curve_entries` in which no payment is repeated. `split_totals` takes the result
     apart.
     """
+    # Entries of terms are grouped by loan, and payments by month of origination and age.
     is_payment = F.col("payment_date").isNotNull()
     groups = entries.groupBy(
         F.when(~is_payment, F.col("asset_id")).alias("asset_id"),

@@ -117,23 +117,32 @@ def _cohort_tables(book: SharedLoanBook) -> dict[str, DataFrame]:
 
 
 def load_csv_ledger(
-    spark: SparkSession, source: str, set_aside_folder: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    set_aside_folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    require_ledger: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder as one raw ledger, recording what could not be loaded and why.
 
-    Raises:
-        LedgerSchemaError: If there are files with a header, and all of them are refused.
+    With ``require_ledger``, input without a single accepted file raises `LedgerSchemaError`
+    instead of giving an empty ledger, whose report would replace a good one.
     """
     records = csv_records.read_records(spark, source)
     reviewed = checkpointed(csv_ledger.review(records))
-    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records, policy), reviewed)
+    if require_ledger:
+        csv_ledger.require_a_ledger_file(reviewed)
     write_table(csv_ledger.set_aside(reviewed), set_aside_folder, "csv")
-    return ledger
+    return csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records, policy), reviewed)
 
 
 def publish_csv_report(
-    spark: SparkSession, source: str, output: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    require_ledger: bool = False,
 ) -> Report:
     """Run the whole job from CSV to CSV. Refused files and records go to ``output/set_aside``."""
-    ledger = load_csv_ledger(spark, source, child(output, "set_aside"), policy)
+    ledger = load_csv_ledger(spark, source, child(output, "set_aside"), policy, require_ledger)
     return publish_report(ledger, output, "csv", policy)

@@ -126,24 +126,24 @@ def ledger_rows(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     )
 
 
+def require_a_ledger_file(reviewed: DataFrame) -> None:
+    """Raise `LedgerSchemaError` unless a `review` has accepted at least one file."""
+    if reviewed.where(F.col("reason").isNull()).isEmpty():
+        refusal = reviewed.first()
+        problem = f"{refusal.source}: {refusal.reason}" if refusal else "All are empty."
+        raise LedgerSchemaError(f"no file is a ledger. {problem}")
+
+
 def as_one_ledger(rows: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Turn ``source`` and ``record_no`` into a ``row_seq`` that runs through all files.
 
     Uploads follow their export id and other files their path. ``reviewed`` should be stored.
-
-    Raises:
-        LedgerSchemaError: If all files that have a header are refused. A report of nothing would
-            otherwise replace a good one.
     """
     files = reviewed.where(F.col("reason").isNull()).select("source", "record_no")
-    file_count = files.count()
-    if not file_count and (refusal := reviewed.first()):
-        raise LedgerSchemaError(f"no file is a ledger. {refusal.source}: {refusal.reason}")
-
     order = [export_id_of(F.col("source")).asc_nulls_last(), "source"]
     ends = OrderedGroups(files, [], order).sum_so_far("end", F.col("record_no")).rows
     starts = ends.select("source", (F.col("end") - F.col("record_no")).alias("start"))
-    if file_count <= MAX_BROADCAST_PATHS:
+    if files.count() <= MAX_BROADCAST_PATHS:
         placed = rows.join(F.broadcast(starts), "source")
     else:
         placed = salted_lookup(rows, starts, "source", spread_by="record_no")

@@ -10,8 +10,8 @@ import pytest
 from lendcurve import LedgerSchemaError, cli
 from lendcurve.plans import report_run
 from lendcurve.queries.catalog import all_queries
-from tests.support.books import ledger, row
-from tests.support.compare import assert_same_rows
+from tests.support.books import ledger, row, write_books
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.worked_example import CSV_TEXT, worked_ledger
 
 ROW_COUNTS = {
@@ -93,6 +93,11 @@ def test_input_in_which_every_file_is_refused_ends_with_code_1(spark, tmp_path,
     assert not (tmp_path / "out").exists()
 
 
+def test_uploads_that_are_all_refused_give_empty_tables(spark, tmp_path):
+    folder = write_books(tmp_path, ledger_exports=[{"export_id": 1, "csv_text": "a;b\n1;2"}])
+    assert_matches_sql(all_queries()["csv_report_run"](spark, folder), "csv_report_run", folder)
+
+
 def test_missing_column_is_found_before_anything_is_written(spark, tmp_path):
     with pytest.raises(LedgerSchemaError):
         report_run.publish_report(worked_ledger(spark).drop("total_emi"), str(tmp_path / "out"))

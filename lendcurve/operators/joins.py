@@ -13,10 +13,10 @@ from lendcurve.functions.text import quoted
 MAX_BROADCAST_KEYS = 4_000_000
 # So do this many rows that hold a file path.
 MAX_BROADCAST_PATHS = 500_000
-# A key with more rows than this is spread over several tasks.
+# A key is hot, and is spread over several tasks, if it has more than so many rows and more than
+# this share of all. The share also bounds the number of hot keys.
 HOT_KEY_ROWS = 50_000
-# Beyond the hottest thousand, a key holds under a thousandth of the rows and joins unsalted.
-MAX_SALTED_KEYS = 1_000
+HOT_KEY_SHARE = 0.0001
 
 
 def broadcast_keys(keys: DataFrame, row_count: int) -> DataFrame:
@@ -62,11 +62,13 @@ def salted_lookup(
     A job first counts the keys of ``facts`` to find the hot ones. Only their lookup rows are
     repeated, once per salt. ``spread_by`` names a column that tells the facts of a key apart.
     """
-    crowded = facts.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    hottest = crowded.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    if not hottest:
+    hashed = F.xxhash64(key)
+    counted = facts.groupBy(hashed).count()
+    total, most = counted.agg(F.sum("count"), F.max("count")).first()
+    hot_from = max(HOT_KEY_ROWS, HOT_KEY_SHARE * (total or 0))
+    if (most or 0) <= hot_from:
         return facts.join(lookup, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in hottest])
+    is_hot = hashed.isin([hot for hot, _ in counted.where(F.col("count") > hot_from).collect()])
     salts = F.when(is_hot, 4 * facts.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

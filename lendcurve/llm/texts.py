@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from lendcurve.functions.text import quoted
 
 # Working arrays take some tens of times the size of the texts that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -63,7 +64,13 @@ def vectorised(
 
     The first argument must hold texts or lists. The function sees about `SLICE_BYTES` bytes or
     elements of it at a time, or else a single longer value, which is never cut.
+
+    The JVM and the worker each hold a whole Arrow batch and its result. So unless the user has set
+    `BATCH_SETTING`, it is lowered to a few slices for the rest of the session.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, 2 * SLICE_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:

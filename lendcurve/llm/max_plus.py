@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.llm.texts import vectorised
+from lendcurve.sources.scratch import checkpointed
 
 FAN_IN = 256
 
@@ -32,6 +33,7 @@ def best_states(links: DataFrame, levels: int = 2) -> DataFrame:
     groups = links.withColumn("group", group).groupBy("chain", "group").agg(in_order.alias("all"))
     groups = groups.withColumnRenamed("group", "position")
     if levels > 1:
+        groups = checkpointed(groups)
         combined = vectorised(_products, "array<array<double>>")("all").alias("matrix")
         ends = best_states(groups.select("chain", "position", combined), levels - 1)
         groups = groups.join(ends, ["chain", "position"])

@@ -27,6 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from lendcurve.llm.max_plus import best_states
 from lendcurve.llm.texts import row_key, spare_name, text_or_empty, vectorised, with_fields
 from lendcurve.sources.files import child
+from lendcurve.sources.scratch import checkpointed
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Two levels of the scan then cover the longest string that Spark can hold.
@@ -44,7 +45,7 @@ Span = tuple[int, int]
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> bytes:
-    """A model file from any path that Spark reads, or `DEFAULT_MODEL` in the local TOKENIZER_DIR."""
+    """A model file from any path that Spark reads, or else `DEFAULT_MODEL` in TOKENIZER_DIR."""
     if path is None:
         with open(child(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
             return file.read()
@@ -77,7 +78,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     long = docs.where(is_long).drop("piece_ids").withColumn(key, row_key())
 
     cut = F.posexplode(per_row(_Lattice.cut, _CHUNKS)(text, F.lit(chunk_chars)))
-    chunks = (
+    chunks = checkpointed(
         long.select(F.col(key).alias("chain"), cut.alias("position", "chunk"))
         .select("chain", F.col("position").cast("long"), "chunk.*")
         .dropDuplicates(["chain", "position"])

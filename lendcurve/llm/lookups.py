@@ -11,7 +11,6 @@ from lendcurve.sources.scratch import checkpointed
 
 # Measured as JSON text, which is about half of what the table takes in memory.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 4096
 
 
 def with_lookup(
@@ -34,10 +33,11 @@ def with_lookup(
 def with_group_min(rows: DataFrame, name: str, key: str, value: str) -> DataFrame:
     """Add as ``name`` the lowest ``value`` among the rows that share a non-null ``key``.
 
-    Each key is dealt over up to `SALTS` slices by its values, and only the slices' minima meet.
+    A key's rows are dealt over the shuffle partitions by value, and only the slices' minima meet.
     """
     salt = spare_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(value), F.lit(SALTS)))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(value), F.lit(salts)))
     slices = salted.groupBy(key, salt).agg(F.min(value).alias(name))
     minima = slices.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return salted.join(minima, [key, salt]).drop(salt)

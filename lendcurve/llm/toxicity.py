@@ -2,7 +2,8 @@
 
 A toxic text is mostly ordinary words, and over all words its nearest neighbours merely share its
 topic. So the vectors are over the terms that the labels show to go with toxicity. Terms are words
-in lower case and their stems, which lets one inflection stand in for another.
+in lower case and their stems, which lets one inflection stand in for another. One last term stands
+for any word at all, so that a doubtful term in a long text is far from the same in a short one.
 
 The index holds a bounded sample of the labelled rows and goes to every executor, so the corpus is
 scored where it lies. Document frequencies come from the whole corpus.
@@ -47,9 +48,11 @@ class Training:
     # A term's G statistic against the label; 15.1 is a chance of one in ten thousand.
     min_association: float = 15.1
     min_odds_ratio: float = 8.0
-    # A term stays only if it is among this many strongest in some toxic example. Otherwise every
+    # A term stays only if it is among this many surest in some toxic example. Otherwise every
     # word of a toxic text with many near copies would seem toxic.
     terms_per_example: int = 5
+    # Scales the term for any word, so that length counts for less than which terms occur.
+    length_weight: float = 0.5
     neighbours: int = 15
     # A neighbour's vote weighs its similarity to this power.
     sharpness: float = 2.0
@@ -83,11 +86,12 @@ class ToxicityModel:
         vocabulary = _leading_terms(examples, vocabulary, settings.terms_per_example)
         counts = term_counts(text_or_empty(), vocabulary)
         idf = _inverse_frequencies(docs.select(counts.alias("counts")), len(vocabulary))
+        idf[-1] *= settings.length_weight
 
         vectors = checkpointed(examples.select("doc_id", "toxic", counts.alias("counts")))
         table = vectors.where(F.size("counts") > 0).toArrow().sort_by("doc_id")
         rows, terms, weights = _unit_vectors(table["counts"].combine_chunks(), idf)
-        index = BlockMaxIndex.build(rows, terms, weights, len(vocabulary))
+        index = BlockMaxIndex.build(rows, terms, weights, len(idf))
         ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
         model = cls(settings, vocabulary, idf, index, ids, toxic)
 
@@ -106,7 +110,8 @@ class ToxicityModel:
         counts = term_counts(text_or_empty(), self.vocabulary)
         found = self._votes(docs.sparkSession, counts, F.lit(None).cast("long"))
         score = 1 / (1 + F.exp(-self.slope * found["vote"] - self.intercept))
-        return with_fields(docs, F.struct(score.alias("score"), found["evidence"].alias("evidence")))
+        evidence = found["evidence"].alias("evidence")
+        return with_fields(docs, F.struct(score.alias("score"), evidence))
 
     def _votes(self, spark: SparkSession, counts: Column, without: Column) -> Column:
         """The weighted toxic share of the nearest examples other than ``without``, and these."""
@@ -134,8 +139,11 @@ class ToxicityModel:
 
 
 def term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
-    """The ``term`` numbers that occur in a non-null text, ascending, with the ``count`` of each."""
-    width = max(len(vocabulary), 1)
+    """The ``term`` numbers that occur in a non-null text, ascending, with the ``count`` of each.
+
+    If there are any, the number after the vocabulary's last follows them, and counts all words.
+    """
+    width = len(vocabulary) + 1
 
     def count(texts: pa.Array) -> pa.Array:
         words, forms = _words_and_terms(texts)
@@ -144,7 +152,10 @@ def term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
             number = pc.index_in(form, pa.array(vocabulary, form.type)).fill_null(-1).to_numpy()
             known = np.flatnonzero(number[words.code] >= 0)
             keys.append(words.owner[known] * width + number[words.code[known]])
+        matched = np.unique(np.concatenate(keys) // width)
+        keys.append(matched * width + len(vocabulary))
         pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
+        counts[pairs % width == len(vocabulary)] = np.bincount(words.owner)[matched]
         edges = np.searchsorted(pairs, np.arange(len(texts) + 1) * width).astype(np.int32)
         entries = pa.StructArray.from_arrays([pairs % width, counts], ["term", "count"])
         return pa.ListArray.from_arrays(edges, entries)
@@ -180,7 +191,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _associated_terms(examples: DataFrame, settings: Training) -> list[str]:
-    """The terms that are clearly more frequent in toxic examples, the strongest first."""
+    """The terms that are clearly more frequent in toxic examples, the surest first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,7 +213,10 @@ def _associated_terms(examples: DataFrame, settings: Training) -> list[str]:
     odds_ratio = (a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))
     clear = (association >= settings.min_association) & (odds_ratio >= settings.min_odds_ratio)
     best = terms.where(clear).orderBy(association.desc(), "term").take(settings.max_terms)
-    return [row["term"] for row in best]
+    # A stem that is in just the examples of a longer term says nothing of its own.
+    shadowed = {(f"{t[:n]}*", *counts) for t, *counts in best for n in range(len(t.rstrip("*")))}
+    surest_first = sorted(best, key=lambda row: (row["clean"] + 0.5) / (row["toxic"] + 0.5))
+    return [row["term"] for row in surest_first if tuple(row) not in shadowed]
 
 
 def _examples_per_term(examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -219,25 +233,25 @@ def _examples_per_term(examples: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _leading_terms(examples: DataFrame, ranked: list[str], per_example: int) -> list[str]:
-    strongest = F.slice(term_counts(F.col("text"), ranked)["term"], 1, per_example)
-    leading = examples.where("toxic = 1").select(F.explode(strongest)).distinct()
-    return [ranked[number] for (number,) in sorted(leading.collect())]
+    surest = F.slice(term_counts(F.col("text"), ranked)["term"], 1, per_example)
+    leading = examples.where("toxic = 1").select(F.explode(surest)).distinct()
+    return [ranked[number] for (number,) in sorted(leading.collect()) if number < len(ranked)]
 
 
 def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
-    """Smoothed inverse document frequencies. One more term, in every document, counts them."""
-    terms = F.explode(F.array_append("counts.term", n_terms)).alias("term")
+    """Smoothed inverse document frequencies. The term for any word is in every document."""
+    terms = F.explode(F.array_union("counts.term", F.lit([n_terms]))).alias("term")
     frequency = np.zeros(n_terms + 1)
     for term, count in corpus.select(terms).groupBy("term").count().collect():
         frequency[term] = count
-    return np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    return np.log((1 + frequency[-1]) / (1 + frequency)) + 1
 
 
 def _unit_vectors(lists: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of every entry, with logarithmic counts and rows of length 1."""
+    """The row, term and weight of every entry, from the roots of counts, in rows of length 1."""
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
     terms, counts = (field.to_numpy() for field in lists.flatten().flatten())
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = np.sqrt(counts) * idf[terms]
     return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 

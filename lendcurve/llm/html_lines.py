@@ -55,7 +55,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, the lines that it spans, and the nearest ancestors that matter, itself included."""
+    """An element, the lines it spans, and the nearest ancestors that matter, itself included."""
 
     tag: str
     name: str = ""

@@ -66,7 +66,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule matches by kind, their digest, and all spans with the discovered ones."""
+    """Each document's rule matches by kind, their digest, and all spans that were found."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("rule_spans", lambda span: span["kind"] == kind)).cast("long")

@@ -90,7 +90,7 @@ class Shards:
 
     @classmethod
     def write(cls, docs: DataFrame, folder: str) -> Shards:
-        """Store documents by their non-null ``shard`` column in a folder that does not exist yet."""
+        """Store documents by their non-null ``shard`` column in a new folder."""
         docs.write.partitionBy("shard").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         return cls.open(docs.sparkSession, folder, docs.drop("shard").schema)
 
@@ -162,11 +162,11 @@ class Shards:
         """The rows of the changed files, each with its new ``shard``."""
         spark = files.sparkSession
         cut_paths = [path for (path,) in files.where("size(blocks) > 1").select("path").collect()]
-        runs = files.where("size(blocks) = 1").select(
-            "path", F.lit(0).cast("long").alias("first"), F.col("blocks")[0]["target"].alias("target")
-        )
+        whole = files.where("size(blocks) = 1")
+        runs = whole.selectExpr("path", "0L AS first", "blocks[0].target AS target")
         if cut_paths:
-            runs = runs.unionByName(_runs_of_rows(_scan_files(spark, cut_paths, self.schema), files))
+            cut = _scan_files(spark, cut_paths, self.schema)
+            runs = runs.unionByName(_runs_of_rows(cut, files))
         table = runs.groupBy(F.col("path").alias("key")).agg(
             F.collect_list(F.struct("first", "target")).alias("value")
         )
@@ -187,20 +187,21 @@ def _runs_of_rows(stored: DataFrame, files: DataFrame) -> DataFrame:
     return placed.groupBy("path", target.alias("target")).agg(F.min("place").alias("first"))
 
 
-def _located(schema: StructType) -> list[Column]:
-    row = F.struct(*map(quoted, schema.names))
+def _located(stored: DataFrame, schema: StructType) -> list[Column]:
+    row, file = F.struct(*map(quoted, schema.names)), stored.metadataColumn("_metadata")
     # The path is URL-encoded, but a plus sign in it stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return [row.alias("row"), path.alias("path"), F.col("_metadata.row_index").alias("place")]
+    path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
+    return [row.alias("row"), path.alias("path"), file["row_index"].alias("place")]
 
 
 def _scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     stored = spark.read.schema(StructType(schema.fields[:]).add("shard", "integer")).parquet(folder)
-    return stored.select(*_located(schema), "shard")
+    return stored.select(*_located(stored, schema), "shard")
 
 
 def _scan_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths).select(*_located(schema))
+    stored = spark.read.schema(schema).parquet(*paths)
+    return stored.select(*_located(stored, schema))
 
 
 def _measure(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

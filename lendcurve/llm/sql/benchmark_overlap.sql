@@ -13,11 +13,16 @@ WITH texts AS (
            unnest([array_to_string(words[i:i + 9], ' ')
                    FOR i IN range(1, greatest(len(words) - 9, 1) + 1)]) AS phrase
     FROM split WHERE item_id IS NOT NULL AND len(words) > 0
+), placed AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS first
+    FROM split WHERE item_id IS NULL
+), ahead AS (
+    SELECT row_no, first, list(word) OVER (
+        PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM placed
 ), offered AS (
-    SELECT row_no, unnest(range(1, len(words) - width + 2)) AS first,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM split, (SELECT DISTINCT width FROM wanted) WHERE item_id IS NULL
+    SELECT row_no, first, array_to_string(words[:width], ' ') AS phrase
+    FROM ahead JOIN (SELECT DISTINCT width FROM wanted) ON width <= len(words)
 ), hit_words AS (
     SELECT row_no, item_id, unnest(range(first, first + width)) AS word_no
     FROM offered JOIN wanted USING (phrase)

@@ -2,12 +2,14 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS first FROM texts
 ), windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 6)) AS first,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS words
-    FROM texts
+    SELECT row_no, first, string_agg(word, ' ') OVER eight AS phrase FROM placed
+    WINDOW eight AS (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
 ), repeated AS (
-    SELECT row_no, first FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, words) > 1
+    SELECT row_no, first FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1
 ), repeats AS (
     SELECT row_no, count(DISTINCT first + step) AS n_repeat_words
     FROM repeated, range(8) AS steps(step) GROUP BY row_no

@@ -40,8 +40,8 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document: ``path``, ``doc_no``, ``first_token``, ``n_tokens``, ``terminated``.
 
-    ``files`` has ``path`` and ``length``, and ``token_type`` is the NumPy type of an id. Numbers and
-    offsets start from 0 in each file, and the separator is not counted. Two separators in a row
+    ``files`` has ``path`` and ``length``, and ``token_type`` is the NumPy type of an id. Numbers
+    and offsets start from 0 in each file, and the separator is not counted. Two separators in a row
     enclose an empty document, and tokens after the last one form a document that is not terminated.
 
     Bytes too few for a last token are ignored, as are empty files, rows with a null, and other
@@ -96,7 +96,7 @@ def _read_tokens(path: str, token_type: np.dtype, first: int, end: int) -> np.nd
 
 
 def _stitches(found: DataFrame) -> DataFrame:
-    """For each block, the ``documents_before`` it and the token that its first is ``open_since``."""
+    """For each block, the ``documents_before`` it and the token its first is ``open_since``."""
     blocks = found.select(
         "path",
         "block",

@@ -47,14 +47,17 @@ def return_factor(advance: Column, periods: Column, amount: Column) -> Column:
 
         return F.aggregate(receipts, _record(value=0.0, timed=0.0), add, newton_step)
 
+    def converged(search: Column) -> Column:
+        return F.abs(search["rate"] - search["before"]) < _LAST_STEP
+
     def search_on(search: Column, _: Column) -> Column:
-        rate = search["rate"]
-        converged = F.abs(rate - search["before"]) < _LAST_STEP
-        return F.when(converged, search).otherwise(_record(rate=improved(rate), before=rate))
+        stepped = _record(rate=improved(search["rate"]), before=search["rate"])
+        return F.when(converged(search), search).otherwise(stepped)
 
     def factor_in_range(search: Column) -> Column:
         in_range = search["rate"].between(math.log(LOWEST_FACTOR), math.log(HIGHEST_FACTOR))
-        return F.when(in_range, F.exp(search["rate"]))
+        failure = F.raise_error(f"a rate of return did not converge in {_MAX_STEPS} steps")
+        return F.when(~converged(search), failure).when(in_range, F.exp(search["rate"]))
 
     steps = F.sequence(F.lit(1), F.lit(_MAX_STEPS))
     solved = F.aggregate(steps, _record(rate=0.0, before=math.inf), search_on, factor_in_range)

@@ -24,7 +24,8 @@ from lendcurve.functions.dates import cohort_age, cohort_index, month_label, mon
 
 EFFECT_TYPES = ("age", "vintage", "calendar")
 
-_MAX_SWEEPS = 5000
+# If an effect tends to 0 or infinity, the change falls only with the square of the sweeps.
+_MAX_SWEEPS = 500_000
 _TOLERANCE = 1e-10
 _COLUMNS = "effect_type string, step int, effect double, cell_count bigint, collected double"
 
@@ -71,6 +72,8 @@ def _fit_effects(cells: pd.DataFrame) -> pd.DataFrame:
             fitted = fitted * scale[level_of[kind]]
         if np.abs(fitted - before).sum() <= _TOLERANCE * fitted.sum():
             break
+    else:
+        raise ArithmeticError(f"the effects did not converge in {_MAX_SWEEPS} sweeps")
 
     tables = {kind: levels[kind].assign(effect=effects[kind]) for kind in EFFECT_TYPES}
     if fitted.any():

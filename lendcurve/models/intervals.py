@@ -1,52 +1,103 @@
 """Bootstrap intervals for each cohort's multiple.
 
-Resampling billions of loans thousands of times would cost far more than reading the ledger. Loans
-are instead hashed into a fixed number of random groups, whose exact totals are resampled. Every
-loan takes part, and a ratio of sums has the same sampling distribution either way (Chamandy et
-al., "Estimating Uncertainty for Massive Data Streams", 2012).
+Drawing a cohort's loans with replacement would need them all in one place. In the Poisson bootstrap
+each loan instead enters each resample a Poisson(1) number of times, which it can decide alone from
+a hash of its id (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). Tasks
+add up their own loans for all resamples at once, and only those sums are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.functions.money import ratio, total
 
-GROUPS_PER_COHORT = 8192
+# Amounts are summed as four digits in this base, which is exact and so the same in any order.
+_BASE = 10**7
+_DIGITS = [f"{amount}_{place}" for amount in ("collected", "total_advance") for place in range(4)]
+_LOANS_AT_ONCE = 256
 
-_COLUMNS = "cohort string, loan_count bigint, moic double, moic_low double, moic_high double"
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# How often a loan is drawn, for each 16-bit random number.
+_TIMES_DRAWN = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 def moic_intervals(
     loans: DataFrame, confidence: float = 0.95, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Each cohort's multiple with a percentile interval, the same however the loans are stored."""
-    cohort = Window.partitionBy("cohort")
-    group_no = F.pmod(F.xxhash64(F.lit(seed), "asset_id"), F.lit(GROUPS_PER_COHORT))
-    groups = (
-        loans.groupBy("cohort", group_no.alias("group_no"))
-        .agg(
-            F.count("*").alias("loans"),
-            total("collected").alias("cash"),
-            total("total_advance").alias("advance"),
-            F.min("moic").alias("lowest"),
-            F.max("moic").alias("highest"),
-        )
-        .repartition(loans.sparkSession.sparkContext.defaultParallelism, "cohort")
-        .withColumn("moic", ratio(F.sum("cash").over(cohort), F.sum("advance").over(cohort)))
-        .withColumns({name: F.col(name).cast("double") for name in ("cash", "advance")})
+    drawable = loans.select(
+        "cohort", F.xxhash64(F.lit(seed), "asset_id").alias("key"), *map(_digit, _DIGITS)
+    )
+    sums = drawable.sortWithinPartitions("cohort").mapInArrow(
+        partial(_resampled_sums, resamples=resamples),
+        "cohort string, resample long, " + ", ".join(f"{name} long" for name in _DIGITS),
+    )
+    # A resample that drew no loan has no multiple, and is skipped.
+    multiple = ratio(_summed("collected"), _summed("total_advance")).alias("multiple")
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    bounds = (
+        sums.groupBy("cohort", "resample")
+        .agg(multiple)
+        .groupBy("cohort")
+        .agg(F.percentile("multiple", tails).alias("bounds"))
+    )
+    cohorts = loans.groupBy("cohort").agg(
+        F.count("*").alias("loan_count"),
+        ratio(total("collected"), total("total_advance")).alias("moic"),
+        F.min("moic").alias("lowest"),
+        F.max("moic").alias("highest"),
     )
 
-    def interval(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        cash, advance = rows.sort_values("group_no")[["cash", "advance"]].to_numpy().T
-        generator = np.random.default_rng([seed, *key[0].encode()])
-        draws = (generator.integers(len(rows), size=len(rows)) for _ in range(resamples))
-        multiples = [cash[draw].sum() / advance[draw].sum() for draw in draws]
-        bounds = np.quantile(multiples, [(1 - confidence) / 2, (1 + confidence) / 2])
-        low, high = bounds.clip(rows["lowest"].min(), rows["highest"].max())
-        return pd.DataFrame([(*key, rows["loans"].sum(), rows["moic"].iloc[0], low, high)])
+    def bound(side: int) -> Column:
+        return F.least(F.greatest(F.coalesce(F.col("bounds")[side], "moic"), "lowest"), "highest")
+
+    return cohorts.join(F.broadcast(bounds), "cohort").select(
+        "cohort", "loan_count", "moic", bound(0).alias("moic_low"), bound(1).alias("moic_high")
+    )
+
+
+def _digit(name: str) -> Column:
+    amount, _, place = name.rpartition("_")
+    units = f"CAST({amount} * 10000 AS DECIMAL(28, 0)) % {_BASE ** (int(place) + 1)}"
+    return F.expr(f"({units}) div {_BASE ** int(place)}").alias(name)
+
+
+def _summed(amount: str) -> Column:
+    return sum(F.sum(f"{amount}_{place}") * float(_BASE**place) for place in range(4))
+
+
+def _resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+    """The weighted digit sums of loans that are sorted by cohort, one row per resample."""
+    for cohort, runs in groupby(_runs(batches), lambda run: run["cohort"][0].as_py()):
+        sums = np.zeros((len(_DIGITS), resamples), np.int64)
+        for run in runs:
+            digits = np.array([run[name] for name in _DIGITS], float)
+            sums += (digits @ _times_drawn(run["key"].to_numpy(), resamples)).astype(np.int64)
+        columns = [pa.repeat(cohort, resamples), np.arange(resamples), *sums]
+        yield pa.record_batch(columns, names=["cohort", "resample", *_DIGITS])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["cohort"]).run_ends.to_pylist()
+        for first, end in pairwise(sorted({*ends, *range(0, len(batch), _LOANS_AT_ONCE)})):
+            yield batch[first:end]
+
 
-    return groups.groupBy("cohort").applyInPandas(interval, _COLUMNS)
+def _times_drawn(keys: np.ndarray, resamples: int) -> np.ndarray:
+    """Poisson weights by loan and resample, four from each output of the loan's SplitMix64."""
+    steps = np.arange(1, resamples // 4 + 2, dtype=np.uint64)
+    state = keys.view(np.uint64)[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
+    state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+    return _TIMES_DRAWN[(state ^ state >> 31).view(np.uint16)[:, :resamples]]

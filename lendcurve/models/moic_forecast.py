@@ -19,8 +19,6 @@ from lendcurve.sources.scratch import checkpointed
 # The last month on book whose payments the forecast may look at.
 OBSERVED_MONTHS = 3
 
-# A loan that seems to bring in more than this multiple later on teaches no more than one at it.
-_HIGHEST_LEARNED_GAIN = 3.0
 # Stands for a missing feature. It is below every real value, so a tree can split it off.
 _MISSING = -10.0
 _LOANS_PER_TASK = 250_000
@@ -44,7 +42,8 @@ def forecast_moic(
     """Learn from the training loans what is collected between months 3 and 12.
 
     A random forest predicts that gain, which is never negative, on top of the multiple already
-    reached. Loans that have not yet lived through month 3 get no forecast.
+    reached. It learns on a logarithmic scale, on which a few mistyped payments weigh little. Loans
+    that have not yet lived through month 3 get no forecast.
     """
     known = signing_features(contracts, dealers)
     numbers = [name for name, kind in known.dtypes if kind == "double"]
@@ -63,7 +62,7 @@ def forecast_moic(
     if train_mean is None:
         scored = examples.withColumn("prediction", F.lit(0.0))
     else:
-        gain = F.least(F.col("moic_12") - F.col("moic_3"), F.lit(_HIGHEST_LEARNED_GAIN))
+        gain = F.log1p(F.col("moic_12") - F.col("moic_3"))
         forest = RandomForestRegressor(
             numTrees=16, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
         )
@@ -72,7 +71,7 @@ def forecast_moic(
         laid_out = laid_out.sortWithinPartitions("asset_id").withColumn("label", gain)
         scored = forest.fit(laid_out).transform(examples)
 
-    predicted = F.col("moic_3") + F.greatest("prediction", F.lit(0.0))
+    predicted = F.col("moic_3") + F.expm1("prediction")
     forecasts = scored.select(
         "asset_id",
         "cohort",

@@ -91,12 +91,12 @@ def _settle(
         proposal = _nearest(means)
         proposed_means, moved = _regroup(shapes, proposal, cluster)
         if moved <= _SETTLED_SHARE * loan_count:
-            break
+            return cluster, means
         if len(proposed_means) == wanted:
             cluster, means = proposal, proposed_means
         else:
             cluster, means = _assign(shapes, proposed_means, wanted)
-    return cluster, means
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _assign(shapes: DataFrame, centres: Centres, wanted: int) -> tuple[Column, Centres]:

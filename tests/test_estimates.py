@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcurve import LoanBook
+from lendcurve.functions import irr
 from lendcurve.models import intervals
 from lendcurve.operators import chains, returns, sampling, sketches
 from lendcurve.queries import cohorts, estimates, loans
@@ -197,8 +198,8 @@ def test_intervals_match_a_plain_bootstrap(request, spark, books):
         assert_interval_is_close(interval, members.get_group(interval.cohort))
 
 
-def test_interval_holds_when_loans_outnumber_the_groups(spark):
-    members = spark.range(4 * intervals.GROUPS_PER_COHORT).selectExpr(
+def test_interval_holds_for_a_large_cohort(spark):
+    members = spark.range(50_000).selectExpr(
         "'2024-01' AS cohort",
         "id AS asset_id",
         "CAST(500 + id % 13 * 100 AS DECIMAL(18,4)) AS total_advance",
@@ -206,3 +207,14 @@ def test_interval_holds_when_loans_outnumber_the_groups(spark):
     )
     members = members.withColumn("moic", F.expr("double(collected) / double(total_advance)"))
     assert_interval_is_close(intervals.moic_intervals(members).first(), members.toPandas())
+
+
+def test_any_two_loans_are_drawn_apart(spark):
+    pair = LoanBook(ledger(spark, [row(188, amount="0"), row(266, amount="1400")])).loans
+    assert_same_rows(intervals.moic_intervals(pair), [("2024-01", 2, 0.7, 0.0, 1.4)])
+
+
+def test_a_rate_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(irr, "_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not converge"):
+        returns.loan_returns(LoanBook(ledger(spark, [row(amount="1100")])).cleaned).collect()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcurve import LoanBook
+from lendcurve.models import effects, shape_clusters
 from lendcurve.models.anomalies import score_payments
 from lendcurve.models.breakeven_risk import score_breakeven_risk
 from lendcurve.models.default_probability import ending_probabilities
@@ -265,3 +266,11 @@ def test_every_messy_payment_gets_a_finite_score(spark, messy_dir):
     scores = estimates.payment_anomaly_scores(spark, messy_dir).toPandas()
     assert sorted(scores.row_seq) == sorted(sql_frame("positive_payments", messy_dir).row_seq)
     assert np.isfinite(scores.anomaly_score).all() and (scores.anomaly_score >= 0).all()
+
+
+def test_fits_that_have_not_converged_are_errors(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(effects, "_MAX_SWEEPS", 1)
+    monkeypatch.setattr(shape_clusters, "_MAX_ITERATIONS", 0)
+    for query in (cohorts.age_vintage_calendar_effects, estimates.repayment_shape_clusters):
+        with pytest.raises(Exception, match="did not (converge|settle)"):
+            query(spark, small_dir).collect()

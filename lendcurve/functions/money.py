@@ -71,3 +71,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Floating-point quotient; null when the denominator is null or 0."""
     above, below = (F.col(c) if isinstance(c, str) else c for c in (numerator, denominator))
     return F.try_divide(above.cast("double"), below.cast("double"))
+
+
+def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """The quotient of two exact amounts of 0 or more, rounded once, half to even.
+
+    The remainder decides, because a floating-point quotient can fall on either side of a tie.
+    """
+    scaled = numerator * 10**places
+    rest = F.try_mod(scaled, denominator)
+    whole = F.try_divide(scaled - rest, denominator)
+    goes_up = (2 * rest > denominator) | ((2 * rest == denominator) & (whole % 2 == 1))
+    return (whole + goes_up.cast("int")).cast("double") / 10**places

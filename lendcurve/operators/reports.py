@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.money import or_zero, ratio, total, total_or_zero
+from lendcurve.functions.money import or_zero, ratio, rounded_ratio, total, total_or_zero
 from lendcurve.functions.recovery import crossing_months, reaches, recovery_status
 from lendcurve.policy import DEFAULT_POLICY, Policy
 
@@ -103,44 +103,51 @@ def portfolio_recovery_rate() -> Column:
 
 
 def portfolio_figures(ranked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row with the six portfolio figures, unrounded.
+    """One row with the six portfolio figures, unrounded, and the exact amounts behind them.
 
     The top cohorts are the best by multiple, not the largest.
     """
-    recovered = reaches(*_CASH_AND_ADVANCE, policy.breakeven)
-
-    def share_of_cash(condition: Column) -> Column:
-        part = total(F.when(condition, F.col("total_collected")))
-        return or_zero(ratio(part * 100, total("total_collected")))
-
-    return ranked.agg(
+    recovered, cash = reaches(*_CASH_AND_ADVANCE, policy.breakeven), F.col("total_collected")
+    figures = ranked.agg(
         portfolio_recovery_rate().alias("recovery_rate"),
-        share_of_cash(recovered).alias("recovered_share_pct"),
-        share_of_cash(F.col("rank_no") <= policy.top_k).alias("top_share_pct"),
         F.count_if("seasoned_12m").alias("seasoned_cohorts"),
         F.count_if(recovered).alias("cohorts_at_breakeven"),
         F.count_if(reaches(*_CASH_AND_ADVANCE, policy.target)).alias("cohorts_at_target"),
+        total("cohort_total_advance").alias("advanced"),
+        total_or_zero(cash).alias("collected"),
+        total(F.when(recovered, cash)).alias("recovered_cash"),
+        total(F.when(F.col("rank_no") <= policy.top_k, cash)).alias("top_cash"),
+    )
+    return figures.withColumns(
+        {
+            f"{group}_share_pct": or_zero(ratio(F.col(f"{group}_cash") * 100, "collected"))
+            for group in ("recovered", "top")
+        }
     )
 
 
 def portfolio_summary(figures: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The portfolio figures as six labelled rows, rounded half to even."""
-    # Published label, source column, decimal places and unit of each metric.
+
+    def share(cash: str) -> Column:
+        return or_zero(rounded_ratio(F.col(cash) * 100, F.col("collected"), 2))
+
+    # Published label, value and unit of each metric.
     metrics = [
-        ("Portfolio Recovery Rate", "recovery_rate", 4, "x"),
-        ("Recovered Cohort Share", "recovered_share_pct", 2, "% of collections"),
-        (f"Top-{policy.top_k} Cohort Share", "top_share_pct", 2, "% of collections"),
-        (f"Seasoned Cohorts ({policy.seasoned_mob}M+)", "seasoned_cohorts", 0, "cohorts"),
-        (f"Cohorts Above {policy.breakeven}x", "cohorts_at_breakeven", 0, "cohorts"),
-        (f"Cohorts Above {policy.target}x", "cohorts_at_target", 0, "cohorts"),
+        ("Portfolio Recovery Rate", rounded_ratio(F.col("collected"), F.col("advanced"), 4), "x"),
+        ("Recovered Cohort Share", share("recovered_cash"), "% of collections"),
+        (f"Top-{policy.top_k} Cohort Share", share("top_cash"), "% of collections"),
+        (f"Seasoned Cohorts ({policy.seasoned_mob}M+)", F.col("seasoned_cohorts"), "cohorts"),
+        (f"Cohorts Above {policy.breakeven}x", F.col("cohorts_at_breakeven"), "cohorts"),
+        (f"Cohorts Above {policy.target}x", F.col("cohorts_at_target"), "cohorts"),
     ]
     rows = [
         F.struct(
             F.lit(label).alias("metric"),
-            F.bround(F.col(column).cast("double"), places).alias("value"),
+            value.cast("double").alias("value"),
             F.lit(unit).alias("unit"),
         )
-        for label, column, places, unit in metrics
+        for label, value, unit in metrics
     ]
     return figures.select(F.inline(F.array(*rows)))
 

@@ -100,8 +100,11 @@ def test_threshold_is_reached_although_the_floating_point_quotient_falls_short(s
     assert insights.first().recovery_status == "Beyond target"
 
 
-def test_recovery_rate_is_rounded_half_to_even(spark):
-    assert LoanBook(ledger(spark, [row(amount="123.45")])).portfolio.first().value == 0.1234
+@pytest.mark.parametrize(
+    ("cash", "rate"), [("123.45", 0.1234), ("1000.15", 1.0002), ("1000.0501", 1.0001)]
+)
+def test_recovery_rate_is_rounded_half_to_even(spark, cash, rate):
+    assert LoanBook(ledger(spark, [row(amount=cash)])).portfolio.first().value == rate
 
 
 def test_tied_cohorts_rank_by_share_and_then_by_age(spark):

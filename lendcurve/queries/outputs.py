@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendcurve.sources.files import child
 from lendcurve.sources.report_files import write_table
-from lendcurve.sources.scratch import work_folder
+from lendcurve.sources.scratch import require_shared, work_folder
 from lendcurve.sources.store import TableStore
 
 HOME_SETTING = "spark.lendcurve.home"
@@ -22,7 +23,7 @@ def output_folder(spark: SparkSession, name: str) -> str:
     With a home, a query that keeps a store goes on from its last run instead of starting afresh.
     """
     home = spark.conf.get(HOME_SETTING, None)
-    folder = child(home, name) if home else work_folder(spark, name)
+    folder = child(require_shared(spark, home), name) if home else work_folder(spark, name)
     logger.info("Keeping %s in %s", name, folder)
     return folder
 
@@ -35,3 +36,10 @@ def open_store(spark: SparkSession, name: str) -> TableStore:
 def write_side_output(rows: DataFrame, name: str) -> DataFrame:
     """Write a Parquet table to the `output_folder` of that name, and read it back."""
     return write_table(rows, output_folder(rows.sparkSession, name))
+
+
+def write_figures(spark: SparkSession, name: str, **figures: float | None) -> None:
+    """Log a few numbers, and write them as a `write_side_output` table of one row."""
+    logger.info("%s: %s", name, figures)
+    columns = (F.lit(value).cast("double").alias(label) for label, value in figures.items())
+    write_side_output(spark.range(1, numPartitions=1).select(*columns), name)

@@ -47,15 +47,32 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", max(wanted, cores))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of a block, those settings that the user has not chosen."""
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
     with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those settings that the user has not chosen."""
+    with _settings_lock:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with overridden(spark, unset):
+            yield

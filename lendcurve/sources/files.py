@@ -30,11 +30,16 @@ class Files:
             return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
         return None
 
+    def location(self, path: str) -> str:
+        """A path in full, with its scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def make_folder(self, path: str) -> str:
-        """Create a folder with its parents, and return its full location with the scheme."""
+        """Create a folder with its parents, and return its `location`."""
         system, located = self._locate(path)
         system.mkdirs(located)
-        return system.makeQualified(located).toString()
+        return self.location(path)
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a glob pattern."""

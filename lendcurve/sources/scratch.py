@@ -11,9 +11,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendcurve.session import is_local
 from lendcurve.sources.files import Files, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNTS_SETTING = "spark.lendcurve.sharedMounts"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="lendcurve-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -35,6 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def require_shared(spark: SparkSession, folder: str) -> str:
+    """Return a folder, unless on a cluster it is a ``file:`` path not declared to be shared.
+
+    Such a path names a different disk on every machine. The checkpoint folder is declared shared,
+    and so is whatever lies under the comma-separated paths in ``spark.lendcurve.sharedMounts``.
+    """
+    files = Files(spark)
+    location = child(files.location(folder), "")
+    if is_local(spark) or not location.startswith("file:"):
+        return folder
+    declared = [shared_folder(spark), *filter(None, spark.conf.get(MOUNTS_SETTING, "").split(","))]
+    if not any(location.startswith(child(files.location(path), "")) for path in declared):
+        raise RuntimeError(f"{folder} is not shared; if it is, name it in {MOUNTS_SETTING}")
+    return folder
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")

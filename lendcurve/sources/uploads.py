@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.sources.files import Files
+from lendcurve.sources.scratch import require_shared
 
 
 def export_id_of(path: Column) -> Column:
@@ -23,12 +24,15 @@ def unpack_uploads(archive: DataFrame, folder: str) -> None:
 
     Senders reuse file names, so the export id names the file. Spark's writer can only name
     folders, and makes one per upload. On a mounted file system tasks write the files directly,
-    which is many times faster.
+    which is many times faster. Either way, unpacking an upload again adds no second file.
     """
     texts = archive.select("export_id", F.coalesce("csv_text", F.lit("")).alias("csv_text"))
-    scheme, _, path = Files(archive.sparkSession).make_folder(folder).partition(":")
+    spark = archive.sparkSession
+    scheme, _, path = Files(spark).make_folder(require_shared(spark, folder)).partition(":")
     if scheme != "file":
-        texts.write.partitionBy("export_id").mode("append").text(folder)
+        there = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        missing = texts.join(there, texts.export_id == export_id_of(there.path), "left_anti")
+        missing.write.partitionBy("export_id").mode("append").text(folder)
         return
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

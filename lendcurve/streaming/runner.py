@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendcurve.operators.frames import computed_once
 from lendcurve.schema import FEED_SCHEMA
-from lendcurve.session import unless_set
+from lendcurve.session import is_local, overridden, unless_set
 from lendcurve.sources.files import Files, child
 from lendcurve.sources.store import Step, TableStore
 
+STATE_PARTITIONS_SETTING = "spark.lendcurve.statePartitions"
+
 # A micro-batch takes about one file split for every core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -89,8 +91,20 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    # The query keeps the settings that it was started with. State is never repartitioned.
+    # The query keeps the settings that it was started with.
     spark = stream.sparkSession
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with unless_set(spark, _STATE_SETTINGS | one_per_core):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    with unless_set(spark, _STATE_SETTINGS), overridden(spark, partitions):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new stream divides its state, for as long as it exists.
+
+    This is ``spark.lendcurve.statePartitions``, or else the number of shuffle partitions. The cores
+    count only in a local session, since a cluster may have few at the moment that a stream starts.
+    """
+    shuffle = "spark.sql.shuffle.partitions"
+    default = spark.sparkContext.defaultParallelism if is_local(spark) else spark.conf.get(shuffle)
+    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get(shuffle, None)
+    return int(chosen or default)

@@ -88,3 +88,15 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_a_cluster_refuses_local_folders_unless_they_are_declared_shared(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "is_local", lambda session: False)
+    session = spark.newSession()
+    session.conf.set(scratch.MOUNTS_SETTING, f"/elsewhere,{tmp_path}/mount")
+    for shared in (scratch.work_folder(session, "trial"), f"file://{tmp_path}/mount/inbox"):
+        assert scratch.require_shared(session, shared) == shared
+    with pytest.raises(RuntimeError, match=scratch.MOUNTS_SETTING):
+        scratch.require_shared(session, f"{tmp_path}/mountain")

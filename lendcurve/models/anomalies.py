@@ -26,6 +26,8 @@ _AMOUNT_SPREAD = 0.5
 _GAP_SPREAD = 0.75
 # A loan's own history counts from this many paying days.
 _MIN_DAYS = 3
+# One for each bit of a long, which records the salts that a loan's day uses.
+_SALTS = 64
 
 
 def score_payments(cleaned: DataFrame, contracts: DataFrame, as_of: date) -> DataFrame:
@@ -36,8 +38,10 @@ def score_payments(cleaned: DataFrame, contracts: DataFrame, as_of: date) -> Dat
     always for cash dated after ``as_of``. A payment without a loan can only be judged by its date
     and by exceeding the whole debt.
     """
-    payments = positive_payments(cleaned).withColumn("day", day_of("payment_date"))
-    judged = payments.join(_expectations(payments, contracts), ["asset_id", "day"], "left")
+    payments = positive_payments(cleaned).withColumns(
+        {"day": day_of("payment_date"), "salt": F.pmod(F.hash("row_seq"), F.lit(_SALTS))}
+    )
+    judged = payments.join(_expectations(payments, contracts), ["asset_id", "day", "salt"], "left")
 
     def log_distance(expected: str) -> Column:
         return F.abs(F.log(ratio("payment_amount", expected)))
@@ -77,10 +81,10 @@ def score_payments(cleaned: DataFrame, contracts: DataFrame, as_of: date) -> Dat
 
 
 def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per loan and paying day with what its payments are measured against.
+    """What payments are measured against, for each loan, paying day and salt in use on that day.
 
-    The windows run over days, not payments, and the join back is by loan and day, which spreads an
-    account with very many payments over many tasks.
+    The windows run over days, not payments. The salt spreads a crowded day, or one with many
+    payments that name no loan, over many tasks, and repeats no row for an ordinary loan.
     """
     log_amount = F.log(F.col("payment_amount").cast("double"))
     days = (
@@ -92,6 +96,7 @@ def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
             total("payment_amount").alias("cash"),
             F.min_by("total_emi", "row_seq").alias("debt"),
             F.min_by(day_of("origination_date"), "row_seq").alias("lent_on"),
+            F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
         )
     )
     loan = whole_series(["asset_id"], "day")
@@ -110,6 +115,7 @@ def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
         .select(
             "asset_id",
             "day",
+            "salts",
             "gap_days",
             median("gap_days").alias("median_gap"),
             F.round(F.exp(median("level")), 4).alias("usual_amount"),
@@ -118,4 +124,12 @@ def _expectations(payments: DataFrame, contracts: DataFrame) -> DataFrame:
         )
         .join(schedules, "asset_id", "left")
         .withColumn("usual_gap_days", F.greatest("median_gap", interval))
+        .withColumn("salt", F.explode(_set_bits(F.col("salts"))))
     )
+
+
+def _set_bits(mask: Column) -> Column:
+    every_bit = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    several = F.filter(every_bit, lambda bit: F.bit_get(mask, bit) == 1)
+    is_single = (mask > 0) & (F.bit_count(mask) == 1)
+    return F.when(is_single, F.array(F.bit_count(mask - 1))).otherwise(several)

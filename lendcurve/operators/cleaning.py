@@ -6,6 +6,7 @@ missing payment becomes 0, so a missing and a zero payment stay two rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,9 @@ def _parsed_date(name: str, kind: DataType, policy: Policy) -> Column:
 
 
 def parse_money_columns(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Turn the three money columns, text or numbers, into exact amounts."""
-    return ledger.withColumns(
-        {name: _parsed_amount(name, ledger.schema[name].dataType, policy) for name in MONEY_COLUMNS}
-    )
+    """Turn the money columns that the table has, text or numbers, into exact amounts."""
+    present = [field for field in ledger.schema if field.name in MONEY_COLUMNS]
+    return ledger.withColumns({f.name: _parsed_amount(f.name, f.dataType, policy) for f in present})
 
 
 def parse_date_columns(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -77,22 +77,28 @@ def parse_date_columns(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
 
 def parse_ledger(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Parse all amounts and dates. Other columns pass through; works on streams too."""
+    """Parse all amounts and dates. Other columns pass through; works on streams too.
+
+    Every column of ``ledger`` is read, so select those that are needed first.
+    """
     # In one step the five parsers make a generated method too long for the JVM to compile.
     return parse_money_columns(computed_once(parse_date_columns(ledger, policy)), policy)
 
 
-def drop_copies(typed: DataFrame) -> DataFrame:
+def drop_copies(typed: DataFrame, places: Sequence[str] = ()) -> DataFrame:
     """Keep the first of the rows that are equal in all but ``row_seq``, and count its ``copies``.
 
     Copies are combined before the shuffle, so a row repeated a billion times costs no more than
-    any other. Whatever is derived from the result shares this one scan and shuffle.
+    any other. Whatever is derived from the result shares this one scan and shuffle. Columns named
+    in ``places`` also say only where a row stands, and are those of the first.
     """
-    fields = [quoted(name) for name in typed.columns if name != "row_seq"]
+    fields = [quoted(name) for name in typed.columns if name not in ("row_seq", *places)]
     distinct = typed.groupBy(*fields).agg(
-        F.min("row_seq").alias("row_seq"), F.count("*").alias("copies")
+        F.min("row_seq").alias("row_seq"),
+        *(F.min_by(name, "row_seq").alias(name) for name in places),
+        F.count("*").alias("copies"),
     )
-    return computed_once(distinct.select("row_seq", *fields, "copies"))
+    return computed_once(distinct.select("row_seq", *places, *fields, "copies"))
 
 
 def validate(typed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -146,6 +152,11 @@ def positive_payments(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("payment_amount") > 0)
 
 
+def valid_payments(typed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The parsed rows that pass every rule and brought in cash."""
+    return positive_payments(computed_once(typed)).where(exclusion_reason(policy).isNull())
+
+
 def loan_rows(rows: DataFrame) -> DataFrame:
     """The rows that name their loan."""
     return rows.where(F.col("asset_id").isNotNull())

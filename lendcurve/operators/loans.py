@@ -46,7 +46,9 @@ def loan_totals(cleaned: DataFrame, *measures: Column) -> DataFrame:
 
 def loan_terms(cleaned: DataFrame) -> DataFrame:
     """One row per loan with the cohort and advance that count for it."""
-    return loan_totals(cleaned).select(
+    first_row = F.min("row_seq").alias("first_row_seq")
+    loans = loan_rows(cleaned).groupBy("asset_id").agg(first_row, *first_terms())
+    return with_cohort(loans).select(
         "asset_id", "first_row_seq", "origination_date", "cohort", "total_advance"
     )
 

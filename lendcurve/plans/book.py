@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from lendcurve.operators import cleaning, curves, loans, reports
 from lendcurve.policy import DEFAULT_POLICY, Policy
+from lendcurve.schema import DATE_COLUMNS
 from lendcurve.sources.scratch import checkpointed
 
 
@@ -46,6 +47,12 @@ class LoanBook:
         """Every row, with amounts and dates parsed."""
         return cleaning.parse_ledger(self.raw, self.policy)
 
+    @cached_property
+    def typed_terms(self) -> DataFrame:
+        """Like `typed`, but it reads only what decides a row's validity and its loan's terms."""
+        needed = self.raw.select("row_seq", "asset_id", *DATE_COLUMNS, "total_advance")
+        return cleaning.parse_ledger(needed, self.policy)
+
     @cached_property
     def distinct(self) -> DataFrame:
         """The first of each set of copies, with their number."""
@@ -67,10 +74,18 @@ class LoanBook:
         """The accepted rows with cohort and months on book."""
         return cleaning.cleaned_rows(self.validated)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        """The cleaned rows that brought in cash. Only they cross the shuffle that drops copies."""
+        paying = cleaning.valid_payments(self.typed, self.policy)
+        distinct = cleaning.drop_copies(paying).drop("copies")
+        return cleaning.with_cohort(cleaning.with_months_on_book(distinct))
+
     @cached_property
     def terms(self) -> DataFrame:
         """Each loan's first valid row. A copy is never the first, so no ledger row is shuffled."""
-        return loans.loan_terms(cleaning.accepted_rows(cleaning.validate(self.typed, self.policy)))
+        validated = cleaning.validate(self.typed_terms, self.policy)
+        return loans.loan_terms(cleaning.accepted_rows(validated))
 
     @cached_property
     def loans(self) -> DataFrame:
@@ -136,10 +151,21 @@ class LoanBook:
 class SharedLoanBook(LoanBook):
     """A book in which all results come from ``validated``, and so share its scan or its cache."""
 
+    @classmethod
+    def of_validated(cls, validated: DataFrame, policy: Policy = DEFAULT_POLICY) -> Self:
+        """The book of rows that are already parsed, distinct and validated."""
+        book = cls(validated.drop("copies", "exclusion_reason"), policy)
+        book.validated = validated
+        return book
+
     @cached_property
     def excluded(self) -> DataFrame:
         return cleaning.rejected_rows(self.validated)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return cleaning.positive_payments(self.cleaned)
+
     @cached_property
     def terms(self) -> DataFrame:
         return loans.loan_terms(self.cleaned)

@@ -41,10 +41,10 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans that the ledger lacks or states differently from their contracts."""
-    typed = load_book(spark, data_dir).typed
+    typed = load_book(spark, data_dir).typed_terms
     return quality.contract_reconciliation(typed, load_contracts(spark, data_dir), as_of(spark))
 
 
 def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that are no exact copies but look keyed in twice."""
-    return quality.suspected_double_postings(load_book(spark, data_dir).cleaned)
+    return quality.suspected_double_postings(load_book(spark, data_dir).payments)

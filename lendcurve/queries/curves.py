@@ -30,7 +30,7 @@ def cohort_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash by cohort and month on book, for the months that had any."""
-    return curves.period_collections(load_book(spark, data_dir).cleaned)
+    return curves.period_collections(load_book(spark, data_dir).payments)
 
 
 def cohort_mob_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.models.anomalies import score_payments
@@ -16,24 +14,22 @@ from lendcurve.operators import sketches
 from lendcurve.queries.curves import dealer_vintage_curves
 from lendcurve.queries.inputs import as_of, load_book, load_contracts, load_dealers
 from lendcurve.queries.loans import loan_recovery
-from lendcurve.queries.outputs import write_side_output
-
-logger = logging.getLogger(__name__)
+from lendcurve.queries.outputs import write_figures, write_side_output
 
 
 def approx_paying_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many loans pay in each cohort and month on book, with subtotals."""
-    return sketches.paying_loans(load_book(spark, data_dir).cleaned)
+    return sketches.paying_loans(load_book(spark, data_dir).payments)
 
 
 def approx_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, about how many loans paid in the 30 days up to it."""
-    return sketches.active_loans(load_book(spark, data_dir).cleaned)
+    return sketches.active_loans(load_book(spark, data_dir).payments)
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and unusually large payment sizes by cohort and month on book."""
-    return sketches.payment_quantiles(load_book(spark, data_dir).cleaned)
+    return sketches.payment_quantiles(load_book(spark, data_dir).payments)
 
 
 def cohort_moic_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,22 +43,25 @@ def dealer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breakeven_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's chance, judged at signing, of not breaking even within twelve months."""
+    """Each loan's chance, judged at signing, of not breaking even within twelve months.
+
+    The area under the ROC curve on the test loans is written to ``breakeven_risk_quality``.
+    """
     contracts, dealers = load_contracts(spark, data_dir), load_dealers(spark, data_dir)
     scores = score_breakeven_risk(loan_recovery(spark, data_dir), contracts, dealers, as_of(spark))
-    logger.info("Area under the ROC curve on the test loans: %s", scores.test_auc)
+    write_figures(spark, "breakeven_risk_quality", test_auc=scores.test_auc)
     return scores.loans
 
 
 def loan_moic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's predicted multiple at month 12, from its contract and first payments."""
+    """Each loan's predicted multiple at month 12, from its contract and first payments.
+
+    Its mean absolute error on the test loans, and a constant's, go to ``moic_forecast_quality``.
+    """
     contracts, dealers = load_contracts(spark, data_dir), load_dealers(spark, data_dir)
     forecast = forecast_moic(load_book(spark, data_dir).cleaned, contracts, dealers, as_of(spark))
-    logger.info(
-        "Mean absolute error on the test loans: %s, against %s for a constant forecast",
-        forecast.test_error,
-        forecast.baseline_error,
-    )
+    errors = {"test_error": forecast.test_error, "baseline_error": forecast.baseline_error}
+    write_figures(spark, "moic_forecast_quality", **errors)
     return forecast.loans
 
 
@@ -75,5 +74,5 @@ def repayment_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid payments scored by how unusual their amount and timing are for the loan."""
-    cleaned = load_book(spark, data_dir).cleaned
-    return score_payments(cleaned, load_contracts(spark, data_dir), as_of(spark))
+    payments = load_book(spark, data_dir).payments
+    return score_payments(payments, load_contracts(spark, data_dir), as_of(spark))

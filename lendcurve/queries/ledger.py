@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.operators import cleaning
+from lendcurve.plans.book import SharedLoanBook
 from lendcurve.queries.inputs import load_book, load_ledger
+from lendcurve.queries.outputs import write_side_output
 from lendcurve.schema import DATE_COLUMNS, MONEY_COLUMNS
+from lendcurve.sources.scratch import checkpointed
 
 
 def parse_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +96,13 @@ def cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready rows: parsed, distinct and valid, with cohort and months on book.
 
-    The same `LoanBook` gives the rejected rows and their reasons as its ``excluded`` attribute.
+    The rejected rows and their reasons are written to ``excluded_rows``, from the same pass.
     """
-    return load_book(spark, data_dir).cleaned
+    book = SharedLoanBook.of_validated(checkpointed(load_book(spark, data_dir).validated))
+    write_side_output(book.excluded, "excluded_rows")
+    return book.cleaned
 
 
 def positive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that brought in cash."""
-    return cleaning.positive_payments(load_book(spark, data_dir).cleaned)
+    return load_book(spark, data_dir).payments

@@ -14,6 +14,8 @@ from lendcurve.operators.reports import (
 )
 from lendcurve.policy import DEFAULT_POLICY
 from lendcurve.queries.inputs import load_book
+from lendcurve.queries.outputs import write_side_output
+from lendcurve.sources.scratch import checkpointed
 
 # A fixed schema for the matrices. Without it `moic_matrix` keeps only the months with a value.
 _ALL_MONTHS = range(DEFAULT_POLICY.max_mob + 1)
@@ -49,14 +51,26 @@ def cohort_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_book(spark, data_dir).standings
 
 
+def _both_matrices(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+    curves = checkpointed(load_book(spark, data_dir).curves)
+    write_side_output(reports.moic_matrix(curves, value), f"{value}_matrix")
+    return reports.moic_matrix(curves, value, _ALL_MONTHS)
+
+
 def cumulative_moic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative multiples as a wide table with a column for every possible month on book."""
-    return reports.moic_matrix(load_book(spark, data_dir).curves, "cumulative_moic", _ALL_MONTHS)
+    """Cumulative multiples as a wide table with a column for every possible month on book.
+
+    The same with only the months that hold a value is written to ``cumulative_moic_matrix``.
+    """
+    return _both_matrices(spark, data_dir, "cumulative_moic")
 
 
 def payment_moic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly multiples as a wide table with a column for every possible month on book."""
-    return reports.moic_matrix(load_book(spark, data_dir).curves, "payment_moic", _ALL_MONTHS)
+    """Monthly multiples as a wide table with a column for every possible month on book.
+
+    The same with only the months that hold a value is written to ``payment_moic_matrix``.
+    """
+    return _both_matrices(spark, data_dir, "payment_moic")
 
 
 def cohort_shares(spark: SparkSession, data_dir: str) -> DataFrame:

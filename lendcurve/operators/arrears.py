@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.dates import cohort_index, day_of, month_index, month_label, month_start
 from lendcurve.functions.money import AMOUNT, TOTAL, ratio, total, total_or_zero
-from lendcurve.operators.cleaning import loan_rows
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.loans import loan_periods
-from lendcurve.operators.ordering import OrderedGroups
+from lendcurve.operators.series import fill_gaps, running_total, so_far
 from lendcurve.policy import DEFAULT_POLICY, Policy
 
 # Buckets of loans that are still being repaid, each with its highest number of days past due.
@@ -28,37 +27,7 @@ SETTLED = "settled"
 # A schedule with more installments, or more days between them, is taken for an entry error.
 SCHEDULE_LIMIT = 1000
 
-
-def unpaid_streaks(cleaned: DataFrame, as_of: date, min_rows: int = 3) -> DataFrame:
-    """Runs of at least ``min_rows`` unpaid installments due by ``as_of``, and when they ended."""
-    paid, day = F.col("paid"), day_of("payment_date")
-    order = ["payment_date", "row_seq"]
-    due = (
-        loan_rows(cleaned)
-        .where(day <= as_of)
-        .select("asset_id", *order, (F.col("payment_amount") > 0).alias("paid"))
-    )
-    counted = OrderedGroups(due, ["asset_id"], order).count_so_far("payments", paid).rows
-    # A run and the payment that ends it have the same number of payments before them.
-    streaks = (
-        counted.groupBy("asset_id", (F.col("payments") - paid.cast("int")).alias("run"))
-        .agg(
-            F.min(day).alias("first_date"),
-            F.max(F.when(~paid, day)).alias("last_date"),
-            F.count_if(~paid).alias("unpaid_rows"),
-            F.max(F.when(paid, day)).alias("resumed_on"),
-        )
-        .where(F.col("unpaid_rows") >= min_rows)
-    )
-    numbered = OrderedGroups(streaks, ["asset_id"], ["run"]).number("streak_no").rows
-    return numbered.select(
-        "asset_id",
-        F.col("streak_no").cast("int"),
-        "first_date",
-        "last_date",
-        "unpaid_rows",
-        "resumed_on",
-    )
+_SCHEDULE = ("signed_on", "installment_amount", "installment_count", "interval_days")
 
 
 def usable_schedules(contracts: DataFrame) -> DataFrame:
@@ -68,7 +37,7 @@ def usable_schedules(contracts: DataFrame) -> DataFrame:
         & (F.col("installment_amount") > 0)
         & F.col("installment_count").between(1, SCHEDULE_LIMIT)
         & F.col("interval_days").between(1, SCHEDULE_LIMIT)
-    ).select("asset_id", "signed_on", "installment_amount", "installment_count", "interval_days")
+    ).select("asset_id", "dealer_id", *_SCHEDULE)
 
 
 def _due_date(installment_no: Column) -> Column:
@@ -115,6 +84,10 @@ def _repayment_progress(
     )
 
 
+def _last_closed_month(as_of: date) -> Column:
+    return month_index(as_of + timedelta(days=1)) - 1
+
+
 def _each_between(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
@@ -150,13 +123,12 @@ def month_end_arrears(cleaned: DataFrame, contracts: DataFrame, as_of: date) ->
     month, period, count = F.col("month"), F.col("period"), F.col("installment_count")
     before, after = F.col("settled_before"), F.col("settled_after")
     signing_month = month_index("signed_on")
-    last_closed_month = month_index(as_of + timedelta(days=1)) - 1
 
     # Each paying month gives the month ends up to the next one; the first also those before it.
     own_month = F.greatest(period, signing_month)
     first = F.when(F.col("is_first"), signing_month).otherwise(own_month)
     closing_month = F.when(before == count, signing_month).when(after == count, own_month)
-    last = F.least(F.col("next_period") - 1, closing_month, last_closed_month)
+    last = F.least(F.col("next_period") - 1, closing_month, _last_closed_month(as_of))
     month_ends = (
         _repayment_progress(cleaned, contracts, as_of, month_index("payment_date"))
         .select("*", _each_between(first, last).alias("month"))
@@ -236,20 +208,22 @@ def portfolio_at_risk(arrears: DataFrame) -> DataFrame:
 
 
 def first_payment_defaults(
-    settlement: DataFrame, contracts: DataFrame, as_of: date, grace_days: int = 30
+    cleaned: DataFrame, contracts: DataFrame, as_of: date, grace_days: int = 30
 ) -> DataFrame:
     """Per dealer and month of signing, the loans whose first installment outlasted its grace.
 
     Borrowers who never start paying point to fraud or careless selling, months before a curve
     shows it. A loan counts once its grace has run out, whether or not it has paid.
     """
-    judged = settlement.where(
-        (F.col("installment_no") == 1) & (F.date_add("due_date", grace_days) < as_of)
-    )
-    defaults = F.count_if(F.col("days_late") > grace_days)
+    deadline = F.date_add(_due_date(F.lit(1)), grace_days)
+    in_time = (F.col("settled_after") >= 1) & (F.col("period") <= deadline)
+    defaults = F.count_if(F.col("days_in_time") == 0)
     return (
-        judged.join(contracts, "asset_id")
-        .groupBy("dealer_id", month_label("signed_on").alias("signing_month"))
+        _repayment_progress(cleaned, contracts, as_of, day_of("payment_date"))
+        .groupBy("asset_id", "dealer_id", month_label("signed_on").alias("signing_month"))
+        .agg(F.count_if(in_time).alias("days_in_time"), F.max(deadline).alias("deadline"))
+        .where(F.col("deadline") < as_of)
+        .groupBy("dealer_id", "signing_month")
         .agg(
             F.count("*").alias("loan_count"),
             defaults.alias("defaulted_loans"),
@@ -258,6 +232,42 @@ def first_payment_defaults(
     )
 
 
+def default_recoveries(arrears: DataFrame, as_of: date) -> DataFrame:
+    """How much of their balance at default has come back, by month of default and months since.
+
+    A loan defaults on its first month end in the `DEFAULTED` bucket, and stays with that month's
+    group even if it catches up. Every group is followed up to the last closed month.
+    """
+    month, balance, since = month_index("month_end"), F.col("balance"), "months_since_default"
+    history = Window.partitionBy("asset_id").orderBy("month_end")
+    followed = arrears.select(
+        month.alias("month"),
+        F.min(F.when(F.col("bucket") == DEFAULTED, month)).over(history).alias("group"),
+        (F.lag(balance).over(history) - balance).alias("repaid"),
+        balance,
+    ).dropna(subset="group")
+    at_default = F.col("month") == F.col("group")
+    flows = {
+        "defaulted_loans": F.count_if(at_default),
+        "exposure": total_or_zero(F.when(at_default, balance)),
+        "recovered": total_or_zero(F.when(~at_default, F.col("repaid"))),
+        # A loan's history ends with the month in which it is settled.
+        "settled_loans": F.count_if(balance == 0),
+    }
+    months = followed.groupBy("group", (F.col("month") - F.col("group")).alias(since)).agg(
+        *(flow.alias(name) for name, flow in flows.items())
+    )
+    last = _last_closed_month(as_of) - F.col("group")
+    curves = fill_gaps(months, ["group"], since, list(flows), through=last).select(
+        month_label(month_start(F.col("group"))).alias("default_month"),
+        since,
+        F.sum("defaulted_loans").over(so_far(["group"], since)).alias("defaulted_loans"),
+        *(running_total(name, ["group"], since).alias(name) for name in ("exposure", "recovered")),
+        F.sum("settled_loans").over(so_far(["group"], since)).alias("settled_loans"),
+    )
+    return curves.withColumn("recovery_rate", ratio("recovered", "exposure"))
+
+
 def bucket_moves(arrears: DataFrame, by: str) -> DataFrame:
     """Count moves between buckets on consecutive month ends, staying put included."""
     month_before = F.lag("bucket").over(Window.partitionBy("asset_id").orderBy("month_end"))

@@ -7,10 +7,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import cohort_age, cohort_index, month_label, month_start
+from lendcurve.functions.dates import (
+    cohort_age,
+    cohort_index,
+    month_index,
+    month_label,
+    month_start,
+)
 from lendcurve.functions.money import or_zero, ratio, total
 from lendcurve.operators.curves import CURVE_KEY, with_cumulative_collections
 from lendcurve.operators.series import so_far, whole_series
@@ -82,24 +88,54 @@ def projected_curves(grid: DataFrame, as_of: date) -> DataFrame:
     A month's factor is the growth of cumulative cash in that month, pooled over the cohorts that
     have lived through it, or 1 when they give no evidence.
     """
-    month, age = F.col("months_on_book"), F.col("age")
+    return _projections(grid.withColumn("cutoff", month_index(as_of))).select(
+        *CURVE_KEY, F.col("estimate").alias("cumulative_moic"), "projected", "cohort_total_advance"
+    )
+
+
+def projection_errors(grid: DataFrame, as_of: date) -> DataFrame:
+    """How far the `projected_curves` of every earlier month missed what came by ``as_of``.
+
+    There is a row for each cutoff month and number of months ahead, with means weighted by advance.
+    """
+    now, calendar_month = month_index(as_of), cohort_index() + F.col("months_on_book")
+    cutoffs = F.explode(F.sequence(cohort_index(), now - 1))
+    lived = grid.where((cohort_index() < now) & (calendar_month <= now))
+    advance = F.col("cohort_total_advance").cast("double")
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(value * advance) / F.sum(advance)
+
+    estimate, actual = F.col("estimate"), F.col("cumulative_moic")
+    return (
+        _projections(lived.withColumn("cutoff", cutoffs))
+        .where("projected")
+        .groupBy(
+            month_label(month_start(F.col("cutoff"))).alias("cutoff_month"),
+            (calendar_month - F.col("cutoff")).alias("horizon"),
+        )
+        .agg(
+            F.count("*").alias("cohort_count"),
+            weighted_mean(estimate).alias("projected_moic"),
+            weighted_mean(actual).alias("actual_moic"),
+            weighted_mean(F.abs(estimate - actual)).alias("mean_abs_error"),
+        )
+    )
+
+
+def _projections(grid: DataFrame) -> DataFrame:
+    """Add each cell's ``estimate`` as seen from the month index in its ``cutoff`` column."""
+    month, age = F.col("months_on_book"), F.col("cutoff") - cohort_index()
     cash = F.when(month <= age, F.col("cumulative_collections"))
-    same_age = Window.partitionBy(month)
+    same_age = Window.partitionBy("cutoff", month)
     growth = ratio(
         F.sum(cash).over(same_age), F.sum(cash - F.col("period_collections")).over(same_age)
     )
-    cells = (
-        grid.withColumn("age", cohort_age(as_of))
-        .where(age >= 0)
-        .withColumn("factor", F.coalesce(growth, F.lit(1.0)))
-    )
+    cells = grid.where(age >= 0).withColumn("factor", F.coalesce(growth, F.lit(1.0)))
     link = F.when(month == age, F.col("cumulative_moic")).when(month > age, F.col("factor"))
-    chained = F.product(link).over(so_far(["cohort"], "months_on_book"))
-    return cells.select(
-        *CURVE_KEY,
-        F.coalesce(chained, "cumulative_moic").alias("cumulative_moic"),
-        (month > age).alias("projected"),
-        "cohort_total_advance",
+    chained = F.product(link).over(so_far(["cutoff", "cohort"], "months_on_book"))
+    return cells.withColumns(
+        {"estimate": F.coalesce(chained, "cumulative_moic"), "projected": month > age}
     )
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import month_label, parse_date, seconds_between
+from lendcurve.functions.dates import clock_time, month_label, parse_date, seconds_between
 from lendcurve.functions.money import (
     AMOUNT,
     TOTAL,
@@ -19,7 +19,6 @@ from lendcurve.functions.money import (
 )
 from lendcurve.operators.cleaning import loan_rows, positive_payments, with_cohort
 from lendcurve.operators.frames import union_all
-from lendcurve.operators.ordering import OrderedGroups
 from lendcurve.operators.rules import exclusion_reason, validation_rules
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import DATE_COLUMNS, MONEY_COLUMNS
@@ -239,10 +238,20 @@ def contract_reconciliation(
 
 
 def suspected_double_postings(cleaned: DataFrame, within_seconds: int = 86_400) -> DataFrame:
-    """Payments that closely follow one of the same amount on the same loan."""
+    """Payments that closely follow one of the same amount on the same loan.
+
+    Payments are ordered only within short periods, so a crowded account is spread over many tasks.
+    One near the end of its period also goes into the next, where it may be the earlier of a pair.
+    """
     keys, order = ["asset_id", "payment_amount"], ["payment_date", "row_seq"]
-    payments = loan_rows(positive_payments(cleaned)).select(*keys, *order)
-    pairs = OrderedGroups(payments, keys, order).previous("earlier", *order).rows
+    second = (F.col("payment_date") - clock_time(datetime(1970, 1, 1))).cast("bigint")
+    width = 4 * (within_seconds + 1)
+    own, reached = (F.floor((second + ahead) / width) for ahead in (0, within_seconds + 1))
+    payments = loan_rows(positive_payments(cleaned)).select(
+        *keys, *order, F.explode(F.sequence(own, reached)).alias("period")
+    )
+    earlier = F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "period").orderBy(*order))
+    pairs = payments.withColumn("earlier", earlier).where(F.col("period") == own)
     return pairs.select(
         "row_seq",
         F.col("earlier.row_seq").alias("earlier_row_seq"),

@@ -31,14 +31,21 @@ def running_total(amount: Column | str, keys: Sequence[str], step: str) -> Colum
     return F.sum(amount).over(so_far(keys, step)).cast(TOTAL)
 
 
-def fill_gaps(points: DataFrame, keys: Sequence[str], step: str, flows: Sequence[str]) -> DataFrame:
+def fill_gaps(
+    points: DataFrame,
+    keys: Sequence[str],
+    step: str,
+    flows: Sequence[str],
+    through: Column | None = None,
+) -> DataFrame:
     """Add a row for every whole-number ``step`` missing between a series' first and last point.
 
     In the added rows the ``flows`` are 0 and all other columns repeat the point before. Each
-    point expands to the steps up to its successor, which needs no grid and no join.
+    point expands to the steps up to its successor, which needs no grid and no join. With
+    ``through``, a series goes on after its last point up to that step.
     """
     following = F.lead(step).over(Window.partitionBy(*keys).orderBy(step))
-    spans = points.withColumn("_until", F.coalesce(following - 1, F.col(step)))
+    spans = points.withColumn("_until", F.coalesce(following - 1, F.lit(through), F.col(step)))
     steps = spans.withColumn("_step", F.explode(F.sequence(step, "_until")))
     observed = F.col("_step") == F.col(step)
     filled = {flow: F.when(observed, F.col(flow)).otherwise(0) for flow in flows}

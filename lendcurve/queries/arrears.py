@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.models.default_probability import ending_probabilities
-from lendcurve.operators import arrears
+from lendcurve.operators import arrears, streaks
 from lendcurve.queries.inputs import as_of, load_book, load_contracts
 
 
@@ -16,7 +16,7 @@ def _month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpaid_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more unpaid installments on a loan, and whether payment resumed."""
-    return arrears.unpaid_streaks(load_book(spark, data_dir).cleaned, as_of(spark))
+    return streaks.unpaid_streaks(load_book(spark, data_dir).cleaned, as_of(spark))
 
 
 def installment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +52,10 @@ def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_payment_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's share of loans whose first installment was more than 30 days late."""
-    settlement = installment_settlement(spark, data_dir)
-    return arrears.first_payment_defaults(settlement, load_contracts(spark, data_dir), as_of(spark))
+    cleaned = load_book(spark, data_dir).cleaned
+    return arrears.first_payment_defaults(cleaned, load_contracts(spark, data_dir), as_of(spark))
+
+
+def default_recovery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the balance of defaulted loans still comes back in each month after default."""
+    return arrears.default_recoveries(_month_ends(spark, data_dir), as_of(spark))

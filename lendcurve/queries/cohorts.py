@@ -30,6 +30,11 @@ def moic_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.drop("cohort_total_advance")
 
 
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the projections of every past month end missed what was later collected."""
+    return benchmarks.projection_errors(_development_grid(spark, data_dir), as_of(spark))
+
+
 def expected_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash that the loans made so far should bring in during each coming month."""
     projected = benchmarks.projected_curves(_development_grid(spark, data_dir), as_of(spark))

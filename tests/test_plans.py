@@ -52,6 +52,7 @@ def test_cohort_reports_read_the_shuffled_ledger_once(capsys, scattered, small_d
         "refund_adjusted_moic",
         "excluded_rows",
         "asset_meta",
+        "period_collections",
         "loan_recovery",
         "month_end_arrears",
         "portfolio_at_risk",
@@ -71,3 +72,35 @@ def test_unusable_schedules_are_filtered_in_the_scan(capsys, spark, small_dir):
     plan = explained(capsys, spark, "installment_settlement", small_dir)
     (scan,) = re.findall(r"FileScan parquet \[asset_id#\d+L,signed_on.*", plan)
     assert "PushedFilters: [IsNotNull(" in scan and "applicant" not in scan
+
+
+@pytest.mark.parametrize("name", ["asset_meta", "cohort_meta", "contract_reconciliation"])
+def test_loan_terms_read_only_their_five_columns(capsys, spark, small_dir, name):
+    plan = explained(capsys, spark, name, small_dir)
+    assert not re.search("remark|total_emi|payment_amount", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["positive_payments", "mob_grid", "approx_active_loans", "suspected_double_postings"]
+)
+def test_only_payments_cross_the_shuffle_that_drops_copies(capsys, scattered, small_dir, name):
+    _, below = explained(capsys, scattered, name, small_dir).split("functions=[partial_min(row_seq")
+    assert re.search(r"Filter .*payment_amount#\d+ > 0", below)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [("unpaid_streaks", r"day#\d+"), ("suspected_double_postings", r"payment_amount#\d+, period")],
+)
+def test_rows_are_ordered_within_short_periods_without_a_checkpoint(
+    capsys, scattered, messy_dir, name, keys
+):
+    plan = explained(capsys, scattered, name, messy_dir)
+    assert re.search(rf"hashpartitioning\(asset_id#\d+L, {keys}", plan)
+    assert plan.count("functions=[min(row_seq") == 1
+    assert not re.search("ExistingRDD|rangepartitioning", plan)
+
+
+def test_first_payment_defaults_read_contracts_once_and_no_schedule(capsys, scattered, small_dir):
+    plan = explained(capsys, scattered, "first_payment_defaults", small_dir)
+    assert plan.count("FileScan parquet [asset_id") == 1 and "explode" not in plan

@@ -14,6 +14,7 @@ from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.sources.store import TableStore
 
 _TABLE = "cleaned_installments"
+_BACKFILLED_LOG = "checksum of the backfilled log"
 
 
 def _slot() -> Column:
@@ -43,10 +44,16 @@ class CohortLedger:
     def backfill(self, ledger: DataFrame, log: DataFrame) -> DataFrame:
         """Make the stored rows those of the corrected ledger, and report on every cohort.
 
+        If the last backfill was of the same log, its report is returned and nothing is written.
+
         Args:
             ledger: The raw ledger that the store was opened with.
             log: All corrections so far, including any that an earlier backfill applied.
         """
+        entries = log.select(F.xxhash64(*log.columns).cast("decimal(20,0)").alias("hash"))
+        checksum = str(entries.distinct().agg(F.sum("hash")).first()[0])
+        if self.store.note(_BACKFILLED_LOG) == checksum:
+            return self.store.read("last_backfill")
         with (
             cached(self._touched_slots(log)) as slots,
             cached(self._differences(ledger, log, slots)) as differences,
@@ -61,6 +68,7 @@ class CohortLedger:
             added = differences.where(F.col("change") > 0).drop("change")
             rows = union_all([kept, gathered_by(added, F.col("cohort"))])
             step.replace_parts(_TABLE, rows, F.col("cohort"), removals)
+            step.notes[_BACKFILLED_LOG] = checksum
         return report
 
     def _touched_slots(self, log: DataFrame) -> DataFrame:

@@ -32,21 +32,21 @@ class CorrectedLedger:
         """Store the uncorrected ledger, unless an earlier run has."""
         if self.store.has("ledger"):
             return self
-        layout, is_scattered = _plan_ranges(ledger, ranges)
-        range_no = _range_no(**layout)
+        bounds = _range_bounds(ledger, ranges)
+        range_no = _range_no(bounds)
         untouched = F.lit(None).cast("bigint").alias("correction_id")
         rows = ledger.select("row_seq", *LEDGER_FIELDS, untouched)
-        if is_scattered:
+        if _is_scattered(ledger, bounds):
             rows = gathered_by(rows, range_no)
         with self.store.step() as step:
-            step.notes["ranges"] = layout
+            step.notes["range bounds"] = bounds
             step.replace_parts("ledger", rows, range_no)
         return self
 
     def merge(self, log: DataFrame) -> CorrectedLedger:
         """Apply a change log. Entries of an unknown type go to the ``set_aside`` table."""
         with cached(self._effective(log)) as entries, self.store.step() as step:
-            range_no = _range_no(**self.store.note("ranges"))
+            range_no = _range_no(self.store.note("range bounds"))
             counts = dict(entries.groupBy(range_no.cast("string")).count().collect())
             side_by_side(
                 self.store.spark,
@@ -75,7 +75,7 @@ class CorrectedLedger:
     def _rewrite(self, step: Step, entries: DataFrame, entries_by_range: dict[str, int]) -> None:
         changed = broadcast_keys(entries.select("row_seq"), sum(entries_by_range.values()))
         kept = self.store.read("ledger", entries_by_range).join(changed, "row_seq", "left_anti")
-        range_no = _range_no(**step.notes["ranges"])
+        range_no = _range_no(step.notes["range bounds"])
         written = gathered_by(corrections.new_versions(entries), range_no)
         step.replace_parts("ledger", union_all([kept, written]), range_no, entries_by_range)
 
@@ -86,21 +86,33 @@ class CorrectedLedger:
         return ignored.join(self.store.read("set_aside"), "correction_id", "left_anti")
 
 
-def _plan_ranges(ledger: DataFrame, ranges: int | None) -> tuple[dict, bool]:
-    """The arguments of `_range_no`, and whether the rows are stored far from ``row_seq`` order."""
-    position = F.col("row_seq").cast("double")
+def _range_bounds(ledger: DataFrame, ranges: int | None) -> list[int]:
+    """The last ``row_seq`` of every range but the final one, so that all are about as full."""
+    cores = ledger.sparkSession.sparkContext.defaultParallelism
+    count = ranges or min(max(ledger.count() // ROWS_PER_RANGE, cores), MAX_RANGES)
+    shares = [number / count for number in range(1, count + 1)]
+    quantiles = ledger.approxQuantile("row_seq", shares, 0.01 / count)
+    return sorted({min(int(bound), 2**63 - 1) for bound in quantiles[:-1]})
+
+
+def _is_scattered(ledger: DataFrame, bounds: list[int]) -> bool:
+    """Whether the rows are stored far from ``row_seq`` order."""
+    if len(bounds) <= MAX_RANGES_PER_TASK:
+        return False
     tasks = ledger.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("rows"), F.min(position).alias("low"), F.max(position).alias("high")
+        F.min("row_seq").alias("low"), F.max("row_seq").alias("high")
     )
-    extent = tasks.agg(F.sum("rows"), F.min("low"), F.max("high"), F.avg(tasks.high - tasks.low))
-    row_count, low, high, task_span = (value or 0 for value in extent.first())
-    cores = ledger.sparkSession.sparkContext.defaultParallelism
-    count = ranges or min(max(row_count // ROWS_PER_RANGE, cores), MAX_RANGES)
-    width = (high - low + 1) / count
-    return {"low": low, "width": width, "count": count}, task_span > MAX_RANGES_PER_TASK * width
+    (span,) = tasks.agg(F.avg(_range_no(bounds, "high") - _range_no(bounds, "low"))).first()
+    return span > MAX_RANGES_PER_TASK
+
+
+def _range_no(bounds: list[int], position: str = "row_seq") -> Column:
+    """How many bounds lie below a position, by binary search. Later inserts join the last range."""
+    table = F.expr(f"CAST(array({', '.join(map(str, bounds))}) AS ARRAY<BIGINT>)")
+    strides = F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)])
 
+    def advance(below: Column, stride: Column) -> Column:
+        passes = F.try_element_at(table, below + stride) < F.col(position)
+        return F.when(passes, below + stride).otherwise(below)
 
-def _range_no(low: float, width: float, count: int) -> Column:
-    """A row's range. Rows inserted beyond the opening positions join the first or the last."""
-    position = (F.col("row_seq").cast("double") - low) / width
-    return F.least(F.greatest(position, F.lit(0)), F.lit(count - 1)).cast("int")
+    return F.aggregate(strides, F.lit(0), advance)

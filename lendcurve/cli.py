@@ -1,4 +1,4 @@
-"""The command line: run the report job, run one ready-made query, or list the queries."""
+"""The command line: run the report or the cleaning job, run one ready-made query, or list them."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.dashboard import curve_profile
 from lendcurve.operators.quality import exclusion_breakdown
+from lendcurve.plans.cleaning_run import clean_csv_files
 from lendcurve.plans.report_run import Report, publish_csv_report, publish_report
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.queries.catalog import all_queries
@@ -61,48 +63,67 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="clean a ledger and write the eight result tables")
     report.set_defaults(run=_run_report)
+    _add_ledger_arguments(report)
+    report.add_argument("--format", choices=FORMATS, default="csv", help="of input and output")
     report.add_argument(
+        "--keep-columns", action="store_true", help="keep further CSV columns under their own names"
+    )
+    report.add_argument("--quiet", action="store_true", help="print only the row counts")
+
+    clean = commands.add_parser("clean", help="only clean CSV files, keeping all their columns")
+    clean.set_defaults(run=_run_cleaning)
+    _add_ledger_arguments(clean)
+
+    query = commands.add_parser("query", help="run one ready-made query")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
+    query.add_argument("input", help="folder that holds the lender's Parquet tables")
+    query.add_argument("--output", help="folder to write the result to, instead of printing it")
+    query.add_argument("--as-of", type=date.fromisoformat, help="day the ledger was closed")
+    query.add_argument("--home", help="folder for stores and side outputs; reruns resume from it")
+    query.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
+
+    commands.add_parser("list", help="name the ready-made queries")
+    return parser
+
+
+def _add_ledger_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
         "input",
         nargs="?",
         default=os.environ.get(INPUT_VARIABLE, DEFAULT_INPUT),
         help=f"ledger file or folder; else ${INPUT_VARIABLE}, else {DEFAULT_INPUT}",
     )
-    report.add_argument(
+    command.add_argument(
         "output",
         nargs="?",
         default=os.environ.get(OUTPUT_VARIABLE, DEFAULT_OUTPUT),
         help=f"folder for the tables; else ${OUTPUT_VARIABLE}, else {DEFAULT_OUTPUT}",
     )
-    report.add_argument("--format", choices=FORMATS, default="csv", help="of input and output")
-    report.add_argument(
+    command.add_argument(
         "--max-mob", type=int, default=DEFAULT_POLICY.max_mob, help="limit for months on book"
     )
-    report.add_argument(
+    command.add_argument(
         "--date-format", action="append", default=[], help="a further Spark datetime pattern to try"
     )
-    report.add_argument("--text-ids", action="store_true", help="loan ids need not be numbers")
-    report.add_argument("--quiet", action="store_true", help="print only the row counts")
 
-    query = commands.add_parser("query", help="run one ready-made query")
-    query.set_defaults(run=_run_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
-    query.add_argument("input", help="folder that holds the lender's Parquet tables")
-    query.add_argument("--output", help="folder to write the result to, instead of printing it")
-    query.add_argument("--as-of", type=date.fromisoformat, help="day the ledger was closed")
-    query.add_argument("--home", help="folder for stores and side outputs; reruns resume from it")
-    query.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
 
-    commands.add_parser("list", help="name the ready-made queries")
-    return parser
+def _policy(options: argparse.Namespace) -> Policy:
+    return Policy(max_mob=options.max_mob, extra_date_formats=options.date_format)
+
+
+def _run_cleaning(spark: SparkSession, options: argparse.Namespace) -> None:
+    policy = _policy(options)
+    done = clean_csv_files(spark, options.input, options.output, policy, require_ledger=True)
+    for name, counts in done.counts.items():
+        _print_table(name, counts)
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    policy = Policy(
-        max_mob=options.max_mob, extra_date_formats=options.date_format, text_ids=options.text_ids
-    )
+    policy = _policy(options)
     if options.format == "csv":
         report = publish_csv_report(
-            spark, options.input, options.output, policy, require_ledger=True
+            spark, options.input, options.output, policy, options.keep_columns, require_ledger=True
         )
     else:
         ledger = spread_over_cores(spark.read.parquet(options.input))
@@ -114,6 +135,9 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _print_readout(report: Report) -> None:
     print(f"Read {report.raw_rows:,} rows, of which {report.duplicate_rows:,} repeat another")
+    cleaned = report.tables["cleaned_installments"]
+    cohorts, loans = cleaned.agg(*map(F.count_distinct, ("cohort", "asset_id"))).first()
+    print(f"The cleaned rows hold {cohorts:,} cohorts and {loans:,} loans")
     _print_table("Exclusions", exclusion_breakdown(report.tables["excluded_rows"]))
     _print_table("Curves", curve_profile(report.tables["moic_table"]))
     for name in ("cohort_summary", "cumulative_moic_matrix", "executive_insights"):

@@ -6,6 +6,9 @@ aside, so they are read as text and cut here.
 
 A field that starts with a double quote runs to the closing quote and may hold commas, line breaks
 and doubled quotes. Any other quote, and any backslash, is plain text. Records end in LF or CRLF.
+
+A quote that is never closed must not swallow the records after it. So a field spans lines only if
+its closing quote also ends it; otherwise its record breaks off at the end of the line.
 """
 
 from __future__ import annotations
@@ -40,10 +43,11 @@ MISSING_TOKENS = (
 )
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED_PART = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+_INSIDE_QUOTES_AND_LINE = r'(?:[^"\r\n]++|""|\r(?!\n))*+'
+_CLOSED_FIELD = rf'{_INSIDE_QUOTES}"(?=,|\r?\n|\z)'
+_QUOTED_PART = rf'(?:"(?>{_CLOSED_FIELD}|{_INSIDE_QUOTES_AND_LINE}"?+))?+'
 _FIELD = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_OPEN_QUOTE = rf'\A(?:{_QUOTED_PART}[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -56,9 +60,15 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(record: Column) -> Column:
-    """Whether a record breaks off in a quoted field."""
-    return record.rlike(_ENDS_IN_OPEN_QUOTE)
+def is_left_open(field: Column) -> Column:
+    """Whether a field starts with a quote that it does not close."""
+    return field.startswith('"') & field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
+
+
+def ends_open_field(text: Column) -> Column:
+    """For text inside a quoted field: whether the closing quote ends that field; null if none."""
+    closes = text.rlike(rf'\A{_INSIDE_QUOTES}"')
+    return F.when(closes, text.rlike(rf"\A{_CLOSED_FIELD}"))
 
 
 def split_fields(record: Column) -> Column:
@@ -92,14 +102,23 @@ def header_layout(header: str) -> Column:
     """A header's ``width``, the ``places`` of the required names, and the ``further`` places.
 
     Places count from 1. A name that is lacking has 0, and of a repeated name the first counts.
+    ``named`` has the trimmed ``name`` and ``place`` of the further columns with a name of their
+    own, in the order of those names.
     """
-    names = F.transform(split_fields(F.col(header)), header_name)
-
-    def layout(found: Column) -> Column:
-        required = (F.array_position(found, name) for name in REQUIRED_HEADERS.values())
-        width, places = F.array_size(found), F.array(*required).cast("array<int>")
-        further = F.array_except(F.sequence(F.lit(1), width), places)
-        return F.struct(width.alias("width"), places.alias("places"), further.alias("further"))
-
-    # Binding the names to a lambda's argument has them computed once instead of seven times.
-    return F.transform(F.array(names), layout)[0].alias("layout")
+    trimmed = F.transform(split_fields(F.col(header)), lambda field: strip(unquote(field)))
+
+    def layout(names: Column) -> Column:
+        spaced = F.transform(names, lambda name: F.replace(name, F.lit("_"), F.lit(" ")))
+        required = F.lit([*REQUIRED_HEADERS.values()])
+        places = F.transform(required, lambda name: F.array_position(spaced, name).cast("int"))
+        further = F.array_except(F.sequence(F.lit(1), F.array_size(names)), places)
+        own = F.filter(names, lambda name, i: (name != "") & ~F.array_contains(required, spaced[i]))
+        named = F.transform(
+            F.sort_array(F.array_distinct(own)),
+            lambda name: F.struct(name.alias("name"), F.array_position(names, name).alias("place")),
+        )
+        parts = {"width": F.array_size(names), "places": places, "further": further, "named": named}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+    # Binding the names to a lambda's argument has the header cut only once.
+    return F.transform(F.array(trimmed), layout)[0].alias("layout")

@@ -5,79 +5,47 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.dates import day_of
 from lendcurve.operators.cleaning import drop_copies, parse_ledger
 from lendcurve.operators.frames import cached
-from lendcurve.operators.joins import join_on_equal, narrow_to
+from lendcurve.operators.probes import Probe, loan_part, with_row_digest
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
 
-_DATE_RANGES = 8
-
 
 @dataclass(frozen=True)
 class Batch:
-    """Distinct parsed rows, with what is needed to find their copies in a large stored table."""
+    """Distinct parsed rows with their digests, and probes for their copies and for their loans."""
 
     rows: DataFrame
-    size: int
-    dated_alike: Column
+    copies: Probe
+    loans: Probe
 
     @classmethod
     def of(cls, rows: DataFrame) -> Batch:
-        """Describe rows that are cached or stored, in one job."""
-        days = F.collect_set(F.unix_date(day_of("payment_date")))
-        size, payment_days = rows.agg(F.count("*"), F.sort_array(days)).first()
-        return cls(rows, size, _paid_around(payment_days))
-
-    def possible_copies(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that may equal one of the batch's.
-
-        The filter on dates reaches the scan, which skips the files and pages of other periods if
-        the table was written `in_lookup_order`.
-        """
-        return narrow_to(stored.where(self.dated_alike), self.rows, LEDGER_FIELDS, self.size)
-
-    def unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Those of ``rows``, which must come from this batch, that equal no stored row."""
-        return join_on_equal(rows, self.possible_copies(stored), LEDGER_FIELDS, "left_anti")
-
-
-def in_lookup_order(rows: DataFrame) -> DataFrame:
-    """Order rows for a table in which later batches look for their copies."""
-    return rows.sortWithinPartitions("payment_date")
-
-
-def _paid_around(days: list[int]) -> Column:
-    """A few ranges of ``payment_date``, split at the widest gaps, that cover the sorted days."""
-    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _DATE_RANGES - 1]
-    edges = sorted([*days[:1], *chain.from_iterable(gaps), *days[-1:]])
-    ranges = [
-        f"payment_date >= {_midnight(first)} AND payment_date < {_midnight(last + 1)}"
-        for first, last in zip(edges[::2], edges[1::2])
-    ]
-    return F.expr(" OR ".join(["payment_date IS NULL", *ranges]))
-
+        """Describe rows from `with_row_digest` that are cached or stored, in one job."""
+        days, loan_parts = rows.agg(F.collect_set("part"), F.collect_set(loan_part())).first()
+        by_loan = rows.withColumn("part", loan_part())
+        return cls(rows, Probe(rows, "digest", days), Probe(by_loan, "asset_id", loan_parts))
 
-def _midnight(day: int) -> str:
-    return f"CAST(date_from_unix_date({day}) AS TIMESTAMP_NTZ)"
+    def unseen(self, seen: DataFrame) -> DataFrame:
+        """The rows whose ``part`` and ``digest`` are not in a stored table."""
+        return self.rows.join(self.copies.candidates(seen), "digest", "left_anti")
 
 
 def distinct_messages(
     messages: DataFrame, policy: Policy = DEFAULT_POLICY, apart_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct parsed rows, each with its lowest ``feed_seq`` as ``row_seq``.
+    """The distinct parsed rows, each with its lowest ``feed_seq`` as ``row_seq`` and its digest.
 
     When a message was posted is no part of what it says. Rows that differ in the ``apart_by``
     columns stay apart.
     """
     rows = messages.select(F.col("feed_seq").alias("row_seq"), *LEDGER_FIELDS, *apart_by)
-    return drop_copies(parse_ledger(rows, policy)).drop("copies")
+    return with_row_digest(drop_copies(parse_ledger(rows, policy)).drop("copies"))
 
 
 @contextmanager

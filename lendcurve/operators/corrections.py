@@ -6,6 +6,8 @@ latest wins, so neither their order of arrival nor a repeated delivery matters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +66,33 @@ def before_and_after(
     ``old_seq`` and ``new_seq`` are a row's first position on each side, null where it is absent.
     Nearly all rows are on both sides, and this way they are parsed and shuffled only once.
     """
+    return first_positions(row_versions(ledger, log), ["old_seq", "new_seq"], policy)
+
+
+def row_versions(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """The raw rows of both ledgers, each with its position as ``old_seq``, ``new_seq`` or both."""
     position = F.col("row_seq")
     touched = corrected_positions(log).withColumn("touched", F.lit(True))
     originals = ledger.join(touched, "row_seq", "left").withColumns(
         {"old_seq": position, "new_seq": F.when(F.col("touched").isNull(), position)}
     )
     replacements = new_versions(winning_entries(log)).withColumn("new_seq", position)
-    rows = union_all([originals, replacements]).select("old_seq", "new_seq", *LEDGER_FIELDS)
+    return union_all([originals, replacements]).select("old_seq", "new_seq", *LEDGER_FIELDS)
+
+
+def first_positions(rows: DataFrame, positions: Sequence[str], policy: Policy) -> DataFrame:
+    """Parse and validate the distinct rows of several ledgers, each with a column of positions."""
     distinct = (
         cleaning.parse_ledger(rows, policy)
         .groupBy(*LEDGER_FIELDS)
-        .agg(F.min("old_seq").alias("old_seq"), F.min("new_seq").alias("new_seq"))
+        .agg(*(F.min(name).alias(name) for name in positions))
     )
     return cleaning.validate(computed_once(distinct), policy)
 
 
-def _side(both: DataFrame, position: str) -> DataFrame:
-    present = both.where(F.col(position).isNotNull())
+def rows_of_ledger(rows: DataFrame, position: str) -> DataFrame:
+    """Of `first_positions`, the validated rows of one ledger."""
+    present = rows.where(F.col(position).isNotNull())
     return present.select(F.col(position).alias("row_seq"), *LEDGER_FIELDS, "exclusion_reason")
 
 
@@ -88,7 +100,7 @@ def restated_points(both: DataFrame) -> DataFrame:
     """The curve points that corrections add, remove or change, from `before_and_after`."""
 
     def points(side: str) -> DataFrame:
-        entries = curves.curve_entries(_side(both, f"{side}_seq"))
+        entries = curves.curve_entries(rows_of_ledger(both, f"{side}_seq"))
         curve = curves.vintage_curves(*curves.split_totals(curves.cohort_totals(entries)))
         amounts = F.struct("period_collections", "cumulative_collections", "cohort_total_advance")
         multiple = F.col("cumulative_moic").alias(f"{side}_cumulative_moic")
@@ -123,12 +135,12 @@ def revisit_quarantine(both: DataFrame, log: DataFrame) -> DataFrame:
     The current fields are null for rows that were deleted or have become a copy of another.
     """
     reason = F.col("exclusion_reason")
-    quarantined = cleaning.rejected_rows(_side(both, "old_seq")).select(
+    quarantined = cleaning.rejected_rows(rows_of_ledger(both, "old_seq")).select(
         "row_seq", reason.alias("old_reason")
     )
     # A valid row that stands where it stood was never in quarantine, and need not be shuffled.
     of_interest = both.where(reason.isNotNull() | ~F.equal_null("old_seq", "new_seq"))
-    current = _side(of_interest, "new_seq").withColumn("present", F.lit(True))
+    current = rows_of_ledger(of_interest, "new_seq").withColumn("present", F.lit(True))
     outcome = (
         F.when(F.col("change_type") == DELETE, "deleted")
         .when(F.col("present").isNull(), "duplicate")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,28 +30,6 @@ def broadcast_paths(files: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(files) if row_count <= MAX_BROADCAST_PATHS else files
 
 
-def narrow_to(
-    stored: DataFrame, batch: DataFrame, columns: Sequence[str], batch_size: int
-) -> DataFrame:
-    """Skip stored rows that cannot equal any row of a batch, before a join shuffles them.
-
-    The batch's hashes are broadcast, so the result may hold a few rows too many but never too few.
-    For a batch too large for that, nothing is skipped.
-    """
-    if batch_size > MAX_BROADCAST_KEYS:
-        return stored
-    fingerprint = F.xxhash64(*map(quoted, columns))
-    wanted = F.broadcast(batch.select(fingerprint.alias("_wanted")))
-    return stored.join(wanted, fingerprint == F.col("_wanted"), "left_semi")
-
-
-def join_on_equal(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """Join on columns in which null equals null, keeping the left side's copy of them."""
-    renamed = {name: f"_other_{place}" for place, name in enumerate(columns)}
-    equal = [F.col(quoted(name)).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
 def salted_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.operators.batches import Batch, in_lookup_order
+from lendcurve.operators.batches import Batch
 from lendcurve.operators.frames import union_all
-from lendcurve.operators.joins import join_on_equal
+from lendcurve.operators.probes import in_digest_order, with_row_digest
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
 from lendcurve.policy import DEFAULT_POLICY, Policy
@@ -35,7 +35,7 @@ class MergedLedger:
                 F.lit("ledger").alias("origin"), F.col("row_seq").alias("first_seq"), *LEDGER_FIELDS
             )
             with self.store.step() as step:
-                step.replace("opening_rows", in_lookup_order(rows))
+                step.replace("opening_rows", in_digest_order(with_row_digest(rows)))
         return self
 
     def merge(self, feed: DataFrame) -> MergedLedger:
@@ -45,25 +45,27 @@ class MergedLedger:
 
     def merge_batch(self, step: Step, batch: Batch) -> None:
         """Append the rows of one batch that are new, or earlier than their stored entry."""
-        stored = batch.possible_copies(self.rows())
-        is_earlier = (F.col("origin") == "feed") & (F.col("row_seq") < F.col("first_seq"))
+        tables = (self.store.read(t) for t in ("opening_rows", "posted_rows") if self.store.has(t))
+        # A row of the opening ledger is never replaced, so it has no position to beat.
+        to_beat = F.min(F.when(F.col("origin") == "feed", F.col("first_seq")))
+        stored = (
+            batch.copies.candidates(union_all(tables))
+            .groupBy("digest")
+            .agg(F.count("*").alias("entries"), to_beat.alias("replaces"))
+        )
         entries = (
-            join_on_equal(batch.rows, stored, LEDGER_FIELDS, "left")
-            .where(F.col("origin").isNull() | is_earlier)
-            .select(
-                F.lit("feed").alias("origin"),
-                F.col("row_seq").alias("first_seq"),
-                *LEDGER_FIELDS,
-                F.col("first_seq").alias("replaces"),
-            )
+            batch.rows.join(stored, "digest", "left")
+            .where("entries IS NULL OR row_seq < replaces")
+            .withColumns({"origin": F.lit("feed"), "first_seq": F.col("row_seq")})
+            .select(*_COLUMNS, "replaces", "part", "digest")
         )
-        step.append("posted_rows", in_lookup_order(entries))
+        step.append("posted_rows", entries, layout=in_digest_order)
 
     def rows(self) -> DataFrame:
         """Every distinct row with its ``origin`` and its lowest position there, ``first_seq``."""
         tables = [self.store.read("opening_rows")]
         if self.store.has("posted_rows"):
             posted = self.store.read("posted_rows")
-            replaced = posted.select(F.col("replaces").alias("first_seq"))
+            replaced = posted.select(F.col("replaces").alias("first_seq")).dropna()
             tables.append(posted.join(replaced, "first_seq", "left_anti"))
         return union_all(table.select(*_COLUMNS) for table in tables)

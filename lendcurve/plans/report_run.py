@@ -6,6 +6,7 @@ started again. The ledger is parsed and deduplicated once for all eight.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -21,10 +22,10 @@ from lendcurve.operators.rules import rule_number
 from lendcurve.plans.book import SharedLoanBook
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.policy import DEFAULT_POLICY, Policy
-from lendcurve.sources import csv_ledger, csv_records
+from lendcurve.sources.csv_ledger import CsvLedger, with_further_columns
+from lendcurve.sources.csv_records import read_records
 from lendcurve.sources.files import child
 from lendcurve.sources.report_files import write_table
-from lendcurve.sources.scratch import checkpointed
 
 # The column that each table's control total sums. The matrices sum all their month columns.
 CONTROL_COLUMNS = {
@@ -73,31 +74,64 @@ def publish_report(
     Raises:
         LedgerSchemaError: If the ledger lacks a required column. Nothing is written then.
     """
-    book = SharedLoanBook(ledger, policy)
+    return _publish(SharedLoanBook(ledger, policy), output, file_format)
 
-    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        writes = [
-            partial(write_table, rows, child(output, name), file_format)
-            for name, rows in tables.items()
-        ]
-        return dict(zip(tables, side_by_side(ledger.sparkSession, *writes)))
 
+def _publish(
+    book: SharedLoanBook, output: str, file_format: str, further_names: Sequence[str] | None = None
+) -> Report:
     with cached(book.validated):
         raw, distinct = book.validated.agg(or_zero(F.sum("copies")), F.count("*")).first()
-        row_tables, cohort_tables = side_by_side(
-            ledger.sparkSession,
-            lambda: write(_row_tables(book, in_order=file_format == "csv")),
-            lambda: write(_cohort_tables(book.compute_curves())),
-        )
-    return Report(row_tables | cohort_tables, raw_rows=raw, duplicate_rows=raw - distinct)
+        tables = publish_tables(book, output, file_format, further_names)
+    return Report(tables, raw_rows=raw, duplicate_rows=raw - distinct)
+
+
+def publish_tables(
+    book: SharedLoanBook, output: str, file_format: str, further_names: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Write the eight tables of a book whose validated rows are cached or stored."""
+    row_tables, cohort_tables = side_by_side(
+        book.raw.sparkSession,
+        lambda: publish_rows(book, output, file_format, further_names),
+        lambda: write_tables(_cohort_tables(book.compute_curves()), output, file_format),
+    )
+    return row_tables | cohort_tables
+
+
+def publish_rows(
+    book: SharedLoanBook, output: str, file_format: str, further_names: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Write the cleaned and the excluded rows.
+
+    ``further_names`` are those of the kept CSV columns, which are written but not read back.
+    """
+    tables = {"cleaned_installments": book.cleaned, "excluded_rows": book.excluded}
+    if file_format == "csv":
+        tables["cleaned_installments"] = book.cleaned.orderBy("row_seq")
+        tables["excluded_rows"] = book.excluded.orderBy(rule_number(book.policy), "row_seq")
+    if further_names is None:
+        return write_tables(tables, output, file_format)
+    wide = {name: with_further_columns(rows, further_names) for name, rows in tables.items()}
+    written = write_tables(wide, output, file_format)
+    return {name: _without_last(rows, len(further_names)) for name, rows in written.items()}
+
+
+def write_tables(
+    tables: dict[str, DataFrame], output: str, file_format: str
+) -> dict[str, DataFrame]:
+    """Write tables side by side to folders of their names, and read them back."""
+    writes = [
+        partial(write_table, rows, child(output, name), file_format)
+        for name, rows in tables.items()
+    ]
+    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, *writes)))
 
 
-def _row_tables(book: SharedLoanBook, in_order: bool) -> dict[str, DataFrame]:
-    cleaned, excluded = book.cleaned, book.excluded
-    if in_order:
-        cleaned = cleaned.orderBy("row_seq")
-        excluded = excluded.orderBy(rule_number(book.policy), "row_seq")
-    return {"cleaned_installments": cleaned, "excluded_rows": excluded}
+def _without_last(rows: DataFrame, count: int) -> DataFrame:
+    """Drop columns by position, since their names may equal those of others."""
+    places = [f"_{place}" for place in range(len(rows.columns))]
+    kept = len(places) - count
+    return rows.toDF(*places).select(places[:kept]).toDF(*rows.columns[:kept])
 
 
 def _cohort_tables(book: SharedLoanBook) -> dict[str, DataFrame]:
@@ -116,24 +150,23 @@ def _cohort_tables(book: SharedLoanBook) -> dict[str, DataFrame]:
     }
 
 
-def load_csv_ledger(
+def load_csv_files(
     spark: SparkSession,
     source: str,
-    set_aside_folder: str,
-    policy: Policy = DEFAULT_POLICY,
+    output: str,
+    keep_columns: bool = False,
     require_ledger: bool = False,
-) -> DataFrame:
-    """Read a CSV file or folder as one raw ledger, recording what could not be loaded and why.
+) -> CsvLedger:
+    """Read a CSV file or folder, and write what cannot be loaded to ``output/set_aside``.
 
     With ``require_ledger``, input without a single accepted file raises `LedgerSchemaError`
     instead of giving an empty ledger, whose report would replace a good one.
     """
-    records = csv_records.read_records(spark, source)
-    reviewed = checkpointed(csv_ledger.review(records))
+    files = CsvLedger(read_records(spark, source), keep_columns)
     if require_ledger:
-        csv_ledger.require_a_ledger_file(reviewed)
-    write_table(csv_ledger.set_aside(reviewed), set_aside_folder, "csv")
-    return csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records, policy), reviewed)
+        files.require_a_ledger_file()
+    write_table(files.set_aside, child(output, "set_aside"), "csv")
+    return files
 
 
 def publish_csv_report(
@@ -141,8 +174,10 @@ def publish_csv_report(
     source: str,
     output: str,
     policy: Policy = DEFAULT_POLICY,
+    keep_columns: bool = False,
     require_ledger: bool = False,
 ) -> Report:
-    """Run the whole job from CSV to CSV. Refused files and records go to ``output/set_aside``."""
-    ledger = load_csv_ledger(spark, source, child(output, "set_aside"), policy, require_ledger)
-    return publish_report(ledger, output, "csv", policy)
+    """Run the whole job from CSV to CSV; see `load_csv_files` and `CsvLedger` for the options."""
+    files = load_csv_files(spark, source, output, keep_columns, require_ledger)
+    book = SharedLoanBook(files.as_one_ledger(), policy)
+    return _publish(book, output, "csv", files.further_names() if keep_columns else None)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from lendcurve.functions.money import total
 from lendcurve.operators import cleaning, curves
-from lendcurve.operators.batches import Batch, in_lookup_order
+from lendcurve.operators.batches import Batch
 from lendcurve.operators.frames import cached, union_all
-from lendcurve.operators.joins import narrow_to
 from lendcurve.operators.loans import loan_terms
+from lendcurve.operators.probes import in_digest_order, in_loan_order, with_row_digest
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
 from lendcurve.plans.parallel import side_by_side
@@ -49,8 +49,8 @@ class Changes:
 class RunningBook(ABC):
     """Reduces each batch to its `Changes`, from which a subclass updates its results.
 
-    The store holds three append-only tables: the distinct ``payments`` seen so far, the terms of
-    ``loans``, and the ``quarantine`` of invalid rows with their reason.
+    The store holds three append-only tables: the digests of the payments and invalid rows ``seen``
+    so far, the terms of ``loans``, and the ``quarantine`` of invalid rows with their reason.
     """
 
     def __init__(self, store: TableStore, policy: Policy = DEFAULT_POLICY) -> None:
@@ -67,9 +67,9 @@ class RunningBook(ABC):
             book = LoanBook(ledger.select("row_seq", *LEDGER_FIELDS), self.policy)
             with cached(book.validated) as validated, self.store.step() as step:
                 validated.count()
-                payments, loans, invalid = _entries(validated, from_feed=False)
                 nothing = F.when(F.lit(False), F.struct(*_TERMS))
-                self._record(step, payments, loans.withColumn("replaced", nothing), invalid)
+                loans = _loans(validated, from_feed=False).withColumn("replaced", nothing)
+                self._record(step, with_row_digest(_worth_noting(validated)), loans)
         return self
 
     def apply(self, feed: DataFrame) -> Self:
@@ -79,38 +79,38 @@ class RunningBook(ABC):
 
     def apply_batch(self, step: Step, batch: Batch) -> None:
         """Take in one batch of the feed."""
-        validated = cleaning.validate(batch.rows, self.policy)
-        payments, loans, invalid = _entries(validated, from_feed=True)
-
-        def unseen(table: str, rows: DataFrame) -> DataFrame:
-            return batch.unseen(rows, self.store.read(table))
-
         # Even a row seen before can become a loan's first, if it now has a lower feed_seq.
-        mentioned = narrow_to(self.store.read("loans"), batch.rows, ["asset_id"], batch.size)
-        known = _first_terms(mentioned, "replaced")
-        is_earlier = F.struct(*_TERMS) < F.col("replaced")
-        loans = loans.join(known, "asset_id", "left").where(F.col("replaced").isNull() | is_earlier)
-        self._record(step, unseen("payments", payments), loans, unseen("quarantine", invalid))
-
-    def _record(self, step: Step, paid: DataFrame, loans: DataFrame, invalid: DataFrame) -> None:
-        new_payments, new_loans, _ = side_by_side(
+        offered = _loans(cleaning.validate(batch.rows, self.policy), from_feed=True)
+        known = _first_terms(batch.loans.candidates(self.store.read("loans")), "replaced")
+        is_news = F.col("replaced").isNull() | (F.struct(*_TERMS) < F.col("replaced"))
+        unseen = cleaning.validate(batch.unseen(self.store.read("seen")), self.policy)
+        with cached(_worth_noting(unseen)) as rows:
+            self._record(step, rows, offered.join(known, "asset_id", "left").where(is_news))
+
+    def _record(self, step: Step, rows: DataFrame, loans: DataFrame) -> None:
+        is_opening = not self.store.has("loans")
+        plain = rows.select("row_seq", *LEDGER_FIELDS, "exclusion_reason")
+        invalid = cleaning.rejected_rows(plain).withColumn("from_feed", F.lit(not is_opening))
+
+        def loans_then_results() -> None:
+            new_loans = step.append("loans", loans, layout=in_loan_order)
+            self.update_results(step, Changes(cleaning.accepted_rows(plain), new_loans, is_opening))
+
+        side_by_side(
             self.store.spark,
-            lambda: step.append("payments", in_lookup_order(paid)),
-            lambda: step.append("loans", loans),
+            loans_then_results,
+            lambda: step.append("seen", rows.select("part", "digest"), layout=in_digest_order),
             lambda: step.append("quarantine", invalid),
         )
-        self.update_results(step, Changes(new_payments, new_loans, not self.store.has("loans")))
-
-
-def _entries(validated: DataFrame, from_feed: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What distinct validated rows offer to the payments, loans and quarantine tables."""
-    accepted = cleaning.accepted_rows(validated)
-    origin = {"from_feed": F.lit(from_feed)}
-    return (
-        cleaning.positive_payments(accepted).drop("row_seq"),
-        loan_terms(accepted).withColumns(origin),
-        cleaning.rejected_rows(validated).withColumns(origin),
-    )
+
+
+def _worth_noting(validated: DataFrame) -> DataFrame:
+    """The rows that must not count twice. A valid unpaid row only states its loan's terms."""
+    return validated.where("payment_amount > 0 OR exclusion_reason IS NOT NULL")
+
+
+def _loans(validated: DataFrame, from_feed: bool) -> DataFrame:
+    return loan_terms(cleaning.accepted_rows(validated)).withColumn("from_feed", F.lit(from_feed))
 
 
 def _first_terms(entries: DataFrame, name: str) -> DataFrame:

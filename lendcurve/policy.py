@@ -20,8 +20,6 @@ class Policy:
         top_k: How many of the best cohorts the portfolio summary adds up.
         keep_sign: Read a leading dash as a minus, so that refunds are negative.
         extra_date_formats: Spark datetime patterns to try after the built-in layouts.
-        text_ids: Take loan ids in CSV files as they are written. Otherwise they must be whole
-            numbers, ``007`` is 7, and anything else counts as missing.
     """
 
     max_mob: int = 24
@@ -32,7 +30,6 @@ class Policy:
     top_k: int = 3
     keep_sign: bool = False
     extra_date_formats: tuple[str, ...] = ()
-    text_ids: bool = False
 
     def __post_init__(self) -> None:
         # Thresholds are compared with exact amounts, so 1.3 must not stay a binary fraction.

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcurve.plans.report_run import load_csv_ledger, publish_csv_report, publish_report
+from lendcurve.plans.cleaning_run import clean_csv_files
+from lendcurve.plans.report_run import load_csv_files, publish_csv_report, publish_report
 from lendcurve.queries.inputs import load_ledger, upload_folder
-from lendcurve.queries.outputs import output_folder, write_side_output
+from lendcurve.queries.outputs import output_folder
 from lendcurve.schema import LEDGER_FIELDS
 from lendcurve.sources import csv_ledger, csv_records
+from lendcurve.sources.csv_ledger import FURTHER
 from lendcurve.sources.tables import read_table, spread_over_cores
 from lendcurve.sources.uploads import export_id_of
 
@@ -34,31 +36,41 @@ def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads, read from a folder, as a raw ledger whose ``row_seq`` keeps their order."""
-    return load_csv_ledger(spark, upload_folder(spark, data_dir), output_folder(spark, "set_aside"))
+    source, output = upload_folder(spark, data_dir), output_folder(spark, "csv_scan")
+    return load_csv_files(spark, source, output).as_one_ledger()
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads' records, read from a folder. What cannot be loaded is written with a reason."""
-    records = csv_records.read_records(spark, upload_folder(spark, data_dir))
-    write_side_output(csv_ledger.set_aside(csv_ledger.review(records)), "set_aside")
+    source, output = upload_folder(spark, data_dir), output_folder(spark, "export_ingest")
     export_id = export_id_of(F.col("source")).alias("export_id")
-    return csv_ledger.ledger_rows(records).select(export_id, "record_no", *LEDGER_FIELDS)
+    return load_csv_files(spark, source, output).rows.select(export_id, "record_no", *LEDGER_FIELDS)
+
+
+def export_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the uploads to CSV with every further column under its own name, and give the rows."""
+    source, output = upload_folder(spark, data_dir), output_folder(spark, "export_cleaning")
+    named = F.transform(FURTHER, lambda field: F.concat_ws("=", field["name"], field["value"]))
+    listed = F.when(F.size(FURTHER) > 0, F.array_join(named, "|"))
+    cleaned = clean_csv_files(spark, source, output).cleaned
+    return cleaned.withColumn(FURTHER, listed).drop("row_seq")
 
 
 def csv_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report from the uploaded CSV files to CSV tables, and count what was written."""
-    source, output = upload_folder(spark, data_dir), output_folder(spark, "report")
+    source, output = upload_folder(spark, data_dir), output_folder(spark, "csv_report")
     manifest = publish_csv_report(spark, source, output).manifest()
     return manifest.select("table_name", "row_count", "cohort_count")
 
 
 def ledger_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's eight result tables as Parquet, with a control total for each."""
-    report = publish_report(load_ledger(spark, data_dir), output_folder(spark, "report"))
+    report = publish_report(load_ledger(spark, data_dir), output_folder(spark, "ledger_report"))
     return report.manifest().select("table_name", "row_count", "control_total")
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's eight result tables as CSV, and count the records in each."""
-    report = publish_report(load_ledger(spark, data_dir), output_folder(spark, "report"), "csv")
+    output = output_folder(spark, "report_sink")
+    report = publish_report(load_ledger(spark, data_dir), output, "csv")
     return report.manifest().select("table_name", "row_count")

@@ -9,10 +9,11 @@ from lendcurve.operators.frames import amounts_as_double
 from lendcurve.plans.cohort_ledger import CohortLedger
 from lendcurve.plans.corrected_ledger import CorrectedLedger
 from lendcurve.plans.merged_ledger import MergedLedger
+from lendcurve.plans.period_close import close_period
 from lendcurve.plans.quarantine import release_quarantine
 from lendcurve.plans.running_book import RunningCurves
 from lendcurve.queries.inputs import load_corrections, load_ledger
-from lendcurve.queries.outputs import open_store, write_side_output
+from lendcurve.queries.outputs import open_store, output_folder, write_side_output
 from lendcurve.sources.tables import read_table
 
 
@@ -59,3 +60,10 @@ def ledger_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each corrected row with its period of validity, written as a table."""
     ledger, log = read_table(spark, data_dir, "installments"), load_corrections(spark, data_dir)
     return write_side_output(corrections.row_history(ledger, log), "row_history")
+
+
+def period_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected and posted ledger, and explain each cohort's move since the opening."""
+    ledger, log = load_ledger(spark, data_dir), load_corrections(spark, data_dir)
+    feed = read_table(spark, data_dir, "installment_feed")
+    return close_period(ledger, log, feed, output_folder(spark, "period_close"))

@@ -3,7 +3,7 @@
 Quoted fields may hold line breaks, so a task in the middle of a file cannot tell whether its first
 line begins a record. Each chunk of lines is therefore summed up for both cases. A window over
 those summaries settles which case holds and how many records precede the chunk. Only the records
-that straddle two chunks are shuffled.
+that straddle two chunks are shuffled, and a record may do so only if its quote is known to close.
 """
 
 from __future__ import annotations
@@ -15,29 +15,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcurve.functions.csv_text import ends_inside_quotes, header_layout, split_records
+from lendcurve.functions.csv_text import ends_open_field, header_layout, split_records
 from lendcurve.functions.money import or_zero
 from lendcurve.operators.frames import computed_once, union_all
 from lendcurve.operators.joins import broadcast_paths
 from lendcurve.sources.scratch import checkpointed
 
+# A quote that stays open for longer than this is taken for a stray one, whatever follows.
+MAX_FIELD_BYTES = 64 * 1024 * 1024
+
 _CHUNK = ["source", "block", "part"]
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """The records of a scan of ``source``, ``block`` (where the split starts) and ``line``."""
     chunks = lines.mapInArrow(_join_lines, "source string, block bigint, part bigint, text string")
-    chunks = checkpointed(_with_summaries(chunks))
-    starts = checkpointed(_settle(chunks))
-    chunk_count = starts.count()
+    chunks = checkpointed(chunks)
+    outlook = checkpointed(_outlook(chunks))
+    chunk_count = outlook.count()
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        return chunks.join(broadcast_paths(wanted, chunk_count), _CHUNK)
 
     def pieces(wanted: DataFrame) -> DataFrame:
-        return _pieces(chunks.join(broadcast_paths(wanted, chunk_count), _CHUNK))
+        return _pieces(with_text(wanted))
 
+    starts = checkpointed(_settle(_with_summaries(with_text(outlook))))
     is_header = F.col("record_no") == 0
     in_order = F.sort_array(F.collect_list(F.struct("block", "part", "record")))
-    # Only a quote that is never closed leaves the last chunk's line end in a record.
-    joined = F.regexp_replace(F.array_join(in_order["record"], ""), r"\n\z", "")
+    joined = F.array_join(in_order["record"], "")
     headers_and_straddlers = checkpointed(
         pieces(starts.where("enters_open OR leaves_open OR records_before = 0"))
         .where(F.col("is_partial") | is_header)
@@ -60,23 +66,48 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield firsts.append_column("part", [part] * len(texts)).append_column("text", texts)
 
 
-def _records(enters_open: Column) -> Column:
-    """A chunk's records. Inside a quoted field, a quote put in front stands for the one before."""
-    return split_records(F.concat(F.when(enters_open, '"').otherwise(""), "text", F.lit("\n")))
+def _outlook(chunks: DataFrame) -> DataFrame:
+    """Per chunk: whether a field that it left open would be ended by a quote, ``closes_later``."""
+    backwards = Window.partitionBy("source").orderBy(F.desc("block"), F.desc("part"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends_open_field(F.concat("text", F.lit("\n")))
+    quotes = chunks.select(*_CHUNK, ends.alias("ends"), F.octet_length("text").alias("size"))
+    closing = F.when(F.col("ends").isNotNull(), F.struct("ends", "rest"))
+    ahead = quotes.withColumn("rest", F.sum("size").over(backwards)).withColumn(
+        "next", F.last(closing, ignorenulls=True).over(later)
+    )
+    is_near = F.col("rest") - F.col("size") - F.col("next.rest") <= MAX_FIELD_BYTES
+    closes_later = F.coalesce(F.col("next.ends") & is_near, F.lit(False))
+    return ahead.select(*_CHUNK, closes_later.alias("closes_later"))
+
+
+def _cut(enters_open: Column) -> Column:
+    """A chunk's records, with quotes at its ends that stand in for those in other chunks."""
+    before, after = (F.when(on, '"').otherwise("") for on in (enters_open, F.col("closes_later")))
+    return split_records(F.concat(before, "text", F.lit("\n"), after))
+
+
+def _leaves_open(cut: str) -> Column:
+    """A closing stand-in that has nothing to close becomes a last record of its own."""
+    return F.col("closes_later") & (F.try_element_at(cut, F.lit(-1)) != '"')
+
+
+def _record_count(cut: str) -> Column:
+    return F.array_size(cut) - (F.col("closes_later") & ~_leaves_open(cut)).cast("int")
 
 
 def _with_summaries(chunks: DataFrame) -> DataFrame:
     """Add, for both ways of entering a chunk, how many records it begins and how it is left."""
     cases = {"if_closed": False, "if_open": True}
-    cut = chunks.withColumns({case: _records(F.lit(is_open)) for case, is_open in cases.items()})
-    summaries = {}
-    for case, is_open in cases.items():
-        ends_open = ends_inside_quotes(F.try_element_at(case, F.lit(-1)))
-        summaries[case] = F.struct(
-            (F.array_size(case) - int(is_open)).alias("begun"),
-            F.coalesce(ends_open, F.lit(False)).alias("leaves_open"),
+    cut = chunks.withColumns({case: _cut(F.lit(is_open)) for case, is_open in cases.items()})
+    summaries = {
+        case: F.struct(
+            (_record_count(case) - int(is_open)).alias("begun"),
+            _leaves_open(case).alias("leaves_open"),
         )
-    return computed_once(cut).withColumns(summaries)
+        for case, is_open in cases.items()
+    }
+    return computed_once(cut.drop("text")).withColumns(summaries)
 
 
 def _settle(chunks: DataFrame) -> DataFrame:
@@ -96,6 +127,7 @@ def _settle(chunks: DataFrame) -> DataFrame:
         .withColumn("enters_open", state % 2 == 1)
         .select(
             *_CHUNK,
+            "closes_later",
             "enters_open",
             case["leaves_open"].alias("leaves_open"),
             or_zero(F.sum(case["begun"]).over(earlier)).alias("records_before"),
@@ -106,17 +138,19 @@ def _settle(chunks: DataFrame) -> DataFrame:
 def _pieces(chunks: DataFrame) -> DataFrame:
     """The numbered records of settled chunks; ``is_partial`` marks those that go on in another."""
     enters_open, place = F.col("enters_open"), F.col("place")
-    cut = computed_once(chunks.withColumn("records", _records(enters_open)).drop("text"))
+    cut = computed_once(chunks.withColumn("records", _cut(enters_open)).drop("text"))
     continues = enters_open & (place == 0)
     breaks_off = F.col("leaves_open") & (place == F.col("record_count") - 1)
-    without_stand_in = F.substr("record", F.lit(2))
+    front, back = continues.cast("int"), breaks_off.cast("int")
+    without_stand_ins = F.substring("record", 1 + front, F.length("record") - front - back)
     return (
-        cut.withColumn("record_count", F.array_size("records"))
+        cut.withColumn("record_count", _record_count("records"))
         .select("*", F.posexplode("records").alias("place", "record"))
+        .where(place < F.col("record_count"))
         .withColumns(
             {
                 "record_no": F.col("records_before") + place - enters_open.cast("int"),
-                "record": F.when(continues, without_stand_in).otherwise(F.col("record")),
+                "record": F.when(front + back > 0, without_stand_ins).otherwise(F.col("record")),
                 "is_partial": continues | breaks_off,
             }
         )

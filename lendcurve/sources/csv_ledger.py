@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendcurve.functions.csv_text import field_value, header_name, split_fields, unquote
-from lendcurve.functions.text import strip
+from lendcurve.functions.csv_text import (
+    field_value,
+    header_name,
+    is_left_open,
+    split_fields,
+    unquote,
+)
+from lendcurve.functions.text import quoted, strip
 from lendcurve.operators.cleaning import LedgerSchemaError
 from lendcurve.operators.frames import computed_once
 from lendcurve.operators.joins import MAX_BROADCAST_PATHS, salted_lookup
 from lendcurve.operators.ordering import OrderedGroups
-from lendcurve.policy import DEFAULT_POLICY, Policy
-from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
+from lendcurve.schema import REQUIRED_HEADERS
+from lendcurve.sources.scratch import checkpointed
 from lendcurve.sources.uploads import export_id_of
 
+# Holds a row's further fields when they keep their names, as `name` and `value` in name order.
+FURTHER = "further_fields"
+MAX_FURTHER_COLUMNS = 2000
+
 
 def _has_all_columns() -> Column:
     return ~F.array_contains("layout.places", 0)
@@ -63,88 +74,110 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def review(records: DataFrame) -> DataFrame:
-    """A short account of what can be loaded: ``source``, ``record_no``, ``reason`` and ``record``.
+class CsvLedger:
+    """Records that are cut into fields once, and stored with the reason, if any, not to load them.
 
-    The header of each refused file and each overlong record has a row with its reason. Each
-    accepted file has one row without a reason, with the number of its last loadable record.
+    A short record has nulls for what it lacks. A loan id is any text; one of digits alone loses its
+    leading zeros. Further columns are joined into ``remark``, or with ``keep_columns`` kept under
+    their names in `FURTHER`.
     """
-    refusal = F.concat(F.lit("Missing columns: "), _missing_columns())
-    reason = F.when(~_has_all_columns(), refusal).when(
-        _is_overlong(split_fields(F.col("record"))), "More fields than the header"
-    )
-    culprit = F.when(F.col("reason").isNotNull(), F.struct("record_no", "record"))
-    return (
-        records.where(_has_all_columns() | (F.col("record_no") == 0))
-        .withColumn("reason", reason)
-        .groupBy("source", "reason", culprit.alias("culprit"))
-        .agg(F.max("record_no").cast("bigint").alias("record_no"))
-        .select("source", "record_no", "reason", "culprit.record")
-    )
 
-
-def set_aside(reviewed: DataFrame) -> DataFrame:
-    """The part of a `review` that is not loaded."""
-    return reviewed.where(F.col("reason").isNotNull())
+    def __init__(self, records: DataFrame, keep_columns: bool = False) -> None:
+        is_header, fields = F.col("record_no") == 0, F.col("fields")
+        reason = (
+            F.when(~_has_all_columns(), F.concat(F.lit("Missing columns: "), _missing_columns()))
+            .when(~is_header & is_left_open(F.element_at(fields, -1)), "A quote is never closed")
+            .when(_is_overlong(fields), "More fields than the header")
+        )
+        wanted = records.where(_has_all_columns() | is_header)
+        cut = computed_once(wanted.withColumn("fields", split_fields(F.col("record"))))
+        values = _ledger_fields(keep_columns)
+        self._fields = list(values)
+        self._records = checkpointed(
+            cut.withColumn("reason", reason).select(
+                "source",
+                F.col("record_no").cast("bigint"),
+                "reason",
+                F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
+                F.when(is_header, F.col("layout.named.name")).alias("names"),
+                *(value.alias(name) for name, value in values.items()),
+            )
+        )
+        self._loadable = self._records.where(F.col("reason").isNull())
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """The header of each refused file, and each broken or overlong record, with the reason."""
+        return self._records.dropna(subset="reason").select(*self._records.columns[:4])
+
+    @property
+    def rows(self) -> DataFrame:
+        """The loadable records as ``source``, ``record_no`` and the seven raw ledger fields."""
+        return self._loadable.where("record_no > 0").select("source", "record_no", *self._fields)
+
+    def require_a_ledger_file(self) -> None:
+        """Raise `LedgerSchemaError` unless at least one file was accepted."""
+        if self._loadable.isEmpty():
+            refusal = self.set_aside.first()
+            problem = f"{refusal.source}: {refusal.reason}" if refusal else "All are empty."
+            raise LedgerSchemaError(f"no file is a ledger. {problem}")
+
+    def further_names(self) -> list[str]:
+        """The sorted names of the accepted files' further columns."""
+        found = self._loadable.select(F.explode("names")).distinct().take(MAX_FURTHER_COLUMNS + 1)
+        if len(found) > MAX_FURTHER_COLUMNS:
+            raise LedgerSchemaError(f"the files have over {MAX_FURTHER_COLUMNS} further columns")
+        return sorted(name for (name,) in found)
+
+    def as_one_ledger(self, *places: Column) -> DataFrame:
+        """The rows with a ``row_seq`` that runs through all files, and any ``places`` of them.
+
+        Uploads follow their export id and other files their path.
+        """
+        files = self._loadable.groupBy("source").agg(F.max("record_no").alias("records"))
+        order = [export_id_of(F.col("source")).asc_nulls_last(), "source"]
+        ordered = OrderedGroups(files, [], order)
+        ends = ordered.sum_so_far("end", F.col("records")).rows
+        starts = ends.select("source", (F.col("end") - F.col("records")).alias("start"))
+        if ordered.source.count() <= MAX_BROADCAST_PATHS:
+            placed = self.rows.join(F.broadcast(starts), "source")
+        else:
+            placed = salted_lookup(self.rows, starts, "source", spread_by="record_no")
+        row_seq = (F.col("start") + F.col("record_no")).alias("row_seq")
+        return placed.select(row_seq, *places, *self._fields)
+
+
+def with_further_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `FURTHER` by a column for each name, for writing. A name may equal another's."""
+    others = [quoted(name) for name in rows.columns if name != FURTHER]
+    by_name = F.map_from_entries(FURTHER)
+    return rows.select(*others, *(by_name[F.lit(name)].alias(name) for name in names))
 
 
 def _value_at(place: Column) -> Column:
-    return field_value(F.get("fields", place - 1))
+    return field_value(F.get("fields", place.cast("int") - 1))
 
 
 @cache
-def _ledger_fields(text_ids: bool) -> tuple[Column, ...]:
+def _ledger_fields(keep_columns: bool) -> dict[str, Column]:
     places = F.col("layout.places")
     values = {name: _value_at(places[index]) for index, name in enumerate(REQUIRED_HEADERS)}
     asset_id = F.trim(values["asset_id"])
-    if text_ids:
-        values["asset_id"] = F.when(asset_id != "", asset_id)
-    else:
-        values["asset_id"] = F.when(asset_id.rlike(r"\A\d{1,18}\z"), asset_id.cast("bigint"))
-    values["remark"] = _further_fields_joined()
-    return tuple(value.alias(name) for name, value in values.items())
+    unpadded = F.regexp_replace(asset_id, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
+    values["asset_id"] = F.when(asset_id.startswith("0"), unpadded).when(asset_id != "", asset_id)
+    further = {FURTHER: _further_by_name()} if keep_columns else {"remark": _further_joined()}
+    return values | further
 
 
-def _further_fields_joined() -> Column:
+def _further_joined() -> Column:
     further = F.col("layout.further")
     several = F.nullif(F.array_join(F.transform(further, _value_at), "|"), F.lit(""))
     # Lambdas are interpreted, so the usual single further column is read without one.
     return F.when(F.array_size(further) > 1, several).otherwise(_value_at(F.get(further, 0)))
 
 
-def ledger_rows(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The loadable records as ``source``, ``record_no`` and the seven raw ledger fields.
-
-    A short record has nulls for what it lacks. All further columns are joined into ``remark``.
-    """
-    data = records.where((F.col("record_no") > 0) & _has_all_columns())
-    cut = data.withColumn("fields", split_fields(F.col("record"))).drop("record")
-    return (
-        computed_once(cut)
-        .where(~_is_overlong(F.col("fields")))
-        .select("source", F.col("record_no").cast("bigint"), *_ledger_fields(policy.text_ids))
-    )
-
-
-def require_a_ledger_file(reviewed: DataFrame) -> None:
-    """Raise `LedgerSchemaError` unless a `review` has accepted at least one file."""
-    if reviewed.where(F.col("reason").isNull()).isEmpty():
-        refusal = reviewed.first()
-        problem = f"{refusal.source}: {refusal.reason}" if refusal else "All are empty."
-        raise LedgerSchemaError(f"no file is a ledger. {problem}")
+def _further_by_name() -> Column:
+    def field(column: Column) -> Column:
+        return F.struct(column["name"].alias("name"), _value_at(column["place"]).alias("value"))
 
-
-def as_one_ledger(rows: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Turn ``source`` and ``record_no`` into a ``row_seq`` that runs through all files.
-
-    Uploads follow their export id and other files their path. ``reviewed`` should be stored.
-    """
-    files = reviewed.where(F.col("reason").isNull()).select("source", "record_no")
-    order = [export_id_of(F.col("source")).asc_nulls_last(), "source"]
-    ends = OrderedGroups(files, [], order).sum_so_far("end", F.col("record_no")).rows
-    starts = ends.select("source", (F.col("end") - F.col("record_no")).alias("start"))
-    if files.count() <= MAX_BROADCAST_PATHS:
-        placed = rows.join(F.broadcast(starts), "source")
-    else:
-        placed = salted_lookup(rows, starts, "source", spread_by="record_no")
-    return placed.select((F.col("start") + F.col("record_no")).alias("row_seq"), *LEDGER_FIELDS)
+    return F.filter(F.transform("layout.named", field), lambda each: each["value"].isNotNull())

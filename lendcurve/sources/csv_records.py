@@ -23,11 +23,19 @@ _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The records of a file, of all files under a folder, or of a list of either."""
     files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    records = records_of_texts(whole_texts(files))
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_read_whole())
-    if lines.isEmpty():
+    return records_of_files(whole_texts(files), files.where(~is_read_whole()))
+
+
+def records_of_files(small: DataFrame, large: DataFrame) -> DataFrame:
+    """The records of files given as ``source`` and ``text``, and of others given by ``path``."""
+    records = records_of_texts(small)
+    literal_path = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
+    # A listing can name a file twice: Spark does so when another's name looks like a pattern.
+    paths = sorted({path for (path,) in large.select(literal_path).collect()})
+    if not paths:
         return records
     block = F.col("_metadata.file_block_start").alias("block")
+    lines = small.sparkSession.read.text(paths, lineSep="\n")
     located = lines.select(_source(), block, F.col("value").alias("line"))
     return records.unionByName(records_of_lines(located))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from lendcurve.sources.files import Files
 
@@ -37,4 +40,15 @@ def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> D
     options = _OPTIONS[file_format]
     rows.write.format(file_format).options(**options).mode("overwrite").save(folder)
     reader = rows.sparkSession.read.format(file_format).options(**options)
-    return reader.schema(rows.schema).load(folder)
+    return reader.schema(_with_distinct_names(rows.schema)).load(folder).toDF(*rows.columns)
+
+
+def _with_distinct_names(schema: StructType) -> StructType:
+    """A CSV header may have names that are equal but for case; the schema to read it may not."""
+    uses = Counter(name.lower() for name in schema.names)
+    return StructType(
+        [
+            field if uses[field.name.lower()] == 1 else StructField(f"_c{place}", field.dataType)
+            for place, field in enumerate(schema)
+        ]
+    )

@@ -108,18 +108,20 @@ class Step:
         table: str,
         rows: DataFrame,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        layout: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Add ``rows`` to a table, and return them as read back from their files.
 
         When appends have piled up, all but the first, which is usually a large opening load, are
         rewritten as one folder. ``compact`` may then shrink them to fewer, equivalent rows.
+        ``layout`` arranges whatever is written.
         """
         if self.store.has(table) and len(self.store.folders(table)) >= MAX_APPENDS:
             small = list(self.store.folders(table))[1:]
             for part in small:
                 del self._tables[table]["parts"][part]
-            self._add(table, small[-1], compact(self.store.read(table, small)))
-        return self._add(table, str(self.number), rows)
+            self._add(table, small[-1], layout(compact(self.store.read(table, small))))
+        return self._add(table, str(self.number), layout(rows))
 
     def replace_parts(
         self, table: str, rows: DataFrame, part_of_row: Column, replaced: Iterable[str] = ()

@@ -15,7 +15,7 @@ from lendcurve.operators import reports
 from lendcurve.operators.batches import as_batch
 from lendcurve.operators.cleaning import loan_rows
 from lendcurve.operators.frames import amounts_as_double, cached, union_all
-from lendcurve.operators.joins import broadcast_keys
+from lendcurve.operators.probes import Probe, in_loan_order
 from lendcurve.operators.series import running_total
 from lendcurve.plans.running_book import Changes, RunningBook, RunningCurves, current_terms
 from lendcurve.sources.store import Step
@@ -73,6 +73,7 @@ class LoanMilestones(StreamingBook):
             .groupBy("asset_id", day_of("payment_date").alias("day"))
             .agg(total("payment_amount").alias("cash"))
             .withColumn("is_opening", F.lit(changes.is_opening)),
+            layout=in_loan_order,
         )
         if changes.is_opening:
             nothing_yet = self._milestones(new_days, changes.loans).where(F.lit(False))
@@ -81,11 +82,10 @@ class LoanMilestones(StreamingBook):
 
         ids = union_all(rows.select("asset_id") for rows in (new_days, changes.loans)).distinct()
         with cached(ids):
-            touched = broadcast_keys(ids, ids.count())
+            touched = Probe.for_loans(ids)
 
             def with_history(table: str, new: DataFrame) -> DataFrame:
-                stored = self.store.read(table).join(touched, "asset_id", "left_semi")
-                return union_all([new, stored])
+                return union_all([new, touched.matches(self.store.read(table))])
 
             terms = current_terms(with_history("loans", changes.loans))
             days = with_history("loan_days", new_days)
@@ -124,5 +124,5 @@ class LoanMilestones(StreamingBook):
         )
 
     def result(self) -> DataFrame:
-        current = latest_revisions(self.store.read("milestones")).drop("revision")
+        current = latest_revisions(self.store.read("milestones")).drop("revision", "part")
         return current.where(F.col("reached_on").isNotNull())

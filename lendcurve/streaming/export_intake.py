@@ -10,14 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendcurve.functions.money import TOTAL, total
 from lendcurve.operators import cleaning
-from lendcurve.operators.batches import Batch, in_lookup_order
+from lendcurve.operators.batches import Batch
 from lendcurve.operators.curves import CURVE_KEY
 from lendcurve.operators.frames import cached, union_all
+from lendcurve.operators.probes import in_digest_order, with_row_digest
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import LEDGER_FIELDS
-from lendcurve.sources import csv_ledger, csv_records
+from lendcurve.sources import csv_records
+from lendcurve.sources.csv_ledger import CsvLedger
 from lendcurve.sources.store import Step, TableStore
+from lendcurve.sources.uploads import export_id_of
 from lendcurve.streaming import runner
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,8 +34,8 @@ _TOTALS_SCHEMA = (
 class ExportIntake:
     """Keeps collections by cohort and month on book current as files arrive.
 
-    Besides these ``totals`` the store holds every distinct row ``seen``, so that a row sent again
-    in any file adds nothing; the ``quarantine`` of invalid rows; and what was ``set_aside``.
+    Besides these ``totals`` the store holds a digest of every row ``seen``, so that a row sent
+    again in any file adds nothing; the ``quarantine`` of invalid rows; and what was ``set_aside``.
     """
 
     store: TableStore
@@ -56,33 +59,38 @@ class ExportIntake:
     def apply_batch(self, step: Step, arrivals: DataFrame) -> None:
         """Take in the files of one micro-batch."""
         with cached(arrivals):
-            self._take_in(step, self._records(arrivals))
+            has_text = F.col("text").isNotNull()
+            files = CsvLedger(
+                csv_records.records_of_files(arrivals.where(has_text), arrivals.where(~has_text))
+            )
+        typed = cleaning.parse_ledger(files.rows.select(*LEDGER_FIELDS), self.policy)
+        with cached(with_row_digest(typed.distinct())) as rows, cached(self._unseen(rows)) as new:
+            validated = cleaning.validate(new.select(*LEDGER_FIELDS), self.policy)
+            step.append("seen", new.select("part", "digest"), layout=in_digest_order)
+            side_by_side(
+                self.store.spark,
+                lambda: step.append("set_aside", self._newly_set_aside(files.set_aside)),
+                lambda: step.append("quarantine", cleaning.rejected_rows(validated)),
+                lambda: step.replace("totals", self._totals(cleaning.cleaned_rows(validated))),
+            )
 
     def result(self) -> DataFrame:
         """The totals as of the last finished batch."""
         return self.store.read_or_empty("totals", _TOTALS_SCHEMA)
 
-    def _take_in(self, step: Step, records: DataFrame) -> None:
-        raw = csv_ledger.ledger_rows(records, self.policy).select(*LEDGER_FIELDS)
-        with cached(cleaning.parse_ledger(raw, self.policy).distinct()) as rows:
-            if self.store.has("seen"):
-                rows = Batch.of(rows).unseen(rows, self.store.read("seen"))
-            validated = cleaning.validate(step.append("seen", in_lookup_order(rows)), self.policy)
-        side_by_side(
-            self.store.spark,
-            lambda: step.append("set_aside", csv_ledger.set_aside(csv_ledger.review(records))),
-            lambda: step.append("quarantine", cleaning.rejected_rows(validated)),
-            lambda: step.replace("totals", self._totals(cleaning.cleaned_rows(validated))),
-        )
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        return Batch.of(rows).unseen(self.store.read("seen")) if self.store.has("seen") else rows
+
+    def _newly_set_aside(self, found: DataFrame) -> DataFrame:
+        """An upload's record is listed once, even if the upload arrives under a second path."""
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            upload = F.coalesce(export_id_of(F.col("source")).cast("string"), "source")
+            return rows.withColumn("upload", upload)
 
-    def _records(self, arrivals: DataFrame) -> DataFrame:
-        has_text = F.col("text").isNotNull()
-        records = csv_records.records_of_texts(arrivals.where(has_text))
-        literal_path = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
-        # A batch can list a file twice: Spark does so when another's name looks like a pattern.
-        if large := {path for (path,) in arrivals.where(~has_text).select(literal_path).collect()}:
-            return records.unionByName(csv_records.read_records(self.store.spark, sorted(large)))
-        return records
+        key, stored = ["upload", "record_no"], self.store.read_or_empty("set_aside", found.schema)
+        new = keyed(found).dropDuplicates(key).join(keyed(stored), key, "left_anti")
+        return new.select(found.columns)
 
     def _totals(self, cleaned: DataFrame) -> DataFrame:
         totals = cleaned.groupBy(*CURVE_KEY).agg(

@@ -13,10 +13,10 @@ from lendcurve.functions.dates import day_of
 from lendcurve.functions.money import AMOUNT, TOTAL, or_zero, total
 from lendcurve.operators import cleaning
 from lendcurve.operators.frames import cached, union_all
-from lendcurve.operators.joins import broadcast_keys
+from lendcurve.operators.probes import Probe
 from lendcurve.operators.rules import rule_number
 from lendcurve.policy import DEFAULT_POLICY, Policy
-from lendcurve.schema import LEDGER_FIELDS
+from lendcurve.schema import DATE_COLUMNS, LEDGER_FIELDS
 from lendcurve.sources.store import Step, TableStore
 from lendcurve.streaming import runner
 from lendcurve.streaming.revisions import latest_revisions, revise_loans
@@ -50,6 +50,14 @@ class FeedJob(ABC):
         return union_all([rows, self.store.read(table)]) if self.store.has(table) else rows
 
 
+class PaymentJob(FeedJob):
+    """A job that needs only valid payments, and so keeps no other rows in its state."""
+
+    def new_rows(self, feed: DataFrame) -> DataFrame:
+        typed = cleaning.parse_ledger(feed.select(*LEDGER_FIELDS), self.policy)
+        return runner.first_deliveries(cleaning.valid_payments(typed, self.policy))
+
+
 class CleanFeed(FeedJob):
     """Appends valid rows to ``cleaned`` and invalid ones, with their reason, to ``quarantine``."""
 
@@ -68,14 +76,14 @@ class CleanFeed(FeedJob):
 
 
 @dataclass
-class TrailingCollections(FeedJob):
+class TrailingCollections(PaymentJob):
     """Keeps each cohort's cash over the ``window_days`` that end on every day, by payment date."""
 
     window_days: int = 7
 
     def apply_batch(self, step: Step, validated: DataFrame) -> None:
         days = (
-            cleaning.positive_payments(cleaning.cleaned_rows(validated))
+            cleaning.with_cohort(validated)
             .groupBy("cohort", day_of("payment_date").alias("day"))
             .agg(
                 F.count("*").alias("payment_count"),
@@ -116,7 +124,8 @@ class QualityMonitor(FeedJob):
 
     def new_rows(self, feed: DataFrame) -> DataFrame:
         delay = F.datediff(day_of("posted_at"), day_of("payment_date"))
-        verdicts = cleaning.validate(cleaning.parse_ledger(feed, self.policy), self.policy).select(
+        read = feed.select("feed_seq", "posted_at", *DATE_COLUMNS, "total_advance")
+        verdicts = cleaning.validate(cleaning.parse_ledger(read, self.policy), self.policy).select(
             "feed_seq",
             day_of("posted_at").alias("posted_day"),
             "exclusion_reason",
@@ -157,7 +166,7 @@ class QualityMonitor(FeedJob):
 
 
 @dataclass
-class PaymentSpells(FeedJob):
+class PaymentSpells(PaymentJob):
     """Groups each loan's payments into spells with no pause longer than ``max_gap_days``.
 
     A batch revises only the loans that paid in it. Their stored spells and new paying days are
@@ -167,9 +176,9 @@ class PaymentSpells(FeedJob):
     max_gap_days: int = 35
 
     def apply_batch(self, step: Step, validated: DataFrame) -> None:
-        payments = cleaning.loan_rows(cleaning.positive_payments(cleaning.accepted_rows(validated)))
         days = (
-            payments.groupBy("asset_id", day_of("payment_date").alias("first_day"))
+            cleaning.loan_rows(validated)
+            .groupBy("asset_id", day_of("payment_date").alias("first_day"))
             .agg(F.count("*").alias("payment_count"), total("payment_amount").alias("collected"))
             .withColumn("last_day", F.col("first_day"))
         )
@@ -177,8 +186,7 @@ class PaymentSpells(FeedJob):
             revise_loans(step, "spells", self._merged(days))
             return
         with cached(days):
-            payers = broadcast_keys(days.select("asset_id").distinct(), days.count())
-            stored = self.store.read("spells").join(payers, "asset_id", "left_semi")
+            stored = Probe.for_loans(days).matches(self.store.read("spells"))
             revise_loans(step, "spells", self._merged(union_all([days, latest_revisions(stored)])))
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
@@ -203,4 +211,4 @@ class PaymentSpells(FeedJob):
             "asset_id bigint, first_day date, last_day date, payment_count bigint, "
             f"collected {TOTAL}, revision bigint",
         )
-        return latest_revisions(stored).drop("revision")
+        return latest_revisions(stored).drop("revision", "part")

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendcurve.operators.probes import in_loan_order
 from lendcurve.sources.store import Step
 
 
 def revise_loans(step: Step, table: str, rows: DataFrame) -> None:
     """Replace all rows of the loans that occur in ``rows``."""
     revision = F.lit(step.number).cast("bigint")
-    step.append(table, rows.withColumn("revision", revision), compact=latest_revisions)
+    step.append(table, rows.withColumn("revision", revision), latest_revisions, in_loan_order)
 
 
 def latest_revisions(stored: DataFrame) -> DataFrame:

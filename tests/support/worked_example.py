@@ -35,7 +35,10 @@ Asset ID,Origination Date, Total Advance , Total EMI ,Payment Date, Payment Amou
 """
 
 
-def worked_ledger(spark: SparkSession) -> DataFrame:
+def worked_rows() -> list[dict]:
     records = csv.DictReader(CSV_TEXT.splitlines()[1:], list(REQUIRED_HEADERS))
-    rows = ({**r, "asset_id": int(r["asset_id"]) if r["asset_id"] else None} for r in records)
-    return ledger(spark, rows)
+    return [{**r, "asset_id": int(r["asset_id"]) if r["asset_id"] else None} for r in records]
+
+
+def worked_ledger(spark: SparkSession) -> DataFrame:
+    return ledger(spark, worked_rows())

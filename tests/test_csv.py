@@ -11,10 +11,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lendcurve import Policy
 from lendcurve.functions.csv_text import MISSING_TOKENS
 from lendcurve.schema import LEDGER_FIELDS, REQUIRED_HEADERS
-from lendcurve.sources import csv_ledger, csv_records
+from lendcurve.sources import csv_chunks, csv_ledger, csv_records
+from lendcurve.sources.csv_ledger import CsvLedger
 from lendcurve.sources.tables import read_table
 from lendcurve.sources.uploads import export_id_of, unpack_uploads
 from tests.support.books import row
@@ -44,8 +44,9 @@ def slow_rows(name: str, text: str):
         if len(fields) <= len(header):
             cells = {at: field for at, field in enumerate(fields) if field not in MISSING_TOKENS}
             asset_id, *texts = [cells.pop(at, None) for at in places]
-            is_id = re.fullmatch(r" *[0-9]{1,18} *", asset_id or "")
-            yield name, number, is_id and int(asset_id), *texts, "|".join(cells.values()) or None
+            asset_id = (asset_id or "").strip(" ")
+            asset_id = str(int(asset_id)) if re.fullmatch("[0-9]+", asset_id) else asset_id or None
+            yield name, number, asset_id, *texts, "|".join(cells.values()) or None
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_rows_equal_those_of_a_plain_csv_reader(request, tmp_path, session):
     folder = write_files(tmp_path, texts)
     records = csv_records.read_records(request.getfixturevalue(session), folder)
     expected = [fields for name, text in texts.items() for fields in slow_rows(name, text)]
-    assert_same_rows(by_file_name(csv_ledger.ledger_rows(records)), expected)
+    assert_same_rows(by_file_name(CsvLedger(records).rows), expected)
 
 
 def test_broken_quoting_is_cut_the_same_whole_and_in_splits(spark, in_splits, tmp_path):
@@ -88,14 +89,14 @@ def test_broken_quoting_is_cut_the_same_whole_and_in_splits(spark, in_splits, tm
 def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path):
     text = f'{HEADER},Note\n{RECORD},5" screen\n{RECORD},next\n'
     records = csv_records.read_records(spark, write_files(tmp_path, {"a.csv": text}))
-    assert_same_rows(csv_ledger.ledger_rows(records).select("remark"), [('5" screen',), ("next",)])
+    assert_same_rows(CsvLedger(records).rows.select("remark"), [('5" screen',), ("next",)])
 
 
 def test_very_long_fields_and_records_stay_whole(spark, tmp_path):
     remark = 'a""b\n' * 100_000
     text = f'{HEADER},Note\n{RECORD},"{remark}"\n{"," * 100_000}\n'
     records = csv_records.read_records(spark, write_files(tmp_path, {"a.csv": text}))
-    assert_same_rows(csv_ledger.ledger_rows(records).select("remark"), [('a"b\n' * 100_000,)])
+    assert_same_rows(CsvLedger(records).rows.select("remark"), [('a"b\n' * 100_000,)])
 
 
 def test_refused_files_and_overlong_records_are_set_aside(spark, tmp_path):
@@ -103,7 +104,7 @@ def test_refused_files_and_overlong_records_are_set_aside(spark, tmp_path):
     texts = {"a.csv": f"{HEADER}\n{RECORD}\n{RECORD},\n", "b.csv": f"{short_header}\n{RECORD}"}
     records = csv_records.read_records(spark, write_files(tmp_path, texts))
     assert_same_rows(
-        by_file_name(csv_ledger.set_aside(csv_ledger.review(records))),
+        by_file_name(CsvLedger(records).set_aside),
         [
             ("a.csv", 2, "More fields than the header", f"{RECORD},"),
             ("b.csv", 0, "Missing columns: Origination Date,Total EMI", short_header),
@@ -111,15 +112,33 @@ def test_refused_files_and_overlong_records_are_set_aside(spark, tmp_path):
     )
 
 
-def test_loan_ids_are_numbers_unless_the_policy_says_text(spark, tmp_path):
-    records = csv_records.read_records(spark, write_files(tmp_path, {"a": f"{HEADER}\n007\n L-1 "}))
-    for policy, ids in [(Policy(), [7, None]), (Policy(text_ids=True), ["007", "L-1"])]:
-        assert [r.asset_id for r in csv_ledger.ledger_rows(records, policy).collect()] == ids
+def test_any_text_names_a_loan_and_digits_lose_their_leading_zeros(spark, tmp_path):
+    text = "\n".join([HEADER, "007", " L-1 ", "00", "01a", "unknown", "  ", "NULL"])
+    rows = CsvLedger(csv_records.read_records(spark, write_files(tmp_path, {"a": text}))).rows
+    assert [r.asset_id for r in rows.collect()] == ["7", "L-1", "0", "01a", "unknown", None, None]
+
+
+@pytest.mark.parametrize("session", ["spark", "in_splits"])
+@pytest.mark.parametrize("last", [RECORD, '1,1/1/2024,"1,000"'])
+def test_a_stray_quote_costs_only_its_own_record(request, tmp_path, session, last):
+    # Deliberately corrupted: the first record opens a quote and never closes it.
+    broken = '1,1/1/2024,"100,140'
+    folder = write_files(tmp_path, {"a.csv": "\n".join([HEADER, broken, *[RECORD] * 99, last])})
+    files = CsvLedger(csv_records.read_records(request.getfixturevalue(session), folder))
+    assert_same_rows(files.set_aside.drop("source"), [(1, "A quote is never closed", broken)])
+    assert_same_rows(files.rows.select("record_no"), zip(range(2, 102)))
+
+
+def test_no_task_gathers_a_field_of_unbounded_size(in_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_chunks, "MAX_FIELD_BYTES", 500)
+    folder = write_files(tmp_path, {"a.csv": "\n".join([HEADER, '1,"', *[RECORD] * 99, '2,x"'])})
+    files = CsvLedger(csv_records.read_records(in_splits, folder))
+    assert (files.set_aside.count(), files.rows.count()) == (1, 100)
 
 
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{RECORD}\n".encode()))
-    assert csv_ledger.ledger_rows(csv_records.read_records(spark, str(tmp_path))).count() == 1
+    assert CsvLedger(csv_records.read_records(spark, str(tmp_path))).rows.count() == 1
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
@@ -128,8 +147,8 @@ def test_ledger_order_is_by_export_id_then_path(spark, tmp_path, monkeypatch, br
     names = ["export_id=-1.csv", "export_id=9.csv", "export_id=10.csv", "a b.csv", "z.csv"]
     texts = {name: f"{HEADER}\n{n}1\n{n}2" for n, name in enumerate(names)}
     records = csv_records.read_records(spark, write_files(tmp_path, texts))
-    ledger = csv_ledger.as_one_ledger(csv_ledger.ledger_rows(records), csv_ledger.review(records))
-    loans = [1, 2, 11, 12, 21, 22, 31, 32, 41, 42]
+    ledger = CsvLedger(records).as_one_ledger()
+    loans = "1 2 11 12 21 22 31 32 41 42".split()
     assert_same_rows(ledger.select("row_seq", "asset_id"), enumerate(loans, start=1))
 
 
@@ -147,6 +166,6 @@ def test_uploads_are_unpacked_on_a_file_system_that_only_spark_knows(spark, mess
     session.conf.set("fs.viewfs.mounttable.lender.link./inbox", tmp_path.as_uri())
     folder = "viewfs://lender/inbox/uploads"
     unpack_uploads(read_table(session, messy_dir, "ledger_exports"), folder)
-    rows = csv_ledger.ledger_rows(csv_records.read_records(session, folder))
+    rows = CsvLedger(csv_records.read_records(session, folder)).rows
     loaded = rows.select(export_id_of(rows.source).alias("export_id"), "record_no", *LEDGER_FIELDS)
     assert_matches_sql(loaded, "export_ingest", messy_dir)

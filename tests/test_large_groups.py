@@ -65,14 +65,16 @@ def test_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(facts, monkey
     assert tasks_holding_the_hot_key(salted) > 1
 
 
+def test_a_hot_key_may_be_a_struct_with_nulls(facts, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    paired = facts.withColumn("pair", F.struct("key", "moment"))
+    sizes = paired.groupBy("pair").count()
+    salted = joins.salted_lookup(paired, sizes, "pair", "row_seq")
+    assert_same_rows(salted, paired.join(sizes, "pair"))
+
+
 @pytest.mark.parametrize("limit", [1000, 0])
 def test_results_are_the_same_below_and_above_the_broadcast_limit(facts, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    columns = ["key", "value"]
-    batch, stored = facts.select(*columns).distinct(), facts.where("row_seq < 100")
-    candidates = joins.narrow_to(stored, batch, columns, batch.count())
-    unseen = joins.join_on_equal(batch, candidates, columns, "left_anti")
-    assert_same_rows(unseen, batch.subtract(stored.select(*columns)))
-
     wanted = joins.rows_with_key(facts, facts.sparkSession.range(40, 60).toDF("key"), 20)
     assert_same_rows(wanted, facts.where("key between 40 and 59"))

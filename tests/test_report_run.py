@@ -9,8 +9,10 @@ import pytest
 
 from lendcurve import LedgerSchemaError, cli
 from lendcurve.plans import report_run
+from lendcurve.plans.cleaning_run import clean_csv_files
 from lendcurve.queries.catalog import all_queries
-from tests.support.books import ledger, row, write_books
+from lendcurve.queries.outputs import HOME_SETTING
+from tests.support.books import ledger, numbered, row, write_books
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.worked_example import CSV_TEXT, worked_ledger
 
@@ -145,3 +147,52 @@ def test_list_command_describes_every_query(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+@pytest.fixture
+def branch_files(tmp_path) -> str:
+    """Two payments that differ only in which further column is filled, and a copy of the first."""
+    header, record = CSV_TEXT.splitlines()[0], "L-1,1/1/2024,100,140,2/1/2024,10"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(f"{header},Branch,Agent\n{record},A,\n{record},,A\n2,,,,,,B")
+    (tmp_path / "in/b.csv").write_text(f"{header},cohort,branch, Branch ,,Branch\n{record},,,A,x,y")
+    return str(tmp_path / "in")
+
+
+@pytest.mark.parametrize("command", [["clean"], ["report", "--keep-columns"]])
+def test_further_columns_keep_their_names(spark, branch_files, tmp_path, command):
+    assert cli.main([*command, branch_files, str(tmp_path / "out")]) == 0
+    further = {"cleaned_installments": [",A,,", "A,,,"], "excluded_rows": [",B,,"]}
+    for table, expected in further.items():
+        parts = [p.read_text().splitlines() for p in sorted(tmp_path.glob(f"out/{table}/*.csv"))]
+        assert parts[0][0].endswith(",Agent,Branch,branch,cohort")
+        assert [line[-4:] for part in parts for line in part[1:]] == expected
+
+
+def test_the_cleaning_job_reports_its_counts(spark, branch_files, tmp_path):
+    counts = clean_csv_files(spark, branch_files, str(tmp_path / "out")).counts
+    assert_same_rows(counts["cleaning_profile"], [(4, 1, 1, 2, 1, 1)])
+    assert_same_rows(counts["exclusion_breakdown"], [("Unparseable Origination_Date", 1, 1)])
+
+
+def test_the_readout_counts_cohorts_and_loans_with_any_id(spark, branch_files, tmp_path, capsys):
+    assert cli.main(["report", branch_files, str(tmp_path / "out")]) == 0
+    assert "1 cohorts and 1 loans" in capsys.readouterr().out
+    assert column(read_csv_tables(tmp_path / "out")["cohort_summary"], "asset_count") == ["1"]
+
+
+def test_queries_write_their_second_outputs(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HOME_SETTING, str(tmp_path / "home"))
+    books = write_books(tmp_path, installments=numbered([row(), row(paid_on="never")]))
+
+    def beside(query: str, output: str, folder: str = books):
+        all_queries()[query](session, folder)
+        return spark.read.parquet(str(tmp_path / "home" / output))
+
+    assert_same_rows(beside("cleaned_installments", "excluded_rows").select("row_seq"), [(2,)])
+    for matrix in ("cumulative_moic_matrix", "payment_moic_matrix"):
+        assert beside(matrix, matrix).first().asDict() == {"cohort": "2024-01", "mob_1": 0.1}
+    assert 0 < beside("breakeven_risk_model", "breakeven_risk_quality", small_dir).first()[0] <= 1
+    error, baseline = beside("loan_moic_forecast", "moic_forecast_quality", small_dir).first()
+    assert error < baseline

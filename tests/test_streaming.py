@@ -13,12 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendcurve.queries.outputs import HOME_SETTING
-from lendcurve.queries.streams import stream_clean_feed
+from lendcurve.queries.streams import stream_clean_feed, stream_export_intake
 from lendcurve.schema import LEDGER_FIELDS
 from lendcurve.sources import csv_records
 from lendcurve.sources.store import TableStore
 from lendcurve.sources.tables import read_table
 from lendcurve.sources.uploads import unpack_uploads
+from lendcurve.streaming import runner
 from lendcurve.streaming.book_jobs import CohortStatus, LoanMilestones, StreamingBook
 from lendcurve.streaming.export_intake import ExportIntake
 from lendcurve.streaming.feed_jobs import (
@@ -174,3 +175,30 @@ def test_milestones_move_earlier_and_are_withdrawn(spark, open_store, inbox):
     assert reached_on() == {1: date(2024, 6, 1), 2: date(2024, 6, 1)}
     inbox.post({7: row(1, "2024-03-01"), 1: row(2, amount="0", total_advance="5000")})
     assert reached_on() == {1: date(2024, 3, 1)}
+
+
+def test_a_second_intake_run_doubles_no_file_on_a_remote_file_system(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.intake.link./home", tmp_path.as_uri())
+    session.conf.set(HOME_SETTING, "viewfs://intake/home/state")
+    states = []
+    for _ in range(2):
+        totals = stream_export_intake(session, messy_dir)
+        assert_matches_sql(totals, "stream_export_intake", messy_dir)
+        set_aside = TableStore(spark, str(tmp_path / "state/export_intake")).read("set_aside")
+        states.append((sorted(tmp_path.glob("state/inbox/*/part-*")), set_aside.count()))
+    assert states[0] == states[1]
+
+
+@pytest.mark.parametrize("job", [TrailingCollections, PaymentSpells])
+def test_payment_streams_keep_only_valid_payments_in_the_state_that_was_asked_for(
+    spark, tmp_path, job
+):
+    session = spark.newSession()
+    session.conf.set(runner.STATE_PARTITIONS_SETTING, "3")
+    inbox = Inbox(session, tmp_path / "feed")
+    inbox.post({1: row(), 2: row(amount="0"), 3: row(paid_on="pending")})
+    query = job(TableStore(session, str(tmp_path / "store"))).start(inbox.stream)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions) == (1, 3)

@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcurve import LoanBook
-from lendcurve.operators import joins
-from lendcurve.operators.batches import Batch, as_batch
+from lendcurve.operators import joins, probes
+from lendcurve.operators.batches import as_batch
 from lendcurve.operators.frames import amounts_as_double
 from lendcurve.plans.cohort_ledger import CohortLedger
 from lendcurve.plans.corrected_ledger import CorrectedLedger
 from lendcurve.plans.merged_ledger import MergedLedger
+from lendcurve.plans.period_close import close_period
 from lendcurve.plans.quarantine import release_quarantine
 from lendcurve.plans.running_book import RunningCurves
 from lendcurve.schema import LEDGER_FIELDS
+from lendcurve.sources.store import TableStore
 from lendcurve.sources.tables import read_table
 from tests.support import books
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_result
@@ -88,14 +90,60 @@ def test_curves_resume_after_a_stop(open_store, ledger, feed, messy_dir):
     assert_matches_sql(amounts_as_double(curves), "incremental_moic_refresh", messy_dir)
 
 
-def test_a_batch_looks_only_at_stored_rows_of_its_own_periods(spark, too_large_to_broadcast):
-    def paid_on(days):
-        return LoanBook(books.ledger(spark, [books.row(paid_on=day) for day in days])).typed
+def rows_out_of(rows, operator: str) -> list[int]:
+    """How many rows each operator of that name gave when the plan ran."""
+    rows.collect()
+    waiting, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith(operator):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        below = node.children()
+        is_stage = node.nodeName().endswith("QueryStage")
+        waiting += [node.plan()] if is_stage else map(below.apply, range(below.size()))
+    return counts
 
-    batch_days = [None, *(f"2024-{month:02d}-15 23:59:59" for month in range(1, 13)), "2026-01-01"]
-    other_days = ["2023-12-31", "2025-06-01", "2026-01-02"]
-    candidates = Batch.of(paid_on(batch_days)).possible_copies(paid_on(batch_days + other_days))
-    assert_same_rows(candidates, paid_on(batch_days))
+
+@pytest.mark.parametrize("bitmap_words", [4_000_000, 1])
+def test_a_batch_reads_only_digests_of_its_days_and_shuffles_only_hits(
+    scattered, tmp_path, monkeypatch, too_large_to_broadcast, bitmap_words
+):
+    monkeypatch.setattr(probes, "BITMAP_WORDS", bitmap_words)
+    history = [books.row(n, f"2024-{month:02d}-15") for month in range(2, 7) for n in range(200)]
+    merged = MergedLedger(TableStore(scattered, str(tmp_path)))
+    stored = merged.open(books.ledger(scattered, history)).store.read("opening_rows")
+    late_copy, late_payment = history[0], books.row(999, "2024-02-15")
+    arrivals = enumerate([late_copy, late_payment, books.row(1, "2024-12-15")])
+    messages = [{"feed_seq": number, **fields} for number, fields in arrivals]
+    with as_batch(books.frame(scattered, "installment_feed", messages)) as batch:
+        assert sum(rows_out_of(batch.unseen(stored), "Scan parquet")) <= 400
+        assert 1 <= batch.copies.candidates(stored).count() <= (1 if bitmap_words > 1 else 20)
+        assert_same_rows(batch.unseen(stored).select("row_seq"), [(1,), (2,)])
+        plan = batch.unseen(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<part:int,digest:binary>" in plan
+
+
+def test_a_batch_reads_only_the_ranges_of_its_loans(scattered, tmp_path):
+    store = TableStore(scattered, str(tmp_path))
+    with store.step() as step:
+        loans = scattered.range(-500, 4500).toDF("asset_id")
+        stored = step.append("loans", loans, layout=probes.in_loan_order)
+    found = probes.Probe.for_loans(loans.where("asset_id IN (-7, 0, 4400)")).matches(stored)
+    assert sum(rows_out_of(found, "Scan parquet")) < 2500
+    assert_same_rows(found.select("asset_id"), [(-7,), (0,), (4400,)])
+
+
+def test_rows_that_differ_only_in_where_a_value_stands_have_different_digests(spark):
+    variants = [{}, {"remark": ""}, {"total_emi": None}, {"amount": None, "total_emi": "100"}]
+    typed = LoanBook(books.ledger(spark, [books.row(**fields) for fields in variants])).typed
+    assert probes.with_row_digest(typed).select("digest").distinct().count() == len(variants)
+
+
+def test_an_outlying_position_leaves_the_ranges_even(spark, open_store):
+    rows = [*books.numbered([books.row()] * 399), {"row_seq": 10**12, **books.row()}]
+    stored = CorrectedLedger(open_store()).open(books.frame(spark, "installments", rows), ranges=4)
+    sizes = [stored.store.read("ledger", [part]).count() for part in stored.store.folders("ledger")]
+    assert sizes == pytest.approx([100] * 4, abs=2)
 
 
 def test_older_corrections_arriving_late_undo_nothing(open_store, ledger, log, messy_dir):
@@ -132,7 +180,17 @@ def test_backfill_in_stages_and_after_a_stop_ends_with_the_corrected_rows(
     stored = CohortLedger(open_store()).open(ledger)
     stored.backfill(ledger, log)
     assert_matches_sql(stored.rows(), "cleaned_installments_of_corrected_ledger", messy_dir)
-    assert stored.backfill(ledger, log).where("rewritten").isEmpty()
+
+
+def test_a_backfill_stopped_after_publishing_gives_the_same_report(
+    open_store, ledger, log, messy_dir
+):
+    with stopped_at_step(2, published=True):
+        CohortLedger(open_store()).open(ledger).backfill(ledger, log)
+    stored = CohortLedger(open_store()).open(ledger)
+    folders = stored.store.folders("cleaned_installments")
+    assert_matches_sql(stored.backfill(ledger, log.union(log)), "cohort_backfill", messy_dir)
+    assert stored.store.folders("cleaned_installments") == folders
 
 
 def test_backfill_keeps_unchanged_cohorts_and_removes_emptied_ones(spark, open_store):
@@ -170,3 +228,20 @@ def test_release_writes_cleaned_rows_and_those_that_stay(open_store, ledger, log
         expected = [fields for fields in current if fields[0] in positions]
         assert expected
         assert_same_rows(open_store().read(table), expected)
+
+
+def test_closing_again_replaces_every_table(spark, ledger, log, feed, messy_dir, tmp_path):
+    close_period(ledger, log.limit(0), feed.limit(9), str(tmp_path))
+    movements = close_period(ledger, log, feed.union(feed), str(tmp_path))
+    assert_matches_sql(movements, "period_close_run", messy_dir)
+    assert len(list(tmp_path.iterdir())) == 10
+
+    def written(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    closing = "_of_combined_ledger_of_corrected_ledger"
+    assert_matches_sql(written("moic_table"), f"moic_table{closing}", messy_dir)
+    excluded = sql_result(f"excluded_rows{closing}", messy_dir).project("* EXCLUDE (row_seq)")
+    assert_same_rows(written("excluded_rows").drop("row_seq"), excluded.fetchall())
+    unknown = log.where("change_type is null or change_type = 'UPSERT'")
+    assert_same_rows(written("set_aside"), unknown.distinct())

@@ -50,6 +50,8 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to convert several thousand.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,7 +89,7 @@ def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, with references decoded and white space collapsed."""
     reader = _LineReader()
     # Browsers read a marked section as a comment, but some versions of the parser refuse it.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
     return reader.lines
 
@@ -127,7 +129,8 @@ class _LineReader(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def close(self) -> None:
-        super().close()
+        """End the last text. A tag or comment that is still open is dropped, as in a browser."""
+        self.feed("\n")
         self._end_line()
         for element in self._open:
             element.end_line = len(self.lines)

@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, compress
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from lendcurve.llm.texts import text_or_empty, vectorised, with_fields
 SIGMA = 1.0
 # A line with more of its text in links is an entry of a menu.
 MAX_LINK_SHARE = 0.7
+# Dense text that directly follows a top-level heading counts this many times.
+TITLE_BONUS = 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -68,8 +70,10 @@ def _main_text(lines: Sequence[Line], sigma: float) -> str:
     ratios = chars / np.array([max(line.tags, 1) for line in lines])
     # On a linear scale one very long paragraph would be a cluster of its own.
     dense = upper_cluster(np.log1p(smooth(ratios, sigma))) & allowed
-    region = _content_region(lines, allowed, chars * (dense if dense.any() else allowed))
-    return " ".join(line.text for line in compress(lines[region], allowed[region]))
+    weights = chars * (dense if dense.any() else allowed)
+    region = _content_region(lines, allowed, weights)
+    kept = _without_insets(lines, region, weights, upper_cluster(np.log1p(ratios)))
+    return " ".join(lines[place].text for place in kept)
 
 
 def _may_be_content(lines: Sequence[Line]) -> list[bool]:
@@ -93,33 +97,66 @@ def _may_be_content(lines: Sequence[Line]) -> list[bool]:
     return [allows(line) for line in lines]
 
 
-def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndarray) -> slice:
+def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndarray) -> list[int]:
     """The lines of the element, or of the run of like elements, that has the most dense text."""
     places = np.flatnonzero(allowed).tolist()
     for declared in ("main", "article"):
         inside = [place for place in places if getattr(lines[place].block, declared)]
-        # Pages also mark up teasers as articles, so a declaration needs some dense text behind it.
-        if inside and 5 * weights[inside].sum() >= weights[places].sum():
+        # Pages also mark up teasers as articles, so a declaration needs a title or some dense text.
+        has_title = any(lines[place].block.tag == "h1" for place in inside)
+        if has_title or (inside and 5 * weights[inside].sum() >= weights[places].sum()):
             places = inside
 
     holders = {place: lines[place].block.article or lines[place].block.box for place in places}
-    totals: Counter = Counter()
-    for place, holder in holders.items():
-        totals[_family(holder)] += weights[place]
+    totals = _weights_by_family(holders, weights)
+    after_title = (place for before, place in pairwise(places) if lines[before].block.tag == "h1")
+    for family in {_family(holders[place]) for place in after_title}:
+        totals[family] *= TITLE_BONUS
     best = max(totals, key=totals.get)
     members = {place: holder for place, holder in holders.items() if _family(holder) == best}
     if not next(iter(members.values())).name:
         members = {place: holder for place, holder in members.items() if weights[place]} or members
     first = min(min(members), *(holder.first_line for holder in members.values()))
     end = max(max(members) + 1, *(holder.end_line for holder in members.values()))
+    region = [place for place in range(first, end) if allowed[place]]
 
     # A title often stands just before the element that holds the body.
-    if not any(line.block.tag == "h1" for line in lines[first:end]):
-        for place in reversed([place for place in places if place < first]):
-            if lines[place].block.tag not in HEADINGS or first - place > 2:
-                break
-            first = place
-    return slice(first, end)
+    if not any(lines[place].block.tag == "h1" for place in region):
+        just_before = [place for place in range(max(first - 3, 0), first) if allowed[place]]
+        return [place for place in just_before if lines[place].block.tag == "h1"][-1:] + region
+    return region
+
+
+def _without_insets(
+    lines: Sequence[Line], region: list[int], weights: np.ndarray, is_solid: np.ndarray
+) -> list[int]:
+    """Drop unnamed furniture from a region: boxes of sparse text in its body or appended to it."""
+    boxes = {place: lines[place].block.box for place in region}
+    totals = _weights_by_family(boxes, weights)
+    body = max(totals, key=totals.get)
+    body_end = max(place for place, box in boxes.items() if _family(box) == body)
+    kept, in_appendix = [], False
+    for place, box in boxes.items():
+        is_around_body = box.first_line <= body_end < box.end_line
+        if box.tag != "div" or _family(box) == body or is_around_body:
+            kept.append(place)
+            continue
+        # Readers' comments are dense, but each opens with a sparse line of names, dates or links.
+        is_label = not is_solid[place] and (lines[place].block is box or lines[place].link_chars)
+        if is_label and place > body_end and not in_appendix:
+            in_appendix = True
+            while kept[-1] > body_end and lines[kept[-1]].block.tag in HEADINGS:
+                kept.pop()
+        if not is_label and not in_appendix:
+            kept.append(place)
+    return kept
+
+
+def _weights_by_family(holders: dict[int, Element], weights: np.ndarray) -> Counter:
+    totals: Counter = Counter()
+    for place, holder in holders.items():
+        totals[_family(holder)] += weights[place]
+    return totals
 
 
 def _family(holder: Element) -> tuple | Element:

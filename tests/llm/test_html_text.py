@@ -40,6 +40,18 @@ LAYOUTS = {
         f"<h1>Title</h1><div class='c4'>{PARAGRAPHS}{LINKS}</div></div>"
         f"<div class='c5'><h3>3 replies</h3>{COMMENT * 3}</div><div class='c6'>(c) Site</div>"
     ),
+    "unnamed furniture inside the article's box": (
+        f"<div>{LINKS}</div><div><h1>Title</h1><div>2 May</div>"
+        + PARAGRAPHS.replace("</p>", "</p><div class='x'>Buy <a href='/'>it</a></div>", 1)
+        + f"<div><h3>3 replies</h3>{COMMENT * 3}</div></div>"
+    ),
+    "a longer box beside the article": (
+        f"<div><h1>Title</h1>{PARAGRAPHS}</div><div>{LINKS}{f'<p>{OTHER}</p>' * 7}</div>"
+    ),
+    "a body in several boxes": (
+        f"<article><h1>Title</h1><div><p>{BLOCKS[0]}</div><div><h2>{BLOCKS[1]}</h2><p>{BLOCKS[2]}"
+        f"</div><div><p>{BLOCKS[3]}<table><tr><td>{BLOCKS[4]}</table></div></article>"
+    ),
     "a box per paragraph": (
         f"<div>{LINKS}</div><div><h1>Title</h1>"
         + "".join(f"<div class='t'>{block}</div>" for block in BLOCKS)
@@ -65,6 +77,8 @@ SNIPPETS = {
     "<p>a&amp;b &lt;i&gt;&#233;&#x1F600;\n\t<b>c</b>d<br>e</p>": "a&b <i>é😀 cd e",
     "<p>a<script>x='</p>'</script><style>p{}</style><!-- c --><span hidden>h</span>b": "ab",
     "<p><b>open<p>tags</i></div> and <![x[ junk ]]>more": "open tags and more",
+    f"&#{'0' * 5000}65;&#{'9' * 5000}; 1 < 2 &amp": "A\ufffd 1 < 2 &",
+    "cut off " + "<a " * 50_000: "cut off",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 10**6: " ".join(["long"] * 10**6),
 }

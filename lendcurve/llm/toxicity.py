@@ -79,7 +79,8 @@ class ToxicityModel:
         """Learn from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
         Labels with a null or without a document are ignored, and of several the highest counts.
-        Equal texts are one example, under their lowest id. Without examples every score is 0.5.
+        Equal texts are one example, under their lowest id, and an id with several texts is indexed
+        once. Without examples every score is 0.5.
         """
         examples = _examples(docs, labels, settings.max_examples)
         vocabulary = _associated_terms(examples, settings)
@@ -88,7 +89,9 @@ class ToxicityModel:
         idf = _inverse_frequencies(docs.select(counts.alias("counts")), len(vocabulary))
         idf[-1] *= settings.length_weight
 
-        vectors = checkpointed(examples.select("doc_id", "toxic", counts.alias("counts")))
+        counted = examples.select("doc_id", "toxic", counts.alias("counts")).groupBy("doc_id")
+        one_each = counted.agg(F.max(F.struct("toxic", "counts")).alias("vector"))
+        vectors = checkpointed(one_each.select("doc_id", "vector.*"))
         table = vectors.where(F.size("counts") > 0).toArrow().sort_by("doc_id")
         rows, terms, weights = _unit_vectors(table["counts"].combine_chunks(), idf)
         index = BlockMaxIndex.build(rows, terms, weights, len(idf))
@@ -180,7 +183,7 @@ def _words_and_terms(texts: pa.Array) -> tuple[Terms, list[pa.Array]]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``toxic`` of at most ``limit`` distinct labelled texts."""
+    """The ``doc_id``, ``text`` and ``toxic`` of the distinct texts of ``limit`` labelled ids."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     single = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)

@@ -16,3 +16,8 @@ def strip(text: Column) -> Column:
 def quoted(name: str) -> str:
     """Quote a column name that came from the data and may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal_path(path: Column | str) -> Column:
+    """Escape a file's path, which Spark's readers would otherwise take for a glob pattern."""
+    return F.regexp_replace(path, r"[*?\[\]{}\\]", r"\\$0")

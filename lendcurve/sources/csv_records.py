@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcurve.functions.csv_text import header_layout, split_records, without_byte_order_mark
+from lendcurve.functions.text import literal_path
 from lendcurve.sources.csv_chunks import records_of_lines
 
 # Files up to this size are read in one piece; larger ones are split over many tasks.
@@ -29,9 +30,8 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def records_of_files(small: DataFrame, large: DataFrame) -> DataFrame:
     """The records of files given as ``source`` and ``text``, and of others given by ``path``."""
     records = records_of_texts(small)
-    literal_path = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
     # A listing can name a file twice: Spark does so when another's name looks like a pattern.
-    paths = sorted({path for (path,) in large.select(literal_path).collect()})
+    paths = sorted({path for (path,) in large.select(literal_path("path")).collect()})
     if not paths:
         return records
     block = F.col("_metadata.file_block_start").alias("block")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendcurve.functions.text import quoted
+from lendcurve.functions.text import literal_path, quoted
 from lendcurve.llm.flow import Network
 from lendcurve.llm.lookups import with_lookup
 from lendcurve.operators.frames import union_all
@@ -78,27 +78,31 @@ def plan_transfers(
 
 @dataclass(frozen=True)
 class Shards:
-    """A sharded corpus: the folders that its files lie in, and the list of those files.
+    """A sharded corpus: the columns of its documents, and the list of its files.
 
     ``files`` has ``path``, ``shard``, ``n_rows``, ``n_bytes``, and the ``first_slot`` and
     ``first_byte`` of each file in its shard. Store it to open the same shards again.
     """
 
-    folders: tuple[str, ...]
     schema: StructType
     files: DataFrame
 
     @classmethod
     def write(cls, docs: DataFrame, folder: str) -> Shards:
-        """Store documents by their non-null ``shard`` column in a new folder."""
-        docs.write.partitionBy("shard").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        """Store documents in a new folder by their ``shard`` column, in which null means 0."""
+        writer = docs.withColumn("shard", F.zeroifnull("shard")).write.partitionBy("shard")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         return cls.open(docs.sparkSession, folder, docs.drop("shard").schema)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, schema: StructType | None = None) -> Shards:
         """Measure all files of a folder of shards; within a shard they are ordered by path."""
+        stored = spark.read.schema("text string, shard int").parquet(folder)
+        files = stored.groupBy(_path(stored), "shard").agg(
+            F.count("*").alias("n_rows"), F.sum(document_size(F.col("text"))).alias("n_bytes")
+        )
         schema = schema or spark.read.parquet(folder).drop("shard").schema
-        return cls((folder,), schema, _in_order(_measure(spark, folder, schema), "path"))
+        return cls(schema, _in_order(files, "path"))
 
     def sizes(self) -> dict[int, int]:
         """The bytes in each shard that has any."""
@@ -106,13 +110,11 @@ class Shards:
 
     def rows(self) -> DataFrame:
         """The documents with their ``shard`` and their ``slot`` in it, gapless from 0."""
-        spark = self.files.sparkSession
-        stored = union_all(_scan(spark, folder, self.schema) for folder in self.folders)
-        table = self.files.select(F.col("path").alias("key"), F.col("first_slot").alias("value"))
-        listed = with_lookup(stored, "first_slot", table, F.col("path"), spread_by="place")
-        slot = F.col("first_slot") + F.col("place")
-        row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
-        return listed.where(slot.isNotNull()).select(row.alias("row")).select("row.*")
+        table = self.files.selectExpr("path AS key", "struct(shard, first_slot) AS value")
+        placed = with_lookup(self._scan(self.files), "file", table, F.col("path"), "place")
+        slot = F.col("file.first_slot") + F.col("place")
+        row = F.col("row").withField("shard", F.col("file.shard")).withField("slot", slot)
+        return placed.select(row.alias("row")).select("row.*")
 
     def resharded(
         self,
@@ -129,19 +131,29 @@ class Shards:
         and empty texts have the size 1, equal texts and repeated rows are placed like any others,
         and an empty corpus stays empty.
         """
-        spark, sizes = self.files.sparkSession, self.sizes()
+        sizes = self.sizes()
         if isinstance(capacities, int):
             capacities = even_capacities(sum(sizes.values()), capacities)
-        files = checkpointed(self._with_blocks(plan_transfers(sizes, capacities, zones)))
-        changes = F.exists("blocks", lambda block: block["target"] != F.col("shard"))
-        # Spark lists the files of any scan in one place; these are fewer than the corpus has.
-        paths = [path for (path,) in files.where(changes).select("path").collect()]
-        if not paths:
+        transfers = plan_transfers(sizes, capacities, zones)
+        if all(transfer.origin == transfer.target for transfer in transfers):
             return self
-        written = Shards.write(self._moved(files.where(changes), paths), folder)
+        files = checkpointed(self._with_blocks(transfers))
+        changes = F.exists("blocks", lambda block: block["target"] != F.col("shard"))
+        written = Shards.write(self._moved(files.where(changes)), folder)
         stages = files.where(~changes).drop("blocks"), written.files
         both = union_all(rows.withColumn("age", F.lit(age)) for age, rows in enumerate(stages))
-        return Shards((*self.folders, folder), self.schema, _in_order(both, "age", "first_slot"))
+        return Shards(self.schema, _in_order(both, "age", "first_slot"))
+
+    def _scan(self, files: DataFrame) -> DataFrame:
+        """Each ``row`` of some files, with its ``path`` and its ``place`` in the file.
+
+        The paths are gathered in one place, as those of any scan are.
+        """
+        paths = [path for (path,) in files.select(literal_path("path")).collect()]
+        stored = files.sparkSession.read.schema(self.schema).parquet(*paths)
+        place = stored.metadataColumn("_metadata")["row_index"]
+        row = F.struct(*map(quoted, self.schema.names))
+        return stored.select(row.alias("row"), _path(stored), place.alias("place"))
 
     def _with_blocks(self, transfers: Sequence[Transfer]) -> DataFrame:
         """Add to each file the ``blocks`` of its shard's bytes that it has a part of."""
@@ -158,20 +170,15 @@ class Shards:
         planned = with_lookup(self.files, "blocks", table, F.col("shard"), spread_by="path")
         return planned.withColumn("blocks", touched)
 
-    def _moved(self, files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    def _moved(self, files: DataFrame) -> DataFrame:
         """The rows of the changed files, each with its new ``shard``."""
-        spark = files.sparkSession
-        cut_paths = [path for (path,) in files.where("size(blocks) > 1").select("path").collect()]
-        whole = files.where("size(blocks) = 1")
+        whole, cut = files.where("size(blocks) = 1"), files.where("size(blocks) > 1")
         runs = whole.selectExpr("path", "0L AS first", "blocks[0].target AS target")
-        if cut_paths:
-            cut = _scan_files(spark, cut_paths, self.schema)
-            runs = runs.unionByName(_runs_of_rows(cut, files))
+        runs = runs.unionByName(_runs_of_rows(self._scan(cut), cut))
         table = runs.groupBy(F.col("path").alias("key")).agg(
             F.collect_list(F.struct("first", "target")).alias("value")
         )
-        stored = _scan_files(spark, paths, self.schema)
-        routed = with_lookup(stored, "runs", table, F.col("path"), spread_by="place")
+        routed = with_lookup(self._scan(files), "runs", table, F.col("path"), spread_by="place")
         target = F.array_max(F.filter("runs", lambda run: run["first"] <= F.col("place")))["target"]
         return routed.select(F.col("row").withField("shard", target).alias("row")).select("row.*")
 
@@ -187,27 +194,10 @@ def _runs_of_rows(stored: DataFrame, files: DataFrame) -> DataFrame:
     return placed.groupBy("path", target.alias("target")).agg(F.min("place").alias("first"))
 
 
-def _located(stored: DataFrame, schema: StructType) -> list[Column]:
-    row, file = F.struct(*map(quoted, schema.names)), stored.metadataColumn("_metadata")
-    # The path is URL-encoded, but a plus sign in it stands for itself.
-    path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
-    return [row.alias("row"), path.alias("path"), file["row_index"].alias("place")]
-
-
-def _scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    stored = spark.read.schema(StructType(schema.fields[:]).add("shard", "integer")).parquet(folder)
-    return stored.select(*_located(stored, schema), "shard")
-
-
-def _scan_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    stored = spark.read.schema(schema).parquet(*paths)
-    return stored.select(*_located(stored, schema))
-
-
-def _measure(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    size = document_size(F.col("row.text"))
-    files = _scan(spark, folder, schema).groupBy("path", "shard")
-    return files.agg(F.count("*").alias("n_rows"), F.sum(size).alias("n_bytes"))
+def _path(stored: DataFrame) -> Column:
+    """A row's file. Spark gives it URL-encoded, but with a plus sign standing for itself."""
+    encoded = stored.metadataColumn("_metadata")["file_path"]
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def _in_order(files: DataFrame, *order: str) -> DataFrame:

@@ -72,14 +72,14 @@ def test_only_surplus_rows_move_and_only_their_files_change(
     assert new.rows().join(old.rows(), ["doc_id", "shard"]).count() == 100 + 35
     assert new.files.join(old.files, ["path", "first_slot"]).count() == 3 + 2
     assert new.resharded(4, str(tmp_path / "unused")) is new
-    assert_same_rows(Shards.open(spark, old.folders[0]).rows(), old.rows())
+    assert_same_rows(Shards.open(spark, str(tmp_path / "old 5%+")).rows(), old.rows())
 
 
 def test_odd_rows_survive_two_reshardings(spark, tmp_path):
     docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
     docs = docs.withColumns(dict.fromkeys(["path", "place", "size", "_metadata"], F.lit("mine")))
-    shards = Shards.write(docs.withColumn("shard", F.lit(7)), str(tmp_path / "0"))
-    for count in (16, 2):
+    shards = Shards.write(docs.withColumn("shard", F.col("doc_id") % 2), str(tmp_path / "0"))
+    for count in (5, 2):
         shards = shards.resharded(count, str(tmp_path / str(count)))
         assert set(shards.sizes()) <= set(range(count))
         assert_same_rows(shards.rows().drop("shard", "slot"), docs)

@@ -151,8 +151,9 @@ def find_personal_data(
     """Add ``rule_spans``, and as ``spans`` those together with what seeds and patterns add.
 
     A span has ``start``, ``end`` (code points from 0, exclusive) and ``kind``, and spans are sorted
-    by start. A string is added only where it stands in a trusted pattern or is one of ``seeds``;
-    a pattern never adds one that failed a rule's check. Ties between kinds go to the last name.
+    by start. An identifier-like string is added if it stands in a trusted pattern or is one of
+    ``seeds``; a pattern never adds one that failed a rule's check. If kinds tie, the last by name
+    wins.
 
     Null and empty texts have no spans, repeated rows get the same ones, and no rows give no rows.
     """

@@ -169,10 +169,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
     The texts are measured twice, which costs less than shuffling them to meet their verdicts.
     """
-    row = spare_name(docs, "row")
-    measured = measure(docs.select(F.struct("*").alias(row), "doc_id", "text", "lang", "source"))
+    measured = measure(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source"))
     verdicts = judge(measured, fit_fences(sketch(measured, rules), rules), rules)
-    return verdicts.where("kept").select(f"{row}.*")
+    return verdicts.where("kept").select("row.*")
 
 
 def _fences_by_level(sketches: DataFrame, rules: QualityRules) -> DataFrame:

@@ -99,7 +99,9 @@ class ToxicityModel:
         model = cls(settings, vocabulary, idf, index, ids, toxic)
 
         left_out = model._votes(docs.sparkSession, F.col("counts"), F.col("doc_id"))["vote"]
-        tally = vectors.groupBy(F.round(left_out, 3), "toxic").count().collect()
+        # The vectors are so small that Spark would give all their searches to one task.
+        spread = vectors.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+        tally = spread.groupBy(F.round(left_out, 3), "toxic").count().collect()
         slope, intercept = _platt_scaling(*np.array(sorted(tally), float).reshape(-1, 3).T)
         return replace(model, slope=slope, intercept=intercept)
 

@@ -23,6 +23,14 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` does not use."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -30,7 +38,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def gathered_by(rows: DataFrame, value: Column) -> DataFrame:
     """Bring rows with the same value together for writing. Spark splits values with many rows."""
-    return rows.withColumn("_value", value).hint("rebalance", "_value").drop("_value")
+    name = spare_name(rows, "_value")
+    return rows.withColumn(name, value).hint("rebalance", name).drop(name)
 
 
 def amounts_as_double(rows: DataFrame) -> DataFrame:

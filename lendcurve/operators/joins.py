@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.functions.text import quoted
+from lendcurve.operators.frames import spare_name
 
 # Four million 64-bit keys make a broadcast table of roughly 200 MB.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -46,9 +47,10 @@ def salted_lookup(
         return facts.join(lookup, key, how)
     is_hot = hashed.isin([hot for hot, _ in counted.where(F.col("count") > hot_from).collect()])
     salts = F.when(is_hot, 4 * facts.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    salt = spare_name(facts.join(lookup, key), "_salt")
+    spread = facts.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, salt], how).drop(salt)
 
 
 def rows_with_key(ledger: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

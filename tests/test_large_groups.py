@@ -65,6 +65,14 @@ def test_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(facts, monkey
     assert tasks_holding_the_hot_key(salted) > 1
 
 
+def test_salting_leaves_columns_of_any_name_alone(facts, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    mine = facts.withColumn("_salt", F.lit("mine"))
+    names = facts.sparkSession.range(97).selectExpr("id AS key", "hex(id) AS _SALT_")
+    salted = joins.salted_lookup(mine, names, "key", "row_seq")
+    assert_same_rows(salted, mine.join(names, "key", "left"))
+
+
 def test_a_hot_key_may_be_a_struct_with_nulls(facts, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     paired = facts.withColumn("pair", F.struct("key", "moment"))

@@ -38,6 +38,8 @@ FURNITURE_WORDS = _names(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# Words that mark furniture even when run together with others, as in "commentlist" or "topnav".
+FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!a)|cookie|footer|sidebar|menu$|nav$")
 
 # For elements that may leave out their end tag: the start tags that end them.
 _ENDED_BY = {
@@ -63,6 +65,7 @@ class Element:
     name: str = ""
     first_line: int = 0
     end_line: int = 0
+    parent: Element | None = None
     block: Element | None = None
     box: Element | None = None
     outer_box: Element | None = None
@@ -74,14 +77,20 @@ class Element:
     is_unseen: bool = False
     is_link: bool = False
 
+    def holds(self, place: int) -> bool:
+        """Whether the line of that number lies inside."""
+        return self.first_line <= place < self.end_line
+
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block boundaries, and the tags since the line before."""
+    """The text between two block boundaries, its links, and the tags since the line before."""
 
     text: str
+    links: int
     link_chars: int
     tags: int
+    inline_tags: int
     block: Element
 
 
@@ -103,7 +112,7 @@ class _LineReader(HTMLParser):
         self._open = [page]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
+        self._links = self._link_chars = self._tags = self._inline_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._open[-1].is_unseen:
@@ -114,6 +123,8 @@ class _LineReader(HTMLParser):
         if tag not in VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
+            self._inline_tags += tag not in BLOCKS
+            self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -140,7 +151,7 @@ class _LineReader(HTMLParser):
         name = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".strip()
         role = attrs.get("role")
         is_suspect = tag == "form" or (bool(name) and _is_furniture_name(tag, name, outer))
-        new = Element(tag, name, first_line=len(self.lines), outer_box=outer.box)
+        new = Element(tag, name, first_line=len(self.lines), parent=outer, outer_box=outer.box)
         new.block = new if tag in BLOCKS or tag in UNSEEN else outer.block
         new.box = new if tag in BOXES else outer.box
         is_article = tag == "article" or attrs.get("itemprop") == "articleBody"
@@ -169,14 +180,17 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._link_chars, self._tags, self._open[-1].block))
+            counts = self._links, self._link_chars, self._tags, self._inline_tags
+            self.lines.append(Line(text, *counts, self._open[-1].block))
             self._tags = 0
         self._pieces.clear()
-        self._link_chars = 0
+        self._links = self._link_chars = self._inline_tags = 0
 
 
 def _is_furniture_name(tag: str, name: str, outer: Element) -> bool:
     if tag in ("html", "body", "main") or tag in HEADINGS:
         return False
-    words = {word.lower() for word in _NAME_WORD.findall(name)} & FURNITURE_WORDS
-    return bool(words - {"header"} if outer.article else words)
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if outer.article:
+        words.discard("header")
+    return any(word in FURNITURE_WORDS or FURNITURE_STEMS.search(word) for word in words)

@@ -1,8 +1,8 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger et al., 2010).
 
 Each line's ratio of text to tags is smoothed with its neighbours', and the lines are clustered
-into dense and sparse ones. The densest region is then widened to the element that holds it, so that
-an article keeps its heading and short paragraphs and loses nothing at its edges.
+into dense and sparse ones. The densest region is then widened to the element that holds it and its
+title, so that an article keeps its lead, its short paragraphs and all parts of its body.
 """
 
 from __future__ import annotations
@@ -11,21 +11,28 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcurve.llm.html_furniture import (
+    MAX_BYLINE_CHARS,
+    MENU_LINKS,
+    Tally,
+    may_be_content,
+    menu_links,
+)
 from lendcurve.llm.html_lines import HEADINGS, Element, Line, read_lines
 from lendcurve.llm.texts import text_or_empty, vectorised, with_fields
 
 # The standard deviation of the smoothing kernel, in lines.
 SIGMA = 1.0
-# A line with more of its text in links is an entry of a menu.
-MAX_LINK_SHARE = 0.7
-# Dense text that directly follows a top-level heading counts this many times.
+# A title with its subtitle and date takes no more lines than this.
+HEAD_LINES = 3
+# Dense text that directly follows a title counts this many times.
 TITLE_BONUS = 3
 
 
@@ -34,7 +41,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and readers' comments are
     left out. A page that is null, empty or nothing but those has the empty text, and broken markup
-    is read as far as it goes. Of two equally dense regions the first is taken.
+    is read as far as it goes. Of two equally dense regions the first is taken. An article of a
+    sentence or two can lose to a much longer box that nothing marks as furniture.
     """
     text = vectorised(partial(_main_texts, sigma=sigma), "string")(text_or_empty("html"))
     return with_fields(pages, F.struct(text.alias("text")))
@@ -63,7 +71,7 @@ def _main_texts(pages: pa.Array, sigma: float) -> list[str]:
 
 
 def _main_text(lines: Sequence[Line], sigma: float) -> str:
-    allowed = np.array(_may_be_content(lines), bool)
+    allowed = may_be_content(lines)
     if not allowed.any():
         return ""
     chars = allowed * np.array([max(len(line.text) - line.link_chars, 1) for line in lines])
@@ -76,30 +84,23 @@ def _main_text(lines: Sequence[Line], sigma: float) -> str:
     return " ".join(lines[place].text for place in kept)
 
 
-def _may_be_content(lines: Sequence[Line]) -> list[bool]:
-    """Text in furniture and in lists of links counts as markup."""
-    chars = [0, *accumulate(len(line.text) * (not line.block.is_furniture) for line in lines)]
-    titles = [0, *accumulate(line.block.tag == "h1" for line in lines)]
-
-    def wraps_page(suspect: Element, block: Element) -> bool:
-        first, end = suspect.first_line, suspect.end_line
-        has_main = block.main is not None and block.main.suspect is suspect
-        is_most = 2 * (chars[end] - chars[first]) > chars[-1]
-        return has_main or (titles[end] > titles[first] and end - first > 1 and is_most)
-
-    def allows(line: Line) -> bool:
-        block = line.block
-        if block.is_furniture or (block.suspect and not wraps_page(block.suspect, block)):
-            return False
-        is_prose = block.tag == "p" or block.tag in HEADINGS
-        return is_prose or line.link_chars <= MAX_LINK_SHARE * len(line.text)
-
-    return [allows(line) for line in lines]
+def _titles(lines: Sequence[Line], allowed: np.ndarray) -> list[int]:
+    """The top-level headings, or else those of the next level. One over a menu names the site."""
+    found: dict[str, list[int]] = {"h1": [], "h2": []}
+    links_ahead = 0
+    for place, line in reversed(list(enumerate(lines))):
+        if not allowed[place]:
+            links_ahead += menu_links(line)
+            continue
+        if line.block.tag in found and (links_ahead < MENU_LINKS or line.block.article):
+            found[line.block.tag].append(place)
+        links_ahead = 0
+    return (found["h1"] or found["h2"])[::-1]
 
 
 def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndarray) -> list[int]:
     """The lines of the element, or of the run of like elements, that has the most dense text."""
-    places = np.flatnonzero(allowed).tolist()
+    places, titles = np.flatnonzero(allowed).tolist(), _titles(lines, allowed)
     for declared in ("main", "article"):
         inside = [place for place in places if getattr(lines[place].block, declared)]
         # Pages also mark up teasers as articles, so a declaration needs a title or some dense text.
@@ -108,9 +109,13 @@ def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndar
             places = inside
 
     holders = {place: lines[place].block.article or lines[place].block.box for place in places}
+    titled = set(titles)
+    leads = [place for before, place in pairwise(places) if before in titled]
+    # The first line of a short article is sparse only because its neighbours are.
+    weights = weights.copy()
+    weights[leads] = [len(lines[place].text) for place in leads]
     totals = _weights_by_family(holders, weights)
-    after_title = (place for before, place in pairwise(places) if lines[before].block.tag == "h1")
-    for family in {_family(holders[place]) for place in after_title}:
+    for family in {_family(holders[place]) for place in leads}:
         totals[family] *= TITLE_BONUS
     best = max(totals, key=totals.get)
     members = {place: holder for place, holder in holders.items() if _family(holder) == best}
@@ -118,37 +123,78 @@ def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndar
         members = {place: holder for place, holder in members.items() if weights[place]} or members
     first = min(min(members), *(holder.first_line for holder in members.values()))
     end = max(max(members) + 1, *(holder.end_line for holder in members.values()))
-    region = [place for place in range(first, end) if allowed[place]]
+    region: Sequence[int] = range(first, end)
+    holder, titles = members[min(members)], [place for place in titles if place < end]
+    if titles and titles[-1] < first:
+        region = _with_title(lines, titles[-1], range(first, end), holder)
+    elif titles and not holder.article:
+        title = next(place for place in titles if place >= first)
+        if title - first > 1 and sum(map(menu_links, lines[first:title])) >= MENU_LINKS:
+            loose = range(min(title, *members), max(members) + 1)
+            region = _within_wrapper(lines, weights, loose, end)
+    return [place for place in region if allowed[place]]
+
+
+def _within_wrapper(lines: Sequence[Line], weights: np.ndarray, loose: range, end: int) -> range:
+    """An article that stands loose in the box of the whole page, after the page's menu.
+
+    It goes on through sections and tables. Another box belongs to it only if that comes next and
+    outweighs the loose text, which is then just the lead.
+    """
+    stop = next((p for p in range(loose.stop, end) if lines[p].block.box.tag == "div"), end)
+    if stop < end:
+        box_end = lines[stop].block.box.end_line
+        if weights[stop:box_end].sum() > weights[loose.start : stop].sum():
+            return range(loose.start, box_end)
+    return range(loose.start, stop)
 
-    # A title often stands just before the element that holds the body.
-    if not any(lines[place].block.tag == "h1" for place in region):
-        just_before = [place for place in range(max(first - 3, 0), first) if allowed[place]]
-        return [place for place in just_before if lines[place].block.tag == "h1"][-1:] + region
-    return region
+
+def _with_title(lines: Sequence[Line], title: int, body: range, holder: Element) -> Sequence[int]:
+    """Widen a body to the title before it, which brings in the lead and the body's other parts.
+
+    A box that the title opens is the article's own and is taken whole. In a box with more before
+    the title, which wraps the page, the article ends with the part that the body is in.
+    """
+    box = lines[title].block.box
+    while not box.holds(body.start) and box.end_line - box.first_line <= HEAD_LINES:
+        box = box.outer_box
+    if holder.article or not box.holds(body.start):
+        return [title, *body] if body.start - title <= HEAD_LINES else body
+    if box.tag not in ("", "body") and title - box.first_line <= 1:
+        holder = box
+    while holder.first_line > title and holder.outer_box.first_line > title:
+        holder = holder.outer_box
+    return range(title, max(holder.end_line, body.stop))
 
 
 def _without_insets(
     lines: Sequence[Line], region: list[int], weights: np.ndarray, is_solid: np.ndarray
 ) -> list[int]:
-    """Drop unnamed furniture from a region: boxes of sparse text in its body or appended to it."""
+    """Drop unnamed furniture from a region: labels, boxes of links, and headings left over."""
     boxes = {place: lines[place].block.box for place in region}
     totals = _weights_by_family(boxes, weights)
     body = max(totals, key=totals.get)
     body_end = max(place for place, box in boxes.items() if _family(box) == body)
-    kept, in_appendix = [], False
-    for place, box in boxes.items():
-        is_around_body = box.first_line <= body_end < box.end_line
-        if box.tag != "div" or _family(box) == body or is_around_body:
-            kept.append(place)
-            continue
-        # Readers' comments are dense, but each opens with a sparse line of names, dates or links.
-        is_label = not is_solid[place] and (lines[place].block is box or lines[place].link_chars)
-        if is_label and place > body_end and not in_appendix:
-            in_appendix = True
-            while kept[-1] > body_end and lines[kept[-1]].block.tag in HEADINGS:
-                kept.pop()
-        if not is_label and not in_appendix:
-            kept.append(place)
+    links = Tally(map(menu_links, lines))
+
+    def is_inset(place: int, box: Element) -> bool:
+        line, box_lines = lines[place], box.end_line - box.first_line
+        if box.tag != "div" or _family(box) == body or box.holds(body_end):
+            return False
+        if line.block.tag == "h1":
+            return False
+        if links.inside(box) >= max(MENU_LINKS, box_lines / 2):
+            return True
+        if line.link_chars and len(line.text) <= MAX_BYLINE_CHARS:
+            return line.block is box or box_lines == 1
+        return line.block is box and not is_solid[place]
+
+    kept = [place for place, box in boxes.items() if not is_inset(place, box)]
+    # A last heading belonged to what was dropped after it.
+    while len(kept) > 1 and lines[kept[-1]].block.tag in HEADINGS:
+        if not boxes[kept[-1]].holds(kept[-1] + 1):
+            break
+        kept.pop()
     return kept
 
 

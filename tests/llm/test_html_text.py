@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -22,6 +23,8 @@ OTHER = " ".join(prose(Random(9), 45).split())
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "<ul>" + "<li><a href='/x'>Another story worth reading</a></li>" * 8 + "</ul>"
 COMMENT = f"<div class='c9'><b>Reader</b> <i>today</i><p>{OTHER}</p><a href='#'>Reply</a></div>"
+LEAD, REST = f"<p>{BLOCKS[0]}</p>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+ADVERT = "<div><a href='/'>Handsets at half price</a> only until Friday evening</div>"
 
 LAYOUTS = {
     "landmarks": (
@@ -67,8 +70,47 @@ LAYOUTS = {
     ),
     "form around the page": f"<form>{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div></form>",
     "flat": f"<title>Site</title>{LINKS}<h1>Title</h1>{PARAGRAPHS}{LINKS}",
+    "names run together": (
+        f"<div><h1>Title</h1><div class='cookiebar'><p>{OTHER}</p></div>"
+        f"<div class='commentary'>{PARAGRAPHS}</div><ol class='commentlist'><li>{OTHER}</ol></div>"
+    ),
+    "the top heading names the site": (
+        f"<div><h1>Site</h1>{LINKS}<div>{OTHER}</div><h2>Title</h2><div>{PARAGRAPHS}</div></div>"
+    ),
+    "the title stands in the page's own box": (
+        f"<div>{LINKS}<h1>Title</h1>{LEAD}<div>{REST}</div><div><p>{OTHER}</p></div></div>"
+    ),
+    "a paragraph and a headed list of links": (
+        f"<article><h1>Title</h1>{PARAGRAPHS}<p>{' | '.join(['<a href=/>Next</a>'] * 3)}</p>"
+        f"<h3>Read on</h3>{LINKS}</article>"
+    ),
+    "most text in a table cell": (
+        f"{LINKS}<div><h1>Title</h1><table><tr><td>{BLOCKS[0]}<td>{BLOCKS[1]} {BLOCKS[2]}</table>"
+        f"<p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>"
+    ),
+    "a list with bold heads": (
+        f"<div><h1>Title</h1>{LEAD}<ol><li><b>{BLOCKS[1]}</b><p>{BLOCKS[2]}</p>"
+        f"<li><p>{BLOCKS[3]}</p><b>{BLOCKS[4]}</b></ol></div>"
+    ),
 }
 
+# Bodies and threads of comments without any name, to be combined in every way.
+BODIES = [
+    f"{LEAD}{ADVERT}{REST}",
+    f"{LEAD}<div>{REST}</div>",
+    f"{LEAD}<div>{ADVERT}{REST}</div>",
+    f"<div>{LEAD}</div>{ADVERT}<div>{REST}</div>",
+    f"{LEAD}<section>{REST.replace('</p>', '</p></section><section>', 2)}</section>",
+]
+THREADS = [
+    "",
+    f"<div><h3>1 reply</h3>{COMMENT}</div>",
+    COMMENT * 12,
+    "<section><ol>" + f"<li><cite>Ann</cite> <time>May</time><p>{OTHER}" * 3 + "</ol></section>",
+    "<div>" + f"<div><p><a href='/u'>Ann</a> wrote:</p><p>{OTHER}</p></div>" * 9 + "</div>",
+    "<h3>Replies</h3>" + f"<article><div>Ann</div><div><p>{OTHER}</p></div></article>" * 2,
+]
+
 SNIPPETS = {
     None: "",
     "": "",
@@ -94,6 +136,30 @@ def test_the_whole_article_and_nothing_else_comes_out_of_every_layout(spark):
     assert {name: text for name, text in found.items() if text != ARTICLE} == {}
 
 
+def test_a_body_in_parts_stays_whole_and_unnamed_comments_go(spark):
+    side = f"<div><h3>About</h3><p>{OTHER}</p></div>"
+    pages = [
+        f"<div>{LINKS}<{tag}><h1>Title</h1>{body}{inside}</{tag}>{after}{side}</div>"
+        for tag, body, thread in product(["div", "article"], BODIES, THREADS)
+        for inside, after in [(thread, ""), ("", thread)]
+    ]
+    assert [n for n, text in enumerate(extracted(spark, pages)) if text != ARTICLE] == []
+
+
+def test_random_markup_gives_only_its_own_words_in_their_order(spark):
+    chance = Random(21)
+    tags = "div div p h1 h2 h3 article section li td main form a b body aside".split()
+
+    def piece(number: int) -> str:
+        tag, name = chance.choice(tags), chance.choice(["", "", " href=x", " class=ad"])
+        words = f" {number} " * chance.choice([1, 40])
+        return chance.choice([f"<{tag}{name}>", f"</{tag}>", words])
+
+    pages = ["".join(map(piece, range(chance.randint(1, 80)))) for _ in range(3000)]
+    for text in extracted(spark, pages):
+        assert text.split() == sorted(text.split(), key=int)
+
+
 def test_odd_and_repeated_pages(spark):
     assert extracted(spark, [*SNIPPETS, *SNIPPETS]) == [*SNIPPETS.values()] * 2
 

@@ -6,7 +6,8 @@ rejected if it lies far outside the quartiles of its own kind.
 
 The sketch counts values in logarithmic buckets (DDSketch; Masson et al., 2019). Sketches merge by
 adding counts, so those of several runs can simply be stacked, and neither partitioning nor a
-retried task changes a threshold.
+retried task changes a threshold. Every text is in the sketch of its group, but equal texts count
+once: a piece of junk that is copied often enough would otherwise become the norm.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcurve.llm.lookups import with_lookup
-from lendcurve.llm.texts import Terms, spare_name, text_or_empty, vectorised, with_fields
+from lendcurve.llm.texts import Terms, text_or_empty, vectorised, with_fields
+from lendcurve.operators.frames import spare_name
 from lendcurve.sources.scratch import checkpointed
 
 MEASURES = (
@@ -88,21 +90,25 @@ def measure(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space. A line counts if it has a word, and is a duplicate if it
     equals an earlier one. A word is a repeat if it is in a window of `REPEAT_WINDOW` words that
-    occurs more than once in its text.
+    occurs more than once in its text. ``text_hash`` is added too, to tell copies by.
     """
     fields = ", ".join(f"{name} long" for name in MEASURES)
-    return with_fields(docs, vectorised(_measures, fields)(text_or_empty()))
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    return with_fields(hashed, vectorised(_measures, fields)(text_or_empty()))
 
 
 def sketch(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Count documents by ``lang``, ``source``, ``signal`` and ``bucket``.
+    """Count distinct texts by ``lang``, ``source``, ``signal`` and ``bucket``.
 
-    The union of two results is the sketch of both inputs. Texts without words are not counted.
+    The union of two results is the sketch of both inputs, in which a text that they share counts
+    twice. Texts without words are not counted.
     """
     values = F.create_map(*(part for s in rules.signals for part in (F.lit(s.name), s.value)))
     bucket = F.ceil(F.ln(F.greatest("value", F.lit(_SMALLEST))) / math.log(_BUCKET_RATIO))
     return (
-        measured.select("lang", "source", F.explode(values).alias("signal", "value"))
+        measured.select("lang", "source", "text_hash", *MEASURES)
+        .distinct()
+        .select("lang", "source", F.explode(values).alias("signal", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("lang", "source", "signal", bucket.alias("bucket"))
         .count()
@@ -157,11 +163,12 @@ def judge(
 def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's id, language, source, measures and verdict, from one pass over the texts.
 
-    Null and empty texts fail for having too few words. Repeated rows all count and all come out,
+    Null and empty texts fail for having too few words. Repeated rows count once and all come out,
     other columns are ignored, and no rows give no rows.
     """
-    measured = checkpointed(measure(docs).select("doc_id", "lang", "source", *MEASURES))
-    return judge(measured, fit_fences(sketch(measured, rules), rules), rules)
+    columns = ["doc_id", "lang", "source", *MEASURES]
+    measured = checkpointed(measure(docs).select(*columns, "text_hash"))
+    return judge(measured.select(columns), fit_fences(sketch(measured, rules), rules), rules)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -29,7 +29,7 @@ DOCUMENTS = pa.schema(
 CLASHING = (
     "row key value rank chain position chunk salt fences fences_key earlier discovered found doc "
     "start end N_Words kept outliers spans rule_spans piece_ids decoded n_hit score evidence "
-    "fingerprint component_id member first counts toxic a.b"
+    "fingerprint component_id member first counts toxic text_hash _salt a.b"
 ).split()
 
 

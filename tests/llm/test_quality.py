@@ -64,10 +64,21 @@ def test_the_same_text_passes_only_in_the_source_where_it_is_usual(
     ]
 
 
+@pytest.mark.parametrize("copies", [50, 1000])
+def test_junk_does_not_become_the_norm_by_being_copied(spark, copies):
+    chance = Random(22)
+    clean = [prose(chance, 90) for _ in range(100)]
+    # Made-up junk: symbols after every word.
+    junk = prose(chance, 90).replace(" ", "$$$$ ")
+    kept = quality.drop_low_quality(documents(spark, enumerate(clean + [junk] * copies)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 def test_stacked_sketches_give_the_fences_of_the_exact_quartiles(spark):
     chance = Random(7)
     lengths = [chance.randint(5, 60) for _ in range(400)]
-    measured = quality.measure(documents(spark, enumerate("x" * n for n in lengths)))
+    words = (str(number).ljust(length, "x") for number, length in enumerate(lengths))
+    measured = quality.measure(documents(spark, enumerate(words)))
     halves = [quality.sketch(measured.where(f"doc_id % 2 = {rest}")) for rest in (0, 1)]
     fences = quality.fit_fences(halves[0].union(halves[1])).first().fences
     assert fences == quality.fit_fences(quality.sketch(measured)).first().fences

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.llm.lookups import with_lookup
-from lendcurve.llm.texts import spare_name, text_or_empty, vectorised, with_fields
-from lendcurve.operators.frames import union_all
+from lendcurve.llm.texts import text_or_empty, vectorised, with_fields
+from lendcurve.operators.frames import spare_name, union_all
 from lendcurve.sources.scratch import checkpointed
 
 WINDOW_WORDS = 10

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from lendcurve.llm.lookups import with_lookup
 from lendcurve.llm.spans import let, matches, replace_spans
-from lendcurve.llm.texts import row_key, spare_name, text_or_empty, with_fields
+from lendcurve.llm.texts import row_key, text_or_empty, with_fields
+from lendcurve.operators.frames import spare_name
 from lendcurve.sources.scratch import checkpointed
 
 _SPANS = "array<struct<start int, end int, kind string>>"

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lendcurve.llm.max_plus import best_states
-from lendcurve.llm.texts import row_key, spare_name, text_or_empty, vectorised, with_fields
+from lendcurve.llm.texts import row_key, text_or_empty, vectorised, with_fields
+from lendcurve.operators.frames import spare_name
 from lendcurve.sources.files import child
 from lendcurve.sources.scratch import checkpointed
 

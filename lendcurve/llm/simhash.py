@@ -13,7 +13,8 @@ from xxhash import xxh64_intdigest
 from lendcurve.llm.components import component_roots
 from lendcurve.llm.lookups import with_group_min
 from lendcurve.llm.pigeonhole import BITS, spanning_links
-from lendcurve.llm.texts import row_key, spare_name, text_or_empty, vectorised
+from lendcurve.llm.texts import row_key, text_or_empty, vectorised
+from lendcurve.operators.frames import spare_name
 from lendcurve.operators.joins import salted_lookup
 from lendcurve.sources.scratch import checkpointed
 

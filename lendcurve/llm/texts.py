@@ -30,14 +30,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.md5(text_or_empty()).alias("digest"))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that ``rows`` does not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 

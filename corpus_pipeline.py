@@ -1,6 +1,6 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, redact, encode.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given. Null and empty texts end at the
@@ -10,6 +10,7 @@ quality rules and repeated rows at deduplication, though each stage takes them o
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from lendcurve.llm.decontamination import drop_contaminated
 from lendcurve.llm.personal_data import redact_personal_data
 from lendcurve.llm.quality import drop_low_quality
 from lendcurve.llm.simhash import drop_near_duplicates
-from lendcurve.session import get_session
+from lendcurve.session import get_session, size_shuffles
 from lendcurve.sources.files import Files
-from lendcurve.sources.scratch import shared_folder
-from lendcurve.sources.tables import read_table, spread_over_cores
+from lendcurve.sources.scratch import require_shared, shared_folder
+from lendcurve.sources.store import TableStore
+from lendcurve.sources.tables import read_table, spread_over_cores, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,13 +80,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but keep every stage's result in a `TableStore`, under the stage's name.
+
+    A run that is started again goes on after the last stage that finished. The kept tables also
+    show which stage removed or changed a document.
+
+    Raises:
+        ValueError: If the folder holds the stages of tables from another place or of another size.
+    """
+    store, files = TableStore(spark, require_shared(spark, folder)), Files(spark)
+    paths = [table_path(sf_dir, table) for table in ("documents", "benchmark")]
+    inputs = {files.location(path): files.size(path) for path in paths}
+    if store.note("inputs", inputs) != inputs:
+        raise ValueError(f"{folder} holds the stages of other input: {store.note('inputs')}")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not store.has(name):
+            with store.step() as step:
+                step.notes["inputs"] = inputs
+                step.replace(name, stage(spark, spread_over_cores(docs, "doc_id"), sf_dir))
+        docs = store.read(name)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the token ids; must not exist yet")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="folder that keeps each stage's result; reruns resume")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    files = Files(spark)
+    if (corpus_bytes := files.size(table_path(options.data, "documents"))) is None:
+        parser.error(f"there are no documents in {options.data}")
+    if files.size(options.output) is not None:
+        parser.error(f"{options.output} exists already")
+    size_shuffles(spark, corpus_bytes)
+    if options.stages:
+        token_ids = run_resumably(spark, options.data, options.stages)
+    else:
+        token_ids = run(spark, options.data)
+    token_ids.write.parquet(options.output)
 
 
 if __name__ == "__main__":

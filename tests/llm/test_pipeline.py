@@ -41,5 +41,32 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_of_documents(spark, tmp_
     assert {7, 50, None} <= {row.doc_id for row in result.collect()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise InterruptedError
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(doc_id) for doc_id in range(3)])
+    folder = corpus.write_tables(tmp_path, enumerate("abcde"))
+    output, stages = str(tmp_path / "ids"), str(tmp_path / "stages")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([folder, output, "--stages", stages])
+    corpus_pipeline.main([folder, output, "--stages", stages])
+    assert sorted(row.text for row in spark.read.parquet(output).collect()) == ["d", "e"]
+
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, output])
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run_resumably(spark, corpus.write_tables(tmp_path, []), stages)
+    assert started == [0, 1, 1, 2]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.write_tables(tmp_path, [])).isEmpty()

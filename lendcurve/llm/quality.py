@@ -43,7 +43,8 @@ REPEAT_WINDOW = 8
 # Quantiles are within 1% of the true value. Values below the smallest count as it.
 _BUCKET_RATIO = 1.01 / 0.99
 _SMALLEST = 1e-6
-_GROUP, _LANGUAGE, _CORPUS = 0, 1, 2
+# Sketches are merged per language and source, per language, and over the corpus.
+_LEVELS = (0, 1, 2)
 
 
 @dataclass(frozen=True)
@@ -119,16 +120,10 @@ def fit_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """For each ``lang`` and ``source``, ``fences``: a map from signal to ``low`` and ``high``."""
     levels = checkpointed(_fences_by_level(sketches, rules))
     reliable = F.when(F.col("documents") >= rules.min_documents, F.col("fences"))
-    broader = levels.where(F.col("level") != _GROUP).select(
-        F.struct("level", "lang").alias("key"),
-        F.when(F.col("level") == _CORPUS, F.col("fences")).otherwise(reliable).alias("value"),
-    )
-    groups = levels.where(F.col("level") == _GROUP)
-    for name, level in (("of_language", _LANGUAGE), ("of_corpus", _CORPUS)):
-        lang = F.when(F.lit(level == _LANGUAGE), F.col("lang"))
-        key = F.struct(F.lit(level).alias("level"), lang.alias("lang"))
-        groups = with_lookup(groups, name, broader, key, spread_by="source")
-    fences = F.coalesce(reliable, "of_language", "of_corpus")
+    groups, languages, corpus = (levels.where(F.col("level") == level) for level in _LEVELS)
+    by_language = languages.select(F.struct("lang").alias("key"), reliable.alias("value"))
+    groups = with_lookup(groups, "of_language", by_language, F.struct("lang"), spread_by="source")
+    fences = F.coalesce(reliable, "of_language", corpus.select("fences").scalar())
     return groups.select("lang", "source", fences.alias("fences"))
 
 

@@ -87,6 +87,14 @@ def test_stacked_sketches_give_the_fences_of_the_exact_quartiles(spark):
     assert fences["word_length"].high == pytest.approx(4 * upper - 3 * median, abs=error)
 
 
+def test_small_groups_borrow_the_corpus_fences_without_a_cross_join(spark, capsys):
+    rows = [(n, "x" * (n + 1), None if n < 5 else "en", f"site{n}") for n in range(9)]
+    fences = quality.fit_fences(quality.sketch(quality.measure(documents(spark, rows))))
+    highs = [row.fences["word_length"].high for row in fences.collect()]
+    assert highs == pytest.approx([5 + 4 * (7 - 5)] * 9, abs=0.5)
+    assert "NestedLoop" not in corpus.plan_of(fences, capsys)
+
+
 def test_filter_keeps_odd_rows_unchanged_beside_clashing_columns(spark):
     docs = corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))
     assert_same_rows(quality.drop_low_quality(docs), docs.where("doc_id >= 7 OR doc_id IS NULL"))

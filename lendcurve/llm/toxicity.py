@@ -17,14 +17,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcurve.llm.block_max import BlockMaxIndex
+from lendcurve.llm.lookups import with_lookup
 from lendcurve.llm.texts import (
     SLICE_BYTES,
     Terms,
     bounded_runs,
+    row_key,
     text_or_empty,
     vectorised,
     with_fields,
@@ -44,7 +46,6 @@ class Training:
 
     # The most labelled ids that are learnt from; they are chosen by a hash of the id.
     max_examples: int = 200_000
-    max_terms: int = 2_000
     # A term's G statistic against the label; 15.1 is a chance of one in ten thousand.
     min_association: float = 15.1
     min_odds_ratio: float = 8.0
@@ -83,8 +84,8 @@ class ToxicityModel:
         once. Without examples every score is 0.5.
         """
         examples = _examples(docs, labels, settings.max_examples)
-        vocabulary = _associated_terms(examples, settings)
-        vocabulary = _leading_terms(examples, vocabulary, settings.terms_per_example)
+        associated = _associated_terms(examples, settings)
+        vocabulary = _leading_terms(examples, associated, settings.terms_per_example)
         counts = term_counts(text_or_empty(), vocabulary)
         idf = _inverse_frequencies(docs.select(counts.alias("counts")), len(vocabulary))
         idf[-1] *= settings.length_weight
@@ -195,8 +196,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return checkpointed(merged)
 
 
-def _associated_terms(examples: DataFrame, settings: Training) -> list[str]:
-    """The terms that are clearly more frequent in toxic examples, the surest first."""
+def _associated_terms(examples: DataFrame, settings: Training) -> DataFrame:
+    """Every ``term`` that is clearly more frequent in toxic examples; a lower ``rank`` is surer."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,8 +205,6 @@ def _associated_terms(examples: DataFrame, settings: Training) -> list[str]:
             yield from (_examples_per_term(batch[run]) for run in runs)
 
     size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if not 0 < toxic < size:
-        return []
     tallies = examples.mapInArrow(tally, "term string, toxic long, clean long").groupBy("term")
     terms = tallies.agg(*(F.sum(name).cast("double").alias(name) for name in ("toxic", "clean")))
     a, b = F.col("toxic"), F.col("clean")
@@ -217,11 +216,16 @@ def _associated_terms(examples: DataFrame, settings: Training) -> list[str]:
     association = 2 * (entropy_sum(a, b, c, d, size) - entropy_sum(a + b, c + d, a + c, b + d))
     odds_ratio = (a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))
     clear = (association >= settings.min_association) & (odds_ratio >= settings.min_odds_ratio)
-    best = terms.where(clear).orderBy(association.desc(), "term").take(settings.max_terms)
+    doubt = ((b + 0.5) / (a + 0.5)).alias("doubt")
+    rank = F.struct(doubt, (-association).alias("weakness"), "term")
+    found = checkpointed(terms.where(clear & F.lit(0 < toxic < size)).withColumn("rank", rank))
+
     # A stem that is in just the examples of a longer term says nothing of its own.
-    shadowed = {(f"{t[:n]}*", *counts) for t, *counts in best for n in range(len(t.rstrip("*")))}
-    surest_first = sorted(best, key=lambda row: (row["clean"] + 0.5) / (row["toxic"] + 0.5))
-    return [row["term"] for row in surest_first if tuple(row) not in shadowed]
+    chars = F.length(F.rtrim("term", F.lit("*")))
+    stems = (F.when(chars > n, F.concat(F.left("term", F.lit(n)), F.lit("*"))) for n in STEM_CHARS)
+    stem = F.explode(F.array_compact(F.array(*stems))).alias("term")
+    shadowed = found.select(stem, "toxic", "clean").distinct()
+    return found.join(shadowed, shadowed.columns, "left_anti").select("term", "rank")
 
 
 def _examples_per_term(examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -237,10 +241,28 @@ def _examples_per_term(examples: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches(parts)
 
 
-def _leading_terms(examples: DataFrame, ranked: list[str], per_example: int) -> list[str]:
-    surest = F.slice(term_counts(F.col("text"), ranked)["term"], 1, per_example)
-    leading = examples.where("toxic = 1").select(F.explode(surest)).distinct()
-    return [ranked[number] for (number,) in sorted(leading.collect()) if number < len(ranked)]
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    words, forms = _words_and_terms(texts)
+    coded = pc.dictionary_encode(pa.concat_arrays(forms))
+    count, keys = max(len(coded.dictionary), 1), []
+    for numbers in np.split(coded.indices.fill_null(-1).to_numpy(), len(forms)):
+        number = numbers[words.code]
+        keys.append((words.owner * count + number)[number >= 0])
+    pairs = np.unique(np.concatenate(keys))
+    edges = np.searchsorted(pairs, np.arange(len(texts) + 1) * count).astype(np.int32)
+    return pa.ListArray.from_arrays(edges, coded.dictionary.take(pairs % count))
+
+
+def _leading_terms(examples: DataFrame, associated: DataFrame, per_example: int) -> list[str]:
+    """The terms that are among the ``per_example`` surest of a toxic example, the surest first."""
+    terms = F.explode(vectorised(_distinct_terms, "array<string>")("text")).alias("term")
+    toxic = examples.where("toxic = 1").withColumn("example", row_key())
+    ranks = associated.select(F.col("term").alias("key"), F.col("rank").alias("value"))
+    ranked = with_lookup(toxic.select("example", terms), "rank", ranks, F.col("term"), "example")
+    place = F.row_number().over(Window.partitionBy("example").orderBy("rank"))
+    placed = ranked.where(F.col("rank").isNotNull()).select("rank", place.alias("place"))
+    leading = placed.where(F.col("place") <= per_example).select("rank.*").distinct()
+    return [row["term"] for row in sorted(leading.collect())]
 
 
 def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:

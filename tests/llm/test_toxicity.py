@@ -102,6 +102,19 @@ def test_held_out_documents_are_told_apart(spark, medium_dir):
     assert tested.score.mean() == pytest.approx(tested.toxic.mean(), abs=0.02)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_push_out_the_insults(spark, trained):
+    docs, labels, _ = trained
+    # A made-up toxic text, each copy of which lacks another word.
+    words = [*(f"{number:04d}" for number in range(2_500)), INSULTS[0]]
+    copies = [(1000 + n, " ".join(words[:n] + words[n + 1 :])) for n in range(200)]
+    toxic = spark.createDataFrame([(doc_id, 1) for doc_id, _ in copies], LABELS)
+    crowded = docs.unionByName(documents(spark, copies), allowMissingColumns=True)
+    model = ToxicityModel.fit(crowded, labels.union(toxic))
+    held_out = model.score(docs.where("doc_id BETWEEN 300 AND 339")).collect()
+    assert sorted(row.doc_id for row in held_out if row.score >= 0.7) == list(range(300, 340, 4))
+    assert set(INSULTS) <= set(model.vocabulary) and len(model.vocabulary) < 20
+
+
 def test_without_examples_nothing_is_known(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert model.score(documents(spark, [])).isEmpty()

@@ -2,7 +2,8 @@
 
 Each line's ratio of text to tags is smoothed with its neighbours', and the lines are clustered
 into dense and sparse ones. The densest region is then widened to the element that holds it and its
-title, so that an article keeps its lead, its short paragraphs and all parts of its body.
+title, and to the dense boxes beside it, so that an article keeps its lead, its short paragraphs and
+all parts of its body.
 """
 
 from __future__ import annotations
@@ -79,8 +80,11 @@ def _main_text(lines: Sequence[Line], sigma: float) -> str:
     # On a linear scale one very long paragraph would be a cluster of its own.
     dense = upper_cluster(np.log1p(smooth(ratios, sigma))) & allowed
     weights = chars * (dense if dense.any() else allowed)
-    region = _content_region(lines, allowed, weights)
-    kept = _without_insets(lines, region, weights, upper_cluster(np.log1p(ratios)))
+    is_solid = upper_cluster(np.log1p(ratios))
+    # On a page with little else the clusters divide the prose itself, so long lines count anyway.
+    is_prose = is_solid | (np.maximum(ratios, weights) > MAX_BYLINE_CHARS)
+    region = _content_region(lines, allowed, weights, is_prose)
+    kept = _without_insets(lines, region, weights, is_solid)
     return " ".join(lines[place].text for place in kept)
 
 
@@ -98,8 +102,10 @@ def _titles(lines: Sequence[Line], allowed: np.ndarray) -> list[int]:
     return (found["h1"] or found["h2"])[::-1]
 
 
-def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndarray) -> list[int]:
-    """The lines of the element, or of the run of like elements, that has the most dense text."""
+def _content_region(
+    lines: Sequence[Line], allowed: np.ndarray, weights: np.ndarray, is_prose: np.ndarray
+) -> list[int]:
+    """The lines of the element that has the most dense text, and of the body's other parts."""
     places, titles = np.flatnonzero(allowed).tolist(), _titles(lines, allowed)
     for declared in ("main", "article"):
         inside = [place for place in places if getattr(lines[place].block, declared)]
@@ -132,7 +138,61 @@ def _content_region(lines: Sequence[Line], allowed: np.ndarray, weights: np.ndar
         if title - first > 1 and sum(map(menu_links, lines[first:title])) >= MENU_LINKS:
             loose = range(min(title, *members), max(members) + 1)
             region = _within_wrapper(lines, weights, loose, end)
-    return [place for place in region if allowed[place]]
+    kept = {place for place in region if allowed[place]}
+    if not holder.article:
+        parts = _parts_beside(lines, places, holder)
+        is_titled = not kept.isdisjoint(titles)
+        kept.update(_rest_of_body(lines, parts, kept, is_prose, is_titled))
+    return sorted(kept)
+
+
+def _parts_beside(
+    lines: Sequence[Line], places: list[int], holder: Element
+) -> list[tuple[Element | None, list[int]]]:
+    """The lines of the box around ``holder``, by inner box. Runs of loose lines have no box."""
+    parent, size = holder.outer_box, holder.end_line - holder.first_line
+    while parent and parent.end_line - parent.first_line == size:
+        parent = parent.outer_box
+    parts: list[tuple[Element | None, list[int]]] = []
+    box = None
+    for place in filter(parent.holds, places) if parent else ():
+        if not (box and box.holds(place)):
+            box = None if lines[place].block.box is parent else lines[place].block.box
+            while box and box.outer_box is not parent:
+                box = box.outer_box
+        if not parts or parts[-1][0] is not box:
+            parts.append((box, []))
+        if not lines[place].block.article:
+            parts[-1][1].append(place)
+    return parts
+
+
+def _rest_of_body(
+    lines: Sequence[Line],
+    parts: list[tuple[Element | None, list[int]]],
+    region: set[int],
+    is_prose: np.ndarray,
+    is_titled: bool,
+) -> list[int]:
+    """The lines of the parts with prose and of those between them, other than boxes of links.
+
+    Where a title marks out the article, a single paragraph outside it is a notice or a blurb.
+    """
+    links = Tally(map(menu_links, lines))
+    texts = [part for box, part in parts if not (box and _is_link_box(box, links))]
+    dense: list[int] = []
+    for part in texts:
+        paragraphs = [p for p in part if p not in region and lines[p].block.tag not in HEADINGS]
+        if is_prose[paragraphs].any() and (len(paragraphs) > 1 or not is_titled):
+            dense += part
+    if not dense:
+        return []
+    first, last = min(*region, dense[0]), max(*region, dense[-1])
+    return [place for part in texts for place in part if first <= place <= last]
+
+
+def _is_link_box(box: Element, links: Tally) -> bool:
+    return links.inside(box) >= max(MENU_LINKS, (box.end_line - box.first_line) / 2)
 
 
 def _within_wrapper(lines: Sequence[Line], weights: np.ndarray, loose: range, end: int) -> range:
@@ -183,7 +243,7 @@ def _without_insets(
             return False
         if line.block.tag == "h1":
             return False
-        if links.inside(box) >= max(MENU_LINKS, box_lines / 2):
+        if _is_link_box(box, links):
             return True
         if line.link_chars and len(line.text) <= MAX_BYLINE_CHARS:
             return line.block is box or box_lines == 1

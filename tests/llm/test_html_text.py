@@ -146,6 +146,21 @@ def test_a_body_in_parts_stays_whole_and_unnamed_comments_go(spark):
     assert [n for n, text in enumerate(extracted(spark, pages)) if text != ARTICLE] == []
 
 
+def test_a_body_in_sibling_boxes_stays_whole_wherever_its_title_stands(spark):
+    first, second = ("".join(f"<p>{b}</p>" for b in part) for part in (BLOCKS[:2], BLOCKS[2:]))
+    boxes, body = f"<div>{first}</div><div>{second}</div>", " ".join(BLOCKS)
+    header, side = "<header><h1>Title</h1></header>", f"<div>{LINKS}<p>{OTHER}</p></div>"
+    pages = {
+        boxes: body,
+        f"{header}{boxes}{side}": body,
+        f"<div><div class='entry-header'><h1>Title</h1></div>{boxes}</div>": body,
+        f"{header}<div><div>{first}</div></div>{ADVERT}<div><div>{second}</div></div>": body,
+        f"{header}<div>{LEAD}<div>{REST}</div></div>": body,
+        f"{LINKS}<div><h1>Title</h1>{first}</div><div>{second}</div>{side}": ARTICLE,
+    }
+    assert extracted(spark, pages) == list(pages.values())
+
+
 def test_random_markup_gives_only_its_own_words_in_their_order(spark):
     chance = Random(21)
     tags = "div div p h1 h2 h3 article section li td main form a b body aside".split()

@@ -109,9 +109,10 @@ def _content_region(
     places, titles = np.flatnonzero(allowed).tolist(), _titles(lines, allowed)
     for declared in ("main", "article"):
         inside = [place for place in places if getattr(lines[place].block, declared)]
-        # Pages also mark up teasers as articles, so a declaration needs a title or some dense text.
-        has_title = any(lines[place].block.tag == "h1" for place in inside)
-        if has_title or (inside and 5 * weights[inside].sum() >= weights[places].sum()):
+        # Pages also mark up teasers as articles, titles and all. So a declaration needs a fifth of
+        # the dense text, or half of it if there is a title outside.
+        has_rival = not set(places).difference(inside).isdisjoint(titles)
+        if inside and (2 if has_rival else 5) * weights[inside].sum() >= weights[places].sum():
             places = inside
 
     holders = {place: lines[place].block.article or lines[place].block.box for place in places}
@@ -130,7 +131,11 @@ def _content_region(
     first = min(min(members), *(holder.first_line for holder in members.values()))
     end = max(max(members) + 1, *(holder.end_line for holder in members.values()))
     region: Sequence[int] = range(first, end)
-    holder, titles = members[min(members)], [place for place in titles if place < end]
+    holder = members[min(members)]
+    if not holder.article:
+        # The title of a teaser is not that of the text beside it.
+        titles = _titles(lines, allowed & [not line.block.article for line in lines])
+    titles = [place for place in titles if place < end]
     if titles and titles[-1] < first:
         region = _with_title(lines, titles[-1], range(first, end), holder)
     elif titles and not holder.article:

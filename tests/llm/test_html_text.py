@@ -161,6 +161,20 @@ def test_a_body_in_sibling_boxes_stays_whole_wherever_its_title_stands(spark):
     assert extracted(spark, pages) == list(pages.values())
 
 
+def test_a_titled_teaser_does_not_outweigh_the_dense_text_beside_it(spark):
+    teasers = [f"<article><h1>Next</h1><p>{text}</p></article>" for text in (OTHER, OTHER * 2)]
+    stories = [
+        f"<div><h1>Title</h1>{PARAGRAPHS}</div>",
+        f"<div><h1>Title</h1><div>{PARAGRAPHS}</div></div>",
+    ]
+    pairs = [
+        *product([*teasers, f"<main>{teasers[0]}</main>"], stories),
+        ("<article><h1>Next</h1><p>Read on.</p></article>", stories[1].replace("h1", "h2")),
+    ]
+    pages = [LINKS + page for teaser, story in pairs for page in (teaser + story, story + teaser)]
+    assert extracted(spark, pages) == [ARTICLE] * len(pages)
+
+
 def test_random_markup_gives_only_its_own_words_in_their_order(spark):
     chance = Random(21)
     tags = "div div p h1 h2 h3 article section li td main form a b body aside".split()

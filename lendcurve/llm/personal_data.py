@@ -23,6 +23,9 @@ from lendcurve.llm.texts import row_key, text_or_empty, with_fields
 from lendcurve.operators.frames import spare_name
 from lendcurve.sources.scratch import checkpointed
 
+# Trust that still changes after so many generations is taken to be going round in circles.
+MAX_GENERATIONS = 200
+
 _SPANS = "array<struct<start int, end int, kind string>>"
 # Sums of decimals do not depend on the order of the rows.
 _CONFIDENCE = "decimal(7, 6)"
@@ -83,8 +86,8 @@ class Bootstrap:
     its distinct instances: those of its best kind, those known to be something else, and the rest.
     """
 
-    # How many times trust may pass from instances to patterns and back.
-    generations: int = 3
+    # How many times trust may pass from instances to patterns and back; if None, until it settles.
+    generations: int | None = None
     min_confidence: float = 0.75
     unknown_weight: float = 0.25
     # A discovered instance counts for its best pattern's confidence times this.
@@ -125,6 +128,9 @@ def learn_patterns(
 
     ``seeds`` may name further known identifiers, of any kinds, as ``value`` and ``kind``. The graph
     has one edge per pattern and distinct value, so copies of a text add no evidence.
+
+    Raises:
+        ArithmeticError: If trust is left to settle and still changes after `MAX_GENERATIONS`.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
     edges = edges.withColumn("seed", _rule_verdict(F.col("value")))
@@ -135,14 +141,21 @@ def learn_patterns(
     edges = checkpointed(edges)
 
     trusted = _trusted(edges, F.col("seed"), F.lit(1), settings)
-    for _ in range(settings.generations - 1):
+    must_settle = settings.generations is None
+    for _ in range((MAX_GENERATIONS if must_settle else settings.generations) - 1):
         lent = _with_trust(edges.where(F.col("seed").isNull()), trusted, spread_by="value")
         found = lent.groupBy(F.col("value").alias("key")).agg(F.max("trust").alias("value"))
         if (found := checkpointed(found)).isEmpty():
-            break
+            return trusted
         labelled = with_lookup(edges, "found", found, F.col("value"), spread_by="pattern")
         weight = F.coalesce(F.col("found.confidence") * settings.decay, F.lit(1))
+        earlier = trusted
         trusted = _trusted(labelled, F.coalesce("seed", "found.kind"), weight, settings)
+        # Confidences must settle too, since one that still rises can lift a further pattern.
+        if trusted.exceptAll(earlier).union(earlier.exceptAll(trusted)).isEmpty():
+            return trusted
+    if must_settle:
+        raise ArithmeticError(f"the patterns did not settle in {MAX_GENERATIONS} generations")
     return trusted
 
 

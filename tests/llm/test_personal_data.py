@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lendcurve.llm import lookups, queries
+from lendcurve.llm import lookups, personal_data, queries
 from lendcurve.llm.personal_data import (
     Bootstrap,
     find_personal_data,
@@ -77,6 +77,23 @@ def test_discoveries_teach_further_patterns(notices, monkeypatch, broadcast_byte
     assert added(find_personal_data(docs)) == expected
 
 
+def test_trust_passes_along_a_chain_of_patterns_to_its_end(spark):
+    known = [f"+1 555 010 0{n:03d}" for n in range(40)]
+    texts, expected = [], []
+    for verb, size in [("ring", 32), ("dial", 20), ("call", 12), ("text", 6), ("fax", 1)]:
+        new = [f"79{size:02d}-1{n:03d}" for n in range(size)]
+        texts += [f"{verb} {number}" for number in known + new]
+        expected += [("phone", number) for number in known + new if not number.startswith("+")]
+        known = new
+    assert added(find_personal_data(documents(spark, enumerate(texts)))) == sorted(expected)
+
+
+def test_trust_that_does_not_settle_is_an_error(notices, monkeypatch):
+    monkeypatch.setattr(personal_data, "MAX_GENERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        find_personal_data(notices[0])
+
+
 def test_given_seeds_start_a_kind_of_their_own(spark):
     codes = [f"EMP-{n:05d}" for n in range(8)]
     docs = documents(spark, enumerate(f"staff number {code} left" for code in codes))

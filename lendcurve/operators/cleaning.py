@@ -85,6 +85,22 @@ def parse_ledger(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return parse_money_columns(computed_once(parse_date_columns(ledger, policy)), policy)
 
 
+def parse_by_loan(
+    ledger: DataFrame, is_crowded: Column | None, policy: Policy = DEFAULT_POLICY
+) -> list[DataFrame]:
+    """The parsed rows in parts that share no loan, so that each can drop its copies on its own.
+
+    A shuffle on all fields scatters a loan's rows, and every later sum by loan has to move nearly
+    all of them again. Ordinary loans are therefore gathered whole, which serves as their shuffle
+    for dropping copies too. Crowded loans, if any, form a second part that is not gathered: its
+    copies are combined first and its rows are spread over all tasks.
+    """
+    if is_crowded is None:
+        return [parse_ledger(ledger, policy).repartition("asset_id")]
+    ordinary = parse_ledger(ledger.where(~is_crowded), policy)
+    return [ordinary.repartition("asset_id"), parse_ledger(ledger.where(is_crowded), policy)]
+
+
 def drop_copies(typed: DataFrame, places: Sequence[str] = ()) -> DataFrame:
     """Keep the first of the rows that are equal in all but ``row_seq``, and count its ``copies``.
 

@@ -31,6 +31,20 @@ def broadcast_paths(files: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(files) if row_count <= MAX_BROADCAST_PATHS else files
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """Count the rows of each key now, and give a test for the hot ones; None if there are none.
+
+    Null counts as a key, and the test is never null.
+    """
+    hashed = F.xxhash64(key)
+    counted = rows.groupBy(hashed).count()
+    total, most = counted.agg(F.sum("count"), F.max("count")).first()
+    hot_from = max(HOT_KEY_ROWS, HOT_KEY_SHARE * (total or 0))
+    if (most or 0) <= hot_from:
+        return None
+    return hashed.isin([hot for hot, _ in counted.where(F.col("count") > hot_from).collect()])
+
+
 def salted_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -39,13 +53,9 @@ def salted_lookup(
     A job first counts the keys of ``facts`` to find the hot ones. Only their lookup rows are
     repeated, once per salt. ``spread_by`` names a column that tells the facts of a key apart.
     """
-    hashed = F.xxhash64(key)
-    counted = facts.groupBy(hashed).count()
-    total, most = counted.agg(F.sum("count"), F.max("count")).first()
-    hot_from = max(HOT_KEY_ROWS, HOT_KEY_SHARE * (total or 0))
-    if (most or 0) <= hot_from:
+    is_hot = has_hot_key(facts, key)
+    if is_hot is None:
         return facts.join(lookup, key, how)
-    is_hot = hashed.isin([hot for hot, _ in counted.where(F.col("count") > hot_from).collect()])
     salts = F.when(is_hot, 4 * facts.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salt = spare_name(facts.join(lookup, key), "_salt")
     spread = facts.withColumn(salt, F.pmod(F.hash(spread_by), salts))

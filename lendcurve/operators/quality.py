@@ -116,19 +116,26 @@ def field_parse_audit(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 def loan_term_conflicts(cleaned: DataFrame) -> DataFrame:
     """Loans whose rows disagree on origination date, advance or amount owed.
 
-    Rows are first counted per loan and value of each term, so that the distinct counts, the most
-    common advance and the cash outside the loan's cohort all come from one further aggregate.
+    A loan's rows are first reduced to its few versions of the terms. These are counted per value of
+    each term, so that the distinct counts, the most common advance and the cash outside the loan's
+    cohort all come from one further aggregate.
     """
     terms = ["origination_date", "total_advance", "total_emi", "cohort"]
-    values = (
+    versions = (
         loan_rows(cleaned)
-        .groupingSets([["asset_id", term] for term in terms], "asset_id", *terms)
+        .groupBy("asset_id", *terms)
         .agg(
             F.count("*").alias("uses"),
             F.min("row_seq").alias("first_use"),
             total("payment_amount").alias("cash"),
         )
     )
+    by_value = versions.groupingSets([["asset_id", term] for term in terms], "asset_id", *terms)
+    values = by_value.agg(
+        F.sum("uses").alias("uses"),
+        F.min("first_use").alias("first_use"),
+        total("cash").alias("cash"),
+    )
 
     def among(term: str, value: Column) -> Column:
         return F.when(F.col(term).isNotNull(), value)

@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from lendcurve.operators import cleaning, curves, loans, reports
+from lendcurve.operators.frames import union_all
+from lendcurve.operators.joins import has_hot_key
 from lendcurve.policy import DEFAULT_POLICY, Policy
 from lendcurve.schema import DATE_COLUMNS
 from lendcurve.sources.scratch import checkpointed
@@ -32,6 +34,16 @@ class LoanBook:
         self.raw = cleaning.require_ledger_columns(cleaning.normalize_headers(ledger))
         self.policy = policy
 
+    def gather_loans(self) -> Self:
+        """Find the crowded loans now, and keep the `distinct` rows of every other loan together.
+
+        Attributes that are first read afterwards have the same rows, but are far cheaper to sum by
+        loan. The ledger is scanned several times, though parsed once, so this suits columnar files.
+        """
+        parts = cleaning.parse_by_loan(self.raw, has_hot_key(self.raw, "asset_id"), self.policy)
+        self.distinct = union_all(map(cleaning.drop_copies, parts))
+        return self
+
     def compute_curves(self) -> Self:
         """Compute and store the cohort totals and the curves now.
 

@@ -31,7 +31,7 @@ def field_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_term_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose rows disagree on terms, so that taking the first row may mislead."""
-    return quality.loan_term_conflicts(load_book(spark, data_dir).cleaned)
+    return quality.loan_term_conflicts(load_book(spark, data_dir).gather_loans().cleaned)
 
 
 def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

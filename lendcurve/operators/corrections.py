@@ -66,7 +66,8 @@ def before_and_after(
     ``old_seq`` and ``new_seq`` are a row's first position on each side, null where it is absent.
     Nearly all rows are on both sides, and this way they are parsed and shuffled only once.
     """
-    return first_positions(row_versions(ledger, log), ["old_seq", "new_seq"], policy)
+    typed = cleaning.parse_ledger(row_versions(ledger, log), policy)
+    return first_positions(typed, ["old_seq", "new_seq"], policy)
 
 
 def row_versions(ledger: DataFrame, log: DataFrame) -> DataFrame:
@@ -80,13 +81,9 @@ def row_versions(ledger: DataFrame, log: DataFrame) -> DataFrame:
     return union_all([originals, replacements]).select("old_seq", "new_seq", *LEDGER_FIELDS)
 
 
-def first_positions(rows: DataFrame, positions: Sequence[str], policy: Policy) -> DataFrame:
-    """Parse and validate the distinct rows of several ledgers, each with a column of positions."""
-    distinct = (
-        cleaning.parse_ledger(rows, policy)
-        .groupBy(*LEDGER_FIELDS)
-        .agg(*(F.min(name).alias(name) for name in positions))
-    )
+def first_positions(typed: DataFrame, positions: Sequence[str], policy: Policy) -> DataFrame:
+    """Validate the distinct rows of several parsed ledgers, each with a column of positions."""
+    distinct = typed.groupBy(*LEDGER_FIELDS).agg(*(F.min(name).alias(name) for name in positions))
     return cleaning.validate(computed_once(distinct), policy)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcurve.functions.money import TOTAL, or_zero, ratio, total
-from lendcurve.operators import corrections, curves
+from lendcurve.operators import cleaning, corrections, curves
 from lendcurve.operators.frames import cached, union_all
+from lendcurve.operators.joins import has_hot_key
 from lendcurve.plans.book import SharedLoanBook
 from lendcurve.plans.parallel import side_by_side
 from lendcurve.plans.report_run import publish_tables, write_tables
@@ -26,11 +27,15 @@ def close_period(
     The closing ledger is the corrected one followed by the feed. Corrections of an unknown type go
     to ``set_aside``. Each table replaces its earlier output, so a stopped run is simply repeated.
     The three ledgers share nearly all rows, which are parsed and shuffled once for all of them.
+    That shuffle keeps loans together, so each ledger's summary moves only about a row per loan.
     """
     versions = corrections.row_versions(ledger, log).withColumn("closing_seq", F.col("new_seq"))
     posted = feed.select(_after_the_ledger(ledger, log, feed).alias("closing_seq"), *LEDGER_FIELDS)
     everything = union_all([versions, posted])
-    with cached(corrections.first_positions(everything, list(_LEDGERS.values()), policy)) as rows:
+    loan_ids = union_all(table.select("asset_id") for table in (ledger, log, feed))
+    parts = cleaning.parse_by_loan(everything, has_hot_key(loan_ids, "asset_id"), policy)
+    firsts = (corrections.first_positions(part, list(_LEDGERS.values()), policy) for part in parts)
+    with cached(union_all(firsts)) as rows:
         rows.count()
         book = SharedLoanBook.of_validated(corrections.rows_of_ledger(rows, "closing_seq"), policy)
         ignored = corrections.ignored_entries(log)

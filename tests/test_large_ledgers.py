@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcurve import LoanBook
 from lendcurve.operators import joins
+from lendcurve.plans.period_close import close_period
 from lendcurve.queries.catalog import all_queries
 from lendcurve.sources.tables import read_table
 from tests.support import books
@@ -67,3 +68,19 @@ def test_term_conflicts_are_counted_from_a_few_rows_per_loan(scattered, crowded_
     conflicts = all_queries()["loan_term_conflicts"](scattered, crowded_dir)
     assert rows_shuffled_for_grouping(conflicts) <= 15 * LOANS + CROWDED_ROWS
     assert_matches_sql(conflicts, "loan_term_conflicts", crowded_dir)
+
+
+def closed(session, data_dir: str, output):
+    tables = ("installments", "ledger_corrections", "installment_feed")
+    return close_period(*(read_table(session, data_dir, name) for name in tables), str(output))
+
+
+def test_closing_keeps_all_but_crowded_loans_together(scattered, crowded_dir, tmp_path):
+    closed(scattered, crowded_dir, tmp_path / "out")
+    cleaned = scattered.read.parquet(str(tmp_path / "out" / "cleaned_installments"))
+    assert divided_loans(cleaned, F.input_file_name()) == [CROWDED_LOAN]
+
+
+def test_closing_corrects_and_continues_crowded_loans(scattered, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    assert_matches_sql(closed(scattered, messy_dir, tmp_path), "period_close_run", messy_dir)

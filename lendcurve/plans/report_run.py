@@ -74,7 +74,7 @@ def publish_report(
     Raises:
         LedgerSchemaError: If the ledger lacks a required column. Nothing is written then.
     """
-    return _publish(SharedLoanBook(ledger, policy), output, file_format)
+    return _publish(SharedLoanBook(ledger, policy).gather_loans(), output, file_format)
 
 
 def _publish(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendcurve import LoanBook
 from lendcurve.operators import joins
 from lendcurve.plans.period_close import close_period
+from lendcurve.plans.report_run import publish_report
 from lendcurve.queries.catalog import all_queries
 from lendcurve.sources.tables import read_table
 from tests.support import books
@@ -84,3 +85,10 @@ def test_closing_keeps_all_but_crowded_loans_together(scattered, crowded_dir, tm
 def test_closing_corrects_and_continues_crowded_loans(scattered, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     assert_matches_sql(closed(scattered, messy_dir, tmp_path), "period_close_run", messy_dir)
+
+
+def test_a_report_keeps_all_but_crowded_loans_together(scattered, crowded_dir, tmp_path):
+    ledger = read_table(scattered, crowded_dir, "installments")
+    cleaned = publish_report(ledger, str(tmp_path / "out")).tables["cleaned_installments"]
+    assert divided_loans(cleaned, F.input_file_name()) == [CROWDED_LOAN]
+    assert_matches_sql(cleaned, "cleaned_installments", crowded_dir)

@@ -33,8 +33,11 @@ def with_row_digest(rows: DataFrame) -> DataFrame:
     texts = [F.col(name).cast("string") for name in LEDGER_FIELDS]
     spelled = (F.concat_ws(":", F.lit("|"), F.octet_length(text), text) for text in texts)
     digest = F.unhex(F.substring(F.sha2(F.concat(*spelled), 256), 1, 32))
-    day = F.coalesce(F.unix_date(day_of("payment_date")), F.lit(_NO_DAY))
-    return rows.withColumns({"part": day, "digest": digest})
+    return rows.withColumns({"part": _day_part(), "digest": digest})
+
+
+def _day_part() -> Column:
+    return F.coalesce(F.unix_date(day_of("payment_date")), F.lit(_NO_DAY))
 
 
 def loan_part() -> Column:
@@ -48,6 +51,16 @@ def in_digest_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy("part", "digest")
 
 
+def digested_by_day(rows: DataFrame, position: str = "row_seq") -> DataFrame:
+    """Lay out parsed rows for storing, and only then apply `with_row_digest`.
+
+    Digests do not compress, and ahead of a range shuffle they are computed twice, the first time to
+    sample its bounds. The ``position`` column divides a crowded day among tasks.
+    """
+    ranges = rows.repartitionByRange(_day_part(), position)
+    return with_row_digest(ranges.sortWithinPartitions(_day_part()))
+
+
 def in_loan_order(rows: DataFrame) -> DataFrame:
     """Give rows their `loan_part`, and lay them out for storing."""
     return rows.withColumn("part", loan_part()).orderBy("asset_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcurve.operators.batches import Batch
 from lendcurve.operators.frames import union_all
-from lendcurve.operators.probes import in_digest_order, with_row_digest
+from lendcurve.operators.probes import digested_by_day, in_digest_order
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
 from lendcurve.policy import DEFAULT_POLICY, Policy
@@ -31,11 +31,11 @@ class MergedLedger:
     def open(self, ledger: DataFrame) -> MergedLedger:
         """Store the opening ledger, unless an earlier run has."""
         if not self.store.has("opening_rows"):
-            rows = LoanBook(ledger, self.policy).distinct.select(
+            rows = LoanBook(ledger, self.policy).gather_loans().distinct.select(
                 F.lit("ledger").alias("origin"), F.col("row_seq").alias("first_seq"), *LEDGER_FIELDS
             )
             with self.store.step() as step:
-                step.replace("opening_rows", in_digest_order(with_row_digest(rows)))
+                step.replace("opening_rows", digested_by_day(rows, "first_seq"))
         return self
 
     def merge(self, feed: DataFrame) -> MergedLedger:

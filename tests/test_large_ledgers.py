@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lendcurve import LoanBook
 from lendcurve.operators import joins
+from lendcurve.plans.merged_ledger import MergedLedger
 from lendcurve.plans.period_close import close_period
 from lendcurve.plans.report_run import publish_report
 from lendcurve.queries.catalog import all_queries
+from lendcurve.sources.store import Step
 from lendcurve.sources.tables import read_table
 from tests.support import books
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -92,3 +94,22 @@ def test_a_report_keeps_all_but_crowded_loans_together(scattered, crowded_dir, t
     cleaned = publish_report(ledger, str(tmp_path / "out")).tables["cleaned_installments"]
     assert divided_loans(cleaned, F.input_file_name()) == [CROWDED_LOAN]
     assert_matches_sql(cleaned, "cleaned_installments", crowded_dir)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan behind each table that a store writes during the test."""
+    plans, add = {}, Step._add
+
+    def note_and_add(step, table, part, rows):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return add(step, table, part, rows)
+
+    monkeypatch.setattr(Step, "_add", note_and_add)
+    return plans
+
+
+def test_a_merged_ledger_opens_without_shuffling_digests(spark, open_store, written_plans):
+    MergedLedger(open_store()).open(books.ledger(spark, [books.row(1), books.row(2)]))
+    after, before = written_plans["opening_rows"].split("Exchange rangepartitioning")
+    assert "sha2" in after and "sha2" not in before

@@ -64,7 +64,7 @@ class RunningBook(ABC):
     def open(self, ledger: DataFrame) -> Self:
         """Store the opening ledger and its results, unless an earlier run has."""
         if not self.store.has("loans"):
-            book = LoanBook(ledger.select("row_seq", *LEDGER_FIELDS), self.policy)
+            book = LoanBook(ledger.select("row_seq", *LEDGER_FIELDS), self.policy).gather_loans()
             with cached(book.validated) as validated, self.store.step() as step:
                 validated.count()
                 nothing = F.when(F.lit(False), F.struct(*_TERMS))

@@ -11,8 +11,9 @@ from lendcurve.plans.merged_ledger import MergedLedger
 from lendcurve.plans.period_close import close_period
 from lendcurve.plans.report_run import publish_report
 from lendcurve.queries.catalog import all_queries
-from lendcurve.sources.store import Step
+from lendcurve.sources.store import Step, TableStore
 from lendcurve.sources.tables import read_table
+from lendcurve.streaming.book_jobs import LoanMilestones
 from tests.support import books
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -113,3 +114,16 @@ def test_a_merged_ledger_opens_without_shuffling_digests(spark, open_store, writ
     MergedLedger(open_store()).open(books.ledger(spark, [books.row(1), books.row(2)]))
     after, before = written_plans["opening_rows"].split("Exchange rangepartitioning")
     assert "sha2" in after and "sha2" not in before
+
+
+def test_milestones_open_with_all_but_crowded_loans_together(scattered, crowded_dir, tmp_path):
+    divided = []
+
+    class Watched(LoanMilestones):
+        def update_results(self, step, changes):
+            divided.extend(divided_loans(changes.payments, F.spark_partition_id()))
+            super().update_results(step, changes)
+
+    store = TableStore(scattered, str(tmp_path / "store"))
+    Watched(store).open(read_table(scattered, crowded_dir, "installments"))
+    assert divided == [CROWDED_LOAN]

@@ -18,7 +18,7 @@ from lendcurve.operators import cleaning, curves
 from lendcurve.operators.batches import Batch
 from lendcurve.operators.frames import cached, union_all
 from lendcurve.operators.loans import loan_terms
-from lendcurve.operators.probes import in_digest_order, in_loan_order, with_row_digest
+from lendcurve.operators.probes import digested_by_day, in_digest_order, in_loan_order
 from lendcurve.plans.book import LoanBook
 from lendcurve.plans.monthly_batches import apply_by_month
 from lendcurve.plans.parallel import side_by_side
@@ -69,7 +69,7 @@ class RunningBook(ABC):
                 validated.count()
                 nothing = F.when(F.lit(False), F.struct(*_TERMS))
                 loans = _loans(validated, from_feed=False).withColumn("replaced", nothing)
-                self._record(step, with_row_digest(_worth_noting(validated)), loans)
+                self._record(step, _worth_noting(validated), loans)
         return self
 
     def apply(self, feed: DataFrame) -> Self:
@@ -96,10 +96,17 @@ class RunningBook(ABC):
             new_loans = step.append("loans", loans, layout=in_loan_order)
             self.update_results(step, Changes(cleaning.accepted_rows(plain), new_loans, is_opening))
 
+        def digests() -> None:
+            if is_opening:
+                parsed = rows.select("row_seq", *LEDGER_FIELDS)
+                step.append("seen", digested_by_day(parsed).select("part", "digest"))
+            else:
+                step.append("seen", rows.select("part", "digest"), layout=in_digest_order)
+
         side_by_side(
             self.store.spark,
             loans_then_results,
-            lambda: step.append("seen", rows.select("part", "digest"), layout=in_digest_order),
+            digests,
             lambda: step.append("quarantine", invalid),
         )
 

@@ -10,6 +10,7 @@ from lendcurve.operators import joins
 from lendcurve.plans.merged_ledger import MergedLedger
 from lendcurve.plans.period_close import close_period
 from lendcurve.plans.report_run import publish_report
+from lendcurve.plans.running_book import RunningCurves
 from lendcurve.queries.catalog import all_queries
 from lendcurve.sources.store import Step, TableStore
 from lendcurve.sources.tables import read_table
@@ -127,3 +128,9 @@ def test_milestones_open_with_all_but_crowded_loans_together(scattered, crowded_
     store = TableStore(scattered, str(tmp_path / "store"))
     Watched(store).open(read_table(scattered, crowded_dir, "installments"))
     assert divided == [CROWDED_LOAN]
+
+
+def test_running_curves_digest_their_opening_rows_once(spark, open_store, written_plans):
+    RunningCurves(open_store()).open(books.ledger(spark, [books.row(1), books.row(2)]))
+    after, sampled = written_plans["seen"].split("Exchange rangepartitioning")
+    assert "sha2" in after and "sha2" not in sampled

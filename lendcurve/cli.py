@@ -25,7 +25,7 @@ from lendcurve.queries.outputs import HOME_SETTING
 from lendcurve.session import get_session, size_shuffles
 from lendcurve.sources.files import Files, child
 from lendcurve.sources.report_files import FORMATS, write_table
-from lendcurve.sources.tables import spread_over_cores
+from lendcurve.sources.tables import read_ledger
 
 INPUT_VARIABLE, DEFAULT_INPUT = "LENDCURVE_INPUT", "ledger.csv"
 OUTPUT_VARIABLE, DEFAULT_OUTPUT = "LENDCURVE_OUTPUT", "outputs"
@@ -126,7 +126,7 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
             spark, options.input, options.output, policy, options.keep_columns, require_ledger=True
         )
     else:
-        ledger = spread_over_cores(spark.read.parquet(options.input))
+        ledger = read_ledger(spark, options.input)
         report = publish_report(ledger, options.output, options.format, policy)
     if not options.quiet:
         _print_readout(report)

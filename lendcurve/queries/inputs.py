@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendcurve.plans.book import LoanBook
 from lendcurve.sources.scratch import work_folder
-from lendcurve.sources.tables import read_table, spread_over_cores
+from lendcurve.sources.tables import read_ledger, read_table, table_path
 from lendcurve.sources.uploads import unpack_uploads
 
 AS_OF_SETTING = "spark.lendcurve.asOf"
@@ -22,7 +22,7 @@ def as_of(spark: SparkSession) -> date:
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ledger, partitioned for parsing."""
-    return spread_over_cores(read_table(spark, data_dir, "installments"))
+    return read_ledger(spark, table_path(data_dir, "installments"))
 
 
 def load_book(spark: SparkSession, data_dir: str) -> LoanBook:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -27,6 +28,10 @@ _DEFAULTS = {
 _INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
 _MAX_SHUFFLE_PARTITIONS = 200_000
 
+# About a million ledger rows as Parquet, and as a shuffle in which loans are kept together.
+LEDGER_BYTES_PER_TASK = 8 * 1024 * 1024
+_SHUFFLED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 _settings_lock = threading.RLock()
 
 
@@ -47,6 +52,35 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", max(wanted, cores))
 
 
+def fitted_to_ledger(spark: SparkSession, ledger_bytes: int) -> SparkSession:
+    """A session in which a larger ledger makes more tasks instead of larger ones.
+
+    Dropping copies holds a task's distinct rows in memory, at over twenty times their size in
+    Parquet, so Spark's usual splits are far too large. Settings take effect only when a result is
+    computed. A large ledger therefore gets a session of its own, with all of the caller's settings,
+    and the caller's session is left as it is.
+    """
+    tasks = min(ledger_bytes // LEDGER_BYTES_PER_TASK, _MAX_SHUFFLE_PARTITIONS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return spark
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    defaults = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_TASK,
+    }
+    fitted = spark.newSession()
+    inherited = fitted.conf.getAll
+    with _settings_lock:
+        chosen = spark.conf.getAll
+    for key, value in (defaults | chosen).items():
+        if inherited.get(key) != value:
+            # Spark refuses settings of the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                fitted.conf.set(key, value)
+    return fitted
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

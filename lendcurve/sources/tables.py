@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendcurve.sources.files import child
+from lendcurve.session import fitted_to_ledger
+from lendcurve.sources.files import Files, child
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw Parquet ledger in tasks that keep the cores busy and do not grow with it."""
+    session = fitted_to_ledger(spark, Files(spark).size(path) or 0)
+    return spread_over_cores(session.read.parquet(path))
+
+
 def spread_over_cores(scan: DataFrame, key: str = "row_seq") -> DataFrame:
     """Redistribute a file scan that has too few splits to keep most cores busy.
 

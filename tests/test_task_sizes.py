@@ -20,6 +20,7 @@ SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 QUERIES = [
     "approx_active_loans",
     "approx_paying_loans",
+    "approx_payment_quantiles",
 ]
 
 

@@ -21,6 +21,7 @@ QUERIES = [
     "approx_active_loans",
     "approx_paying_loans",
     "approx_payment_quantiles",
+    "cohort_mob_range",
 ]
 
 

@@ -22,6 +22,7 @@ QUERIES = [
     "approx_paying_loans",
     "approx_payment_quantiles",
     "cohort_mob_range",
+    "mob_grid",
 ]
 
 

@@ -23,6 +23,7 @@ QUERIES = [
     "approx_payment_quantiles",
     "cohort_mob_range",
     "mob_grid",
+    "positive_payments",
 ]
 
 

@@ -24,6 +24,7 @@ QUERIES = [
     "cohort_mob_range",
     "mob_grid",
     "positive_payments",
+    "suspected_double_postings",
 ]
 
 

@@ -25,6 +25,7 @@ QUERIES = [
     "mob_grid",
     "positive_payments",
     "suspected_double_postings",
+    "accepted_rows",
 ]
 
 

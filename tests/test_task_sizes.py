@@ -27,6 +27,7 @@ QUERIES = [
     "suspected_double_postings",
     "accepted_rows",
     "cleaned_installments",
+    "cohort_month",
 ]
 
 

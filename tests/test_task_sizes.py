@@ -28,6 +28,7 @@ QUERIES = [
     "accepted_rows",
     "cleaned_installments",
     "cohort_month",
+    "months_on_book",
 ]
 
 

@@ -29,6 +29,7 @@ QUERIES = [
     "cleaned_installments",
     "cohort_month",
     "months_on_book",
+    "dedup_exact",
 ]
 
 

@@ -30,6 +30,7 @@ QUERIES = [
     "cohort_month",
     "months_on_book",
     "dedup_exact",
+    "fill_unpaid",
 ]
 
 

@@ -31,6 +31,7 @@ QUERIES = [
     "months_on_book",
     "dedup_exact",
     "fill_unpaid",
+    "stream_cohort_status",
 ]
 
 
@@ -41,7 +42,7 @@ def large_dir(spark, tmp_path, monkeypatch) -> str:
     folder.mkdir()
     for file in range(4 * spark.sparkContext.defaultParallelism):
         places = range(file * ROWS_PER_FILE, (file + 1) * ROWS_PER_FILE)
-        rows = [{"row_seq": n, **books.row(n % 7, amount=str(n % 11))} for n in places]
+        rows = [{"row_seq": n, **books.row(n % 7, f"2024-02-1{n % 2}", str(n % 3))} for n in places]
         table = pa.Table.from_pylist(rows, books.SCHEMAS["installments"])
         pq.write_table(table, folder / f"{file}.parquet")
     feed = pa.Table.from_pylist([{"feed_seq": 1, **books.row()}], books.SCHEMAS["installment_feed"])

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendcurve.session import fitted_to_ledger
+from lendcurve.operators.frames import union_all
+from lendcurve.session import LEDGER_BYTES_PER_TASK, fitted_to_ledger
 from lendcurve.sources.files import Files, child
 
+# About twice the rows of a usual task, so that only row groups far above that size are sliced.
+MAX_ROWS_PER_SLICE = 2_500_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -20,8 +27,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw Parquet ledger in tasks that keep the cores busy and do not grow with it."""
-    session = fitted_to_ledger(spark, Files(spark).size(path) or 0)
-    return spread_over_cores(session.read.parquet(path))
+    ledger_bytes = Files(spark).size(path) or 0
+    scan = fitted_to_ledger(spark, ledger_bytes).read.parquet(path)
+    if ledger_bytes > LEDGER_BYTES_PER_TASK:
+        scan = _slice_large_row_groups(scan)
+    return spread_over_cores(scan)
+
+
+def _slice_large_row_groups(scan: DataFrame) -> DataFrame:
+    """The same rows, with every large row group shared among several tasks.
+
+    However small the splits, Spark gives a whole row group to one of them. Large files are then
+    scanned once per slice, and each scan keeps other rows. Every row is still parsed once, and
+    unlike a shuffle this needs neither disk nor a buffer that grows with the row group.
+    """
+    origin = scan.metadataColumn("_metadata")
+    in_large_file = origin["file_size"] > LEDGER_BYTES_PER_TASK
+    large = scan.where(in_large_file)
+    # Counting reads no column, only the footers of the large files.
+    (most,) = large.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    slices = math.ceil((most or 0) / MAX_ROWS_PER_SLICE)
+    if slices <= 1:
+        return scan
+    slice_no = F.floor(origin["row_index"] / math.ceil(most / slices)) % slices
+    parts = [large.where(slice_no == number) for number in range(slices)]
+    return union_all([*parts, scan.where(~in_large_file)])
 
 
 def spread_over_cores(scan: DataFrame, key: str = "row_seq") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from lendcurve import session as sessions
 from lendcurve.operators import cleaning
 from lendcurve.queries.catalog import all_queries
+from lendcurve.sources import tables
 from tests.support import books
 from tests.support.compare import assert_matches_sql
 
 ROWS_PER_FILE = 10
+ROWS_PER_SLICE = 200
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
 SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -87,3 +91,58 @@ def test_chosen_task_counts_and_small_ledgers_are_left_alone(spark):
     caller.conf.set(SCAN_TASKS, "3")
     assert sessions.fitted_to_ledger(caller, 2**40).conf.get(SCAN_TASKS) == "3"
     assert sessions.fitted_to_ledger(caller, sessions.LEDGER_BYTES_PER_TASK) is caller
+
+
+@pytest.fixture
+def coarse_dir(large_dir, monkeypatch) -> str:
+    """The large ledger and one more file, whose only row group holds the rows of three tasks."""
+    folder = Path(large_dir, "installments.parquet")
+    sizes = [path.stat().st_size for path in folder.iterdir()]
+    first = len(sizes) * ROWS_PER_FILE
+    places = range(first, first + 3 * ROWS_PER_SLICE - 1)
+    rows = [{"row_seq": n, **books.row(n % 47, f"2024-02-1{n % 2}", str(n % 3))} for n in places]
+    pq.write_table(pa.Table.from_pylist(rows, books.SCHEMAS["installments"]), folder / "x.parquet")
+    monkeypatch.setattr(tables, "LEDGER_BYTES_PER_TASK", max(sizes), raising=False)
+    monkeypatch.setattr(tables, "MAX_ROWS_PER_SLICE", ROWS_PER_SLICE, raising=False)
+    return large_dir
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_paying_loans",
+    ],
+)
+def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):
+    scans, parse = [], cleaning.parse_ledger
+
+    def note_and_parse(ledger, policy):
+        scans.append(ledger)
+        return parse(ledger, policy)
+
+    monkeypatch.setattr(cleaning, "parse_ledger", note_and_parse)
+    result = all_queries()[name](spark, coarse_dir)
+    if name.startswith("approx_"):
+        assert result.collect()
+    else:
+        assert_matches_sql(result, name, coarse_dir)
+    tasks = scans[0].select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] == ROWS_PER_SLICE
+
+
+@pytest.mark.parametrize("further", ["note", "_metadata", "rate.`a`"])
+def test_slices_hold_every_row_once_with_all_its_columns(spark, tmp_path, monkeypatch, further):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = [(None if n % 5 == 0 else n // 2, str(n // 2)) for n in range(3001)]
+    table = pa.table(list(zip(*rows)), names=["row_seq", further])
+    pq.write_table(table[:2990], tmp_path / "large.parquet", row_group_size=701)
+    pq.write_table(table[2990:], tmp_path / "small.parquet")
+    small_bytes = (tmp_path / "small.parquet").stat().st_size
+    monkeypatch.setattr(tables, "LEDGER_BYTES_PER_TASK", small_bytes, raising=False)
+    monkeypatch.setattr(tables, "MAX_ROWS_PER_SLICE", ROWS_PER_SLICE, raising=False)
+    ledger = tables.read_ledger(caller, str(tmp_path))
+    assert ledger.columns == table.column_names
+    assert sorted(map(tuple, ledger.collect()), key=repr) == sorted(rows, key=repr)
+    tasks = ledger.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] <= ROWS_PER_SLICE

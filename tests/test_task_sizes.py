@@ -112,6 +112,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
     [
         "approx_paying_loans",
         "approx_payment_quantiles",
+        "cohort_mob_range",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

@@ -113,6 +113,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
         "approx_paying_loans",
         "approx_payment_quantiles",
         "cohort_mob_range",
+        "mob_grid",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

@@ -116,6 +116,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
         "mob_grid",
         "positive_payments",
         "suspected_double_postings",
+        "accepted_rows",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

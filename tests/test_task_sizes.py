@@ -118,6 +118,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
         "suspected_double_postings",
         "accepted_rows",
         "cleaned_installments",
+        "cohort_month",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

@@ -119,6 +119,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
         "accepted_rows",
         "cleaned_installments",
         "cohort_month",
+        "months_on_book",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

@@ -121,6 +121,7 @@ def coarse_dir(large_dir, monkeypatch) -> str:
         "cohort_month",
         "months_on_book",
         "dedup_exact",
+        "fill_unpaid",
     ],
 )
 def test_a_large_row_group_is_shared_among_tasks(spark, coarse_dir, monkeypatch, name):

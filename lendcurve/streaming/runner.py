@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendcurve.operators.frames import computed_once
 from lendcurve.schema import FEED_SCHEMA
-from lendcurve.session import is_local, overridden, unless_set
+from lendcurve.session import fitted_to_ledger, is_local, overridden, unless_set
 from lendcurve.sources.files import Files, child
 from lendcurve.sources.store import Step, TableStore
 
 STATE_PARTITIONS_SETTING = "spark.lendcurve.statePartitions"
 
-# A micro-batch takes about one file split for every core.
+# A micro-batch takes about one of Spark's usual file splits for every core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 # By default a file source ignores files dated a week or more before the newest that it has seen.
@@ -33,15 +33,21 @@ _LAST_BATCH = "last micro-batch"
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the feed from a folder into which Parquet files arrive, or from a single file."""
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    """Stream the feed from a folder into which Parquet files arrive, or from a single file.
+
+    A large feed is read in a session `fitted_to_ledger`, so that a backlog makes more tasks instead
+    of larger ones. Queries started from the stream are listed by its own ``sparkSession``.
+    """
     # A file source accepts a single file only when it is named by a glob pattern.
     parent, _, name = str(path).rstrip("/").rpartition("/")
     pattern = child(parent or ".", f"{{{name}}}")
-    return spark.readStream.schema(FEED_SCHEMA).options(**limit, **NO_FILE_EXPIRY).parquet(pattern)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": batch_bytes}
+    reader = fitted_to_ledger(spark, min(Files(spark).size(pattern) or 0, batch_bytes)).readStream
+    return reader.schema(FEED_SCHEMA).options(**limit, **NO_FILE_EXPIRY).parquet(pattern)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcurve import session as sessions
-from lendcurve.operators import cleaning
+from lendcurve.operators import batches, cleaning
 from lendcurve.queries.catalog import all_queries
 from lendcurve.sources import tables
 from tests.support import books
@@ -158,3 +159,45 @@ def test_slices_hold_every_row_once_with_all_its_columns(spark, tmp_path, monkey
     assert sorted(map(tuple, ledger.collect()), key=repr) == sorted(rows, key=repr)
     tasks = ledger.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert tasks.agg(F.max("count")).first()[0] <= ROWS_PER_SLICE
+
+
+@pytest.fixture
+def backlog_dir(spark, tmp_path, monkeypatch) -> str:
+    """A feed of four files per core, each as large as a task should be, and a ledger of one row."""
+    folder = tmp_path / "installment_feed.parquet"
+    folder.mkdir()
+    posted = datetime(2025, 7, 1)
+    for file in range(4 * spark.sparkContext.defaultParallelism):
+        places = range(file * ROWS_PER_FILE, (file + 1) * ROWS_PER_FILE)
+        rows = [books.row(n % 7, amount=str(n % 3), feed_seq=n, posted_at=posted) for n in places]
+        table = pa.Table.from_pylist(rows, books.SCHEMAS["installment_feed"])
+        pq.write_table(table, folder / f"{file}.parquet")
+    ledger = pa.Table.from_pylist(books.numbered([books.row()]), books.SCHEMAS["installments"])
+    pq.write_table(ledger, tmp_path / "installments.parquet")
+    file_bytes = min(path.stat().st_size for path in folder.iterdir())
+    monkeypatch.setattr(sessions, "LEDGER_BYTES_PER_TASK", file_bytes)
+    return str(tmp_path)
+
+
+def test_a_backlog_of_messages_is_cleaned_in_small_tasks(spark, backlog_dir, monkeypatch):
+    noted, parse = [], batches.parse_ledger
+
+    def note_and_parse(messages, policy):
+        tasks = messages.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        (most,) = tasks.agg(F.max("count")).first()
+        noted.append((most, messages.sparkSession.conf.get(SHUFFLE_TASKS)))
+        return parse(messages, policy)
+
+    monkeypatch.setattr(batches, "parse_ledger", note_and_parse)
+    status = all_queries()["stream_cohort_status"](spark, backlog_dir)
+    assert noted == [(ROWS_PER_FILE, str(4 * spark.sparkContext.defaultParallelism))]
+    assert_matches_sql(status, "stream_cohort_status", backlog_dir)
+
+
+def test_a_backlog_leaves_a_stream_its_state_partitions(spark, backlog_dir, tmp_path):
+    caller = spark.newSession()
+    caller.conf.set("spark.lendcurve.home", str(tmp_path / "home"))
+    caller.conf.set("spark.lendcurve.statePartitions", "3")
+    cleaned = all_queries()["stream_clean_feed"](caller, backlog_dir)
+    assert len(list(tmp_path.glob("home/clean_feed/progress/state/0/[0-9]*"))) == 3
+    assert_matches_sql(cleaned, "stream_clean_feed", backlog_dir)
